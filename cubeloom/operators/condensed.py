@@ -1,0 +1,42 @@
+"""Cubes that keep only the cells worth storing: iceberg cubes and closed cubes."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cubeloom.functions.predicates import all_of
+from cubeloom.operators.cube import cube, roll_up
+from cubeloom.operators.cuboid import cuboid
+from cubeloom.plans.lattice import Lattice
+from cubeloom.plans.measures import Measure, maximum, minimum, row_count
+
+
+def iceberg_cube(
+    rows: DataFrame,
+    dimensions: Sequence[str],
+    measures: Sequence[Measure],
+    minimum_support: int,
+) -> DataFrame:
+    """The cells of the full cube that hold at least ``minimum_support`` rows."""
+    cells = cube(rows, dimensions, [*measures, row_count("_support")])
+    return cells.where(F.col("_support") >= minimum_support).drop("_support")
+
+
+def closed_cube(
+    rows: DataFrame, dimensions: Sequence[str], measures: Sequence[Measure]
+) -> DataFrame:
+    """The cells in which every dimension left out takes at least two values, null being one.
+
+    Any other cell covers the same rows as a finer one, so nothing is lost. Each cell carries the
+    least and greatest value of every dimension, which merge like any measure and need no join.
+    """
+    lattice = Lattice(dimensions)
+    bounds, seeds, closed = [], {}, []
+    for position, name in enumerate(dimensions):
+        low, high = f"_low{position}", f"_high{position}"
+        bounds += [minimum(low, low), maximum(high, high)]
+        seeds[low] = seeds[high] = F.struct(name)
+        closed.append(lattice.keeps(name) | (F.col(low) != F.col(high)))
+    base = cuboid(rows, dimensions, measures).withColumns(seeds)
+    return roll_up(base, dimensions, [*measures, *bounds]).where(all_of(*closed)).drop(*seeds)
