@@ -26,6 +26,16 @@ def field_text(field: Column) -> Column:
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), unquoted).otherwise(field)
 
 
+def quoted_if_needed(text: Column) -> Column:
+    """``text`` as a field that reads back unchanged.
+
+    Beyond RFC 4180, that takes quotes around a leading byte order mark or NUL, which readers drop.
+    """
+    quote = F.lit('"')
+    quoted = F.concat(quote, F.replace(text, quote, F.lit('""')), quote)
+    return F.when(text.rlike(r'[",\r\n]|\A[\uFEFF\x00]'), quoted).otherwise(text)
+
+
 def pair_value(line: Column) -> Column:
     """The 32-bit value of an unquoted ``key,value`` line; null if its second field is not one."""
     return parse_integer(F.split_part(line, F.lit(","), F.lit(2)))

@@ -6,16 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from cubeloom.operators.cuboid import cuboid, merge_cells
 from cubeloom.plans.measures import Measure
-from cubeloom.sources.versioned import VersionedTable, hash_buckets
-
-DEFAULT_BUCKETS = 4
+from cubeloom.sources.versioned import KeyedTable, VersionedTable
 
 
 class CellStore:
     """Cells in a versioned table, of which an update rewrites only the partitions it touches.
 
     ``partition`` must depend on the dimensions alone. One that follows the order in which data
-    arrives, such as the month of a time dimension, spares the most; the default is a hash.
+    arrives, such as the month of a time dimension, spares the most; the default is hash buckets.
     """
 
     def __init__(
@@ -28,8 +26,9 @@ class CellStore:
     ):
         self.dimensions, self.measures = list(dimensions), list(measures)
         if partition is None:
-            partition = hash_buckets(dimensions, DEFAULT_BUCKETS)
-        self.table = VersionedTable(spark, path, partition=partition)
+            self.table = KeyedTable(spark, path, dimensions)
+        else:
+            self.table = VersionedTable(spark, path, partition=partition)
 
     def read(self) -> DataFrame:
         """The current cells."""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cubeloom.errors import DefinitionError
 from cubeloom.operators.cube import roll_up
 from cubeloom.operators.cuboid import cuboid, merge_cells
+from cubeloom.plans.conditions import Condition, as_condition, row_predicate
 from cubeloom.plans.lattice import ROLLED_UP, Lattice
 from cubeloom.plans.measures import Measure
 from cubeloom.sources.literal import literal_rows, no_rows
@@ -61,16 +62,18 @@ class StoredCube:
             raise DefinitionError(f"the cuboid of {list(kept)} is not stored")
         return self.table.read([str(number)]).select(*kept, *[x.name for x in self.measures])
 
-    def answer(self, group_by: Sequence[str], where: Column | None = None) -> DataFrame:
+    def answer(
+        self, group_by: Sequence[str], where: Condition | Column | str | None = None
+    ) -> DataFrame:
         """Merge the narrowest stored cuboid that has every field the question uses.
 
         A question on any other field is refused, since the cells cannot answer it.
         """
-        where = F.lit(True) if where is None else where
+        predicate = row_predicate(where, self.table.schema)
         stored = map(self._lattice.kept, self.table.notes.get("cuboids", ()))
         for kept in sorted(stored, key=len):
             if set(group_by) <= set(kept) and self._resolves(where, kept):
-                return merge_cells(self.read(kept).where(where), group_by, self.measures)
+                return merge_cells(self.read(kept).where(predicate), group_by, self.measures)
         raise DefinitionError("no stored cuboid has all the fields that the question uses")
 
     def _store(self, base: DataFrame, cuboids: Iterable[Sequence[str]] | None) -> None:
@@ -79,7 +82,9 @@ class StoredCube:
         cells = roll_up(base, self.dimensions, self.measures, cuboids)
         self.table.replace(cells, dimensions=self.dimensions, cuboids=sorted(set(numbers)))
 
-    def _resolves(self, where: Column, kept: Sequence[str]) -> bool:
+    def _resolves(self, where: Condition | Column | str | None, kept: Sequence[str]) -> bool:
+        if not isinstance(where, Column):
+            return as_condition(where).columns() <= set(kept)
         try:
             no_rows(self.table.spark, self.table.schema).select(*kept).select(where)
         except AnalysisException:

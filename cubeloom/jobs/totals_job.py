@@ -54,9 +54,8 @@ def stage_last_facts(
     fact, order = field_column(definition.fact), field_column(order_by)
     projected = definition.project(source, fact.alias("_fact"), order.alias("_order"))
     cells = last_facts(projected, definition.columns, "_fact", "_order")
-    staging = pairs.staging_area(source.sparkSession, staging_path)
-    pairs.write_pairs(cell_pairs(cells, definition.columns), staging)
-    return pairs.read_pairs(staging)
+    pairs.write_pairs(cell_pairs(cells, definition.columns), staging_path)
+    return pairs.read_pairs(source.sparkSession, staging_path)
 
 
 def sum_pair_lines(

@@ -51,15 +51,14 @@ def compare_periods(
     runs from January, or from the first month of the series.
     """
     cells = monthly_series(rows, dimensions, day, months, measure)
-    zero = F.lit(0).cast(cells.schema["series"].dataType.elementType)
     month = F.col("_month")
-    january = F.greatest(month - (month + months.first.month - 1) % 12, F.lit(0))
-    this_year = F.slice("series", january + 1, month - january + 1)
+    since_january = (month + (months.first.month - 1)) % 12
+    this_year = [F.when(since_january >= ago, F.get("series", month - ago)) for ago in range(12)]
     return cells.select("*", F.posexplode("series").alias("_month", measure.name)).select(
         *dimensions,
         months.start_of(month).alias("month"),
         measure.name,
         F.get("series", month - 1).alias("previous_month"),
         F.get("series", month - 12).alias("previous_year"),
-        F.aggregate(this_year, zero, lambda so_far, value: so_far + value).alias("year_to_date"),
+        sum(map(zero_if_null, this_year)).alias("year_to_date"),
     )

@@ -1,15 +1,17 @@
 """Cubes that keep only the cells worth storing: iceberg cubes and closed cubes."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cubeloom.functions.predicates import all_of
-from cubeloom.operators.cube import cube, roll_up
-from cubeloom.operators.cuboid import cuboid
-from cubeloom.plans.lattice import Lattice
+from cubeloom.functions.predicates import all_of, not_equals
+from cubeloom.operators.cube import roll_up
+from cubeloom.operators.cuboid import cuboid, merge_cells
+from cubeloom.operators.joins import lookup
+from cubeloom.plans.lattice import ROLLED_UP, Lattice
 from cubeloom.plans.measures import Measure, maximum, minimum, row_count
+from cubeloom.workspace import checkpoint
 
 
 def iceberg_cube(
@@ -17,26 +19,65 @@ def iceberg_cube(
     dimensions: Sequence[str],
     measures: Sequence[Measure],
     minimum_support: int,
+    long_tail: int = 100,
 ) -> DataFrame:
-    """The cells of the full cube that hold at least ``minimum_support`` rows."""
-    cells = cube(rows, dimensions, [*measures, row_count("_support")])
-    return cells.where(F.col("_support") >= minimum_support).drop("_support")
+    """The cells of the full cube that hold at least ``minimum_support`` rows.
+
+    A value that is rarer than that on its own is in no such cell. So one of a dimension's rare
+    values stands in for all of them before any cuboid is built (the star reduction of Xin et al.,
+    2003), and long tails never multiply. With fewer than ``long_tail`` rare values, a dimension is
+    not worth the join and stays as it is.
+    """
+    lattice, support = Lattice(dimensions), row_count("_support")
+    measures, supported = [*measures, support], F.col("_support") >= minimum_support
+    base = checkpoint(cuboid(rows, dimensions, measures))
+    values = checkpoint(roll_up(base, dimensions, [support], lattice.up_to(1)))
+    rare = values.where(~supported)
+    tails = rare.agg(F.count("*"), *map(F.count, dimensions)).first()[1:]
+
+    wanted = [supported]
+    for name in [name for name, tail in zip(dimensions, tails) if tail >= max(long_tail, 1)]:
+        stand_in = rare.agg(F.min(name)).scalar()
+        frequent = values.where(supported & lattice.keeps(name)).select(name, supported.alias("_kept"))
+        marked = lookup(base, frequent, [name], spread_by=dimensions, how="left")
+        value = F.when(F.col("_kept"), F.col(name)).otherwise(stand_in)
+        base = marked.withColumn(name, value).drop("_kept")
+        wanted.append(not_equals(F.col(name), stand_in))
+    cells = roll_up(merge_cells(base, dimensions, measures), dimensions, measures)
+    return cells.where(all_of(*wanted)).drop("_support")
 
 
 def closed_cube(
-    rows: DataFrame, dimensions: Sequence[str], measures: Sequence[Measure]
+    rows: DataFrame,
+    dimensions: Sequence[str],
+    measures: Sequence[Measure],
+    code: Callable[[Column], Column] = F.xxhash64,
 ) -> DataFrame:
     """The cells in which every dimension left out takes at least two values, null being one.
 
     Any other cell covers the same rows as a finer one, so nothing is lost. Each cell carries the
-    least and greatest value of every dimension, which merge like any measure and need no join.
+    least and greatest ``code`` of every dimension, which merge like any measure. Numeric codes
+    let Spark aggregate by hashing instead of sorting. They are checked first, and a dimension in
+    which two values share a code carries the values themselves.
     """
-    lattice = Lattice(dimensions)
+    lattice, base = Lattice(dimensions), checkpoint(cuboid(rows, dimensions, measures))
+    ambiguous = _with_shared_codes(base, lattice, code)
     bounds, seeds, closed = [], {}, []
     for position, name in enumerate(dimensions):
         low, high = f"_low{position}", f"_high{position}"
         bounds += [minimum(low, low), maximum(high, high)]
-        seeds[low] = seeds[high] = F.struct(name)
+        seeds[low] = seeds[high] = F.struct(name) if name in ambiguous else code(F.col(name))
         closed.append(lattice.keeps(name) | (F.col(low) != F.col(high)))
-    base = cuboid(rows, dimensions, measures).withColumns(seeds)
-    return roll_up(base, dimensions, [*measures, *bounds]).where(all_of(*closed)).drop(*seeds)
+    cells = roll_up(base.withColumns(seeds), dimensions, [*measures, *bounds])
+    return cells.where(all_of(*closed)).drop(*seeds)
+
+
+def _with_shared_codes(
+    cells: DataFrame, lattice: Lattice, code: Callable[[Column], Column]
+) -> set[str]:
+    """The dimensions in which ``code`` is the same for two values."""
+    names = lattice.dimensions
+    values = roll_up(cells.withColumn("_one", F.lit(1)), names, [row_count("_one")], lattice.up_to(1))
+    uses = values.groupBy(ROLLED_UP, *[code(F.col(name)) for name in names]).count()
+    numbers = uses.where(F.col("count") > 1).agg(F.collect_set(ROLLED_UP)).first()[0]
+    return {name for number in numbers for name in lattice.kept(number)}

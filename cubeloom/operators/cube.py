@@ -1,7 +1,7 @@
 """Several cuboids at once.
 
 Spark's ``cube`` copies every row once per cuboid. These operators aggregate rows into the base
-cuboid first and copy only its cells; wide cubes are rolled up a few dimensions at a time, so
+cuboid first and copy only its cells; full cubes are rolled up a few dimensions at a time, so
 that each step starts from the smaller cuboids of the step before.
 """
 
@@ -40,22 +40,12 @@ def roll_up(
     cuboids: Iterable[Sequence[str]] | None = None,
 ) -> DataFrame:
     """As ``cube``, from base cells that already hold ``measures``."""
-    lattice = Lattice(dimensions)
-    wanted = set(lattice.cuboids if cuboids is None else map(lattice.number, cuboids))
-    if not wanted:
-        raise DefinitionError("a cube needs at least one cuboid")
-    cells = cells.withColumn(ROLLED_UP, F.lit(0))
-    if not dimensions:
-        return merge_cells(cells, [ROLLED_UP], measures)
-
-    width = _DIMENSIONS_PER_STEP if len(wanted) > 1 << _DIMENSIONS_PER_STEP else len(dimensions)
-    decided = 0
-    for end in range(len(dimensions), 0, -width):
-        deciding = lattice.bits(dimensions[max(0, end - width) : end])
-        decided |= deciding
-        cells = _leave_out(cells, lattice, {number & deciding for number in wanted}, measures)
-        if cuboids is not None:
-            cells = cells.where(F.col(ROLLED_UP).isin({number & decided for number in wanted}))
+    lattice, cells = Lattice(dimensions), cells.withColumn(ROLLED_UP, F.lit(0))
+    if cuboids is not None:
+        return _leave_out(cells, lattice, set(map(lattice.number, cuboids)), measures)
+    for decided in range(0, max(len(dimensions), 1), _DIMENSIONS_PER_STEP):
+        choices = {(step << decided) & lattice.apex for step in range(1 << _DIMENSIONS_PER_STEP)}
+        cells = _leave_out(cells, lattice, choices, measures)
     return cells
 
 
@@ -87,10 +77,10 @@ def multi_valued_cube(
     A row without elements belongs to the null member. Summing over members would count a row
     once per element, so every row also feeds one extra member that stands for all of them.
     """
-    members = F.array_distinct(F.array_compact(values))
     no_member = F.array(F.lit(None).cast(rows.schema[values].dataType.elementType))
-    own = F.when(F.size(members) > 0, members).otherwise(no_member)
-    spread = rows.select("*", F.posexplode(F.concat(no_member, own)).alias("_place", name))
+    listed = rows.withColumn("_members", F.array_except(values, no_member))
+    own = F.when(F.size("_members") > 0, F.col("_members")).otherwise(no_member)
+    spread = listed.select("*", F.posexplode(F.concat(no_member, own)).alias("_place", name))
     spread = spread.withColumn("_all_members", F.col("_place") == 0)
 
     fixed, lattice = ["_all_members", name], Lattice(dimensions)
@@ -116,6 +106,10 @@ def _leave_out(
     cells: DataFrame, lattice: Lattice, choices: set[int], measures: Sequence[Measure]
 ) -> DataFrame:
     """Merge ``cells`` once for each choice of further dimensions to leave out."""
+    if not choices:
+        raise DefinitionError("a cube needs at least one cuboid")
+    if choices == {0}:
+        return merge_cells(cells, [ROLLED_UP, *lattice.dimensions], measures)
     sets = [[ROLLED_UP, *lattice.kept(choice)] for choice in sorted(choices)]
     merged = cells.groupingSets(sets, ROLLED_UP, *lattice.dimensions).agg(
         F.grouping_id().alias("_left_out"), *[each.over_cells.alias(each.name) for each in measures]

@@ -17,7 +17,7 @@ from cubeloom.plans.measures import row_count, total
 from cubeloom.sources.literal import literal_rows
 from cubeloom.workspace import checkpoint
 
-_SCALINGS_PER_CHECKPOINT = 6
+_SWEEPS_PER_CHECKPOINT = 3
 
 
 def surprising_cells(
@@ -70,17 +70,17 @@ def fit_to_margins(rows: DataFrame, dimensions: Sequence[str], sweeps: int) -> D
     cells = lookup(cells, closing, dimensions[1:], spread_by=dimensions)
     cells = checkpoint(cells.withColumn("estimate", F.lit(1.0)))
 
-    crowded = _crowded_pairs(cells, dimensions, list(pairs.values()))
-    for step, (margin, pair) in enumerate(list(pairs.items()) * sweeps):
-        if pair in crowded or (step and step % _SCALINGS_PER_CHECKPOINT == 0):
+    crowded = _crowded_groups(cells, dimensions, [*pairs.values(), dimensions[:1]])
+    for sweep in range(sweeps):
+        if sweep and sweep % _SWEEPS_PER_CHECKPOINT == 0:
             cells = checkpoint(cells)
-        if pair in crowded:
-            sums = cuboid(cells, pair, [total("_fitted", "estimate")])
-            cells = lookup(cells, sums, pair, spread_by=dimensions)
-        else:
-            cells = cells.withColumn("_fitted", F.sum("estimate").over(Window.partitionBy(*pair)))
-        scaled = F.col("estimate") * (F.col(margin) / F.col("_fitted"))
-        cells = cells.select(*dimensions, *pairs, scaled.alias("estimate"))
+        if [dimensions[0]] not in crowded:
+            # One shuffle serves both margins that have the first dimension.
+            cells = cells.repartition(dimensions[0])
+        for margin, pair in pairs.items():
+            summed = _with_fitted_sum(cells, dimensions, pair, pair in crowded)
+            scaled = F.col("estimate") * (F.col(margin) / F.col("_fitted"))
+            cells = summed.select(*dimensions, *pairs, scaled.alias("estimate"))
 
     fitted = join_cells(cells, counts.of(dimensions, "_rows"), dimensions, "left")
     return fitted.select(*dimensions, "estimate", zero_if_null("_rows").alias("observed"))
@@ -144,10 +144,20 @@ def _magnitude(count: Column) -> Column:
     return F.length(F.bin(count))
 
 
-def _crowded_pairs(
-    cells: DataFrame, dimensions: Sequence[str], pairs: list[list[str]]
+def _with_fitted_sum(
+    cells: DataFrame, dimensions: Sequence[str], pair: Sequence[str], crowded: bool
+) -> DataFrame:
+    """Add the sum of the estimates that share ``pair``: by a window, or a join if it is crowded."""
+    if not crowded:
+        return cells.withColumn("_fitted", F.sum("estimate").over(Window.partitionBy(*pair)))
+    cells = checkpoint(cells)
+    return lookup(cells, cuboid(cells, pair, [total("_fitted", "estimate")]), pair, dimensions)
+
+
+def _crowded_groups(
+    cells: DataFrame, dimensions: Sequence[str], groupings: list[Sequence[str]]
 ) -> list[list[str]]:
-    """The margins in which one entry covers more cells than a window may hold."""
-    sizes = cube(cells, dimensions, [row_count("_cells")], pairs)
+    """The groupings under which some group has more cells than a window may hold."""
+    sizes = cube(cells, dimensions, [row_count("_cells")], groupings)
     too_large = sizes.where(F.col("_cells") > settings.window_rows(cells.sparkSession))
     return [*map(Lattice(dimensions).kept, too_large.agg(F.collect_set(ROLLED_UP)).first()[0])]

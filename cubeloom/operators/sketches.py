@@ -1,22 +1,28 @@
 """Cubes of estimates, built from summaries of bounded size that merge across cells."""
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cubeloom.functions.predicates import all_of
 from cubeloom.operators.cube import cube, roll_up
 from cubeloom.operators.cuboid import cuboid
-from cubeloom.plans.lattice import ROLLED_UP, Lattice
+from cubeloom.plans.lattice import ROLLED_UP
 from cubeloom.plans.measures import Measure, row_count
 from cubeloom.workspace import checkpoint
 
+Batches = Iterator[pa.RecordBatch]
+
 # HyperLogLog with 2^13 registers has a standard error of about 1.1% and takes at most 8 KiB.
 HLL_PRECISION = 13
 # A KLL sketch of this size is off by less than 0.15% in rank 99 times out of 100.
 KLL_SIZE = 2048
+# The standard error of a cuboid's estimated size is 1 / sqrt(slots), here 1.6%.
+SIZE_SLOTS = 4096
 
 _BUCKETS_PER_HEAVY_CELL = 64
 
@@ -59,25 +65,24 @@ def approximate_quantile_cube(
 
 
 def estimate_cuboid_sizes(
-    rows: DataFrame, dimensions: Sequence[str], precision: int = HLL_PRECISION
+    rows: DataFrame, dimensions: Sequence[str], slots: int = SIZE_SLOTS
 ) -> DataFrame:
-    """About how many ``cells`` each cuboid has, from one pass that shuffles only sketches.
+    """About how many ``cells`` each cuboid has, from one pass with bounded state per cuboid.
 
-    Every dimension is hashed once per row; a cell's hash is the exclusive or of those it keeps.
+    Each of a cuboid's ``slots`` remembers the least hash of the cells that fell in it; the more
+    cells there are, the smaller these get. Every row feeds every cuboid, which numpy does many
+    times faster than one sketch aggregate per cuboid.
     """
-    lattice = Lattice(dimensions)
     hashes = [_cell_hash([name], seed).alias(name) for seed, name in enumerate(dimensions)]
-    numbers = F.explode(F.sequence(F.lit(0), F.lit(lattice.apex)))
-    kept = [F.when(lattice.keeps(name), F.col(name)).otherwise(0) for name in dimensions]
-    cell = reduce(lambda left, right: left.bitwiseXOR(right), kept, F.lit(0).cast("bigint"))
-    sizes = (
-        rows.select(*hashes)
-        .withColumn(ROLLED_UP, numbers)
-        .groupBy(ROLLED_UP)
-        .agg(F.hll_sketch_estimate(F.hll_sketch_agg(cell, precision)).alias("cells"))
+    partial = rows.select(F.lit(0).cast("bigint").alias("_apex"), *hashes).mapInArrow(
+        _slot_minima(slots), f"{ROLLED_UP} int, slot int, least double"
     )
-    width = len(dimensions) - F.bit_count(ROLLED_UP)
-    return sizes.select(ROLLED_UP, width.alias("dimension_count"), "cells")
+    minima = partial.groupBy(ROLLED_UP, "slot").agg(F.min("least").alias("least"))
+    # The maximum-likelihood estimate, in which an empty slot counts as a least hash of 1.
+    used = F.count("*")
+    cells = F.round(slots * used / (slots - used + F.sum("least"))).cast("bigint")
+    width = (len(dimensions) - F.bit_count(ROLLED_UP)).alias("dimension_count")
+    return minima.groupBy(ROLLED_UP).agg(cells.alias("cells")).select(ROLLED_UP, width, "cells")
 
 
 def heavy_cells(rows: DataFrame, dimensions: Sequence[str], share: float) -> DataFrame:
@@ -98,6 +103,35 @@ def heavy_cells(rows: DataFrame, dimensions: Sequence[str], share: float) -> Dat
     return cells.withColumn("table_rows", F.lit(table_rows).cast("bigint"))
 
 
+def _slot_minima(slots: int) -> Callable[[Batches], Batches]:
+    """A task's least hash per cuboid and slot, from a column of zeros and one hash per dimension.
+
+    The function is nested, so that it is sent by value and executors need not have this package.
+    """
+
+    def summarise(batches: Batches) -> Batches:
+        minima = defaultdict(lambda: np.ones(slots))
+        for batch in batches:
+            apex, *hashes = [column.to_numpy().view(np.uint64) for column in batch.columns]
+            # In Gray code order each cuboid differs from the last in one dimension, whose hash
+            # an exclusive or adds to the cell's or takes out of it.
+            cell, number = apex.copy(), 2 ** len(hashes) - 1
+            for step in range(2 ** len(hashes)):
+                if bit := step & -step:
+                    cell ^= hashes[-bit.bit_length()]
+                    number ^= bit
+                # Multiplying by an odd constant breaks up the regularities of exclusive or.
+                place = (cell * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(12)) * (slots / 2**52)
+                slot = place.astype(np.intp)
+                np.minimum.at(minima[number], slot, place - slot)
+        for number, least in minima.items():
+            used = np.flatnonzero(least < 1).astype(np.int32)
+            columns = [np.full_like(used, number), used, least[used]]
+            yield pa.record_batch(columns, names=[ROLLED_UP, "slot", "least"])
+
+    return summarise
+
+
 def _summary_measures(sketch: Column) -> list[Measure]:
     return [row_count("row_count"), Measure("summary", sketch, F.hll_union_agg("summary"))]
 

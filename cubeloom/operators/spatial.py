@@ -5,7 +5,6 @@ from collections.abc import Sequence
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from cubeloom.operators.components import connected_components
 from cubeloom.operators.cuboid import cuboid, merge_cells
@@ -64,8 +63,6 @@ def tile_regions(
     across block borders go on to the distributed search for connected components.
     """
     patched = checkpoint(_label_patches(tiles, groups, block_side))
-    patch = F.struct(*groups, F.col("_patch_x").alias("tile_x"), F.col("_patch_y").alias("tile_y"))
-    patched = patched.withColumn("node", patch)
     roots = connected_components(_border_contacts(patched, groups, block_side))
     patches = merge_cells(patched, ["node"], measures).join(roots, "node", "left")
     regions = merge_cells(patches, [F.coalesce("root", "node").alias("_first")], measures)
@@ -73,29 +70,33 @@ def tile_regions(
 
 
 def _label_patches(tiles: DataFrame, groups: Sequence[str], block_side: int) -> DataFrame:
-    """Add the first tile of the patch that each tile belongs to within its block."""
+    """Add ``node``: the group and first tile of the patch that a tile is in within its block."""
 
     # Nested, so that it is sent by value and executors need not have this package.
-    def flood(block: pa.Table) -> pa.Table:
-        places = list(zip(block["tile_x"].to_pylist(), block["tile_y"].to_pylist()))
-        unvisited, first_of = set(places), {}
-        for first in sorted(places):
-            frontier = [first]
+    def firsts_of(xs: list[int], ys: list[int]) -> list[int]:
+        unvisited, firsts = dict(zip(zip(xs, ys), range(len(xs)))), [0] * len(xs)
+        for start, first in sorted(unvisited.items()):
+            frontier = [start]
             while frontier:
                 x, y = place = frontier.pop()
                 if place in unvisited:
-                    unvisited.remove(place)
-                    first_of[place] = first
+                    firsts[unvisited.pop(place)] = first
                     frontier += [(x - 1, y), (x + 1, y), (x, y - 1), (x, y + 1)]
-        for axis, name in enumerate(("_patch_x", "_patch_y")):
-            firsts = pa.array([first_of[place][axis] for place in places], pa.int64())
-            block = block.append_column(name, firsts)
-        return block
-
-    blocks = {f"_block_{name}": F.floor(F.col(name) / block_side) for name in TILE}
-    in_blocks = tiles.withColumns(blocks)
-    schema = StructType(list(in_blocks.schema)).add("_patch_x", "long").add("_patch_y", "long")
-    return in_blocks.groupBy(*groups, *blocks).applyInArrow(flood, schema).drop(*blocks)
+        return firsts
+
+    @F.arrow_udf("array<int>")
+    def flood(xs: pa.Array, ys: pa.Array) -> pa.Array:
+        return pa.array(map(firsts_of, xs.to_pylist(), ys.to_pylist()), pa.list_(pa.int32()))
+
+    block = [F.floor(F.col(name) / block_side) for name in TILE]
+    members = F.collect_list(F.struct(*tiles.drop(*groups).columns)).alias("_tiles")
+    blocks = tiles.groupBy(*groups, *block).agg(members)
+    firsts = flood("_tiles.tile_x", "_tiles.tile_y")
+    listed = blocks.select(*groups, "_tiles", F.posexplode(firsts).alias("_own", "_first"))
+    first = F.get("_tiles", "_first")
+    patch = F.struct(*groups, *[first[name].alias(name) for name in TILE])
+    patched = listed.select(*groups, F.get("_tiles", "_own").alias("_tile"), patch.alias("node"))
+    return patched.select(*groups, "_tile.*", "node")
 
 
 def _border_contacts(patched: DataFrame, groups: Sequence[str], block_side: int) -> DataFrame:

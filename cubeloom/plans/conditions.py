@@ -10,9 +10,10 @@ from pyspark.sql.types import StructType
 
 from cubeloom.errors import ConditionError
 from cubeloom.plans.fields import is_text_or_integer
-from cubeloom.plans.matching import matches
+from cubeloom.plans.matching import CONNECTIVES, matches
 from cubeloom.plans.values import RowValue, VariantValue
 
+_DEEPEST_NESTING = 100
 _SIMPLE_SCALAR_TESTS = ("$lt", "$lte", "$gt", "$gte", "$ne")
 _SIMPLE_LIST_TESTS = ("$in", "$nin")
 
@@ -40,6 +41,7 @@ class Condition:
             raise ConditionError(f"not valid JSON: {error}") from error
         if not isinstance(entries, dict):
             raise ConditionError("a condition must be an object")
+        _require_shallow(entries, _DEEPEST_NESTING)
         return cls(entries)
 
     def on_rows(self, schema: StructType) -> Column:
@@ -50,6 +52,14 @@ class Condition:
         """The condition as a predicate on a variant column."""
         return matches(VariantValue(document), self.entries)
 
+    def columns(self) -> set[str]:
+        """The top-level fields that the condition looks at."""
+        names = {key.split(".")[0] for key in self.entries if not key.startswith("$")}
+        for key, operand in self.entries.items():
+            if key in CONNECTIVES and isinstance(operand, list):
+                names.update(*[Condition(x).columns() for x in operand if isinstance(x, dict)])
+        return names
+
     def require_simple(self, schema: StructType) -> None:
         """Refuse all but comparisons of text or integer fields with scalars, and ``$or``."""
         _require_simple(self.entries, schema)
@@ -82,6 +92,14 @@ def _refuse_constant(name: str):
     raise ValueError(f"{name} is not a JSON number")
 
 
+def _require_shallow(value: object, levels: int) -> None:
+    if isinstance(value, (dict, list)):
+        if not levels:
+            raise ConditionError(f"a condition may nest at most {_DEEPEST_NESTING} levels")
+        for each in value.values() if isinstance(value, dict) else value:
+            _require_shallow(each, levels - 1)
+
+
 def _require_simple(entries: object, schema: StructType) -> None:
     if not isinstance(entries, dict):
         raise ConditionError("a condition must be an object")

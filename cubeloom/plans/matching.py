@@ -5,7 +5,6 @@ array holds if it holds for the array or for any element, and paths lead through
 """
 
 import operator
-from collections.abc import Callable
 from decimal import Decimal
 
 from pyspark.errors import PySparkException
@@ -21,11 +20,9 @@ from cubeloom.functions.predicates import (
     negate,
     none_of,
 )
-from cubeloom.plans.values import Comparison, Value
+from cubeloom.plans.values import Comparison, Test, Value
 
-Test = Callable[[Value], Column]
-
-_CONNECTIVES = {"$and": all_of, "$or": any_of, "$nor": none_of}
+CONNECTIVES = {"$and": all_of, "$or": any_of, "$nor": none_of}
 _ORDERINGS = {"$lt": operator.lt, "$lte": operator.le, "$gt": operator.gt, "$gte": operator.ge}
 _COMPLEMENTS = {"$ne": "$eq", "$nin": "$in"}
 _BIT_TESTS = {
@@ -62,10 +59,10 @@ def matches(root: Value, entries: object) -> Column:
     """Whether the object ``root`` meets every entry of a condition."""
     tests = []
     for key, operand in _expect(entries, dict, "a condition").items():
-        if key in _CONNECTIVES:
+        if key in CONNECTIVES:
             if not _expect(operand, list, key):
                 raise ConditionError(f"{key} needs at least one condition")
-            tests.append(_CONNECTIVES[key](*[matches(root, each) for each in operand]))
+            tests.append(CONNECTIVES[key](*[matches(root, each) for each in operand]))
         elif not key.startswith("$"):
             field = _Field(root, key.split("."))
             tests.append(field.passes(operand if _holds_tests(operand) else {"$eq": operand}))
@@ -75,7 +72,7 @@ def matches(root: Value, entries: object) -> Column:
 
 
 class _Field:
-    """The values that a path reaches from an object."""
+    """The values that a path reaches from an object; without a path, one array element."""
 
     def __init__(self, root: Value, names: list[str]):
         self._root, self._names = root, names
@@ -107,31 +104,10 @@ class _Field:
         test = _value_test(name, operand)
         if not self._names:
             return test(self._root)
-        return self._some(lambda value: test(value) | value.any_element(test))
+        return self._some(lambda value: value.itself_or_any_element(test))
 
     def _some(self, test: Test) -> Column:
-        if not self._names:
-            return test(self._root)
-        return _reaches(self._root.member(self._names[0]), self._names[1:], test)
-
-
-def _reaches(value: Value, names: list[str], test: Test) -> Column:
-    """Whether some value at the rest of a path passes; an array passes the path to its objects."""
-    if not names:
-        return test(value)
-    name, rest = names[0], names[1:]
-
-    def below(holder: Value) -> Column:
-        return _reaches(holder.member(name), rest, test)
-
-    ways = [
-        below(value) & negate(value.has_kind("array")),
-        value.any_element(lambda element: element.has_kind("object") & below(element)),
-    ]
-    if name.isascii() and name.isdigit() and len(name) < 10:
-        element = value.element(int(name))
-        ways.append(element.exists() & _reaches(element, rest, test))
-    return any_of(*ways)
+        return self._root.any_at(self._names, test) if self._names else test(self._root)
 
 
 def _value_test(name: str, operand: object) -> Test:
@@ -158,7 +134,7 @@ def _value_test(name: str, operand: object) -> Test:
 
 
 def _element_test(operand: dict) -> Test:
-    if _holds_tests(operand) and not operand.keys() & _CONNECTIVES.keys():
+    if _holds_tests(operand) and not operand.keys() & CONNECTIVES.keys():
         return lambda element: _Field(element, []).passes(operand)
     return lambda element: element.has_kind("object") & matches(element, operand)
 

@@ -9,6 +9,7 @@ import operator
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from decimal import Decimal
+from functools import cached_property
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from cubeloom.functions import documents
 from cubeloom.plans.fields import field_column
 
 Comparison = Callable[[object, object], Column]
+Test = Callable[["Value"], Column]
 
 _LONG_MIN, _LONG_MAX = -(2**63), 2**63 - 1
 
@@ -62,9 +64,20 @@ class Value(ABC):
         """The length of an array."""
 
     @abstractmethod
-    def any_element(self, test: Callable[["Value"], Column]) -> Column:
+    def any_element(self, test: Test) -> Column:
         """Some element of an array passes ``test``."""
 
+    @abstractmethod
+    def itself_or_any_element(self, test: Test) -> Column:
+        """The value passes ``test``, or is an array of which some element does."""
+
+    @abstractmethod
+    def any_at(self, names: Sequence[str], test: Test) -> Column:
+        """Some value at a path below this object passes ``test``.
+
+        An array passes a name on to its objects, and reads one made of digits as a position too.
+        """
+
     def compare_number(self, compare: Comparison, number: Decimal) -> Column:
         """Order the value against a number; integers exactly, also beyond a double's 53 bits."""
         integer = self.scalar("integer")
@@ -90,8 +103,9 @@ class Value(ABC):
         """A number that has no fraction, as a 64-bit integer."""
         return F.when(self.truncated() == self.scalar("number"), self.truncated())
 
+    @abstractmethod
     def _fraction(self) -> Column:
-        return F.when(~self.has_kind("integer"), self.scalar("number"))
+        """A number that is not of an integer type, as a double."""
 
 
 _SCALAR_TYPES = {"string": "string", "number": "double", "integer": "bigint", "boolean": "boolean"}
@@ -150,9 +164,24 @@ class TypedValue(Value):
 
     def any_element(self, test):
         if not self._is("array"):
-            return F.lit(False)
+            # The test is built all the same, so that a malformed one is refused.
+            return F.lit(False) & test(self.element(0))
         return F.exists(self._column, lambda each: test(TypedValue(each, self._type.elementType)))
 
+    def itself_or_any_element(self, test):
+        return test(self) | self.any_element(test) if self._is("array") else test(self)
+
+    def any_at(self, names, test):
+        if not names:
+            return test(self)
+        if not self._is("array"):
+            return self.member(names[0]).any_at(names[1:], test)
+        found = self.any_element(lambda each: each.has_kind("object") & each.any_at(names, test))
+        if not _is_position(names[0]):
+            return found
+        element = self.element(int(names[0]))
+        return found | ((self.element_count() > int(names[0])) & element.any_at(names[1:], test))
+
     def _fraction(self):
         return F.lit(None).cast("double") if self._is("integer") else self.scalar("number")
 
@@ -193,10 +222,9 @@ class VariantValue(Value):
             return documents.elements(self._column).isNotNull()
         if kind == "object":
             return documents.members(self._column).isNotNull()
-        type_name = F.schema_of_variant(self._column)
         if kind == "number":
-            return type_name.isin("BIGINT", "DOUBLE") | type_name.startswith("DECIMAL")
-        return type_name == ("VOID" if kind == "null" else _SCALAR_TYPES[kind].upper())
+            return self.has_kind("integer") | self._has_fraction_type()
+        return self._type_name == ("VOID" if kind == "null" else _SCALAR_TYPES[kind].upper())
 
     def scalar(self, kind):
         return F.when(self.has_kind(kind), self._column.try_cast(_SCALAR_TYPES[kind]))
@@ -215,3 +243,45 @@ class VariantValue(Value):
 
     def any_element(self, test):
         return F.exists(documents.elements(self._column), lambda each: test(VariantValue(each)))
+
+    def itself_or_any_element(self, test):
+        itself = F.array(self._column)
+        candidates = F.coalesce(F.concat(itself, documents.elements(self._column)), itself)
+        return F.exists(candidates, lambda each: test(VariantValue(each)))
+
+    def any_at(self, names, test):
+        first = documents.member(self._column, names[0])
+        if len(names) == 1:
+            return test(VariantValue(first))
+        reached = F.array(first)
+        for name in names[1:]:
+            reached = F.flatten(F.transform(reached, _step_by(name)))
+        return F.exists(reached, lambda each: test(VariantValue(each)))
+
+    def _fraction(self):
+        return F.when(self._has_fraction_type(), self._column.try_cast("double"))
+
+    def _has_fraction_type(self) -> Column:
+        """Of the types that JSON gives, only DECIMAL and DOUBLE start with a D."""
+        return self._type_name.startswith("D")
+
+    @cached_property
+    def _type_name(self) -> Column:
+        return F.schema_of_variant(self._column)
+
+
+def _step_by(name: str) -> Callable[[Column], Column]:
+    """From a variant to the array of values that one name of a path leads to."""
+
+    def step(value: Column) -> Column:
+        objects = F.filter(documents.elements(value), lambda x: documents.members(x).isNotNull())
+        found = F.transform(objects, lambda each: documents.member(each, name))
+        if _is_position(name):
+            found = F.concat(found, F.slice(documents.elements(value), int(name) + 1, 1))
+        return F.coalesce(found, F.array(documents.member(value, name)))
+
+    return step
+
+
+def _is_position(name: str) -> bool:
+    return name.isascii() and name.isdigit() and len(name) < 10

@@ -5,7 +5,7 @@ import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cubeloom.functions.dates import month_start, written_day
+from cubeloom.functions.dates import written_day
 from cubeloom.models import classes, facts, members
 from cubeloom.models.forecast import forecast_counts
 from cubeloom.models.holdout import held_out
@@ -19,8 +19,8 @@ from cubeloom.workspace import checkpoint, scratch_path
 _PRICE_INPUTS = ("state", "city", "type", "beds", "baths", "sq__ft", "sale_date")
 _PRICE_EFFECTS = (
     facts.Effect(["type", "beds_if_no_size"], covariate="log_size"),
+    facts.Effect(["sale_quarter"]),
     facts.Effect(["state", "city"]),
-    facts.Effect(["sale_month"]),
 )
 
 
@@ -46,7 +46,7 @@ def impute_missing_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = {
         "log_size": log_size,
         "beds_if_no_size": F.when(log_size.isNull(), F.struct("beds")),
-        "sale_month": month_start(written_day(F.col("sale_date"))),
+        "sale_quarter": F.trunc(written_day(F.col("sale_date")), "quarter"),
         "held_out": held_out(_PRICE_INPUTS),
     }
     sales = read_sales(spark, data_dir).withColumns(inputs)

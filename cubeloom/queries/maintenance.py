@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cubeloom.functions.dates import month_start, written_day
 from cubeloom.jobs import cell_targets, incremental
-from cubeloom.jobs.cell_store import DEFAULT_BUCKETS, CellStore
+from cubeloom.jobs.cell_store import CellStore
 from cubeloom.jobs.edits import EditedCuboid, merge_edits
 from cubeloom.jobs.stored_cubes import StoredCube
 from cubeloom.operators.audit import stale_cells
@@ -25,7 +25,7 @@ from cubeloom.queries.shared_sql import (
 )
 from cubeloom.queries.tables import SALES_CUBE, read_sales, read_table, sale_measures
 from cubeloom.sources.folder import Folder
-from cubeloom.sources.versioned import VersionedTable, hash_buckets
+from cubeloom.sources.versioned import KeyedTable, VersionedTable
 from cubeloom.workspace import scratch_path
 
 _CELL = ["city", "type"]
@@ -90,9 +90,8 @@ FROM {DATED_SALES_SQL} GROUP BY ALL"""
 
 def upsert_sale_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the change feed into the sales and read the merged table back."""
-    buckets = hash_buckets(["sale_id"], DEFAULT_BUCKETS)
     return merge_edits(
-        table=VersionedTable(spark, scratch_path(spark, "sales"), partition=buckets),
+        table=KeyedTable(spark, scratch_path(spark, "sales"), ["sale_id"]),
         records=read_sales(spark, data_dir),
         edits=read_table(spark, data_dir, "home_sale_edits"),
         feed=ChangeFeed("sale_id", list(tables.SALE_FIELDS)),

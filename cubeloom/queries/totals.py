@@ -75,7 +75,7 @@ def write_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of text that the totals job stages."""
     path = scratch_path(spark, "pairs")
     totals_job.stage_last_facts(read_sales(spark, data_dir), SALES_PAIRS, "sale_id", path)
-    return spark.read.text(pairs.staging_area(spark, path).folders(), lineSep="\n").toDF("line")
+    return pairs.staging_area(spark, path).read()
 
 
 WRITE_PAIRS_SQL = rf"""
@@ -105,7 +105,7 @@ def reconcile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     staging, output = scratch_path(spark, "pairs"), scratch_path(spark, "total")
     documents = run_cuboid_job(source, SALES_CUBE, target, value_type="bigint")
     total = totals_job.run_totals_job(source.read(), SALES_CUBE, "sale_id", staging, output)
-    staged = pairs.read_pairs(pairs.staging_area(spark, staging))
+    staged = pairs.read_pairs(spark, staging)
     return totals_job.reconcile_totals(source.read(), "price", documents, staged, total)
 
 

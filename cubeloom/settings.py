@@ -1,12 +1,13 @@
 """Size limits that choose between a simple plan and one that holds at any scale.
 
-Both are ordinary session settings, so they can be given with ``--conf``.
+All are ordinary session settings, so they can be given with ``--conf``.
 """
 
 from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.cubeloom.broadcastBytes"
 WINDOW_ROWS = "spark.cubeloom.windowRows"
+BUCKET_BYTES = "spark.cubeloom.bucketBytes"
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -17,3 +18,8 @@ def broadcast_bytes(spark: SparkSession) -> int:
 def window_rows(spark: SparkSession) -> int:
     """The most rows one window partition may hold; larger groups are split first."""
     return max(2, int(spark.conf.get(WINDOW_ROWS, "65536")))
+
+
+def bucket_bytes(spark: SparkSession) -> int:
+    """The stored size beyond which a keyed table doubles its number of buckets."""
+    return max(1, int(spark.conf.get(BUCKET_BYTES, str(128 * 1024 * 1024))))

@@ -14,6 +14,7 @@ STRICT_READING = {"mode": "FAILFAST", "ignoreCorruptFiles": "false", "ignoreMiss
 # Quoting as in RFC 4180, with outer spaces kept.
 CSV_QUOTING = {
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cubeloom.functions.delimited import pair_value
+from cubeloom.errors import StorageError
+from cubeloom.functions.delimited import pair_value, quoted_if_needed
 from cubeloom.plans.definition import FACT_VALUE
 from cubeloom.sources.csv_lines import REJECTED
-from cubeloom.sources.folder import CSV_QUOTING, Folder
+from cubeloom.sources.folder import CSV_QUOTING, STRICT_READING, Folder
 from cubeloom.sources.lines import LOADED, checked_lines, locators_of
 from cubeloom.sources.versioned import VersionedTable
 
@@ -17,31 +18,37 @@ TOTAL_SCHEMA = "label string, total bigint"
 _PAIR_FORMAT = {**CSV_QUOTING, "multiLine": "true", "lineSep": "\n"}
 
 
-def staging_area(spark: SparkSession, path: str) -> VersionedTable:
-    """Headerless pair files that each run overwrites; a failed run leaves the earlier ones."""
-    return VersionedTable(spark, path, "csv", _PAIR_FORMAT)
-
-
-def pair_folder(spark: SparkSession, path: str) -> Folder:
-    """A plain folder of headerless pair files."""
-    return Folder(spark, path, "csv", _PAIR_FORMAT, PAIR_SCHEMA)
-
-
 def total_folder(spark: SparkSession, path: str) -> Folder:
     """A folder whose one line is a label, a tab and a total."""
     return Folder(spark, path, "csv", {"sep": "\t"}, TOTAL_SCHEMA)
 
 
-def write_pairs(pairs: DataFrame, staging: VersionedTable) -> None:
-    """Overwrite the staged pairs. Keys are quoted where they need it."""
-    staging.replace(pairs.select("dimensions", F.col(FACT_VALUE).cast("bigint")))
+def write_pairs(pairs: DataFrame, staging_path: str) -> None:
+    """Overwrite the staged pairs with headerless lines; a failed write leaves the earlier ones."""
+    value = F.col(FACT_VALUE).cast("string")
+    lines = pairs.select(F.concat_ws(",", quoted_if_needed(F.col("dimensions")), value).alias("line"))
+    staging_area(pairs.sparkSession, staging_path).replace(lines)
 
 
-def read_pairs(staged: VersionedTable | Folder) -> DataFrame:
-    """Pairs as they were written; a bad or missing value fails the job."""
+def read_pairs(spark: SparkSession, staging_path: str) -> DataFrame:
+    """The staged pairs as they were written."""
+    staging = staging_area(spark, staging_path)
+    if not staging.exists():
+        raise StorageError(f"nothing is staged in {staging_path}")
+    return read_pair_files(spark, staging.folders())
+
+
+def read_pair_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Headerless pair files with quoted keys; a bad or missing value fails the job."""
+    rows = spark.read.load(paths, "csv", PAIR_SCHEMA, **STRICT_READING, **_PAIR_FORMAT)
     value = F.coalesce(FACT_VALUE, F.raise_error("a staged pair has no value"))
     key = F.coalesce("dimensions", F.lit(""))
-    return staged.read().select(key.alias("dimensions"), value.alias(FACT_VALUE))
+    return rows.select(key.alias("dimensions"), value.alias(FACT_VALUE))
+
+
+def staging_area(spark: SparkSession, path: str) -> VersionedTable:
+    """The staged files as lines of text."""
+    return VersionedTable(spark, path, "text", {"lineSep": "\n"})
 
 
 def check_pair_lines(lines: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ on what they cover. Nothing is ever deleted. A table has one writer at a time.
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from urllib.parse import unquote
 
@@ -16,12 +16,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cubeloom import settings
 from cubeloom.errors import StorageError
 from cubeloom.sources.files import Files
 from cubeloom.sources.folder import STRICT_READING
 from cubeloom.sources.literal import no_rows
 from cubeloom.workspace import checkpoint
 
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
+
 _PART = "table_partition"
 _WHOLE_TABLE = "all"
 _NO_LABEL = "none"
@@ -30,38 +33,34 @@ _NO_LABEL = "none"
 @dataclass(frozen=True)
 class _Version:
     number: int = 0
+    format: str = "parquet"
+    partitioning: str | None = None
     schema: dict | None = None
     folders: dict[str, list[str]] = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
 
 
-def hash_buckets(columns: Collection[str], buckets: int) -> Column:
-    """A ``partition`` that spreads keys evenly, for tables without a natural one."""
-    return F.pmod(F.xxhash64(F.lit(0), *columns), F.lit(buckets))
-
-
 class VersionedTable:
     """The table at ``path`` as of its latest version when opened, or its own latest write.
 
-    ``partition`` labels each row with one of a bounded set of values, such as a month or a hash
-    bucket. Partitions can be read and replaced alone.
+    ``partition`` labels each row with one of a bounded set of values, such as a month.
+    Partitions can be read and replaced alone; writers must agree on them, readers need not know
+    them. ``format`` defaults to the table's own, or Parquet for a new one.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        format: str = "parquet",
+        format: str | None = None,
         options: Mapping[str, str] | None = None,
         partition: Column | None = None,
     ):
-        self.spark, self.path, self.format = spark, path.rstrip("/"), format
-        self.options = dict(options or {})
-        self._label = None
-        if partition is not None:
-            self._label = F.nvl(F.nullif(partition.cast("string"), F.lit("")), F.lit(_NO_LABEL))
+        self.spark, self.path, self.options = spark, path.rstrip("/"), dict(options or {})
+        self._partition_by(partition)
         self._files = Files(spark, self.path)
         self._current = self._latest_version()
+        self.format = format or self._current.format
 
     @property
     def version(self) -> int:
@@ -107,7 +106,7 @@ class VersionedTable:
         """The current rows, or those of some partitions. Later writes do not change the result."""
         options = {**STRICT_READING, "recursiveFileLookup": "true", **self.options}
         if folders := self.folders(partitions):
-            return self.spark.read.load(folders, self.format, self.schema, **options)
+            return self.spark.read.load(folders, self._current.format, self.schema, **options)
         return no_rows(self.spark, self.schema)
 
     def append(self, rows: DataFrame, **notes) -> None:
@@ -123,23 +122,33 @@ class VersionedTable:
         kept = self._current.folders.items()
         folders = {label: list(names) for label, names in kept if label not in partitions}
         if folders:
-            self._require_same_columns(rows)
+            self._require_same_layout(rows)
         for label, name in self._write(rows).items():
             folders.setdefault(label, []).append(name)
-        schema = rows.schema.toNullable().jsonValue()
-        version = _Version(self.version + 1, schema, folders, {**self.notes, **notes})
+        version = _Version(
+            number=self.version + 1,
+            format=self.format,
+            partitioning=self._partitioning,
+            schema=rows.schema.toNullable().jsonValue(),
+            folders=folders,
+            notes={**self.notes, **notes},
+        )
         self._files.publish_text(self._version_file(version.number), json.dumps(asdict(version)))
         self._current = version
 
-    def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], **notes
-    ) -> None:
+    def merge(self, changes: DataFrame, combine: Combine, **notes) -> None:
         """Rewrite only the partitions that ``changes`` fall in, as ``combine(stored, changes)``."""
         if self._label is not None:
             changes = checkpoint(changes)
         touched = self.partitions_of(changes)
         self.replace_partitions(combine(self.read(touched), changes), touched, **notes)
 
+    def _partition_by(self, partition: Column | None) -> None:
+        self._label = self._partitioning = None
+        if partition is not None:
+            self._partitioning = str(partition)
+            self._label = F.nvl(F.nullif(partition.cast("string"), F.lit("")), F.lit(_NO_LABEL))
+
     def _write(self, rows: DataFrame) -> dict[str, str]:
         name = f"{self.version + 1:010d}-{uuid.uuid4().hex}"
         path = f"{self.path}/data/{name}"
@@ -151,17 +160,52 @@ class VersionedTable:
         written = [entry for entry in self._files.names(path) if entry.startswith(f"{_PART}=")]
         return {unquote(entry.partition("=")[2]): f"{name}/{entry}" for entry in written}
 
-    def _require_same_columns(self, rows: DataFrame) -> None:
-        stored = self.schema.simpleString()
-        if stored != rows.schema.simpleString():
-            raise StorageError(f"{self.path} holds {stored}, not {rows.schema.simpleString()}")
+    def _require_same_layout(self, rows: DataFrame) -> None:
+        stored = (self._current.format, self._current.partitioning, self.schema.simpleString())
+        offered = (self.format, self._partitioning, rows.schema.simpleString())
+        if stored != offered:
+            raise StorageError(f"{self.path} is laid out as {stored}, not as {offered}")
 
     def _latest_version(self) -> _Version:
         names = self._files.names(f"{self.path}/versions")
         numbers = [int(name.removesuffix(".json")) for name in names if name[0].isdigit()]
         if not numbers:
             return _Version()
-        return _Version(**json.loads(self._files.read_text(self._version_file(max(numbers)))))
+        return _Version(**json.loads(self._files.read_bytes(self._version_file(max(numbers)))))
 
     def _version_file(self, number: int) -> str:
         return f"{self.path}/versions/{number:010d}.json"
+
+
+class KeyedTable(VersionedTable):
+    """A versioned table without a natural partition, split into hash buckets of its ``keys``.
+
+    It starts as one bucket and is split further by the merge that finds it has outgrown them. So
+    what a change to a few keys rewrites stays bounded however large the table gets.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+        super().__init__(spark, path)
+        self._keys = list(keys)
+        self._use_buckets(self.buckets)
+
+    @property
+    def buckets(self) -> int:
+        """How many buckets the table has now."""
+        return self.notes.get("buckets", 1)
+
+    def merge(self, changes: DataFrame, combine: Combine, **notes) -> None:
+        size = sum(map(self._files.size, self.folders()))
+        needed = 1 << (size // settings.bucket_bytes(self.spark)).bit_length()
+        if needed <= self.buckets:
+            super().merge(changes, combine, **notes)
+            return
+        self._use_buckets(needed)
+        try:
+            self.replace(combine(self.read(), changes), buckets=needed, **notes)
+        finally:
+            self._use_buckets(self.buckets)
+
+    def _use_buckets(self, count: int) -> None:
+        bucket = F.pmod(F.xxhash64(F.lit(0), *self._keys), F.lit(count))
+        self._partition_by(bucket if count > 1 else None)

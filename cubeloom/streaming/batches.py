@@ -16,6 +16,7 @@ _LARGE_STATE = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -35,6 +36,9 @@ class Batch:
             raise StorageError(f"{table.path} is ahead of the checkpoint in {self.stream}")
         if last < self.number:
             write(rows, last_batches={**progress, self.stream: self.number})
+        else:
+            # Stateful operators save their state only when the batch is read to its end.
+            self.rows.write.save(format="noop", mode="append")
 
 
 @dataclass(frozen=True)

@@ -35,11 +35,13 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
 def run_sql(sql: str, data_dir: str):
     """Run a statement over the tables in a folder."""
     connection = duckdb.connect()
+    # Parquet statistics leave NaN out, so conclusions drawn from them can be wrong.
+    connection.execute("SET disabled_optimizers = 'statistics_propagation'")
     for name in SCHEMAS:
         path = Path(data_dir, f"{name}.parquet")
         files = path / "*.parquet" if path.is_dir() else path
         connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
-    return connection.execute(sql)
+    return connection.sql(sql)
 
 
 def records(sql: str, data_dir: str) -> list[dict]:
