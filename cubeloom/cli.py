@@ -79,21 +79,23 @@ def _cuboid(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
         return cuboid_job.run_cuboid_job(_source(spark, given), definition, **common)
 
     lines = read_lines(spark, given.source)
-    common.update(import_path=given.import_path or scratch_path(spark, "import"), strict=given.strict)
+    import_path = given.import_path or scratch_path(spark, "import")
+    common.update(import_path=import_path, strict=given.strict)
     if given.source_format == "json":
         cuboid_job.run_json_cuboid_job(lines, definition, **common)
     elif given.schema:
         cuboid_job.run_csv_cuboid_job(lines, StructType.fromDDL(given.schema), definition, **common)
     else:
         raise DefinitionError("a CSV source needs --schema")
-    print(f"imported rows and quarantined lines: {common['import_path']}", file=sys.stderr)
+    print(f"imported rows and quarantined lines: {import_path}", file=sys.stderr)
     return target.read()
 
 
 def _totals(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Stage the last fact of each cell and write their total."""
     source, definition = _source(spark, given).read(), _definition(spark, given)
-    return totals_job.run_totals_job(source, definition, given.order_by, given.staging, given.output)
+    paths = given.staging, given.output
+    return totals_job.run_totals_job(source, definition, given.order_by, *paths)
 
 
 def _sum_pairs(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
@@ -134,7 +136,8 @@ def _cube(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
 
 def _ask(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Answer a question from a stored cube."""
-    return _stored_cube(spark, given.target, _definition(spark, given)).answer(given.by, given.where)
+    stored = _stored_cube(spark, given.target, _definition(spark, given))
+    return stored.answer(given.by, given.where)
 
 
 def _profile(spark: SparkSession, given: argparse.Namespace) -> DataFrame:

@@ -114,7 +114,8 @@ def _accept(catalog: DataFrame, id_column: str, read: Callable[[Row], object], r
             accepted[entry[id_column]] = read(entry)
         except (ConditionError, DefinitionError) as error:
             refused.append((entry[id_column], str(error)))
-    rejects.create(literal_rows(catalog.sparkSession, refused, f"{id_column} bigint, reason string"))
+    report = literal_rows(catalog.sparkSession, refused, f"{id_column} bigint, reason string")
+    rejects.create(report)
     return accepted
 
 
@@ -167,7 +168,9 @@ def _ids_met(predicates: Mapping[int, Column]) -> Column:
     return F.array(*ids).cast("array<bigint>")
 
 
-def _store_by_condition(matches: DataFrame, definition: CubeDefinition, target: Folder) -> DataFrame:
+def _store_by_condition(
+    matches: DataFrame, definition: CubeDefinition, target: Folder
+) -> DataFrame:
     cells = cuboid(
         matches.where(F.col(CONDITION_ID).isNotNull()),
         [CONDITION_ID, *definition.columns],

@@ -24,9 +24,10 @@ def compact(documents: DataFrame, order_by: str, target: VersionedTable) -> Data
 
     Returns what is kept, with the number of documents ``dropped`` and the ``previous_value``.
     """
-    target.replace(newest_rows(documents, [KEY], order_by).drop("recency"))
-    moves = latest_moves(documents, [KEY], FACT_VALUE, order_by)
-    return moves.withColumnRenamed("older", "dropped")
+    moves = checkpoint(latest_moves(documents, [KEY], FACT_VALUE, order_by))
+    target.replace(moves.select(*documents.columns))
+    dropped = F.col("older").alias("dropped")
+    return moves.select(KEY, order_by, FACT_VALUE, dropped, "previous_value")
 
 
 def upsert_cells(cells: DataFrame, dimensions: Sequence[str], target: VersionedTable) -> DataFrame:

@@ -54,7 +54,8 @@ def run_json_cuboid_job(
     quarantined under ``import_path``; if ``strict``, they fail the job before it stores anything.
     """
     document = F.col(DOCUMENT)
-    wanted = parse_lines(lines).where(document.isNull() | as_condition(where).on_documents(document))
+    matching = as_condition(where).on_documents(document)
+    wanted = parse_lines(lines).where(document.isNull() | matching)
     facts = Import.store(check_documents(wanted, cube_fields(definition)), import_path, strict)
     cells = checkpoint(cuboid(facts.table(), definition.columns, [definition.fact_measure()]))
     store_cells(cells, definition.columns, target, overwrite)
@@ -71,7 +72,7 @@ def run_csv_cuboid_job(
     strict: bool = False,
     overwrite: bool = False,
 ) -> DataFrame:
-    """Import CSV lines under ``import_path``, run the job on them and return the cells it stored."""
+    """Import CSV lines under ``import_path``, run the job on them and return its cells."""
     definition.validate(schema)
     predicate = row_predicate(where, schema)
     facts = Import.store(check_csv_lines(lines, schema), import_path, strict)

@@ -12,7 +12,6 @@ from cubeloom.plans.measures import Measure
 from cubeloom.sources.versioned import VersionedTable
 from cubeloom.workspace import checkpoint
 
-_STEP = "cuboid_version"
 _STEPS_BEFORE_COMPACTION = 16
 
 
@@ -54,9 +53,7 @@ class EditedCuboid:
     def __init__(self, store: CellStore, count: str, records: DataFrame, feed: ChangeFeed):
         self.store, self._count, self._feed = store, count, feed
         self._unedited = feed.unedited(records)
-        self._log = VersionedTable(
-            store.table.spark, f"{store.table.path}/edit_log", partition=F.col(_STEP)
-        )
+        self._log = VersionedTable(store.table.spark, f"{store.table.path}/edit_log")
 
     def start(self) -> None:
         """Store the cuboid of the unedited records, unless it has been started before."""
@@ -66,12 +63,12 @@ class EditedCuboid:
     def apply(self, edits: DataFrame) -> None:
         """Update, add and remove the cells that ``edits`` touch."""
         self.start()
-        moves = checkpoint(self._transitions(checkpoint(self._feed.decided(edits))))
+        decided = checkpoint(self._feed.decided(edits))
+        moves = checkpoint(self._transitions(decided))
         if moves.isEmpty():
             return
         step = self.store.table.version + 1
-        entries = moves.select("after.*", F.lit(step).alias(_STEP))
-        self._log.replace_partitions(entries, [str(step)])
+        self._log.put_partition(str(step), moves.select("after.*"))
 
         left, entered = [
             self.store.cells_of(live_records(moves.select(f"{side}.*"))).withColumn("_left", flag)
@@ -79,12 +76,12 @@ class EditedCuboid:
         ]
         self.store.table.merge(left.unionByName(entered), self._updated_cells)
         if len(self._log.partitions()) > _STEPS_BEFORE_COMPACTION:
-            self._log.replace(self._feed.newest(self._logged(step)).withColumn(_STEP, F.lit(step)))
+            self._log.replace(self._feed.newest(self._logged(step)))
 
     def _transitions(self, decided: DataFrame) -> DataFrame:
         key = [self._feed.key]
         known = self._unedited.unionByName(self._logged(self.store.table.version))
-        concerned = lookup(known, decided.select(*key), key, spread_by=key, how="semi")
+        concerned = lookup(known, decided.select(*key), key, spread_by=None, how="semi")
         return self._feed.transitions(self._feed.newest(concerned), decided)
 
     def _updated_cells(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
@@ -93,8 +90,8 @@ class EditedCuboid:
         left = F.col("_left")
         signed = changes.select(*dimensions, *[_signed(each, left) for each in measures])
         cells = self.store.merged(stored, signed).where(F.col(self._count) > 0)
-        exact = [x.additive and stored.schema[x.name].dataType.typeName() != "double" for x in measures]
-        if all(exact):
+        types = dict(stored.dtypes)
+        if all(each.additive and types[each.name] != "double" for each in measures):
             return cells
 
         lost = changes.where(left).select(*dimensions, F.struct("*").alias("_lost"))
@@ -112,9 +109,11 @@ class EditedCuboid:
         return self.store.cells_of(lookup(live_records(states), cells, dimensions, key, "semi"))
 
     def _logged(self, version: int) -> DataFrame:
+        """The log as of a version of the cuboid. Its compacted part has no number."""
         if not self._log.exists():
             return self._unedited.limit(0)
-        return self._log.read([x for x in self._log.partitions() if int(x) <= version]).drop(_STEP)
+        labels = self._log.partitions()
+        return self._log.read([x for x in labels if not x.isdigit() or int(x) <= version])
 
 
 def _signed(measure: Measure, left: Column) -> Column:

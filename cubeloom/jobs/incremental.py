@@ -5,13 +5,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, TimestampType
 
 from cubeloom.functions.dates import month_start
-from cubeloom.functions.predicates import is_in
 from cubeloom.jobs.cell_store import CellStore
 from cubeloom.operators.cuboid import cuboid
 from cubeloom.operators.joins import join_cells
 from cubeloom.plans.measures import Measure
+from cubeloom.sources.literal import literal_rows
 from cubeloom.sources.versioned import VersionedTable
 
 LOAD_MONTH = "load_month"
@@ -37,14 +38,16 @@ def build_by_load_month(
     dated = rows.withColumn(LOAD_MONTH, month_start(F.col(loaded_at)))
     cell = [LOAD_MONTH, *dimensions]
     finished = table.notes.get("finished_months", [])
-    months = sorted(dated.agg(F.collect_set(LOAD_MONTH)).first()[0])
-    pending = [x for x in months if str(x) not in finished and (before is None or x < before)]
+    due = dated if before is None else dated.where(F.col(LOAD_MONTH) < before)
+    months = due.agg(F.sort_array(F.collect_set(LOAD_MONTH)).cast("array<string>")).first()[0]
+    pending = [month for month in months if month not in finished]
 
     for start in range(0, len(pending), months_per_step):
         step = pending[start : start + months_per_step]
-        period = _loaded_between(rows, loaded_at, F.lit(step[0]), F.add_months(F.lit(step[-1]), 1))
-        own = dated.where(period & is_in(F.col(LOAD_MONTH), step))
-        finished = [*finished, *map(str, step)]
+        days = [F.lit(month).cast("date") for month in step]
+        period = _loaded_between(rows, loaded_at, days[0], F.add_months(days[-1], 1))
+        own = dated.where(period & F.col(LOAD_MONTH).isin(days))
+        finished = [*finished, *step]
         table.append(cuboid(own, cell, measures), finished_months=finished)
     if not table.exists():
         table.append(cuboid(dated.limit(0), cell, measures))
@@ -58,16 +61,19 @@ def refresh(store: CellStore, rows: DataFrame, loaded_at: str, before: str | Non
     nothing and a failed one leaves the earlier cuboid. Rows must appear in order of ``loaded_at``;
     where a load can still be under way, give a ``before`` that lies behind it.
     """
+    moment_type = rows.schema[loaded_at].dataType
     if before is None:
-        just_after = F.max(loaded_at) + F.expr("INTERVAL 1 MICROSECOND")
-        before = rows.agg(just_after.cast("string")).first()[0]
+        reach = rows.agg((F.max(loaded_at) + F.expr("INTERVAL 1 MICROSECOND")).alias("at"))
+    else:
+        given = literal_rows(rows.sparkSession, [(before,)], "at string")
+        reach = given.select(F.col("at").cast(moment_type))
     covered = store.table.notes.get("loaded_before")
-    moment = datetime.datetime.fromisoformat
-    if covered is not None and (before is None or moment(before) <= moment(covered)):
-        return
     since = None if covered is None else F.lit(covered)
-    fresh = rows.where(_loaded_between(rows, loaded_at, since, F.lit(before)))
-    store.add_rows(fresh, loaded_before=before)
+    behind = F.col("at") <= F.lit(covered).cast(moment_type)
+    before, is_behind = reach.select(_moment_text(F.col("at"), moment_type), behind).first()
+    if covered is None or (before is not None and not is_behind):
+        fresh = rows.where(_loaded_between(rows, loaded_at, since, F.lit(before)))
+        store.add_rows(fresh, loaded_before=before)
 
 
 def refresh_outcomes(
@@ -86,7 +92,16 @@ def refresh_outcomes(
     return compared.withColumn("outcome", outcome).drop("_count")
 
 
-def _loaded_between(rows: DataFrame, loaded_at: str, since: Column | None, before: Column) -> Column:
+def _moment_text(moment: Column, moment_type: DataType) -> Column:
+    """Text that reads back as the same moment in any session time zone."""
+    if isinstance(moment_type, TimestampType):
+        return F.date_format(moment, "yyyy-MM-dd HH:mm:ss.SSSSSSXXX")
+    return moment.cast("string")
+
+
+def _loaded_between(
+    rows: DataFrame, loaded_at: str, since: Column | None, before: Column
+) -> Column:
     """A half-open range on the bare column, which the scan can use to skip data."""
     moment, moment_type = F.col(loaded_at), rows.schema[loaded_at].dataType
     below = moment < before.cast(moment_type)

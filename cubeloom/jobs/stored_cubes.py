@@ -7,10 +7,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cubeloom.errors import DefinitionError
+from cubeloom.errors import ConditionError, DefinitionError
 from cubeloom.operators.cube import roll_up
 from cubeloom.operators.cuboid import cuboid, merge_cells
-from cubeloom.plans.conditions import Condition, as_condition, row_predicate
+from cubeloom.plans.conditions import Condition, row_predicate
 from cubeloom.plans.lattice import ROLLED_UP, Lattice
 from cubeloom.plans.measures import Measure
 from cubeloom.sources.literal import literal_rows, no_rows
@@ -45,7 +45,7 @@ class StoredCube:
         self._store(cuboid(rows, self.dimensions, self.measures), cuboids)
 
     def build_most_useful(self, rows: DataFrame, count: int) -> DataFrame:
-        """Store the base cuboid and up to ``count`` more by ``choose_cuboids``; return the steps."""
+        """Store the base cuboid and up to ``count`` more; return ``choose_cuboids``' steps."""
         base = checkpoint(cuboid(rows, self.dimensions, self.measures))
         sizes = roll_up(base, self.dimensions, self.measures).groupBy(ROLLED_UP).count()
         steps = choose_cuboids(self._lattice, dict(sizes.take(len(self._lattice.cuboids))), count)
@@ -83,11 +83,10 @@ class StoredCube:
         self.table.replace(cells, dimensions=self.dimensions, cuboids=sorted(set(numbers)))
 
     def _resolves(self, where: Condition | Column | str | None, kept: Sequence[str]) -> bool:
-        if not isinstance(where, Column):
-            return as_condition(where).columns() <= set(kept)
+        cells = no_rows(self.table.spark, self.table.schema).select(*kept)
         try:
-            no_rows(self.table.spark, self.table.schema).select(*kept).select(where)
-        except AnalysisException:
+            cells.select(row_predicate(where, cells.schema))
+        except (AnalysisException, ConditionError):
             return False
         return True
 

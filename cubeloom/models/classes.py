@@ -33,7 +33,9 @@ class Classes:
     centres: Sequence[Sequence[float]] = ()
 
     @classmethod
-    def learn(cls, rows: DataFrame, features: Sequence[str], count: int, seed: int = 1) -> "Classes":
+    def learn(
+        cls, rows: DataFrame, features: Sequence[str], count: int, seed: int = 1
+    ) -> "Classes":
         """Learn up to ``count`` classes from the rows whose ``features`` are all finite.
 
         The rows are read twice, whatever the number of iterations: these run on a weighted grid

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cubeloom.functions.numbers import zero_if_null
 from cubeloom.operators.joins import lookup
+from cubeloom.workspace import checkpoint
 
 # Facts this many interquartile ranges beyond the quartiles of the logarithm are placeholders.
 FENCE = 3.0
@@ -39,7 +40,7 @@ def with_predicted_fact(
     """
     target = F.when(~held_out & (F.col(fact) > 0), F.log(fact))
     quartiles = rows.agg(F.percentile_approx(target, [0.25, 0.5, 0.75])).first()[0]
-    # Coarse quartiles make the fit independent of how the sketch happened to be merged.
+    # Coarse quartiles keep small differences in how the sketch was merged out of the fit.
     lower, median, upper = [round(value, 1) for value in quartiles or (0.0, 0.0, 0.0)]
     reach = FENCE * (upper - lower) + 0.1
     low, high = lower - reach, upper + reach
@@ -48,7 +49,7 @@ def with_predicted_fact(
     for effect in effects:
         x = F.lit(0.0) if effect.covariate is None else zero_if_null(effect.covariate)
         cells = _fit_effect(fitted.where(F.col("_target").between(low, high)), effect, x)
-        joined = lookup(fitted, cells, effect.dimensions, spread_by=[row_id], how="left")
+        joined = lookup(fitted, checkpoint(cells), effect.dimensions, [row_id], how="left")
         gain = zero_if_null(F.col("_level") + F.col("_slope") * (x - F.col("_centre")))
         fitted = joined.withColumn("_fit", F.col("_fit") + gain).select(*fitted.columns)
     predicted = F.exp(F.least(F.greatest("_fit", F.lit(low)), F.lit(high)))

@@ -27,7 +27,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link's lower end to that end's own least neighbour."""
     least = links.groupBy(F.col("node").alias("_end")).agg(F.min("root").alias("_least"))
-    moved = lookup(links, least.withColumnRenamed("_end", "root"), ["root"], ["node"], "left")
+    least = checkpoint(least.withColumnRenamed("_end", "root"))
+    moved = lookup(links, least, ["root"], spread_by=["node"], how="left")
     return moved.select("node", F.coalesce("_least", "root").alias("root")).distinct()
 
 
@@ -35,12 +36,14 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and all its lower neighbours to the least of them."""
     least = links.groupBy("node").agg(F.min("root").alias("_least"))
     follower = F.when(F.col("root") == F.col("_least"), F.col("node")).otherwise(F.col("root"))
-    joined = lookup(links, least, ["node"], ["root"])
+    joined = lookup(links, checkpoint(least), ["node"], spread_by=["root"])
     return joined.select(follower.alias("node"), F.col("_least").alias("root")).distinct()
 
 
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node has one root and no root has one of its own."""
     ends = links.select(F.posexplode(F.array("root", "node")).alias("_is_node", "_end"))
-    uses = ends.groupBy("_end").agg(F.max("_is_node").alias("_is_node"), F.count("*").alias("_uses"))
+    uses = ends.groupBy("_end").agg(
+        F.max("_is_node").alias("_is_node"), F.count("*").alias("_uses")
+    )
     return uses.where((F.col("_is_node") == 1) & (F.col("_uses") > 1)).isEmpty()

@@ -9,6 +9,7 @@ from cubeloom.functions.predicates import all_of, not_equals
 from cubeloom.operators.cube import roll_up
 from cubeloom.operators.cuboid import cuboid, merge_cells
 from cubeloom.operators.joins import lookup
+from cubeloom.plans.fields import is_text_or_integer
 from cubeloom.plans.lattice import ROLLED_UP, Lattice
 from cubeloom.plans.measures import Measure, maximum, minimum, row_count
 from cubeloom.workspace import checkpoint
@@ -25,20 +26,22 @@ def iceberg_cube(
 
     A value that is rarer than that on its own is in no such cell. So one of a dimension's rare
     values stands in for all of them before any cuboid is built (the star reduction of Xin et al.,
-    2003), and long tails never multiply. With fewer than ``long_tail`` rare values, a dimension is
-    not worth the join and stays as it is.
+    2003), and long tails never multiply. That is done for the text and integer dimensions with at
+    least ``long_tail`` rare values; shorter tails are not worth the join.
     """
     lattice, support = Lattice(dimensions), row_count("_support")
     measures, supported = [*measures, support], F.col("_support") >= minimum_support
     base = checkpoint(cuboid(rows, dimensions, measures))
     values = checkpoint(roll_up(base, dimensions, [support], lattice.up_to(1)))
-    rare = values.where(~supported)
-    tails = rare.agg(F.count("*"), *map(F.count, dimensions)).first()[1:]
+    # Other cuboids show a dimension as null, so counting its values counts its rare ones.
+    plain = [name for name in dimensions if is_text_or_integer(rows.schema, name)]
+    summaries = [F.struct(F.lit(name), F.count(name), F.min(name)) for name in plain]
+    tails = values.where(~supported).agg(F.struct(*summaries)).first()[0]
 
     wanted = [supported]
-    for name in [name for name, tail in zip(dimensions, tails) if tail >= max(long_tail, 1)]:
-        stand_in = rare.agg(F.min(name)).scalar()
-        frequent = values.where(supported & lattice.keeps(name)).select(name, supported.alias("_kept"))
+    for name, _, stand_in in [tail for tail in tails if tail[1] >= max(long_tail, 1)]:
+        frequent = values.where(supported & lattice.keeps(name))
+        frequent = frequent.select(name, F.lit(True).alias("_kept"))
         marked = lookup(base, frequent, [name], spread_by=dimensions, how="left")
         value = F.when(F.col("_kept"), F.col(name)).otherwise(stand_in)
         base = marked.withColumn(name, value).drop("_kept")
@@ -77,7 +80,8 @@ def _with_shared_codes(
 ) -> set[str]:
     """The dimensions in which ``code`` is the same for two values."""
     names = lattice.dimensions
-    values = roll_up(cells.withColumn("_one", F.lit(1)), names, [row_count("_one")], lattice.up_to(1))
+    counted = cells.withColumn("_cells", F.lit(1))
+    values = roll_up(counted, names, [row_count("_cells")], lattice.up_to(1))
     uses = values.groupBy(ROLLED_UP, *[code(F.col(name)) for name in names]).count()
     numbers = uses.where(F.col("count") > 1).agg(F.collect_set(ROLLED_UP)).first()[0]
     return {name for number in numbers for name in lattice.kept(number)}

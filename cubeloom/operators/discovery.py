@@ -151,7 +151,8 @@ def _with_fitted_sum(
     if not crowded:
         return cells.withColumn("_fitted", F.sum("estimate").over(Window.partitionBy(*pair)))
     cells = checkpoint(cells)
-    return lookup(cells, cuboid(cells, pair, [total("_fitted", "estimate")]), pair, dimensions)
+    sums = checkpoint(cuboid(cells, pair, [total("_fitted", "estimate")]))
+    return lookup(cells, sums, pair, spread_by=dimensions)
 
 
 def _crowded_groups(

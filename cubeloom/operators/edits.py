@@ -52,7 +52,7 @@ class ChangeFeed:
         return edits.where(not_in(F.col(self.operation), _OPERATIONS))
 
     def applied(self, states: DataFrame, decided: DataFrame) -> DataFrame:
-        """``states`` after those ``decided`` states that are newer. Keys are unique on each side."""
+        """``states`` after the ``decided`` ones that are newer. Each side has a key once."""
         paired = self._paired(states, decided, "full")
         state = F.when(_supersedes(), F.col("after")).otherwise(F.col("before"))
         return paired.select(state.alias("state")).select("state.*")

@@ -10,6 +10,9 @@ from cubeloom import settings
 from cubeloom.functions.numbers import zero_if_null
 from cubeloom.workspace import checkpoint
 
+_BUCKETS_PER_PARTITION = 64
+_SPLITS_PER_SHARE = 4
+
 
 def join_cells(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -29,29 +32,21 @@ def lookup(
     rows: DataFrame,
     cells: DataFrame,
     keys: Sequence[str],
-    spread_by: Sequence[Column | str],
+    spread_by: Sequence[Column | str] | None,
     how: str = "inner",
 ) -> DataFrame:
     """Join many rows to their cells without sending a hot cell's rows to one task.
 
-    ``cells`` are computed once and measured. Small ones are broadcast, so that ``rows`` are not
-    shuffled at all. Otherwise the rows of hot keys are salted by a hash of ``spread_by``, such as
-    a row id, and only those keys' cells are repeated. ``how`` is inner, left, semi or anti.
+    ``cells`` are measured first, so they should come from a checkpoint. Small ones are broadcast,
+    and ``rows`` are not shuffled at all. Otherwise the rows of hot keys are salted by a hash of
+    ``spread_by``, such as a row id, and their cells are repeated; ``None`` says that no key can be
+    hot. ``how`` is inner, left, semi or anti.
     """
-    cells = checkpoint(cells)
     if measured_bytes(cells) <= settings.broadcast_bytes(rows.sparkSession):
         return join_cells(rows, F.broadcast(cells), keys, how)
-
-    hot = F.broadcast(checkpoint(_hot_keys(rows, keys)))
-    ways = F.coalesce("_ways", F.lit(1))
-    salted = join_cells(rows, hot, keys, "left").withColumn(
-        "_salt", F.pmod(F.xxhash64(*spread_by), ways)
-    )
-    repeated = join_cells(cells, hot, keys, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), ways - 1))
-    )
-    joined = join_cells(salted.drop("_ways"), repeated.drop("_ways"), [*keys, "_salt"], how)
-    return joined.drop("_salt")
+    if spread_by is None:
+        return join_cells(rows, cells, keys, how)
+    return _salted_join(rows, cells, keys, spread_by, how)
 
 
 def measured_bytes(rows: DataFrame) -> int:
@@ -65,13 +60,31 @@ def measured_bytes(rows: DataFrame) -> int:
     return rows.agg(zero_if_null(F.sum(sum(lengths, fixed)))).first()[0]
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keys with more than a shuffle partition's fair share of rows, and how many shares they hold.
+def _salted_join(
+    rows: DataFrame,
+    cells: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[Column | str],
+    how: str,
+) -> DataFrame:
+    """Split each hash bucket of keys that holds more than a shuffle partition's share of the rows.
 
-    There are fewer such keys than partitions, which bounds their broadcast.
+    Counting buckets instead of keys needs little memory, and there are fewer hot buckets than
+    partitions, which bounds their broadcast.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = checkpoint(rows.groupBy(*keys).agg(F.count("*").alias("_rows")))
-    share = counts.agg(zero_if_null(F.sum("_rows"))).first()[0] // partitions + 1
-    ways = F.ceil(4 * F.col("_rows") / share)
-    return counts.where(F.col("_rows") > share).select(*keys, ways.alias("_ways"))
+    typed_keys = [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]
+    bucket = F.pmod(F.xxhash64(*typed_keys), F.lit(_BUCKETS_PER_PARTITION * partitions))
+    counts = checkpoint(rows.groupBy(bucket.alias("_bucket")).count())
+    share = counts.agg(zero_if_null(F.sum("count"))).first()[0] // partitions + 1
+    splits = F.ceil(_SPLITS_PER_SHARE * F.col("count") / share).alias("_splits")
+    hot = F.broadcast(counts.where(F.col("count") > share).select("_bucket", splits))
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(hot, bucket == F.col("_bucket"), "left")
+        return marked.select(*side.columns, salt.alias("_salt"))
+
+    ways = F.coalesce("_splits", F.lit(1))
+    salted = with_salt(rows, F.pmod(F.xxhash64(F.lit("salt"), *spread_by), ways))
+    repeated = with_salt(cells, F.explode(F.sequence(F.lit(0), ways - 1)))
+    return join_cells(salted, repeated, [*keys, "_salt"], how).drop("_salt")

@@ -11,6 +11,7 @@ from cubeloom.operators.cuboid import cuboid
 from cubeloom.operators.joins import join_cells, lookup
 from cubeloom.plans.definition import FACT_VALUE
 from cubeloom.plans.measures import last_fact, maximum, total, value_count
+from cubeloom.workspace import checkpoint
 
 
 def last_facts(
@@ -28,7 +29,7 @@ def overwritten_facts(
     The earlier facts are summed in a second pass. Taking the last one off the cell's sum would
     lose them wherever it is NaN, infinite or much larger than they are.
     """
-    newest = cuboid(rows, dimensions, [maximum("_newest", order_by)])
+    newest = checkpoint(cuboid(rows, dimensions, [maximum("_newest", order_by)]))
     marked = lookup(rows, newest, dimensions, spread_by=[order_by])
     earlier = F.col(order_by) < F.col("_newest")
     measures = [
@@ -73,16 +74,12 @@ def newest_rows(rows: DataFrame, keys: Sequence[str], order_by: str, count: int
 
 
 def latest_moves(rows: DataFrame, keys: Sequence[str], value: str, order_by: str) -> DataFrame:
-    """Each key's newest value, its number of ``older`` rows and the ``previous_value``."""
-    newest, second = F.col("recency") == 1, F.col("recency") == 2
+    """Each key's newest row, with its number of ``older`` rows and the ``previous_value``."""
+    history = Window.partitionBy(*keys).orderBy(F.desc(order_by))
     moves = (
         newest_rows(rows, keys, order_by, count=2)
-        .groupBy(*keys)
-        .agg(
-            F.max(order_by).alias(order_by),
-            F.max(F.when(newest, F.col(value))).alias(value),
-            F.max(F.when(second, F.col(value))).alias("previous_value"),
-        )
+        .withColumn("previous_value", F.lead(value).over(history))
+        .where(F.col("recency") == 1)
     )
     older = rows.groupBy(*keys).agg((F.count("*") - 1).alias("older"))
-    return join_cells(moves, older, keys).select(*keys, order_by, value, "older", "previous_value")
+    return join_cells(moves, older, keys).select(*rows.columns, "older", "previous_value")

@@ -90,7 +90,8 @@ def hierarchy_shares(rows: DataFrame, levels: Sequence[str], fact: str) -> DataF
         F.try_divide(amount, F.lit(whole).cast("bigint")).alias("overall_share"),
         (greater + 1).alias("sibling_rank"),
     )
-    return lookup(children, standings, [*family, "total"], spread_by=levels).drop(*parent)
+    ranked = lookup(children, checkpoint(standings), [*family, "total"], spread_by=levels)
+    return ranked.drop(*parent)
 
 
 def peer_averages(
@@ -126,7 +127,7 @@ def peer_averages(
         options = lookup(options, peers_in(kept, depth), kept, spread_by=finest)
     first = F.coalesce(*[f"_peers{depth}" for depth in depths], peers_in([], 0).scalar())
     chosen = options.select(*finest, first.alias("_peers")).select(*finest, "_peers.*")
-    return lookup(rows, chosen, finest, spread_by=[row_id])
+    return lookup(rows, checkpoint(chosen), finest, spread_by=[row_id])
 
 
 def _largest_first(amount: str, dimensions: Sequence[str]) -> list[Column]:

@@ -9,6 +9,7 @@ from cubeloom.functions.numbers import finite
 from cubeloom.operators.cuboid import cuboid
 from cubeloom.operators.joins import lookup
 from cubeloom.plans.measures import row_count, total
+from cubeloom.workspace import checkpoint
 
 
 def stratified_sample(
@@ -26,14 +27,13 @@ def stratified_sample(
     """
     wanted = F.greatest(F.lit(float(base_rate)), F.lit(float(rows_per_cell)) / F.col("cell_rows"))
     cells = cuboid(rows, dimensions, [row_count("cell_rows")])
-    rated = lookup(rows, cells.withColumn("rate", F.least(wanted, F.lit(1.0))), dimensions, [row_id])
+    rates = checkpoint(cells.withColumn("rate", F.least(wanted, F.lit(1.0))))
+    rated = lookup(rows, rates, dimensions, spread_by=[row_id])
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), row_id), 11) / float(2**53)
     return rated.where(draw < F.col("rate"))
 
 
-def estimate_cuboid(
-    sample: DataFrame, dimensions: Sequence[Column | str], fact: str
-) -> DataFrame:
+def estimate_cuboid(sample: DataFrame, dimensions: Sequence[Column | str], fact: str) -> DataFrame:
     """Any cuboid's ``sample_count`` and unbiased ``estimate`` of the sum of finite facts."""
     weighted = finite(F.col(fact)) / F.col("rate")
     return cuboid(sample, dimensions, [row_count("sample_count"), total("estimate", weighted)])

@@ -58,7 +58,8 @@ def approximate_quantile_cube(
         F.kll_sketch_agg_bigint(fact, size),
         F.call_function("kll_merge_agg_bigint", F.col("_sketch"), F.lit(size)),
     )
-    cells = cube(rows.where(F.col(fact).isNotNull()), dimensions, [row_count("value_count"), sketch])
+    values = rows.where(F.col(fact).isNotNull())
+    cells = cube(values, dimensions, [row_count("value_count"), sketch])
     found = F.kll_sketch_get_quantile_bigint("_sketch", F.lit([*map(float, quantiles.values())]))
     named = [F.col("_found")[position].alias(name) for position, name in enumerate(quantiles)]
     return cells.withColumn("_found", found).select(ROLLED_UP, *dimensions, "value_count", *named)

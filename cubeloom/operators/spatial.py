@@ -41,7 +41,7 @@ def tile_pyramid(
     sizes: Sequence[int],
     measures: Sequence[Measure],
 ) -> DataFrame:
-    """Tiles of every ``tile_size``. The smallest must divide the others, which are merged from it."""
+    """Tiles of every ``tile_size``, merged from the smallest, which must divide the others."""
     finest = min(sizes)
     if any(size % finest for size in sizes):
         raise ValueError("every tile size must be a multiple of the smallest")

@@ -3,6 +3,7 @@
 import json
 import re
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -10,8 +11,8 @@ from pyspark.sql.types import StructType
 
 from cubeloom.errors import ConditionError
 from cubeloom.plans.fields import is_text_or_integer
-from cubeloom.plans.matching import CONNECTIVES, matches
-from cubeloom.plans.values import RowValue, VariantValue
+from cubeloom.plans.matching import matches
+from cubeloom.plans.values import DATE_KEY, RowValue, VariantValue
 
 _DEEPEST_NESTING = 100
 _SIMPLE_SCALAR_TESTS = ("$lt", "$lte", "$gt", "$gte", "$ne")
@@ -35,31 +36,27 @@ class Condition:
         strict = _QUOTED_OR_BARE_NAME.sub(_double_quoted, text or "")
         try:
             entries = json.loads(
-                strict, parse_int=Decimal, parse_float=Decimal, parse_constant=_refuse_constant
+                strict,
+                parse_int=Decimal,
+                parse_float=Decimal,
+                parse_constant=_refuse_constant,
+                object_hook=_object_or_date,
             )
         except (ValueError, ArithmeticError, RecursionError) as error:
-            raise ConditionError(f"not valid JSON: {error}") from error
+            raise ConditionError(f"cannot be read: {error}") from error
         if not isinstance(entries, dict):
             raise ConditionError("a condition must be an object")
         _require_shallow(entries, _DEEPEST_NESTING)
         return cls(entries)
 
     def on_rows(self, schema: StructType) -> Column:
-        """The condition as a predicate on typed rows. A field they lack counts as missing."""
+        """The condition as a predicate on typed rows. A field they lack is refused."""
         return matches(RowValue(schema), self.entries)
 
     def on_documents(self, document: Column) -> Column:
         """The condition as a predicate on a variant column."""
         return matches(VariantValue(document), self.entries)
 
-    def columns(self) -> set[str]:
-        """The top-level fields that the condition looks at."""
-        names = {key.split(".")[0] for key in self.entries if not key.startswith("$")}
-        for key, operand in self.entries.items():
-            if key in CONNECTIVES and isinstance(operand, list):
-                names.update(*[Condition(x).columns() for x in operand if isinstance(x, dict)])
-        return names
-
     def require_simple(self, schema: StructType) -> None:
         """Refuse all but comparisons of text or integer fields with scalars, and ``$or``."""
         _require_simple(self.entries, schema)
@@ -88,6 +85,13 @@ def _double_quoted(token: re.Match) -> str:
     return '"' + re.sub(r'\\.|"', lambda m: requoted.get(m[0], m[0]), token["single"]) + '"'
 
 
+def _object_or_date(entries: dict) -> dict | datetime:
+    if list(entries) != [DATE_KEY]:
+        return entries
+    moment = datetime.fromisoformat(str(entries[DATE_KEY]))
+    return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
 def _refuse_constant(name: str):
     raise ValueError(f"{name} is not a JSON number")
 
@@ -126,5 +130,5 @@ def _require_simple_test(test: str, argument: object) -> None:
 
 
 def _require_scalars(operands: list) -> None:
-    if any(isinstance(operand, (dict, list)) for operand in operands):
+    if any(isinstance(operand, (dict, list, datetime)) for operand in operands):
         raise ConditionError("only text, numbers, booleans and null can be compared")

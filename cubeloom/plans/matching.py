@@ -5,6 +5,7 @@ array holds if it holds for the array or for any element, and paths lead through
 """
 
 import operator
+from datetime import datetime
 from decimal import Decimal
 
 from pyspark.errors import PySparkException
@@ -22,7 +23,7 @@ from cubeloom.functions.predicates import (
 )
 from cubeloom.plans.values import Comparison, Test, Value
 
-CONNECTIVES = {"$and": all_of, "$or": any_of, "$nor": none_of}
+_CONNECTIVES = {"$and": all_of, "$or": any_of, "$nor": none_of}
 _ORDERINGS = {"$lt": operator.lt, "$lte": operator.le, "$gt": operator.gt, "$gte": operator.ge}
 _COMPLEMENTS = {"$ne": "$eq", "$nin": "$in"}
 _BIT_TESTS = {
@@ -38,6 +39,7 @@ _TYPE_NAMES = {
     "object": "object",
     "array": "array",
     "bool": "boolean",
+    "date": "date",
     "null": "null",
     "int": "integer",
     "long": "integer",
@@ -49,6 +51,7 @@ _TYPE_NUMBERS = {
     3: "object",
     4: "array",
     8: "bool",
+    9: "date",
     10: "null",
     16: "int",
     18: "long",
@@ -59,10 +62,10 @@ def matches(root: Value, entries: object) -> Column:
     """Whether the object ``root`` meets every entry of a condition."""
     tests = []
     for key, operand in _expect(entries, dict, "a condition").items():
-        if key in CONNECTIVES:
+        if key in _CONNECTIVES:
             if not _expect(operand, list, key):
                 raise ConditionError(f"{key} needs at least one condition")
-            tests.append(CONNECTIVES[key](*[matches(root, each) for each in operand]))
+            tests.append(_CONNECTIVES[key](*[matches(root, each) for each in operand]))
         elif not key.startswith("$"):
             field = _Field(root, key.split("."))
             tests.append(field.passes(operand if _holds_tests(operand) else {"$eq": operand}))
@@ -121,8 +124,7 @@ def _value_test(name: str, operand: object) -> Test:
     if name == "$regex":
         return lambda value: value.scalar("string").rlike(operand)
     if name == "$type":
-        types = operand if isinstance(operand, list) else [operand]
-        return lambda value: any_of(*[_has_type(value, each) for each in types])
+        return lambda value: any_of(*[_has_type(value, each) for each in _listed(operand)])
     if name == "$mod":
         numbers = [_integer(each, name) for each in _expect(operand, list, name)]
         if len(numbers) != 2 or numbers[0] == 0:
@@ -134,7 +136,7 @@ def _value_test(name: str, operand: object) -> Test:
 
 
 def _element_test(operand: dict) -> Test:
-    if _holds_tests(operand) and not operand.keys() & CONNECTIVES.keys():
+    if _holds_tests(operand) and not operand.keys() & _CONNECTIVES.keys():
         return lambda element: _Field(element, []).passes(operand)
     return lambda element: element.has_kind("object") & matches(element, operand)
 
@@ -147,6 +149,8 @@ def _is_one_of(value: Value, operands: list) -> Column:
             tests.append(value.scalar(kind).isin(scalars))
     if numbers := [each for each in operands if isinstance(each, Decimal)]:
         tests.append(value.is_one_of_numbers(numbers))
+    if dates := [value.date_literal(each) for each in operands if isinstance(each, datetime)]:
+        tests.append(value.scalar("date").isin(dates))
     if None in operands:
         tests.append(value.is_absent())
     return any_of(*tests)
@@ -168,9 +172,11 @@ def _is_ordered(value: Value, compare: Comparison, bound: object) -> Column:
         return value.ties_with_null() if compare in (operator.le, operator.ge) else F.lit(False)
     if isinstance(bound, Decimal):
         return value.compare_number(compare, bound)
+    if isinstance(bound, datetime):
+        return compare(value.scalar("date"), value.date_literal(bound))
     if isinstance(bound, (str, bool)):
         return compare(value.scalar("string" if isinstance(bound, str) else "boolean"), bound)
-    raise ConditionError("only text, numbers, booleans and null can be bounds")
+    raise ConditionError("arrays and objects cannot be bounds")
 
 
 def _has_type(value: Value, name: object) -> Column:
@@ -199,7 +205,7 @@ def _pattern(expression: object, options: object) -> str:
 
 def _bit_mask(operand: object, name: str) -> int:
     """A mask given as a number or as bit positions; those from 63 up all mean the sign."""
-    numbers = [_integer(each, name) for each in (operand if isinstance(operand, list) else [operand])]
+    numbers = [_integer(each, name) for each in _listed(operand)]
     if any(number < 0 for number in numbers):
         raise ConditionError(f"{name} takes no negative numbers")
     if not isinstance(operand, list):
@@ -208,11 +214,16 @@ def _bit_mask(operand: object, name: str) -> int:
 
 
 def _integer(operand: object, name: str) -> int:
-    if not isinstance(operand, Decimal) or not -(2**63) < operand < 2**63 or operand != int(operand):
+    in_range = isinstance(operand, Decimal) and -(2**63) < operand < 2**63
+    if not in_range or operand != int(operand):
         raise ConditionError(f"{name} needs 64-bit integers")
     return int(operand)
 
 
+def _listed(operand: object) -> list:
+    return operand if isinstance(operand, list) else [operand]
+
+
 def _holds_tests(operand: object) -> bool:
     return isinstance(operand, dict) and any(key.startswith("$") for key in operand)
 

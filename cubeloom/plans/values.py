@@ -4,6 +4,7 @@ For a typed column every question about its kind has a constant answer, which Ca
 away. What remains are plain comparisons that reach the scan as pushed filters.
 """
 
+import datetime
 import math
 import operator
 from abc import ABC, abstractmethod
@@ -15,12 +16,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cubeloom.errors import ConditionError
 from cubeloom.functions import documents
 from cubeloom.plans.fields import field_column
 
 Comparison = Callable[[object, object], Column]
 Test = Callable[["Value"], Column]
 
+DATE_KEY = "$date"
+
 _LONG_MIN, _LONG_MAX = -(2**63), 2**63 - 1
 
 
@@ -41,11 +45,11 @@ class Value(ABC):
 
     @abstractmethod
     def has_kind(self, kind: str) -> Column:
-        """The value is a string, number, integer, boolean, null, array or object."""
+        """The value is a string, number, integer, boolean, date, null, array or object."""
 
     @abstractmethod
     def scalar(self, kind: str) -> Column:
-        """The value if it is of ``kind`` (string, number, integer or boolean), else null."""
+        """The value if it is of ``kind`` (string, number, integer, boolean or date), else null."""
 
     @abstractmethod
     def member(self, name: str) -> "Value":
@@ -78,6 +82,10 @@ class Value(ABC):
         An array passes a name on to its objects, and reads one made of digits as a position too.
         """
 
+    def date_literal(self, moment: datetime.datetime) -> Column:
+        """A moment in UTC, in the type that ``scalar("date")`` has."""
+        return F.lit(moment)
+
     def compare_number(self, compare: Comparison, number: Decimal) -> Column:
         """Order the value against a number; integers exactly, also beyond a double's 53 bits."""
         integer = self.scalar("integer")
@@ -114,13 +122,18 @@ _TYPES_OF_KIND = {
     "number": T.NumericType,
     "integer": T.IntegralType,
     "boolean": T.BooleanType,
+    "date": (T.DateType, T.TimestampNTZType, T.TimestampType),
     "array": T.ArrayType,
     "object": (T.StructType, T.MapType),
 }
 
 
 class TypedValue(Value):
-    """A column of known type. A table cannot tell missing from null, so null stands for both."""
+    """A column of known type.
+
+    A table cannot tell missing from null, so null stands for both. Dates and timestamps without
+    a zone are taken to be in UTC.
+    """
 
     def __init__(self, column: Column, data_type: T.DataType):
         self._column, self._type = column, data_type
@@ -140,7 +153,11 @@ class TypedValue(Value):
         return self.exists() if self._is(kind) else F.lit(False)
 
     def scalar(self, kind):
-        return (self._column if self._is(kind) else F.lit(None)).cast(_SCALAR_TYPES[kind])
+        target = self._date_type() if kind == "date" else _SCALAR_TYPES[kind]
+        return (self._column if self._is(kind) else F.lit(None)).cast(target)
+
+    def date_literal(self, moment):
+        return F.lit(moment.isoformat()).cast(self._date_type())
 
     def member(self, name):
         if isinstance(self._type, T.StructType) and name in self._type.fieldNames():
@@ -174,13 +191,18 @@ class TypedValue(Value):
     def any_at(self, names, test):
         if not names:
             return test(self)
-        if not self._is("array"):
-            return self.member(names[0]).any_at(names[1:], test)
-        found = self.any_element(lambda each: each.has_kind("object") & each.any_at(names, test))
-        if not _is_position(names[0]):
-            return found
-        element = self.element(int(names[0]))
-        return found | ((self.element_count() > int(names[0])) & element.any_at(names[1:], test))
+        name, rest = names[0], names[1:]
+        if self._is("array") and _is_position(name):
+            return (self.element_count() > int(name)) & self.element(int(name)).any_at(rest, test)
+        if self._is("array"):
+            return self.any_element(lambda each: each.has_kind("object") & each.any_at(names, test))
+        member = self.member(name)
+        if isinstance(member._type, T.NullType):
+            raise ConditionError(f"unknown field {name!r}")
+        return member.any_at(rest, test)
+
+    def _date_type(self) -> str:
+        return "timestamp_ltz" if isinstance(self._type, T.TimestampType) else "timestamp_ntz"
 
     def _fraction(self):
         return F.lit(None).cast("double") if self._is("integer") else self.scalar("number")
@@ -203,7 +225,10 @@ class RowValue(TypedValue):
 
 
 class VariantValue(Value):
-    """A value of a schemaless document, whose kind is found out row by row."""
+    """A value of a schemaless document, whose kind is found out row by row.
+
+    A date is an object like ``{"$date": "2024-07-01T00:00:00Z"}``.
+    """
 
     def __init__(self, column: Column):
         self._column = column
@@ -222,15 +247,19 @@ class VariantValue(Value):
             return documents.elements(self._column).isNotNull()
         if kind == "object":
             return documents.members(self._column).isNotNull()
+        if kind == "date":
+            return self.scalar(kind).isNotNull()
         if kind == "number":
             return self.has_kind("integer") | self._has_fraction_type()
         return self._type_name == ("VOID" if kind == "null" else _SCALAR_TYPES[kind].upper())
 
     def scalar(self, kind):
+        if kind == "date":
+            return self.member(DATE_KEY).scalar("string").try_cast("timestamp_ltz")
         return F.when(self.has_kind(kind), self._column.try_cast(_SCALAR_TYPES[kind]))
 
     def member(self, name):
-        return VariantValue(documents.member(self._column, name))
+        return VariantValue(documents.sparse_member(self._column, name))
 
     def member_count(self):
         return F.array_size(F.map_keys(documents.members(self._column)))
@@ -250,7 +279,7 @@ class VariantValue(Value):
         return F.exists(candidates, lambda each: test(VariantValue(each)))
 
     def any_at(self, names, test):
-        first = documents.member(self._column, names[0])
+        first = documents.sparse_member(self._column, names[0])
         if len(names) == 1:
             return test(VariantValue(first))
         reached = F.array(first)
@@ -275,10 +304,10 @@ def _step_by(name: str) -> Callable[[Column], Column]:
 
     def step(value: Column) -> Column:
         objects = F.filter(documents.elements(value), lambda x: documents.members(x).isNotNull())
-        found = F.transform(objects, lambda each: documents.member(each, name))
+        found = F.transform(objects, lambda each: documents.sparse_member(each, name))
         if _is_position(name):
             found = F.concat(found, F.slice(documents.elements(value), int(name) + 1, 1))
-        return F.coalesce(found, F.array(documents.member(value, name)))
+        return F.coalesce(found, F.array(documents.sparse_member(value, name)))
 
     return step
 

@@ -159,7 +159,8 @@ GROUP BY likely.city, likely.type, expected HAVING abs(residual) >= 2"""
 
 def fit_cuboid_to_margins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales by city, type and beds as the three two-dimensional cuboids would estimate them."""
-    return discovery.fit_to_margins(read_sales(spark, data_dir), ["city", "type", "beds"], sweeps=10)
+    sales = read_sales(spark, data_dir)
+    return discovery.fit_to_margins(sales, ["city", "type", "beds"], sweeps=10)
 
 
 def explain_change_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,7 +72,9 @@ def stream_last_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     store = CellStore(spark, scratch_path(spark, "pairs"), ["type", "city"], measures)
     totals = VersionedTable(spark, scratch_path(spark, "total"))
     replay_rows(
-        sales, "loaded_at", lambda rows, run: cuboids.keep_cuboid_and_total(rows, store, totals, run)
+        sales,
+        "loaded_at",
+        lambda rows, run: cuboids.keep_cuboid_and_total(rows, store, totals, run),
     )
     return store.read().withColumn("total_sum", totals.read().select("total").scalar())
 

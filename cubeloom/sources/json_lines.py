@@ -89,7 +89,8 @@ def check_documents(parsed: DataFrame, fields: Sequence[DocumentField]) -> DataF
     for value, field in zip(values, fields):
         if field.kind in _STRICT_READERS:
             present = ~documents.is_absent(documents.field(document, field.path))
-            reason = reason.when(F.col(value).isNull() & present, f"{field.path} is no {field.kind}")
+            misfit = F.col(value).isNull() & present
+            reason = reason.when(misfit, f"{field.path} is no {field.kind}")
 
     judged = parsed.withColumns(values).withColumn("_reason", reason)
     status = (

@@ -25,8 +25,8 @@ def total_folder(spark: SparkSession, path: str) -> Folder:
 
 def write_pairs(pairs: DataFrame, staging_path: str) -> None:
     """Overwrite the staged pairs with headerless lines; a failed write leaves the earlier ones."""
-    value = F.col(FACT_VALUE).cast("string")
-    lines = pairs.select(F.concat_ws(",", quoted_if_needed(F.col("dimensions")), value).alias("line"))
+    key, value = quoted_if_needed(F.col("dimensions")), F.col(FACT_VALUE).cast("string")
+    lines = pairs.select(F.concat_ws(",", key, value).alias("line"))
     staging_area(pairs.sparkSession, staging_path).replace(lines)
 
 

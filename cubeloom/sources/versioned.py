@@ -28,6 +28,7 @@ Combine = Callable[[DataFrame, DataFrame], DataFrame]
 _PART = "table_partition"
 _WHOLE_TABLE = "all"
 _NO_LABEL = "none"
+_MOST_BUCKETS = 8192
 
 
 @dataclass(frozen=True)
@@ -119,22 +120,11 @@ class VersionedTable:
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[str], **notes) -> None:
         """Leave out ``partitions`` and add ``rows`` in one step."""
-        kept = self._current.folders.items()
-        folders = {label: list(names) for label, names in kept if label not in partitions}
-        if folders:
-            self._require_same_layout(rows)
-        for label, name in self._write(rows).items():
-            folders.setdefault(label, []).append(name)
-        version = _Version(
-            number=self.version + 1,
-            format=self.format,
-            partitioning=self._partitioning,
-            schema=rows.schema.toNullable().jsonValue(),
-            folders=folders,
-            notes={**self.notes, **notes},
-        )
-        self._files.publish_text(self._version_file(version.number), json.dumps(asdict(version)))
-        self._current = version
+        self._commit(rows, partitions, None if self._label is not None else _WHOLE_TABLE, notes)
+
+    def put_partition(self, label: str, rows: DataFrame, **notes) -> None:
+        """Make ``rows``, which need no sorting out, the partition ``label``."""
+        self._commit(rows, [label], label, notes)
 
     def merge(self, changes: DataFrame, combine: Combine, **notes) -> None:
         """Rewrite only the partitions that ``changes`` fall in, as ``combine(stored, changes)``."""
@@ -149,12 +139,34 @@ class VersionedTable:
             self._partitioning = str(partition)
             self._label = F.nvl(F.nullif(partition.cast("string"), F.lit("")), F.lit(_NO_LABEL))
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def _commit(
+        self, rows: DataFrame, replaced: Collection[str], label: str | None, notes: dict
+    ) -> None:
+        current = self._current.folders.items()
+        folders = {each: list(names) for each, names in current if each not in replaced}
+        if folders:
+            self._require_same_layout(rows)
+        for each, name in self._write(rows, label).items():
+            folders.setdefault(each, []).append(name)
+        version = _Version(
+            number=self.version + 1,
+            format=self.format,
+            partitioning=self._partitioning,
+            schema=rows.schema.toNullable().jsonValue(),
+            folders=folders,
+            notes={**self.notes, **notes},
+        )
+        self._files.publish_text(self._version_file(version.number), json.dumps(asdict(version)))
+        self._current = version
+
+    def _write(self, rows: DataFrame, label: str | None) -> dict[str, str]:
+        """Write rows under one ``label``, or each under its own; return the folder per label."""
         name = f"{self.version + 1:010d}-{uuid.uuid4().hex}"
         path = f"{self.path}/data/{name}"
-        if self._label is None:
+        if label is not None:
             rows.write.save(path, self.format, **self.options)
-            return {_WHOLE_TABLE: name}
+            return {label: name}
+        # Rebalancing gathers a small partition into one file and spreads a large one over tasks.
         labelled = rows.withColumn(_PART, self._label).hint("rebalance", _PART)
         labelled.write.save(path, self.format, partitionBy=_PART, **self.options)
         written = [entry for entry in self._files.names(path) if entry.startswith(f"{_PART}=")]
@@ -181,7 +193,7 @@ class KeyedTable(VersionedTable):
     """A versioned table without a natural partition, split into hash buckets of its ``keys``.
 
     It starts as one bucket and is split further by the merge that finds it has outgrown them. So
-    what a change to a few keys rewrites stays bounded however large the table gets.
+    a change to a few keys rewrites only a small part of a large table.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
@@ -195,8 +207,7 @@ class KeyedTable(VersionedTable):
         return self.notes.get("buckets", 1)
 
     def merge(self, changes: DataFrame, combine: Combine, **notes) -> None:
-        size = sum(map(self._files.size, self.folders()))
-        needed = 1 << (size // settings.bucket_bytes(self.spark)).bit_length()
+        needed = self._buckets_needed()
         if needed <= self.buckets:
             super().merge(changes, combine, **notes)
             return
@@ -206,6 +217,13 @@ class KeyedTable(VersionedTable):
         finally:
             self._use_buckets(self.buckets)
 
+    def _buckets_needed(self) -> int:
+        if self.buckets == _MOST_BUCKETS:
+            return _MOST_BUCKETS
+        size = sum(map(self._files.size, self.folders()))
+        full_buckets = size // settings.bucket_bytes(self.spark)
+        return min(1 << full_buckets.bit_length(), _MOST_BUCKETS)
+
     def _use_buckets(self, count: int) -> None:
         bucket = F.pmod(F.xxhash64(F.lit(0), *self._keys), F.lit(count))
         self._partition_by(bucket if count > 1 else None)

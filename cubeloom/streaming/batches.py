@@ -28,7 +28,9 @@ class Batch:
     stream: str
     number: int
 
-    def write_once(self, table: VersionedTable, write: Callable[..., None], rows: DataFrame) -> None:
+    def write_once(
+        self, table: VersionedTable, write: Callable[..., None], rows: DataFrame
+    ) -> None:
         """Call ``write(rows, **notes)`` unless ``table`` has recorded this batch already."""
         progress = table.notes.get("last_batches", {})
         last = progress.get(self.stream, -1)

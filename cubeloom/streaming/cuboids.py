@@ -60,9 +60,13 @@ def keep_csv_rollup(
     levels = [name for name in store.dimensions if name != DEPTH]
 
     def handle(batch: Batch) -> None:
-        batch.write_once(quarantine, quarantine.append, bad_lines(batch.rows))
-        cells = hierarchy(good_records(batch.rows), levels, store.measures)
-        batch.write_once(store.table, store.add_cells, cells)
+        checked = batch.rows.persist()
+        try:
+            batch.write_once(quarantine, quarantine.append, bad_lines(checked))
+            cells = hierarchy(good_records(checked), levels, store.measures)
+            batch.write_once(store.table, store.add_cells, cells)
+        finally:
+            checked.unpersist()
 
     return run.start(check_csv_lines(lines, schema), handle)
 

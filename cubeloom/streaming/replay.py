@@ -37,7 +37,8 @@ def replay_text_files(lines: DataFrame, file: str, job: Job, deliveries: int = D
     spark, path = lines.sparkSession, scratch_path(lines.sparkSession, "replay")
     plain = lines.where(F.col("line").contains("\n")).isEmpty()
     inbox = Folder(spark, f"{path}/inbox", "text", {"lineSep": "\n" if plain else uuid.uuid4().hex})
-    numbered = lines.select("line", file, _delivery_number(lines, file, deliveries).alias(_DELIVERY))
+    number = _delivery_number(lines, file, deliveries)
+    numbered = lines.select("line", file, number.alias(_DELIVERY))
     _deliver(numbered, [_DELIVERY, file], path, inbox, lambda run: job(watch_lines(inbox), run))
 
 

@@ -14,9 +14,17 @@ from cubeloom.queries.tables import SALE_FIELDS, SCHEMAS
 
 NAN, INF = float("nan"), float("inf")
 
+NEVER_NULL = {
+    *["result_id", "sale_id", "line_id", "file_id", "edit_id", "cell_id", "cube_id"],
+    *["condition_id", "line", "op", "loaded_at", "edited_at", "sent_at", "stored_at"],
+}
+
 SALE_VALUES = {
     "street": [None, "", "1 Elm Ct", "7 ASH CIR, UNIT 3", "2 OAK CT\n", '"The" 4\r\nRd', " 5 \\ "],
-    "city": [None, "", *["HOT"] * 5, "hot", "HOT ", "A$B", "A", "B-C", "C", "é", "é", "😀"],
+    "city": [
+        *[None, "", *["HOT"] * 5, "hot", "HOT ", "A$B", "A", "B-C", "C"],
+        *["é", "e\N{COMBINING ACUTE ACCENT}", "😀"],
+    ],
     "zip": [None, "", "01", "1", "2", "3"],
     "state": [None, "QV", "qv", "XA", "ZZ", "ZZ"],
     "beds": [None, -1, 0, 2, 3, 3, 10],
@@ -72,7 +80,11 @@ SHAPE_VALUES = {
         [{"kind": "audit", "score": 3}],
     ],
 }
-AREAS = [None, -7, 0, 40, 40, 40, 59, 99, 100, 300, 70_000, 2**40]
+FEATURE_VALUES = {
+    "area": [None, -7, 0, 40, 40, 40, 59, 99, 100, 300, 70_000, 2**40],
+    "elongation": [None, NAN, 1.0, 2.5],
+    "intensity": [INF, 9.0, 80.0],
+}
 
 # The second falls in an hour that American clocks skip.
 MOMENTS = [
@@ -172,8 +184,7 @@ def build(seed: int = 1, size: int = 400) -> dict[str, list[dict]]:
         return [{**x, id_name: i, "loaded_at": rng.choice(MOMENTS)} for i, x in zip(ids, rows)]
 
     def shape() -> dict:
-        measured = {"area": AREAS, "elongation": [None, NAN, 1.0, 2.5], "intensity": [INF, 9.0, 80.0]}
-        features = rng.choice([None, *[draw(measured)] * 9])
+        features = rng.choice([None, *[draw(FEATURE_VALUES)] * 9])
         return {**draw({**SHAPE_VALUES, "measured_at": [None, *MOMENTS]}), "features": features}
 
     def edit(edit_id: int) -> dict:
@@ -212,6 +223,38 @@ def build(seed: int = 1, size: int = 400) -> dict[str, list[dict]]:
     }
 
 
+def with_extremes(tables: dict[str, list[dict]]) -> dict[str, list[dict]]:
+    """Push the numbers and times of some rows to the ends of their types."""
+    rng, integers = random.Random(1), [-(2**63), 2**63 - 1, 2**62, 0, None]
+    moments = [
+        datetime.datetime.min,
+        datetime.datetime(1582, 10, 10, 5, 5),
+        datetime.datetime(1969, 12, 31, 23, 59, 59, 5),
+        datetime.datetime.max,
+    ]
+    for shape in tables["shape_results"][::3]:
+        shape.update({name: rng.choice(integers) for name in ("h", "w", "image_id", "flags")})
+        shape["measured_at"] = rng.choice(moments)
+        shape["features"] = {
+            "area": rng.choice(integers[1:]),
+            "elongation": rng.choice([1e308, 1e-300, -1.0]),
+            "intensity": rng.choice([1e308, -1e308, 5.0]),
+        }
+    for sale in tables["home_sales"][::10]:
+        sale["loaded_at"] = rng.choice(moments)
+    for name, key in (("home_sales", "sale_id"), ("stored_cells", "cell_id")):
+        tables[name][0][key], tables[name][1][key] = integers[:2]
+    return tables
+
+
+def without_values(tables: dict[str, list[dict]]) -> dict[str, list[dict]]:
+    """Make every column null that may be."""
+    return {
+        name: [{column: row[column] for column in row.keys() & NEVER_NULL} for row in rows]
+        for name, rows in tables.items()
+    }
+
+
 def write(folder: Path, tables: dict[str, list[dict]]) -> str:
     """Write every table into ``folder``; those not given are empty."""
     for name, ddl in SCHEMAS.items():

@@ -17,6 +17,7 @@ def stop_before_publishing(folder: str, after: int = 0):
             raise RuntimeError("stopped by the test")
         publish(files, path, text)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Files, "publish_text", stopping)
-        yield
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield

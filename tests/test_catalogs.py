@@ -39,7 +39,8 @@ def test_each_valid_definition_gives_its_cuboid(spark, request, tables, valid):
 
 
 @pytest.mark.parametrize(
-    "tables, valid", [("sample_dir", range(1, 16)), ("awkward_dir", range(-1, 5)), ("empty_dir", [])]
+    "tables, valid",
+    [("sample_dir", range(1, 16)), ("awkward_dir", range(-1, 5)), ("empty_dir", [])],
 )
 def test_each_valid_condition_gives_its_cuboid(spark, request, tables, valid):
     data_dir, sums = request.getfixturevalue(tables), defaultdict(float)

@@ -20,6 +20,7 @@ DOCUMENTS = {
     "text": '{"v": "5"}',
     "word": '{"v": "Éa\\nb"}',
     "true": '{"v": true}',
+    "date": '{"v": {"$date": "2024-07-01T02:00:00+02:00"}}',
     "empty": '{"v": []}',
     "list": '{"v": [1, 9, null]}',
     "nested": '{"v": [[5], 2]}',
@@ -40,6 +41,8 @@ DOCUMENT_CASES = {
     "{v: {$elemMatch: {$gt: 2, $lt: 5.5}}}": "",
     "{v: {$elemMatch: {$gt: 2}}}": "list",
     "{v: {$lt: 'z'}}": "text",
+    "{v: {$date: '2024-07-01'}}": "date",
+    "{v: {$type: 'date', $lt: {$date: '2024-07-01T00:00:01Z'}}}": "date",
     "{v: []}": "empty",
     "{v: [5]}": "nested",
     "{v: [1, 9, null]}": "list",
@@ -87,7 +90,8 @@ ROW_CASES = {
     "{'m.k': 7}": [1],
     "{'r.k': {$in: [2, 3]}}": [1],
     "{r: {$size: 0}}": [2],
-    "{unknown: null, N: {$exists: false}}": [1, 2, 3],
+    "{'r.1.k': 2}": [1],
+    "{'m.other': null}": [1, 2, 3],
     "{n: {$lte: null}}": [],
 }
 
@@ -128,7 +132,7 @@ def test_a_condition_and_its_negation_split_typed_rows(spark, text):
         *["{v: {$in: 1}}", "{v: {$lt: []}}", "{v: {$mod: [0, 1]}}", "{v: {$size: 1.5}}"],
         *["{v: {$type: 'shape'}}", "{v: {$not: 1}}", "{v: {$bitsAllSet: -1}}"],
         *["{v: {$regex: '('}}", "{v: {$regex: 'a', $options: 'q'}}", "{v: {$options: 'i'}}"],
-        "{v: {$elemMatch: {$about: 1}}}",
+        *["{v: {$elemMatch: {$about: 1}}}", "{v: {$date: 'soon'}}"],
         "{$or: [" * 200 + "{}" + "]}" * 200,
     ],
     ids=lambda text: str(text)[:40],
@@ -137,9 +141,19 @@ def test_malformed_conditions_are_refused(spark, text):
     with pytest.raises(ConditionError):
         Condition.parse(text).on_documents(F.col(DOCUMENT))
     with pytest.raises(ConditionError):
+        Condition.parse(text).on_rows(spark.range(0).toDF("v").schema)
+
+
+@pytest.mark.parametrize("text", ["{ID: 1}", "{$or: [{other: null}]}", "{'id.k': {$exists: 0}}"])
+def test_typed_rows_refuse_fields_they_lack(spark, text):
+    with pytest.raises(ConditionError, match="unknown field"):
         Condition.parse(text).on_rows(spark.range(0).schema)
 
 
-def test_the_columns_that_a_condition_uses():
-    condition = Condition.parse("{a: 1, $or: [{'b.c': 2}, {$nor: [{d: {$gt: 1}}]}]}")
-    assert condition.columns() == {"a", "b", "d"}
+def test_dates_compare_alike_in_every_type_and_zone(spark, configure):
+    configure({"spark.sql.session.timeZone": "Asia/Tokyo"})
+    types = ["date", "timestamp_ntz", "timestamp_ltz", "string"]
+    rows = spark.range(1).select(*[F.lit("2024-07-01T00:00:00Z").cast(x).alias(x) for x in types])
+    conditions = [Condition.parse(f"{{{x}: {{$date: '2024-06-30T20:00-04:00'}}}}") for x in types]
+    found = rows.select(*[each.on_rows(rows.schema) for each in conditions]).first()
+    assert list(map(bool, found)) == [True, True, True, False]

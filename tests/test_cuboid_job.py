@@ -58,8 +58,9 @@ def test_mistakes_are_refused_before_anything_is_written(spark, source, tmp_path
     target = Folder(spark, str(tmp_path / "cells"))
     with pytest.raises(DefinitionError):
         run_cuboid_job(source, CubeDefinition.of(["c"], "v"), target)
-    with pytest.raises(ConditionError):
-        run_cuboid_job(source, BY_A_AND_B, target, where="{v: {$about: 1}}")
+    for where in ("{v: {$about: 1}}", "{c: 1}"):
+        with pytest.raises(ConditionError):
+            run_cuboid_job(source, BY_A_AND_B, target, where)
     assert not target.exists()
 
 

@@ -40,7 +40,8 @@ def test_incomplete_xml_is_refused(xml):
 
 
 @pytest.mark.parametrize(
-    "dimension, fact", [("A", "v"), ("a.k", "v"), ("open", "v"), ("a", "flag"), ("a", "m"), ("a", "")]
+    "dimension, fact",
+    [("A", "v"), ("a.k", "v"), ("open", "v"), ("a", "flag"), ("a", "m"), ("a", "")],
 )
 def test_fields_must_exist_and_suit_their_role(dimension, fact):
     schema = "a string, v int, flag boolean, m struct<k: int>, open map<string, int>"
@@ -56,7 +57,7 @@ def test_display_names_become_distinct_column_names():
 
 def test_cuboids_are_numbered_by_what_they_leave_out():
     lattice = Lattice(["a", "b", "c"])
-    assert [lattice.number(kept) for kept in (["a", "b", "c"], ["b", "c"], ["a"], [])] == [0, 4, 3, 7]
+    assert [lattice.number(list(kept)) for kept in ("abc", "bc", "a", "")] == [0, 4, 3, 7]
     assert lattice.kept(2) == ["a", "c"]
     assert lattice.answered_by(5) == [5, 7]
     assert lattice.up_to(1) == [["a"], ["b"], ["c"], []]

@@ -18,7 +18,7 @@ LINES = [
     '{"features":{"Area":1,"Area":"2"},"features":{"Area":3}}',
     '{"features":{"Area":1},"features":null}',
     '{"Color":"a","Y":1,"features":{"area":1}}',
-    r'{"color":"é😀\n\"\\\/"}',
+    r'{"color":"\u00e9\ud83d\ude00\n\"\\\/"}',
     '{"h":12,"y":1}',
     '{"h":"12","y":2}',
     '{"h":"012","y":".5"}',
@@ -43,7 +43,7 @@ LINES = [
     "{" + ",".join(f'"n{i}":{i}' for i in range(40)) + ',"é":1,"😀":2,"color":"wide","y":3}',
     *["", "null", "7", '"{}"', "[{}]", "{", "{}}", "{} {}", "{},", "{}]", "{},{}", "{},1]"],
     *["{'y':1}", "{y:1}", '{"y":1,}', '{"y":01}', '{"y":+1}', '{"y":NaN}', '{"y":1.}', "{1:2}"],
-    *['{"a":"\t"}', r'{"a":"\x"}', "﻿{}", '{"a":1/**/}', '{"a":True}'],
+    *['{"a":"\t"}', r'{"a":"\x"}', "\ufeff{}", '{"a":1/**/}', '{"a":True}'],
 ]
 DOCUMENTS = {i: x for i, x in enumerate(map(plain_json.document_of, LINES)) if x is not None}
 
@@ -65,7 +65,9 @@ def test_cells_are_named_by_values_as_written(spark, lines_dir):
 
 def test_every_line_is_loaded_malformed_or_mistyped(spark, lines_dir):
     def fits(written):
-        return written is None or re.fullmatch("-?[0-9]+", written) and -(2**63) <= int(written) < 2**63
+        if written is None:
+            return True
+        return re.fullmatch("-?[0-9]+", written) and -(2**63) <= int(written) < 2**63
 
     def outcome(document):
         if document is None:

@@ -55,7 +55,8 @@ def test_sampled_sums_are_within_sampling_error(spark, data_dir):
         SELECT color, h, count(*), sum(v), sum(v * v), max(abs(v))
         FROM (SELECT *, if(isfinite(y), y, 0) AS v FROM shape_results) GROUP BY ALL"""
     result = estimates.sampled_cuboid(spark, data_dir)
-    for (count, rate, drawn, estimate), (n, total, squares, top) in paired(result, sql, data_dir, 2):
+    for (count, rate, drawn, estimate), exact in paired(result, sql, data_dir, 2):
+        n, total, squares, top = exact
         assert count == n and rate == min(1, max(0.05, 50 / n))
         assert abs(drawn - n * rate) <= 6 * math.sqrt(n * rate * (1 - rate))
         assert abs(estimate - total) <= 6 * math.sqrt(squares * (1 - rate) / rate) + 1e-9 * top * n
@@ -76,5 +77,6 @@ def test_cuboid_sizes_are_close(spark, data_dir):
             SELECT grouping(image_id, area, color, h, w, method) AS number FROM {FLAT_SHAPES_SQL}
             GROUP BY CUBE (image_id, area, color, h, w, method) HAVING count(*) > 0)
         GROUP BY number"""
-    for (cells,), (true,) in paired(estimates.estimate_cuboid_sizes(spark, data_dir), sql, data_dir, 2):
+    result = estimates.estimate_cuboid_sizes(spark, data_dir)
+    for (cells,), (true,) in paired(result, sql, data_dir, 2):
         assert abs(cells - true) <= 0.05 * true

@@ -43,7 +43,8 @@ def test_a_stopped_build_resumes_with_the_unfinished_months(spark, loads, tmp_pa
         build(loads)
     assert VersionedTable(spark, str(tmp_path / "months")).partitions() == ["2024-01-01"]
     resumed = build(loads.withColumn("v", F.col("v") * 10))
-    assert_same_rows(resumed.read().select(F.month("load_month"), "total"), [(1, 1), (2, 40), (4, 40)])
+    totals = resumed.read().select(F.month("load_month"), "total")
+    assert_same_rows(totals, [(1, 1), (2, 40), (4, 40)])
     assert build(loads).version == resumed.version
 
 
@@ -62,6 +63,15 @@ def test_a_refresh_adds_each_load_once(spark, loads, tmp_path):
         assert_same_rows(store().read(), [("k", 9)])
 
 
+def test_a_refresh_is_not_misled_by_a_change_of_time_zone(spark, loads, tmp_path, configure):
+    loads.withColumn("at", F.col("at").cast("timestamp_ltz")).write.parquet(str(tmp_path / "loads"))
+    store = CellStore(spark, str(tmp_path / "cells"), ["k"], [total("total", "v")])
+    for zone in ("America/Lima", "Asia/Tokyo"):
+        configure({"spark.sql.session.timeZone": zone})
+        incremental.refresh(store, spark.read.parquet(str(tmp_path / "loads")), "at")
+    assert_same_rows(store.read(), [("k", 9)])
+
+
 def test_merged_facts_ignore_repeats_and_stale_edits(spark, tmp_path):
     def merge(*rows):
         table = VersionedTable(spark, str(tmp_path / "facts"), partition=F.col("id") % 2)

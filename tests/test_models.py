@@ -54,7 +54,8 @@ def filled_shapes(spark, data_dir):
     shapes = joined(learned.predict_missing_dimension(spark, data_dir), sql, data_dir, "result_id")
     assert shapes.predicted_color.isin(shapes.color.dropna()).all()
     assert (shapes.imputed == shapes.color.isna()).all()
-    assert (shapes.filled_color == shapes.color.where(~shapes.imputed, shapes.predicted_color)).all()
+    own_or_predicted = shapes.color.where(~shapes.imputed, shapes.predicted_color)
+    assert (shapes.filled_color == own_or_predicted).all()
     return shapes[~shapes.imputed]
 
 
@@ -90,7 +91,7 @@ def test_stored_classes_assign_new_rows(spark, tmp_path):
 def test_prices_beat_the_median_of_their_type(spark, sample_dir):
     sales = filled_sales(spark, sample_dir)
     baseline = sales.groupby("type", dropna=False).price.transform("median")
-    errors = [(abs(x - sales.price) / sales.price).median() for x in (sales.predicted_price, baseline)]
+    errors = [abs(x / sales.price - 1).median() for x in (sales.predicted_price, baseline)]
     assert errors[0] <= 0.8 * errors[1]
 
 
@@ -146,9 +147,8 @@ def test_forecast_beats_repeating_last_year(spark, sample_dir):
 
 def test_forecast_ignores_what_came_after_the_history(spark):
     start = datetime.date(2022, 1, 1)
-    rows = spark.range(800).select(
-        (F.col("id") % 2).alias("cell"), F.date_add(F.lit(start), F.col("id").cast("int")).alias("day")
-    )
+    day = F.date_add(F.lit(start), F.col("id").cast("int"))
+    rows = spark.range(800).withColumns({"cell": F.col("id") % 2, "day": day})
 
     def forecast(known):
         found = forecast_counts(known, ["cell"], F.col("day"), Months(start, 24), 2)

@@ -27,7 +27,7 @@ LOWEST, HIGHEST = -(2**63), 2**63 - 1
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_salted_lookup_equals_a_plain_join(spark, as_if_huge, how):
     rows = spark.range(600).withColumn("k", F.when(F.col("id") % 3 > 0, F.col("id") % 50))
-    cells = literal_rows(spark, [(None, "hot"), (1, "a"), (1, "b"), (99, "c")], "k bigint, v string")
+    cells = literal_rows(spark, [(None, "hot"), (1, "a"), (1, "b"), (99, "c")], "k int, v string")
     assert_same_rows(lookup(rows, cells, ["k"], ["id"], how), join_cells(rows, cells, ["k"], how))
 
 
@@ -35,13 +35,15 @@ def test_a_salted_lookup_spreads_a_hot_key(spark, as_if_huge, configure):
     configure({"spark.sql.adaptive.enabled": "false"})
     rows = spark.range(9000).withColumn("k", F.when(F.col("id") % 3 > 0, F.col("id")))
     joined = lookup(rows, rows.select("k").distinct(), ["k"], ["id"])
-    hot = Counter(row[1] for row in joined.select("k", F.spark_partition_id()).collect() if not row.k)
+    places = joined.select("k", F.spark_partition_id()).collect()
+    hot = Counter(partition for key, partition in places if key is None)
     assert hot.total() == 3000 and max(hot.values()) < 1200
 
 
 def test_running_totals_over_the_whole_range_of_positions(spark):
     positions = [LOWEST, -65537, -65536, -1, 0, 65535, 65536, 2**40, HIGHEST]
-    rows = literal_rows(spark, [(None, x, i) for i, x in enumerate(positions)], "g int, at long, v int")
+    values = [(None, position, i) for i, position in enumerate(positions)]
+    rows = literal_rows(spark, values, "g int, at long, v int")
     found = running_totals(rows, ["g"], "at", ["v"], value_span(rows, "at"))
     expected = [(x, before, 36) for x, before in zip(positions, accumulate(range(9), initial=0))]
     assert_same_rows(found.select("at", "v_before", "v_overall"), expected)
@@ -112,5 +114,6 @@ def test_stale_cells_within_a_tolerance(spark):
         return literal_rows(spark, list(enumerate(values)), "k int, v double")
 
     nan = float("nan")
-    found = stale_cells(cells(1.0, 1.0, nan, nan, 0.0), cells(1 + 1e-12, 1.1, nan, 1.0, None), ["k"], 1e-9)
+    stored, source = cells(1.0, 1.0, nan, nan, 0.0), cells(1 + 1e-12, 1.1, nan, 1.0, None)
+    found = stale_cells(stored, source, ["k"], tolerance=1e-9)
     assert_same_rows(found.select("k"), [(1,), (3,), (4,)])

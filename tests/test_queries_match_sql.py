@@ -1,20 +1,37 @@
 """Every query that has a SQL statement gives the same rows as DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from cubeloom.queries.directory import all_queries, statement_of
+from tests.awkward_tables import build, with_extremes, without_values, write
 from tests.compare import assert_matches_sql
 
 QUERIES = {name: query for name, query in all_queries().items() if statement_of(query)}
 
 
 def check(spark, name, data_dir):
-    assert_matches_sql(QUERIES[name](spark, data_dir), statement_of(QUERIES[name]), data_dir)
+    try:
+        assert_matches_sql(QUERIES[name](spark, data_dir), statement_of(QUERIES[name]), data_dir)
+    except Exception as error:
+        error.add_note(f"on the tables in {data_dir}")
+        raise
+
+
+@pytest.fixture(scope="module")
+def all_dirs(sample_dir, awkward_dir, empty_dir, tmp_path_factory):
+    variants = [
+        write(tmp_path_factory.mktemp(change.__name__), change(build(2)))
+        for change in (with_extremes, without_values)
+    ]
+    return [sample_dir, awkward_dir, empty_dir, *variants]
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_statement(spark, name, data_dir):
-    check(spark, name, data_dir)
+def test_query_matches_its_statement(spark, name, all_dirs):
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(lambda each: check(spark, name, each), all_dirs))
 
 
 @pytest.mark.parametrize(

@@ -27,7 +27,8 @@ def plan_of(spark, small_dir, explain):
 
 def test_a_typed_condition_reaches_the_scan(spark, small_dir, explain):
     shapes = read_table(spark, small_dir, "shape_results")
-    plan = explain(defined_cuboid(shapes, SHAPE_CUBE, "{color: 'blue', 'features.area': {$lt: 99.5}}"))
+    where = "{color: 'blue', 'features.area': {$lt: 99.5}}"
+    plan = explain(defined_cuboid(shapes, SHAPE_CUBE, where))
     assert "EqualTo(color,blue)" in plan and "LessThan(features.area,100)" in plan
     assert "struct<color:string,y:double,h:bigint,features:struct<area:bigint>>" in plan
     assert "partial_sum" in plan and plan.count("Exchange") == 1

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cubeloom import StoredCube, VersionedTable, settings
-from cubeloom.errors import DefinitionError, StorageError
+from cubeloom.errors import ConditionError, DefinitionError, StorageError
 from cubeloom.plans.measures import total
 from cubeloom.sources.literal import literal_rows
 from cubeloom.sources.versioned import KeyedTable
@@ -42,7 +42,8 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), partition=F.col("label"))
     table.append(literal_rows(spark, [("a/b: [c]*", 1), (None, 2), ("", 3), ("z", 4)], schema))
     untouched = table.folders(["z"])
-    table.merge(literal_rows(spark, [("a/b: [c]*", 1), (None, 2)], schema), lambda x, y: x.exceptAll(y))
+    removed = literal_rows(spark, [("a/b: [c]*", 1), (None, 2)], schema)
+    table.merge(removed, lambda stored, changes: stored.exceptAll(changes))
     assert_same_rows(table.read(), [("", 3), ("z", 4)])
     assert table.folders(["z"]) == untouched
 
@@ -77,7 +78,8 @@ def test_conflicting_writers_and_layouts_are_refused(spark, tmp_path):
 
 
 def test_a_stored_cube_answers_from_the_narrowest_cuboid_that_can(spark, tmp_path):
-    rows = literal_rows(spark, [(1, 1, 1, 5), (1, 2, 1, 6), (None, 2, 2, 7)], "a int, b int, c int, v int")
+    values = [(1, 1, 1, 5), (1, 2, 1, 6), (None, 2, 2, 7)]
+    rows = literal_rows(spark, values, "a int, b int, c int, v int")
     arguments = (spark, str(tmp_path), ["a", "b", "c"], [total("total", "v")])
     StoredCube(*arguments).build(rows, [["a", "b"], ["a"]])
     stored = StoredCube(*arguments)
@@ -85,9 +87,12 @@ def test_a_stored_cube_answers_from_the_narrowest_cuboid_that_can(spark, tmp_pat
     assert_same_rows(stored.answer(["a"], F.col("b") == 2), [(1, 6), (None, 7)])
     assert_same_rows(stored.answer([], "{a: null}"), [(7,)])
     assert stored.answer([], "{a: null}").inputFiles() == stored.read(["a"]).inputFiles()
-    for question in [(["c"], None), ([], F.col("c") == 1), ([], "{v: 5}"), ([], F.col("total") > 1)]:
+    on_other_fields = [([], where) for where in (F.col("c") == 1, "{c: 1}", F.col("total") > 1)]
+    for question in [(["c"], None), *on_other_fields]:
         with pytest.raises(DefinitionError):
             stored.answer(*question)
+    with pytest.raises(ConditionError):
+        stored.answer([], "{v: 5}")
     with pytest.raises(DefinitionError):
         stored.read(["b"])
 

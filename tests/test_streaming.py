@@ -44,8 +44,8 @@ def site(spark, tmp_path):
 def test_a_retried_batch_is_not_added_twice_and_older_facts_do_not_win(site):
     def run():
         store = site.store(["k"], [row_count("n"), *last_fact("fact_value", "v", "id")])
-        query = cuboids.keep_cuboid_and_total(site.inbox.watch(), store, site.table("total"), site.run)
-        query.awaitTermination()
+        rows, totals = site.inbox.watch(), site.table("total")
+        cuboids.keep_cuboid_and_total(rows, store, totals, site.run).awaitTermination()
 
     site.deliver("id int, k string, v bigint", (5, "a", 50), (6, None, 60))
     run()
@@ -63,7 +63,8 @@ def test_a_bad_line_is_quarantined_once(spark, site):
         lines = watch_lines(Folder(spark, site.inbox.path, "text"))
         store = site.store(["depth", "k"], [total("total", "v")])
         schema = StructType.fromDDL("k string, v int")
-        cuboids.keep_csv_rollup(lines, schema, store, site.table("bad"), site.run).awaitTermination()
+        query = cuboids.keep_csv_rollup(lines, schema, store, site.table("bad"), site.run)
+        query.awaitTermination()
 
     (site.folder / "inbox").mkdir()
     (site.folder / "inbox" / "first.csv").write_text("k,v\na,1\n,2\na,x\n")
@@ -80,7 +81,8 @@ def test_late_and_untimed_rows_reach_the_side_output_once(site):
         late = value_count("late", F.when(F.col("is_late"), 1))
         store, side = site.store(["hour_start"], [row_count("n"), late]), site.table("side")
         rows = site.inbox.watch()
-        cuboids.keep_hourly_cuboid(rows, "at", "came", hour, store, side, site.run).awaitTermination()
+        query = cuboids.keep_hourly_cuboid(rows, "at", "came", hour, store, side, site.run)
+        query.awaitTermination()
 
     noon, hour = datetime.datetime(2024, 1, 1, 12), datetime.timedelta(hours=1)
     rows = [(1, noon, noon + hour), (2, noon + hour / 2, noon + 2 * hour), (3, None, noon)]

@@ -15,6 +15,10 @@ from cubeloom.workspace import scratch_path
 from tests.compare import assert_same_rows
 
 LAST_BY_KEY = CubeDefinition.of(["k"], "v")
+AWKWARD_KEYS = [
+    *["\ufeffa", "", " ", '"', '""', "\\", '\\"', "a\r\nb", "\r", "#a", "null", "\x00"],
+    "x" * 50_000,
+]
 
 
 @pytest.fixture
@@ -51,8 +55,8 @@ def test_the_fact_must_be_an_integer_and_the_order_known(rows, tmp_path, fact, o
 
 
 @settings(max_examples=8, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.text(',"\\\r\n\t #\'aé😀\x00﻿', max_size=5), min_size=150, max_size=200))
-@example(["﻿a", "", " ", '"', '""', "\\", '\\"', "a\r\nb", "\r", "#a", "null", "\x00", "x" * 50_000])
+@given(st.lists(st.text(',"\\\r\n\t #\'aé😀\x00\ufeff', max_size=5), min_size=150, max_size=200))
+@example(AWKWARD_KEYS)
 def test_any_key_survives_staging(spark, keys):
     written = [(key, -i) for i, key in enumerate(keys)]
     staging = scratch_path(spark, "pairs")
