@@ -19,11 +19,6 @@ def member(value: Column, name: str) -> Column:
     """The field ``name`` of an object; null if it is missing or ``value`` is no object."""
     if re.fullmatch(r"[\w :-]+", name):
         return F.try_variant_get(value, f"$['{name}']", "variant")
-    return sparse_member(value, name)
-
-
-def sparse_member(value: Column, name: str) -> Column:
-    """As ``member``, for a field that may be mostly missing: a variant path is slow to miss."""
     return F.try_element_at(members(value), F.lit(name))
 
 

@@ -1,6 +1,7 @@
 """A stored cuboid with one current row per cell, into which further rows can be folded."""
 
 from collections.abc import Sequence
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -9,6 +10,15 @@ from cubeloom.plans.measures import Measure
 from cubeloom.sources.versioned import KeyedTable, VersionedTable
 
 
+class GrowingStore(Protocol):
+    """What refreshes and streams write to: a ``CellStore`` or a ``StoredCube``."""
+
+    table: VersionedTable
+
+    def add_rows(self, rows: DataFrame, **notes) -> None:
+        """Fold in new rows and record ``notes``, in one step."""
+
+
 class CellStore:
     """Cells in a versioned table, of which an update rewrites only the partitions it touches.
 

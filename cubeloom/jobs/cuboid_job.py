@@ -4,7 +4,6 @@ import time
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cubeloom.errors import StorageError
@@ -14,7 +13,7 @@ from cubeloom.plans.conditions import Condition, as_condition, row_predicate
 from cubeloom.plans.definition import CubeDefinition
 from cubeloom.sources.csv_lines import check_csv_lines
 from cubeloom.sources.folder import Folder
-from cubeloom.sources.json_lines import DOCUMENT, check_documents, cube_fields, parse_lines
+from cubeloom.sources.json_lines import check_cube_documents
 from cubeloom.sources.lines import Import
 from cubeloom.sources.versioned import VersionedTable
 from cubeloom.workspace import checkpoint
@@ -53,10 +52,8 @@ def run_json_cuboid_job(
     Each line is parsed once. Non-documents, and matching documents whose fact is no number, are
     quarantined under ``import_path``; if ``strict``, they fail the job before it stores anything.
     """
-    document = F.col(DOCUMENT)
-    matching = as_condition(where).on_documents(document)
-    wanted = parse_lines(lines).where(document.isNull() | matching)
-    facts = Import.store(check_documents(wanted, cube_fields(definition)), import_path, strict)
+    checked = check_cube_documents(lines, definition, as_condition(where))
+    facts = Import.store(checked, import_path, strict)
     cells = checkpoint(cuboid(facts.table(), definition.columns, [definition.fact_measure()]))
     store_cells(cells, definition.columns, target, overwrite)
     return cells

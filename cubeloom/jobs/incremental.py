@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, TimestampType
 
+from cubeloom.errors import StorageError
 from cubeloom.functions.dates import month_start
-from cubeloom.jobs.cell_store import CellStore
+from cubeloom.jobs.cell_store import GrowingStore
 from cubeloom.operators.cuboid import cuboid
 from cubeloom.operators.joins import join_cells
 from cubeloom.plans.measures import Measure
@@ -54,20 +55,24 @@ def build_by_load_month(
     return table
 
 
-def refresh(store: CellStore, rows: DataFrame, loaded_at: str, before: str | None = None) -> None:
+def refresh(
+    store: GrowingStore, rows: DataFrame, loaded_at: str, before: str | None = None
+) -> None:
     """Fold in the rows loaded since the last refresh: all of them, or those ``before`` a time.
 
     The store records how far it reaches together with its cells, so repeating a refresh changes
     nothing and a failed one leaves the earlier cuboid. Rows must appear in order of ``loaded_at``;
     where a load can still be under way, give a ``before`` that lies behind it.
     """
+    covered = store.table.notes.get("loaded_before")
+    if covered is None and store.table.exists() and not store.table.read().isEmpty():
+        raise StorageError(f"{store.table.path} does not record which loads its cells cover")
     moment_type = rows.schema[loaded_at].dataType
     if before is None:
         reach = rows.agg((F.max(loaded_at) + F.expr("INTERVAL 1 MICROSECOND")).alias("at"))
     else:
         given = literal_rows(rows.sparkSession, [(before,)], "at string")
         reach = given.select(F.col("at").cast(moment_type))
-    covered = store.table.notes.get("loaded_before")
     since = None if covered is None else F.lit(covered)
     behind = F.col("at") <= F.lit(covered).cast(moment_type)
     before, is_behind = reach.select(_moment_text(F.col("at"), moment_type), behind).first()

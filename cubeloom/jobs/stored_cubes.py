@@ -40,10 +40,25 @@ class StoredCube:
         if self.table.notes.get("dimensions", self.dimensions) != self.dimensions:
             raise DefinitionError(f"{path} is a cube of {self.table.notes['dimensions']}")
 
+    @property
+    def cuboids(self) -> list[list[str]]:
+        """The dimensions of each stored cuboid."""
+        return [*map(self._lattice.kept, self.table.notes.get("cuboids", ()))]
+
     def build(self, rows: DataFrame, cuboids: Iterable[Sequence[str]] | None = None) -> None:
         """Store every cuboid of ``rows``, or the ``cuboids`` listed, in place of earlier ones."""
         self._store(cuboid(rows, self.dimensions, self.measures), cuboids)
 
+    def add_rows(self, rows: DataFrame, **notes) -> None:
+        """Fold new rows into all stored cuboids at once; a new cube gets every cuboid."""
+        base = cuboid(rows, self.dimensions, self.measures)
+        if not self.table.exists():
+            self._store(base, None, **notes)
+            return
+        fresh = roll_up(base, self.dimensions, self.measures, self.cuboids)
+        both = self.read().unionByName(fresh)
+        self.table.replace(merge_cells(both, [ROLLED_UP, *self.dimensions], self.measures), **notes)
+
     def build_most_useful(self, rows: DataFrame, count: int) -> DataFrame:
         """Store the base cuboid and up to ``count`` more; return ``choose_cuboids``' steps."""
         base = checkpoint(cuboid(rows, self.dimensions, self.measures))
@@ -57,30 +72,37 @@ class StoredCube:
         """All stored cells, or only the files of the cuboid that keeps ``kept``."""
         if kept is None:
             return self.table.read()
-        number = self._lattice.number(kept)
-        if number not in self.table.notes.get("cuboids", ()):
+        if set(kept) not in map(set, self.cuboids):
             raise DefinitionError(f"the cuboid of {list(kept)} is not stored")
-        return self.table.read([str(number)]).select(*kept, *[x.name for x in self.measures])
+        cells = self.table.read(self._partition(kept))
+        return cells.select(*kept, *[each.name for each in self.measures])
 
     def answer(
         self, group_by: Sequence[str], where: Condition | Column | str | None = None
     ) -> DataFrame:
-        """Merge the narrowest stored cuboid that has every field the question uses.
+        """Merge the smallest stored cuboid that has every field the question uses.
 
         A question on any other field is refused, since the cells cannot answer it.
         """
-        predicate = row_predicate(where, self.table.schema)
-        stored = map(self._lattice.kept, self.table.notes.get("cuboids", ()))
-        for kept in sorted(stored, key=len):
-            if set(group_by) <= set(kept) and self._resolves(where, kept):
-                return merge_cells(self.read(kept).where(predicate), group_by, self.measures)
-        raise DefinitionError("no stored cuboid has all the fields that the question uses")
-
-    def _store(self, base: DataFrame, cuboids: Iterable[Sequence[str]] | None) -> None:
+        predicate, able = row_predicate(where, self.table.schema), []
+        for kept in sorted(self.cuboids, key=len):
+            has_coarser = any(set(other) <= set(kept) for other in able)
+            if not has_coarser and set(group_by) <= set(kept) and self._resolves(where, kept):
+                able.append(kept)
+        if not able:
+            raise DefinitionError("no stored cuboid has all the fields that the question uses")
+        smallest = min(able, key=lambda kept: self.table.size(self._partition(kept)))
+        return merge_cells(self.read(smallest).where(predicate), group_by, self.measures)
+
+    def _store(self, base: DataFrame, cuboids: Iterable[Sequence[str]] | None, **notes) -> None:
         cuboids = None if cuboids is None else list(cuboids)
         numbers = self._lattice.cuboids if cuboids is None else map(self._lattice.number, cuboids)
         cells = roll_up(base, self.dimensions, self.measures, cuboids)
-        self.table.replace(cells, dimensions=self.dimensions, cuboids=sorted(set(numbers)))
+        layout = {"dimensions": self.dimensions, "cuboids": sorted(set(numbers))}
+        self.table.start_over(cells, **layout, **notes)
+
+    def _partition(self, kept: Sequence[str]) -> list[str]:
+        return [str(self._lattice.number(kept))]
 
     def _resolves(self, where: Condition | Column | str | None, kept: Sequence[str]) -> bool:
         cells = no_rows(self.table.spark, self.table.schema).select(*kept)

@@ -75,6 +75,19 @@ def closed_cube(
     return cells.where(all_of(*closed)).drop(*seeds)
 
 
+def cuboid_from_closed(
+    closed: DataFrame, dimensions: Sequence[str], kept: Sequence[str], count: str
+) -> DataFrame:
+    """Recover the whole cuboid of ``kept`` from a closed cube whose row count is ``count``.
+
+    Among the closed cells that lie within a cell, the largest covers exactly the same rows.
+    """
+    lattice = Lattice(dimensions)
+    names = closed.drop(ROLLED_UP, *dimensions).columns
+    largest = [Measure(name, F.max_by(name, count), F.max_by(name, count)) for name in names]
+    return merge_cells(closed.where(all_of(*map(lattice.keeps, kept))), kept, largest)
+
+
 def _with_shared_codes(
     cells: DataFrame, lattice: Lattice, code: Callable[[Column], Column]
 ) -> set[str]:

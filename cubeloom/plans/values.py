@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from cubeloom.errors import ConditionError
 from cubeloom.functions import documents
+from cubeloom.functions.predicates import any_of
 from cubeloom.plans.fields import field_column
 
 Comparison = Callable[[object, object], Column]
@@ -259,7 +260,7 @@ class VariantValue(Value):
         return F.when(self.has_kind(kind), self._column.try_cast(_SCALAR_TYPES[kind]))
 
     def member(self, name):
-        return VariantValue(documents.sparse_member(self._column, name))
+        return VariantValue(documents.member(self._column, name))
 
     def member_count(self):
         return F.array_size(F.map_keys(documents.members(self._column)))
@@ -274,18 +275,20 @@ class VariantValue(Value):
         return F.exists(documents.elements(self._column), lambda each: test(VariantValue(each)))
 
     def itself_or_any_element(self, test):
-        itself = F.array(self._column)
-        candidates = F.coalesce(F.concat(itself, documents.elements(self._column)), itself)
-        return F.exists(candidates, lambda each: test(VariantValue(each)))
+        return test(self) | (self.has_kind("array") & self.any_element(test))
 
     def any_at(self, names, test):
-        first = documents.sparse_member(self._column, names[0])
+        value = self.member(names[0])
         if len(names) == 1:
-            return test(VariantValue(first))
-        reached = F.array(first)
+            return test(value)
+        reached, arrays = F.array(value._column), []
         for name in names[1:]:
-            reached = F.flatten(F.transform(reached, _step_by(name)))
-        return F.exists(reached, lambda each: test(VariantValue(each)))
+            arrays.append(value.has_kind("array"))
+            value, reached = value.member(name), F.flatten(F.transform(reached, _step_by(name)))
+        # Spark interprets lambdas, so they are kept for the rows that do have an array.
+        through_array = any_of(*arrays)
+        in_array = F.exists(reached, lambda each: test(VariantValue(each)))
+        return (test(value) & ~through_array) | (through_array & in_array)
 
     def _fraction(self):
         return F.when(self._has_fraction_type(), self._column.try_cast("double"))
@@ -304,10 +307,10 @@ def _step_by(name: str) -> Callable[[Column], Column]:
 
     def step(value: Column) -> Column:
         objects = F.filter(documents.elements(value), lambda x: documents.members(x).isNotNull())
-        found = F.transform(objects, lambda each: documents.sparse_member(each, name))
+        found = F.transform(objects, lambda each: documents.member(each, name))
         if _is_position(name):
             found = F.concat(found, F.slice(documents.elements(value), int(name) + 1, 1))
-        return F.coalesce(found, F.array(documents.sparse_member(value, name)))
+        return F.coalesce(found, F.array(documents.member(value, name)))
 
     return step
 

@@ -26,8 +26,11 @@ from cubeloom.queries.tables import (
     sale_measures,
     shape_measures,
 )
+from cubeloom.sources.folder import Folder
 from cubeloom.workspace import scratch_path
 
+_CLOSED_DIMENSIONS = ["state", "city", "zip", "type", "beds"]
+
 
 def full_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all eight cuboids of area, color and height, and read them back."""
@@ -100,8 +103,7 @@ ICEBERG_CUBE_SQL = f"SELECT * FROM {WIDE_SALES_CUBE_SQL} WHERE sale_count >= 20"
 
 def closed_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """A five-dimensional sales cube without the cells that repeat a finer one."""
-    dimensions = ["state", "city", "zip", "type", "beds"]
-    return condensed.closed_cube(read_sales(spark, data_dir), dimensions, sale_measures())
+    return condensed.closed_cube(read_sales(spark, data_dir), _CLOSED_DIMENSIONS, sale_measures())
 
 
 CLOSED_CUBE_SQL = f"""
@@ -113,6 +115,17 @@ HAVING count(DISTINCT [state]) > grouping(state) AND count(DISTINCT [city]) > gr
     AND count(DISTINCT [beds]) > grouping(beds)"""
 
 
+def answer_from_closed_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales by zip and type from the stored closed cube, which leaves most of these cells out."""
+    stored = Folder(spark, scratch_path(spark, "closed-cube"))
+    stored.create(closed_cube(spark, data_dir))
+    closed = stored.read()
+    return condensed.cuboid_from_closed(closed, _CLOSED_DIMENSIONS, ["zip", "type"], "sale_count")
+
+
+ANSWER_FROM_CLOSED_CUBE_SQL = f"SELECT zip, type, {SALE_MEASURES_SQL} FROM home_sales GROUP BY ALL"
+
+
 def tag_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shapes by tag and color, each counted once per cell however many tags it has."""
     shapes = read_shapes(spark, data_dir)

@@ -88,6 +88,21 @@ SELECT date_trunc('month', sale_day)::DATE AS sale_month, city, {SALE_MEASURES_S
 FROM {DATED_SALES_SQL} GROUP BY ALL"""
 
 
+def refresh_stored_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the cube of state, type and beds as loaded before 2024, then bring it up to date."""
+    measures = [*sale_measures(), maximum("price_max", "price")]
+    stored = StoredCube(spark, scratch_path(spark, "cube"), ["state", "type", "beds"], measures)
+    for before in ("2024-01-01", None):
+        incremental.refresh(stored, read_sales(spark, data_dir), "loaded_at", before)
+    return stored.read()
+
+
+REFRESH_STORED_CUBE_SQL = f"""
+SELECT grouping(state, type, beds)::INT AS rolled_up, state, type, beds, {SALE_MEASURES_SQL},
+    max(price) AS price_max
+FROM home_sales GROUP BY CUBE (state, type, beds) HAVING count(*) > 0"""
+
+
 def upsert_sale_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the change feed into the sales and read the merged table back."""
     return merge_edits(

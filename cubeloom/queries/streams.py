@@ -11,6 +11,7 @@ from cubeloom.operators.cube import DEPTH
 from cubeloom.operators.edits import ChangeFeed
 from cubeloom.plans.definition import FACT_VALUE
 from cubeloom.plans.measures import last_fact, total, value_count
+from cubeloom.queries.cuboids import MATERIALIZE_CUBOID_FROM_JSON_SQL
 from cubeloom.queries.shared_sql import (
     CSV_LEDGER_SQL,
     EDITED_SALES_SQL,
@@ -20,6 +21,7 @@ from cubeloom.queries.shared_sql import (
     SHAPE_MEASURES_SQL,
 )
 from cubeloom.queries.tables import (
+    SHAPE_DOCUMENT_CUBE,
     read_sales,
     read_shapes,
     read_table,
@@ -65,6 +67,22 @@ SELECT (2 - bit_count(grouping(state, city)))::INT AS depth, state, city, {SALE_
 FROM {CSV_LEDGER_SQL} WHERE status = 'loaded' GROUP BY ROLLUP (state, city) HAVING count(*) > 0"""
 
 
+def stream_json_cuboid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the shape cuboid current while schemaless JSON Lines files arrive."""
+    cube = SHAPE_DOCUMENT_CUBE
+    store = CellStore(spark, scratch_path(spark, "cells"), cube.columns, [cube.fact_measure()])
+    quarantine = VersionedTable(spark, scratch_path(spark, "quarantine"))
+    replay_text_files(
+        read_table(spark, data_dir, "shape_json_lines"),
+        "file_id",
+        lambda lines, run: cuboids.keep_json_cuboid(lines, cube, store, quarantine, run),
+    )
+    return store.read()
+
+
+STREAM_JSON_CUBOID_SQL = f"SELECT * EXCLUDE (dimensions) FROM ({MATERIALIZE_CUBOID_FROM_JSON_SQL})"
+
+
 def stream_last_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each type and city's last price, and their total, while sales arrive out of order."""
     sales = read_sales(spark, data_dir).select("sale_id", "type", "city", "price", "loaded_at")

@@ -9,6 +9,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the call site of every column makes building a plan ten times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cubeloom.errors import DefinitionError
 from cubeloom.functions import documents
 from cubeloom.functions.evaluation import with_column_once
+from cubeloom.plans.conditions import Condition
 from cubeloom.plans.definition import FACT_VALUE, CubeDefinition
 from cubeloom.sources.lines import LOADED, checked_lines, locators_of
 
@@ -101,3 +102,12 @@ def check_documents(parsed: DataFrame, fields: Sequence[DocumentField]) -> DataF
     record = F.struct(*[F.col(value).alias(field.name) for value, field in zip(values, fields)])
     locators = locators_of(parsed.drop(DOCUMENT))
     return checked_lines(judged, locators, status, F.col("_reason"), record)
+
+
+def check_cube_documents(
+    lines: DataFrame, definition: CubeDefinition, condition: Condition
+) -> DataFrame:
+    """Check a line table for a cube's fields, leaving out documents that fail ``condition``."""
+    document = F.col(DOCUMENT)
+    wanted = parse_lines(lines).where(document.isNull() | condition.on_documents(document))
+    return check_documents(wanted, cube_fields(definition))

@@ -103,6 +103,10 @@ class VersionedTable:
             for folder in folders
         ]
 
+    def size(self, partitions: Collection[str] | None = None) -> int:
+        """The stored bytes of the current rows, or of some partitions."""
+        return sum(map(self._files.size, self.folders(partitions)))
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, or those of some partitions. Later writes do not change the result."""
         options = {**STRICT_READING, "recursiveFileLookup": "true", **self.options}
@@ -118,13 +122,17 @@ class VersionedTable:
         """Make ``rows`` the whole table. They may be derived from the current ones."""
         self.replace_partitions(rows, self.partitions(), **notes)
 
+    def start_over(self, rows: DataFrame, **notes) -> None:
+        """As ``replace``, also forgetting the notes, which described other rows."""
+        self._commit(rows, self.partitions(), notes)
+
     def replace_partitions(self, rows: DataFrame, partitions: Collection[str], **notes) -> None:
         """Leave out ``partitions`` and add ``rows`` in one step."""
-        self._commit(rows, partitions, None if self._label is not None else _WHOLE_TABLE, notes)
+        self._commit(rows, partitions, self.notes | notes)
 
     def put_partition(self, label: str, rows: DataFrame, **notes) -> None:
         """Make ``rows``, which need no sorting out, the partition ``label``."""
-        self._commit(rows, [label], label, notes)
+        self._commit(rows, [label], self.notes | notes, label)
 
     def merge(self, changes: DataFrame, combine: Combine, **notes) -> None:
         """Rewrite only the partitions that ``changes`` fall in, as ``combine(stored, changes)``."""
@@ -140,7 +148,7 @@ class VersionedTable:
             self._label = F.nvl(F.nullif(partition.cast("string"), F.lit("")), F.lit(_NO_LABEL))
 
     def _commit(
-        self, rows: DataFrame, replaced: Collection[str], label: str | None, notes: dict
+        self, rows: DataFrame, replaced: Collection[str], notes: dict, label: str | None = None
     ) -> None:
         current = self._current.folders.items()
         folders = {each: list(names) for each, names in current if each not in replaced}
@@ -154,7 +162,7 @@ class VersionedTable:
             partitioning=self._partitioning,
             schema=rows.schema.toNullable().jsonValue(),
             folders=folders,
-            notes={**self.notes, **notes},
+            notes=notes,
         )
         self._files.publish_text(self._version_file(version.number), json.dumps(asdict(version)))
         self._current = version
@@ -163,9 +171,9 @@ class VersionedTable:
         """Write rows under one ``label``, or each under its own; return the folder per label."""
         name = f"{self.version + 1:010d}-{uuid.uuid4().hex}"
         path = f"{self.path}/data/{name}"
-        if label is not None:
+        if label is not None or self._label is None:
             rows.write.save(path, self.format, **self.options)
-            return {label: name}
+            return {label or _WHOLE_TABLE: name}
         # Rebalancing gathers a small partition into one file and spreads a large one over tasks.
         labelled = rows.withColumn(_PART, self._label).hint("rebalance", _PART)
         labelled.write.save(path, self.format, partitionBy=_PART, **self.options)
@@ -220,8 +228,7 @@ class KeyedTable(VersionedTable):
     def _buckets_needed(self) -> int:
         if self.buckets == _MOST_BUCKETS:
             return _MOST_BUCKETS
-        size = sum(map(self._files.size, self.folders()))
-        full_buckets = size // settings.bucket_bytes(self.spark)
+        full_buckets = self.size() // settings.bucket_bytes(self.spark)
         return min(1 << full_buckets.bit_length(), _MOST_BUCKETS)
 
     def _use_buckets(self, count: int) -> None:

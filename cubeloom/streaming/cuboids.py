@@ -5,7 +5,8 @@ batch is instead aggregated on its own and folded into the partitions of the tar
 """
 
 import datetime
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,12 +14,14 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from cubeloom.functions.dates import hour_start
-from cubeloom.jobs.cell_store import CellStore
+from cubeloom.jobs.cell_store import CellStore, GrowingStore
 from cubeloom.jobs.edits import EditedCuboid
 from cubeloom.operators.cube import DEPTH, hierarchy
 from cubeloom.operators.cuboid import grand_total
-from cubeloom.plans.definition import FACT_VALUE
+from cubeloom.plans.conditions import Condition, as_condition
+from cubeloom.plans.definition import FACT_VALUE, CubeDefinition
 from cubeloom.sources.csv_lines import check_csv_lines
+from cubeloom.sources.json_lines import check_cube_documents
 from cubeloom.sources.lines import bad_lines, good_records
 from cubeloom.sources.versioned import VersionedTable
 from cubeloom.streaming.batches import Batch, StreamRun
@@ -26,7 +29,7 @@ from cubeloom.streaming.batches import Batch, StreamRun
 HOUR_START, IS_LATE = "hour_start", "is_late"
 
 
-def keep_cuboid(rows: DataFrame, store: CellStore, run: StreamRun) -> StreamingQuery:
+def keep_cuboid(rows: DataFrame, store: GrowingStore, run: StreamRun) -> StreamingQuery:
     """Keep ``store`` equal to the cuboid of all rows that have arrived."""
     return run.start(rows, lambda batch: batch.write_once(store.table, store.add_rows, batch.rows))
 
@@ -58,17 +61,21 @@ def keep_csv_rollup(
     The store's dimensions are ``depth`` followed by the levels of the hierarchy.
     """
     levels = [name for name in store.dimensions if name != DEPTH]
+    cells_of = partial(hierarchy, levels=levels, measures=store.measures)
+    return _keep_checked(check_csv_lines(lines, schema), cells_of, store, quarantine, run)
 
-    def handle(batch: Batch) -> None:
-        checked = batch.rows.persist()
-        try:
-            batch.write_once(quarantine, quarantine.append, bad_lines(checked))
-            cells = hierarchy(good_records(checked), levels, store.measures)
-            batch.write_once(store.table, store.add_cells, cells)
-        finally:
-            checked.unpersist()
 
-    return run.start(check_csv_lines(lines, schema), handle)
+def keep_json_cuboid(
+    lines: DataFrame,
+    definition: CubeDefinition,
+    store: CellStore,
+    quarantine: VersionedTable,
+    run: StreamRun,
+    where: Condition | str | None = None,
+) -> StreamingQuery:
+    """The cuboid job on arriving JSON lines, into a store of the definition's ``columns``."""
+    checked = check_cube_documents(lines, definition, as_condition(where))
+    return _keep_checked(checked, store.cells_of, store, quarantine, run)
 
 
 def keep_hourly_cuboid(
@@ -116,3 +123,23 @@ def first_arrivals(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
     seen = rows.withColumn("_batch_time", F.current_timestamp()).groupBy(*identity)
     once = (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new")
     return seen.agg(once).where("_is_new").drop("_is_new")
+
+
+def _keep_checked(
+    checked: DataFrame,
+    cells_of: Callable[[DataFrame], DataFrame],
+    store: CellStore,
+    quarantine: VersionedTable,
+    run: StreamRun,
+) -> StreamingQuery:
+    """Quarantine each batch's bad lines and fold in its good ones, parsing them only once."""
+
+    def handle(batch: Batch) -> None:
+        lines = batch.rows.persist()
+        try:
+            batch.write_once(quarantine, quarantine.append, bad_lines(lines))
+            batch.write_once(store.table, store.add_cells, cells_of(good_records(lines)))
+        finally:
+            lines.unpersist()
+
+    return run.start(checked, handle)

@@ -6,7 +6,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from cubeloom import Folder, VersionedTable
+from cubeloom import Folder, StoredCube, VersionedTable
+from cubeloom.errors import StorageError
 from cubeloom.jobs import cell_targets, edits, incremental
 from cubeloom.jobs.cell_store import CellStore
 from cubeloom.jobs.cuboid_job import store_cells
@@ -72,6 +73,17 @@ def test_a_refresh_is_not_misled_by_a_change_of_time_zone(spark, loads, tmp_path
     assert_same_rows(store.read(), [("k", 9)])
 
 
+def test_a_cube_is_refreshed_only_while_it_knows_what_it_covers(spark, loads, tmp_path):
+    cube = StoredCube(spark, str(tmp_path), ["k", "v"], [row_count("n")])
+    cube.build(loads.limit(0), [["k"], []])
+    for before in ("2024-02-01", None, None):
+        incremental.refresh(cube, loads, "at", before)
+    assert_same_rows(cube.read(), [(1, "k", None, 4), (3, None, None, 4)])
+    cube.build(loads)
+    with pytest.raises(StorageError):
+        incremental.refresh(cube, loads, "at")
+
+
 def test_merged_facts_ignore_repeats_and_stale_edits(spark, tmp_path):
     def merge(*rows):
         table = VersionedTable(spark, str(tmp_path / "facts"), partition=F.col("id") % 2)
