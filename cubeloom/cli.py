@@ -4,6 +4,7 @@ import argparse
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -64,7 +65,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
             Folder(spark, given.save).create(result)
         else:
             result.show(truncate=False)
-    except CubeloomError as error:
+    except (CubeloomError, AnalysisException) as error:
         print(f"cubeloom: {error}", file=sys.stderr)
         return 1
     return 0

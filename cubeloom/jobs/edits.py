@@ -13,6 +13,8 @@ from cubeloom.sources.versioned import VersionedTable
 from cubeloom.workspace import checkpoint
 
 _STEPS_BEFORE_COMPACTION = 16
+# A sum of doubles that shrinks below this share of what was subtracted is mostly rounding error.
+_LEAST_REMAINDER = 1e-6
 
 
 def merge_edits(
@@ -34,7 +36,7 @@ def merge_edits(
     if table.exists():
         table.merge(feed.decided(edits), feed.applied)
     else:
-        table.replace(feed.applied(feed.unedited(records), feed.decided(edits)))
+        table.replace(feed.edited(records, edits))
     return live_records(table.read())
 
 
@@ -91,11 +93,12 @@ class EditedCuboid:
         signed = changes.select(*dimensions, *[_signed(each, left) for each in measures])
         cells = self.store.merged(stored, signed).where(F.col(self._count) > 0)
         types = dict(stored.dtypes)
-        if all(each.additive and types[each.name] != "double" for each in measures):
+        fragile = [each for each in measures if not each.additive or types[each.name] == "double"]
+        if not fragile:
             return cells
 
         lost = changes.where(left).select(*dimensions, F.struct("*").alias("_lost"))
-        doubtful = join_cells(stored, lost, dimensions).where(any_of(*map(_is_lost, measures)))
+        doubtful = join_cells(stored, lost, dimensions).where(any_of(*map(_is_lost, fragile)))
         doubtful = checkpoint(doubtful.select(*dimensions))
         if doubtful.isEmpty():
             return cells
@@ -105,8 +108,11 @@ class EditedCuboid:
         """Some cells, aggregated afresh from the records as the pending step leaves them."""
         key, dimensions = [self._feed.key], self.store.dimensions
         edited = self._feed.newest(self._logged(self.store.table.version + 1))
-        states = self._unedited.join(edited, key, "anti").unionByName(edited)
-        return self.store.cells_of(lookup(live_records(states), cells, dimensions, key, "semi"))
+        began_inside, now_inside = [
+            lookup(live_records(states), cells, dimensions, spread_by=key, how="semi")
+            for states in (self._unedited, edited)
+        ]
+        return self.store.cells_of(began_inside.join(edited, key, "anti").unionByName(now_inside))
 
     def _logged(self, version: int) -> DataFrame:
         """The log as of a version of the cuboid. Its compacted part has no number."""
@@ -122,6 +128,8 @@ def _signed(measure: Measure, left: Column) -> Column:
 
 
 def _is_lost(measure: Measure) -> Column:
-    """Whether a stored value cannot be corrected: its extreme left, or a NaN or infinity did."""
-    gone = F.col("_lost")[measure.name]
-    return finite(gone).isNull() if measure.additive else gone == F.col(measure.name)
+    """Whether a stored value cannot be corrected: its extreme left, or what left swamped it."""
+    stored, gone = F.col(measure.name), F.col("_lost")[measure.name]
+    if not measure.additive:
+        return gone == stored
+    return finite(gone).isNull() | (F.abs(stored - gone) < F.abs(gone) * _LEAST_REMAINDER)

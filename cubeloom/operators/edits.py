@@ -35,13 +35,12 @@ class ChangeFeed:
 
     def decided(self, edits: DataFrame) -> DataFrame:
         """The state that ``edits`` leave each of their records in."""
-        counted = edits.where(is_in(F.col(self.operation), _OPERATIONS)).select(
-            self.key,
-            *self.fields,
-            F.col(self.edit_id).cast("bigint").alias(LAST_EDIT),
-            (F.col(self.operation) == "delete").alias(DELETED),
-        )
-        return self.newest(counted)
+        return self.newest(self._states(edits))
+
+    def edited(self, records: DataFrame, edits: DataFrame) -> DataFrame:
+        """The states of unedited ``records`` after ``edits``; a small feed shuffles no records."""
+        touched = self._states(edits).select(self.key).distinct()
+        return self.unedited(records).join(touched, self.key, "anti").union(self.decided(edits))
 
     def newest(self, states: DataFrame) -> DataFrame:
         """The latest among several states of each record."""
@@ -61,6 +60,14 @@ class ChangeFeed:
         """The ``decided`` states that are newer, as ``after``, with the ``before`` they replace."""
         return self._paired(states, decided, "right").where(_supersedes()).drop(self.key)
 
+    def _states(self, edits: DataFrame) -> DataFrame:
+        return edits.where(is_in(F.col(self.operation), _OPERATIONS)).select(
+            self.key,
+            *self.fields,
+            F.col(self.edit_id).cast("bigint").alias(LAST_EDIT),
+            (F.col(self.operation) == "delete").alias(DELETED),
+        )
+
     def _paired(self, states: DataFrame, decided: DataFrame, how: str) -> DataFrame:
         state = F.struct(self.key, *self.fields, LAST_EDIT, DELETED)
         before = states.select(self.key, state.alias("before"))

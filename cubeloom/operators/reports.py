@@ -9,7 +9,7 @@ from cubeloom.functions.predicates import not_in
 from cubeloom.operators.cube import DEPTH, cube, hierarchy
 from cubeloom.operators.cuboid import cuboid, merge_cells
 from cubeloom.operators.joins import join_cells, lookup
-from cubeloom.operators.running import running_totals
+from cubeloom.operators.running import running_totals, value_span
 from cubeloom.plans.lattice import ROLLED_UP, Lattice
 from cubeloom.plans.measures import Measure, average, total, total_where, value_count
 from cubeloom.workspace import checkpoint
@@ -71,9 +71,7 @@ def hierarchy_shares(rows: DataFrame, levels: Sequence[str], fact: str) -> DataF
     """
     cells = checkpoint(hierarchy(rows, levels, [total("total", fact)]))
     depth, amount = F.col(DEPTH), F.col("total")
-    whole, low, high = cells.agg(
-        F.max(F.when(depth == 0, amount)), F.min(amount), F.max(amount)
-    ).first()
+    whole = cells.where(depth == 0).select(amount).scalar()
 
     parent = {f"_parent{i}": F.when(depth > i + 1, F.col(x)) for i, x in enumerate(levels[:-1])}
     family = [DEPTH, *parent]
@@ -81,13 +79,13 @@ def hierarchy_shares(rows: DataFrame, levels: Sequence[str], fact: str) -> DataF
     ties = children.groupBy(*family, "total").agg(
         F.count("*").alias("_cells"), F.sum(amount).alias("_sum")
     )
-    span = 0 if low is None else high - low + 1
+    span = value_span(cells, "total")
     greater = F.col("_cells_overall") - F.col("_cells_before") - F.col("_cells")
     standings = running_totals(ties, family, "total", ["_cells", "_sum"], span).select(
         *family,
         "total",
         F.try_divide(amount, F.col("_sum_overall")).alias("parent_share"),
-        F.try_divide(amount, F.lit(whole).cast("bigint")).alias("overall_share"),
+        F.try_divide(amount, whole).alias("overall_share"),
         (greater + 1).alias("sibling_rank"),
     )
     ranked = lookup(children, checkpoint(standings), [*family, "total"], spread_by=levels)

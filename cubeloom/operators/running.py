@@ -8,14 +8,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from cubeloom import settings
+from cubeloom.errors import DefinitionError
 from cubeloom.functions.numbers import zero_if_null
 from cubeloom.operators.joins import join_cells
 
 
 def value_span(rows: DataFrame, column: str) -> int:
     """How many integers lie from the least to the greatest value of a column."""
+    if not isinstance(rows.schema[column].dataType, IntegralType):
+        raise DefinitionError("only integers can be ranked; scale other numbers to integers first")
     low, high = rows.agg(F.min(column), F.max(column)).first()
     return 0 if low is None else high - low + 1
 

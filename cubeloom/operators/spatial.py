@@ -91,12 +91,13 @@ def _label_patches(tiles: DataFrame, groups: Sequence[str], block_side: int) ->
     block = [F.floor(F.col(name) / block_side) for name in TILE]
     members = F.collect_list(F.struct(*tiles.drop(*groups).columns)).alias("_tiles")
     blocks = tiles.groupBy(*groups, *block).agg(members)
-    firsts = flood("_tiles.tile_x", "_tiles.tile_y")
-    listed = blocks.select(*groups, "_tiles", F.posexplode(firsts).alias("_own", "_first"))
-    first = F.get("_tiles", "_first")
-    patch = F.struct(*groups, *[first[name].alias(name) for name in TILE])
-    patched = listed.select(*groups, F.get("_tiles", "_own").alias("_tile"), patch.alias("node"))
-    return patched.select(*groups, "_tile.*", "node")
+    flooded = blocks.withColumn("_firsts", flood("_tiles.tile_x", "_tiles.tile_y"))
+
+    def with_node(tile: Column, first: Column) -> Column:
+        place = [F.get("_tiles", first)[name].alias(name) for name in TILE]
+        return tile.withField("node", F.struct(*groups, *place))
+
+    return flooded.select(*groups, F.inline(F.zip_with("_tiles", "_firsts", with_node)))
 
 
 def _border_contacts(patched: DataFrame, groups: Sequence[str], block_side: int) -> DataFrame:

@@ -6,6 +6,7 @@ tells a subtotal from a cell whose value is null.
 """
 
 from collections.abc import Iterable, Sequence
+from itertools import combinations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -51,7 +52,8 @@ class Lattice:
 
     def up_to(self, width: int) -> list[list[str]]:
         """Every cuboid of at most ``width`` dimensions."""
-        return [kept for kept in map(self.kept, self.cuboids) if len(kept) <= width]
+        sizes = range(width, -1, -1)
+        return [list(kept) for size in sizes for kept in combinations(self.dimensions, size)]
 
     def answered_by(self, cuboid: int) -> list[int]:
         """The cuboids that can be computed from this one, itself included."""

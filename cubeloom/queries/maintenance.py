@@ -136,8 +136,8 @@ def reconcile_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     sales, measures = read_sales(spark, data_dir), [row_count("count"), total("total", "price")]
     stored = Folder(spark, scratch_path(spark, "cells"))
     stored.create(cuboid(sales, _CELL, measures))
-    decided = _PRICE_EDITS.decided(read_table(spark, data_dir, "home_sale_edits"))
-    edited = live_records(_PRICE_EDITS.applied(_PRICE_EDITS.unedited(sales), decided))
+    edits = read_table(spark, data_dir, "home_sale_edits")
+    edited = live_records(_PRICE_EDITS.edited(sales, edits))
     return stale_cells(stored.read(), cuboid(edited, _CELL, measures), _CELL)
 
 

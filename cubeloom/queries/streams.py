@@ -29,6 +29,7 @@ from cubeloom.queries.tables import (
     sale_schema,
     shape_measures,
 )
+from cubeloom.sources.folder import Folder
 from cubeloom.sources.versioned import VersionedTable
 from cubeloom.streaming import cuboids
 from cubeloom.streaming.cuboids import HOUR_START, IS_LATE
@@ -53,7 +54,7 @@ def stream_csv_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep city, state and grand totals current while sales CSV files arrive."""
     dimensions = [DEPTH, "state", "city"]
     store = CellStore(spark, scratch_path(spark, "cells"), dimensions, sale_measures())
-    quarantine = VersionedTable(spark, scratch_path(spark, "quarantine"))
+    quarantine = Folder(spark, scratch_path(spark, "quarantine"))
     replay_text_files(
         read_table(spark, data_dir, "home_csv_lines"),
         "file_id",
@@ -71,7 +72,7 @@ def stream_json_cuboid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the shape cuboid current while schemaless JSON Lines files arrive."""
     cube = SHAPE_DOCUMENT_CUBE
     store = CellStore(spark, scratch_path(spark, "cells"), cube.columns, [cube.fact_measure()])
-    quarantine = VersionedTable(spark, scratch_path(spark, "quarantine"))
+    quarantine = Folder(spark, scratch_path(spark, "quarantine"))
     replay_text_files(
         read_table(spark, data_dir, "shape_json_lines"),
         "file_id",
@@ -112,7 +113,7 @@ def stream_hourly_cuboid(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     month = F.trunc(HOUR_START, "month")
     store = CellStore(spark, scratch_path(spark, "cells"), [HOUR_START, "color"], measures, month)
-    side_output = VersionedTable(spark, scratch_path(spark, "late-shapes"))
+    side_output = Folder(spark, scratch_path(spark, "late-shapes"))
     replay_rows(
         shapes.select("result_id", "color", "y", "measured_at", "loaded_at"),
         "loaded_at",

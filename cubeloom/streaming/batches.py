@@ -1,5 +1,6 @@
 """Running a function on each micro-batch so that its writes happen exactly once."""
 
+import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -8,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cubeloom.errors import StorageError
+from cubeloom.sources.files import Files
+from cubeloom.sources.folder import Folder
 from cubeloom.sources.versioned import VersionedTable
 
 # State that grows with the data belongs on disk, with only its changes copied at each batch.
@@ -39,8 +42,21 @@ class Batch:
         if last < self.number:
             write(rows, last_batches={**progress, self.stream: self.number})
         else:
-            # Stateful operators save their state only when the batch is read to its end.
-            self.rows.write.save(format="noop", mode="append")
+            self._skip()
+
+    def append_once(self, folder: Folder, rows: DataFrame) -> None:
+        """Add ``rows`` to a folder of this stream's own as the partition ``batch=<number>``."""
+        files, final = Files(folder.spark, folder.path), f"{folder.path}/batch={self.number}"
+        if files.exists(final):
+            self._skip()
+            return
+        draft = f"{folder.path}/_draft-{uuid.uuid4().hex}"
+        Folder(folder.spark, draft, folder.format, folder.options).create(rows)
+        files.move(draft, final)
+
+    def _skip(self) -> None:
+        """Stateful operators save their state only when the batch is read to its end."""
+        self.rows.write.save(format="noop", mode="append")
 
 
 @dataclass(frozen=True)

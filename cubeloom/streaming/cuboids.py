@@ -21,6 +21,7 @@ from cubeloom.operators.cuboid import grand_total
 from cubeloom.plans.conditions import Condition, as_condition
 from cubeloom.plans.definition import FACT_VALUE, CubeDefinition
 from cubeloom.sources.csv_lines import check_csv_lines
+from cubeloom.sources.folder import Folder
 from cubeloom.sources.json_lines import check_cube_documents
 from cubeloom.sources.lines import bad_lines, good_records
 from cubeloom.sources.versioned import VersionedTable
@@ -53,7 +54,7 @@ def keep_csv_rollup(
     lines: DataFrame,
     schema: StructType,
     store: CellStore,
-    quarantine: VersionedTable,
+    quarantine: Folder,
     run: StreamRun,
 ) -> StreamingQuery:
     """Check arriving CSV lines, quarantine the bad ones and roll the good ones up a hierarchy.
@@ -69,7 +70,7 @@ def keep_json_cuboid(
     lines: DataFrame,
     definition: CubeDefinition,
     store: CellStore,
-    quarantine: VersionedTable,
+    quarantine: Folder,
     run: StreamRun,
     where: Condition | str | None = None,
 ) -> StreamingQuery:
@@ -84,7 +85,7 @@ def keep_hourly_cuboid(
     arrival_time: str,
     allowed_delay: datetime.timedelta,
     store: CellStore,
-    side_output: VersionedTable,
+    side_output: Folder,
     run: StreamRun,
 ) -> StreamingQuery:
     """Keep a cuboid by event time; its dimensions may use ``hour_start``, its measures ``is_late``.
@@ -99,7 +100,7 @@ def keep_hourly_cuboid(
 
     def handle(batch: Batch) -> None:
         set_aside = batch.rows.where(reason.isNotNull()).withColumn("reason", reason)
-        batch.write_once(side_output, side_output.append, set_aside)
+        batch.append_once(side_output, set_aside)
         timed = batch.rows.where(event.isNotNull())
         timed = timed.withColumns({HOUR_START: hour_start(event), IS_LATE: late.eqNullSafe(True)})
         batch.write_once(store.table, store.add_rows, timed)
@@ -129,7 +130,7 @@ def _keep_checked(
     checked: DataFrame,
     cells_of: Callable[[DataFrame], DataFrame],
     store: CellStore,
-    quarantine: VersionedTable,
+    quarantine: Folder,
     run: StreamRun,
 ) -> StreamingQuery:
     """Quarantine each batch's bad lines and fold in its good ones, parsing them only once."""
@@ -137,7 +138,7 @@ def _keep_checked(
     def handle(batch: Batch) -> None:
         lines = batch.rows.persist()
         try:
-            batch.write_once(quarantine, quarantine.append, bad_lines(lines))
+            batch.append_once(quarantine, bad_lines(lines))
             batch.write_once(store.table, store.add_cells, cells_of(good_records(lines)))
         finally:
             lines.unpersist()

@@ -62,6 +62,7 @@ def test_a_query_is_run_by_name(run, small_dir, capsys):
         f"cuboid {SALES} --target @/cells --where '{{price'",
         f"cuboid --definition @/none.xml {CSV_SOURCE} --target @/cells",
         "sum-pairs --source @/sales.csv --output @/cells --quarantine @/bad --strict",
+        "cuboid --definition @/cube.xml --source @/none --target @/cells",
         "query --name none --data-dir @",
     ],
 )

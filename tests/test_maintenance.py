@@ -125,6 +125,14 @@ def test_edits_correct_extremes_and_nan_and_leave_other_cells_alone(spark, tmp_p
     assert cuboid.store.table.version == version
 
 
+def test_taking_back_a_huge_value_does_not_wipe_out_the_rest(spark, tmp_path):
+    store = CellStore(spark, str(tmp_path), ["k"], [row_count("n"), total("total", "v")])
+    cuboid = edits.EditedCuboid(store, "n", records(spark), FEED)
+    for edit in [(1, "insert", 9, "a", 1e300), (2, "delete", 9, None, None)]:
+        cuboid.apply(feed_of(spark, [edit]))
+    assert_same_rows(store.read().where("k = 'a'"), [("a", 2, 10.0)])
+
+
 def test_edits_in_any_order_equal_a_rebuild(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(edits, "_STEPS_BEFORE_COMPACTION", 1)
     rng, state = random.Random(3), {row[0]: row[1:] for row in RECORDS}

@@ -45,6 +45,7 @@ def test_query_matches_its_statement(spark, name, all_dirs):
         "maintain_cuboid_under_edits",
         "median_cube",
         "share_of_parent",
+        "stream_cuboid_without_reimports",
         "surprising_cells",
     ],
 )

@@ -24,6 +24,7 @@ class Site:
     def __init__(self, spark, folder):
         self.spark, self.folder = spark, folder
         self.inbox = Folder(spark, str(folder / "inbox"))
+        self.side = Folder(spark, str(folder / "side"))
         self.run = StreamRun(str(folder / "checkpoint"))
 
     def deliver(self, schema, *rows):
@@ -63,7 +64,7 @@ def test_a_bad_line_is_quarantined_once(spark, site):
         lines = watch_lines(Folder(spark, site.inbox.path, "text"))
         store = site.store(["depth", "k"], [total("total", "v")])
         schema = StructType.fromDDL("k string, v int")
-        query = cuboids.keep_csv_rollup(lines, schema, store, site.table("bad"), site.run)
+        query = cuboids.keep_csv_rollup(lines, schema, store, site.side, site.run)
         query.awaitTermination()
 
     (site.folder / "inbox").mkdir()
@@ -72,14 +73,14 @@ def test_a_bad_line_is_quarantined_once(spark, site):
         run()
     run()
     assert_same_rows(site.table("cells").read(), [(1, "a", 1), (1, None, 2), (0, None, 3)])
-    (bad,) = site.table("bad").read().collect()
+    (bad,) = site.side.read().collect()
     assert (bad.line, bad.reason) == ("a,x", "v is no int") and bad.file.endswith("first.csv")
 
 
 def test_late_and_untimed_rows_reach_the_side_output_once(site):
     def run():
         late = value_count("late", F.when(F.col("is_late"), 1))
-        store, side = site.store(["hour_start"], [row_count("n"), late]), site.table("side")
+        store, side = site.store(["hour_start"], [row_count("n"), late]), site.side
         rows = site.inbox.watch()
         query = cuboids.keep_hourly_cuboid(rows, "at", "came", hour, store, side, site.run)
         query.awaitTermination()
@@ -91,7 +92,7 @@ def test_late_and_untimed_rows_reach_the_side_output_once(site):
         run()
     run()
     assert_same_rows(site.table("cells").read(), [(noon, 2, 1)])
-    side_output = site.table("side").read().select("id", "reason")
+    side_output = site.side.read().select("id", "reason")
     assert_same_rows(side_output, [(2, "late"), (3, "no event time")])
 
 
