@@ -1,55 +1,18 @@
-"""Cubes that keep only the cells worth storing: iceberg cubes and closed cubes."""
+"""Closed cubes: a full cube without the cells that only repeat a finer one."""
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cubeloom.functions.predicates import all_of, not_equals
+from cubeloom.functions.predicates import all_of
 from cubeloom.operators.cube import roll_up
 from cubeloom.operators.cuboid import cuboid, merge_cells
-from cubeloom.operators.joins import lookup
-from cubeloom.plans.fields import is_text_or_integer
 from cubeloom.plans.lattice import ROLLED_UP, Lattice
 from cubeloom.plans.measures import Measure, maximum, minimum, row_count
 from cubeloom.workspace import checkpoint
 
 
-def iceberg_cube(
-    rows: DataFrame,
-    dimensions: Sequence[str],
-    measures: Sequence[Measure],
-    minimum_support: int,
-    long_tail: int = 100,
-) -> DataFrame:
-    """The cells of the full cube that hold at least ``minimum_support`` rows.
-
-    A value that is rarer than that on its own is in no such cell. So one of a dimension's rare
-    values stands in for all of them before any cuboid is built (the star reduction of Xin et al.,
-    2003), and long tails never multiply. That is done for the text and integer dimensions with at
-    least ``long_tail`` rare values; shorter tails are not worth the join.
-    """
-    lattice, support = Lattice(dimensions), row_count("_support")
-    measures, supported = [*measures, support], F.col("_support") >= minimum_support
-    base = checkpoint(cuboid(rows, dimensions, measures))
-    values = checkpoint(roll_up(base, dimensions, [support], lattice.up_to(1)))
-    # Other cuboids show a dimension as null, so counting its values counts its rare ones.
-    plain = [name for name in dimensions if is_text_or_integer(rows.schema, name)]
-    summaries = [F.struct(F.lit(name), F.count(name), F.min(name)) for name in plain]
-    tails = values.where(~supported).agg(F.struct(*summaries)).first()[0]
-
-    wanted = [supported]
-    for name, _, stand_in in [tail for tail in tails if tail[1] >= max(long_tail, 1)]:
-        frequent = values.where(supported & lattice.keeps(name))
-        frequent = frequent.select(name, F.lit(True).alias("_kept"))
-        marked = lookup(base, frequent, [name], spread_by=dimensions, how="left")
-        value = F.when(F.col("_kept"), F.col(name)).otherwise(stand_in)
-        base = marked.withColumn(name, value).drop("_kept")
-        wanted.append(not_equals(F.col(name), stand_in))
-    cells = roll_up(merge_cells(base, dimensions, measures), dimensions, measures)
-    return cells.where(all_of(*wanted)).drop("_support")
-
-
 def closed_cube(
     rows: DataFrame,
     dimensions: Sequence[str],

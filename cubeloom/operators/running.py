@@ -6,14 +6,13 @@ a window runs within each block, and the blocks' own totals are accumulated the
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from cubeloom import settings
 from cubeloom.errors import DefinitionError
 from cubeloom.functions.numbers import zero_if_null
-from cubeloom.operators.joins import join_cells
 
 
 def value_span(rows: DataFrame, column: str) -> int:
@@ -35,28 +34,34 @@ def running_totals(
     Nothing is subtracted, so NaN and infinities reach only the totals that include them.
     """
     block_bits = max(2, settings.window_rows(rows.sparkSession).bit_length() - 1)
+    overall = {value: f"{value}_overall" for value in values}
     if span <= 1 << block_bits:
         whole = Window.partitionBy(*groups)
-        overall = {f"{value}_overall": F.sum(value).over(whole) for value in values}
-        return rows.withColumns({**_sums_before(groups, position, values), **overall})
+        sums = {name: F.sum(value).over(whole) for value, name in overall.items()}
+        return rows.withColumns(_sums_before(values, _earlier(groups, position)) | sums)
 
     block = f"{position}_block"
     rows = rows.withColumn(block, F.shiftright(position, block_bits))
-    block_sums = {value: f"{value}_block_sum" for value in values}
-    blocks = rows.groupBy(*groups, block).agg(
-        *[F.sum(value).alias(name) for value, name in block_sums.items()]
-    )
-    blocks = running_totals(blocks, groups, block, [*block_sums.values()], (span >> block_bits) + 2)
-    within = rows.withColumns(_sums_before([*groups, block], position, values))
-    totals = []
-    for value, name in block_sums.items():
-        totals.append((F.col(f"{name}_before") + F.col(f"{value}_before")).alias(f"{value}_before"))
-        totals.append(F.col(f"{name}_overall").alias(f"{value}_overall"))
-    return join_cells(within, blocks, [*groups, block]).select(*rows.drop(block).columns, *totals)
-
-
-def _sums_before(groups: Sequence[str], position: str, values: Sequence[str]) -> dict:
-    earlier = (
-        Window.partitionBy(*groups).orderBy(position).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = rows.groupBy(*groups, block).agg(*[F.sum(value).alias(value) for value in values])
+    blocks = running_totals(blocks, groups, block, values, (span >> block_bits) + 2)
+
+    # Each block is led by a row without a position, which brings in what came before the block.
+    brought = [F.col(f"{value}_before").alias(value) for value in values]
+    leaders = blocks.select(*groups, block, *brought, *overall.values())
+    earlier = _earlier([*groups, block], position)
+    handed_on = {name: F.first(name).over(earlier) for name in overall.values()}
+    return (
+        rows.unionByName(leaders, allowMissingColumns=True)
+        .withColumns(_sums_before(values, earlier) | handed_on)
+        .where(F.col(position).isNotNull())
+        .drop(block)
     )
+
+
+def _earlier(groups: Sequence[str], position: str) -> WindowSpec:
+    in_order = Window.partitionBy(*groups).orderBy(F.asc_nulls_first(position))
+    return in_order.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _sums_before(values: Sequence[str], earlier: WindowSpec) -> dict[str, Column]:
     return {f"{value}_before": zero_if_null(F.sum(value).over(earlier)) for value in values}

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cubeloom.functions.dates import written_day
 from cubeloom.jobs.stored_cubes import StoredCube
-from cubeloom.operators import condensed, holistic, ordered, spatial
+from cubeloom.operators import closed, holistic, iceberg, ordered, spatial
 from cubeloom.operators.cube import hierarchy, multi_valued_cube
 from cubeloom.operators.cuboid import cuboid
 from cubeloom.plans.lattice import Lattice
@@ -95,7 +95,7 @@ CHOSEN_CUBOIDS_SQL = f"SELECT * FROM {WIDE_SALES_CUBE_SQL} WHERE bit_count(rolle
 def iceberg_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of the wide sales cube that hold at least 20 sales."""
     sales = read_sales(spark, data_dir)
-    return condensed.iceberg_cube(sales, WIDE_SALE_DIMENSIONS, sale_measures(), minimum_support=20)
+    return iceberg.iceberg_cube(sales, WIDE_SALE_DIMENSIONS, sale_measures(), minimum_support=20)
 
 
 ICEBERG_CUBE_SQL = f"SELECT * FROM {WIDE_SALES_CUBE_SQL} WHERE sale_count >= 20"
@@ -103,7 +103,7 @@ ICEBERG_CUBE_SQL = f"SELECT * FROM {WIDE_SALES_CUBE_SQL} WHERE sale_count >= 20"
 
 def closed_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """A five-dimensional sales cube without the cells that repeat a finer one."""
-    return condensed.closed_cube(read_sales(spark, data_dir), _CLOSED_DIMENSIONS, sale_measures())
+    return closed.closed_cube(read_sales(spark, data_dir), _CLOSED_DIMENSIONS, sale_measures())
 
 
 CLOSED_CUBE_SQL = f"""
@@ -119,8 +119,8 @@ def answer_from_closed_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales by zip and type from the stored closed cube, which leaves most of these cells out."""
     stored = Folder(spark, scratch_path(spark, "closed-cube"))
     stored.create(closed_cube(spark, data_dir))
-    closed = stored.read()
-    return condensed.cuboid_from_closed(closed, _CLOSED_DIMENSIONS, ["zip", "type"], "sale_count")
+    cells = stored.read()
+    return closed.cuboid_from_closed(cells, _CLOSED_DIMENSIONS, ["zip", "type"], "sale_count")
 
 
 ANSWER_FROM_CLOSED_CUBE_SQL = f"SELECT zip, type, {SALE_MEASURES_SQL} FROM home_sales GROUP BY ALL"

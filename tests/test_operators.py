@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from cubeloom.operators.audit import stale_cells
 from cubeloom.operators.calendar import Months, compare_periods
+from cubeloom.operators.closed import closed_cube
 from cubeloom.operators.components import connected_components
-from cubeloom.operators.condensed import closed_cube, iceberg_cube
 from cubeloom.operators.cube import cube
+from cubeloom.operators.iceberg import iceberg_cube
 from cubeloom.operators.joins import join_cells, lookup
 from cubeloom.operators.ordered import accumulate_cells
 from cubeloom.operators.running import running_totals, value_span
@@ -90,7 +91,15 @@ def test_cubes_of_any_width_equal_sparks_own(spark, width, support):
     own = own.select("rolled_up", *names, "n").collect()
     assert_same_rows(cube(rows, names, [row_count("n")]), own)
     supported = [cell for cell in own if cell.n >= support]
-    assert_same_rows(iceberg_cube(rows, names, [row_count("n")], support, long_tail=2), supported)
+    assert_same_rows(iceberg_cube(rows, names, [row_count("n")], support, many_values=2), supported)
+
+
+def test_an_iceberg_cube_with_crowded_anchor_values(spark, as_if_huge):
+    number = F.col("id")
+    values = {"a": F.when(number % 3 > 0, number % 40), "b": number % 7, "c": number % 5}
+    rows, counts = spark.range(900).withColumns(values), [row_count("n")]
+    expected = cube(rows, list(values), counts).where("n >= 4")
+    assert_same_rows(iceberg_cube(rows, list(values), counts, 4, many_values=7), expected)
 
 
 def test_a_closed_cube_is_exact_when_codes_collide(spark):

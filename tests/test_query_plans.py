@@ -64,6 +64,12 @@ def test_each_line_is_parsed_once(plan_of, name):
     assert plan_of(name).count("parseJson") == 1
 
 
+def test_thin_iceberg_cells_are_dropped_where_they_are_built(spark, sample_dir, explain):
+    plan = explain(all_queries()["iceberg_cube"](spark, sample_dir))
+    operators = " ".join(re.findall(r"\b(Generate|Exchange|Scan)\b", plan))
+    assert operators.startswith("Generate Exchange Scan Generate Exchange Scan")
+
+
 def test_rows_are_not_shuffled_to_meet_a_small_cube(plan_of):
     assert "Exchange hashpartitioning" not in plan_of("compare_sales_to_cell")
 
