@@ -48,6 +48,7 @@ class EditedCuboid:
     be repeated or come in any order. Log entries carry the number of the cuboid version they lead
     to and count only once it exists, which makes a stop between the two writes harmless.
 
+    Each application scans the records' key and fields once, so edits should come in large batches.
     ``count`` names the store's row count, by which emptied cells are recognised. The other
     measures must be additive, minima or maxima.
     """

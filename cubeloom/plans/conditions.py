@@ -18,6 +18,7 @@ _DEEPEST_NESTING = 100
 _SIMPLE_SCALAR_TESTS = ("$lt", "$lte", "$gt", "$gte", "$ne")
 _SIMPLE_LIST_TESTS = ("$in", "$nin")
 
+_HALF_CHARACTER = re.compile(r"[\ud800-\udfff]")
 _QUOTED_OR_BARE_NAME = re.compile(
     r""" "(?:[^"\\]|\\.)*" | '(?P<single>(?:[^'\\]|\\.)*)' | (?P<bare>[\w$.]+)(?=\s*:) """,
     re.VERBOSE,
@@ -46,7 +47,7 @@ class Condition:
             raise ConditionError(f"cannot be read: {error}") from error
         if not isinstance(entries, dict):
             raise ConditionError("a condition must be an object")
-        _require_shallow(entries, _DEEPEST_NESTING)
+        _require_sound(entries, _DEEPEST_NESTING)
         return cls(entries)
 
     def on_rows(self, schema: StructType) -> Column:
@@ -96,12 +97,15 @@ def _refuse_constant(name: str):
     raise ValueError(f"{name} is not a JSON number")
 
 
-def _require_shallow(value: object, levels: int) -> None:
+def _require_sound(value: object, levels: int) -> None:
+    """Refuse what is valid JSON but cannot be handed to Spark."""
+    if isinstance(value, str) and _HALF_CHARACTER.search(value):
+        raise ConditionError("text holds half of a surrogate pair")
     if isinstance(value, (dict, list)):
         if not levels:
             raise ConditionError(f"a condition may nest at most {_DEEPEST_NESTING} levels")
-        for each in value.values() if isinstance(value, dict) else value:
-            _require_shallow(each, levels - 1)
+        for each in [*value, *value.values()] if isinstance(value, dict) else value:
+            _require_sound(each, levels - 1)
 
 
 def _require_simple(entries: object, schema: StructType) -> None:

@@ -71,11 +71,11 @@ class CubeDefinition:
         """
         try:
             root = ElementTree.fromstring(text or "")
-        except ElementTree.ParseError as error:
+        except (ElementTree.ParseError, LookupError, ValueError) as error:
             raise DefinitionError(f"not well-formed XML: {error}") from error
         names = {
             _first_text(element, "columnname"): _first_text(element, "name")
-            for element in root.iterfind(".//dimension")
+            for element in root.iterfind(".//{*}dimension")
         }
         return cls.from_names(names, _first_text(root, "fact"), _first_text(root, "measure"))
 
@@ -126,7 +126,7 @@ class CubeDefinition:
 
 
 def _first_text(parent: ElementTree.Element, tag: str) -> str:
-    element = parent.find(f".//{tag}")
+    element = parent.find(f".//{{*}}{tag}")
     if element is None:
         raise DefinitionError(f"missing <{tag}> element")
     return "".join(element.itertext())

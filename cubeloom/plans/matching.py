@@ -225,7 +225,9 @@ def _listed(operand: object) -> list:
 
 
 def _holds_tests(operand: object) -> bool:
-    return isinstance(operand, dict) and any(key.startswith("$") for key in operand)
+    """Whether an operand is an object of tests. An exported id, ``{$oid: ...}``, is a value."""
+    names = operand.keys() - {"$oid"} if isinstance(operand, dict) else ()
+    return any(name.startswith("$") for name in names)
 
 
 def _expect(operand, python_type: type, what: str):

@@ -21,6 +21,7 @@ DOCUMENTS = {
     "word": '{"v": "Éa\\nb"}',
     "true": '{"v": true}',
     "date": '{"v": {"$date": "2024-07-01T02:00:00+02:00"}}',
+    "id": '{"v": {"$oid": "0123"}}',
     "empty": '{"v": []}',
     "list": '{"v": [1, 9, null]}',
     "nested": '{"v": [[5], 2]}',
@@ -43,6 +44,7 @@ DOCUMENT_CASES = {
     "{v: {$lt: 'z'}}": "text",
     "{v: {$date: '2024-07-01'}}": "date",
     "{v: {$type: 'date', $lt: {$date: '2024-07-01T00:00:01Z'}}}": "date",
+    "{v: {$oid: '0123'}}": "id",
     "{v: []}": "empty",
     "{v: [5]}": "nested",
     "{v: [1, 9, null]}": "list",
@@ -132,7 +134,7 @@ def test_a_condition_and_its_negation_split_typed_rows(spark, text):
         *["{v: {$in: 1}}", "{v: {$lt: []}}", "{v: {$mod: [0, 1]}}", "{v: {$size: 1.5}}"],
         *["{v: {$type: 'shape'}}", "{v: {$not: 1}}", "{v: {$bitsAllSet: -1}}"],
         *["{v: {$regex: '('}}", "{v: {$regex: 'a', $options: 'q'}}", "{v: {$options: 'i'}}"],
-        *["{v: {$elemMatch: {$about: 1}}}", "{v: {$date: 'soon'}}"],
+        *["{v: {$elemMatch: {$about: 1}}}", "{v: {$date: 'soon'}}", r"{v: '\ud800'}"],
         "{$or: [" * 200 + "{}" + "]}" * 200,
     ],
     ids=lambda text: str(text)[:40],

@@ -10,7 +10,7 @@ from cubeloom.plans.lattice import Lattice
 
 def test_xml_keeps_first_places_last_names_and_the_first_fact():
     definition = CubeDefinition.from_xml(
-        """<cube>
+        """<cube xmlns="urn:example:cubes">
           <dimension><name>Sort</name><columnname>type</columnname></dimension>
           <!-- <dimension><name>Zip</name><columnname>zip</columnname></dimension> -->
           <dimension><columnname>at.city</columnname><name>A &amp; <![CDATA[B]]></name></dimension>
