@@ -25,7 +25,7 @@ from cubeloom.sources.folder import Folder
 from cubeloom.sources.json_lines import read_documents
 from cubeloom.sources.lines import read_lines
 from cubeloom.sources.versioned import VersionedTable
-from cubeloom.workspace import scratch_path
+from cubeloom.workspace import application_folder, scratch_path
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
@@ -152,6 +152,7 @@ def _query(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     queries = all_queries()
     if given.name not in queries:
         raise DefinitionError(f"unknown query; choose from {', '.join(sorted(queries))}")
+    print(f"whatever the query stores goes to {application_folder(spark)}", file=sys.stderr)
     return queries[given.name](spark, given.data_dir)
 
 

@@ -103,7 +103,9 @@ def run_document_conditions(
     return _store_by_condition(matches, definition, target)
 
 
-def _accept(catalog: DataFrame, id_column: str, read: Callable[[Row], object], rejects: Folder):
+def _accept(
+    catalog: DataFrame, id_column: str, read: Callable[[Row], object], rejects: Folder
+) -> dict:
     """What ``read`` makes of each entry, by id. Entries it refuses go to ``rejects``."""
     entries = catalog.take(MOST_ENTRIES + 1)
     if len(entries) > MOST_ENTRIES:

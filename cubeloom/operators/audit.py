@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cubeloom.functions.predicates import any_of
@@ -44,7 +44,7 @@ def stale_cells(
     def side(cells: DataFrame, name: str) -> DataFrame:
         return cells.select(*dimensions, F.struct(*figures).alias(f"_{name}"))
 
-    def differs(figure: str):
+    def differs(figure: str) -> Column:
         one, other = F.col("_stored")[figure], F.col("_source")[figure]
         unequal = ~one.eqNullSafe(other)
         if not tolerance:

@@ -1,6 +1,8 @@
 """Operators that point analysts to the interesting parts of a cube."""
 
+import math
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,20 +28,28 @@ def surprising_cells(
     """Cells of two dimensions, empty ones too, whose row count is far from what margins suggest.
 
     Gives ``observed``, ``expected`` under independence and the Pearson ``residual``. The margins
-    are not crossed: a value of ``second`` is joined only to the orders of magnitude of ``first``
-    that can reach ``minimum_expected``. As expectations add up to the row count, candidates are
-    at most about twice the rows divided by that minimum. ``second`` should have fewer values.
+    are not crossed. To reach ``minimum_expected``, one value of a cell must be *heavy*, and there
+    are only about as many of those as the square root of the row count. Each is joined just to the
+    orders of magnitude of the other dimension that are large enough.
     """
     if minimum_expected <= 0:
         raise ValueError("minimum_expected must be positive")
     counts = _Counts(rows, [first, second])
     table_rows = counts.of([], "_rows").agg(F.coalesce(F.max("_rows"), F.lit(1))).first()[0]
+    least_product = float(minimum_expected) * table_rows
+    heavy = math.floor(math.sqrt(least_product))
 
-    firsts = counts.of([first], "_first").withColumn("_size", _magnitude(F.col("_first")))
-    needed = F.floor(F.lit(float(minimum_expected) * table_rows) / F.col("_second"))
-    sizes = F.sequence(_magnitude(needed), _magnitude(F.lit(table_rows)))
-    seconds = counts.of([second], "_second").where(needed <= table_rows)
-    pairings = lookup(firsts, seconds.withColumn("_size", F.explode(sizes)), ["_size"], [first])
+    def with_heavy(values: DataFrame, partners: DataFrame) -> DataFrame:
+        (name, count), (_, partner_count) = values.columns, partners.columns
+        needed = F.least(F.floor(least_product / F.col(partner_count)), F.lit(table_rows))
+        sizes = F.explode(F.sequence(_magnitude(needed), _magnitude(F.lit(table_rows))))
+        offers = partners.where(F.col(partner_count) >= heavy).withColumn("_size", sizes)
+        sized = values.withColumn("_size", _magnitude(F.col(count)))
+        return lookup(sized, offers, ["_size"], spread_by=[name])
+
+    firsts, seconds = counts.of([first], "_first"), counts.of([second], "_second")
+    light_seconds = seconds.where(F.col("_second") < heavy)
+    pairings = with_heavy(firsts, seconds).unionByName(with_heavy(light_seconds, firsts))
 
     expected = F.col("_first").cast("double") * F.col("_second") / table_rows
     likely = pairings.where(expected >= minimum_expected)
@@ -58,17 +68,15 @@ def fit_to_margins(rows: DataFrame, dimensions: Sequence[str], sweeps: int) -> D
     """Estimate the row counts of three dimensions from their three two-dimensional margins.
 
     This is iterative proportional fitting (Deming and Stephan, 1940) over the cells whose three
-    pairs all occur. Gives ``estimate`` and ``observed``. The dimension with the most values
-    should come first.
+    pairs all occur. Gives ``estimate`` and ``observed``. It is fastest if the dimension with the
+    most values comes first.
     """
     if len(dimensions) != 3:
         raise ValueError("fitting needs exactly three dimensions")
     pairs = {f"_margin{i}": list(pair) for i, pair in enumerate(combinations(dimensions, 2))}
     counts = _Counts(rows, dimensions, [dimensions, *pairs.values()])
-    left, right, closing = [counts.of(pair, name) for name, pair in pairs.items()]
-    cells = lookup(left, right, dimensions[:1], spread_by=dimensions[:2])
-    cells = lookup(cells, closing, dimensions[1:], spread_by=dimensions)
-    cells = checkpoint(cells.withColumn("estimate", F.lit(1.0)))
+    margins = [counts.of(pair, name) for name, pair in pairs.items()]
+    cells = checkpoint(_possible_cells(margins, dimensions).withColumn("estimate", F.lit(1.0)))
 
     crowded = _crowded_groups(cells, dimensions, [*pairs.values(), dimensions[:1]])
     for sweep in range(sweeps):
@@ -144,6 +152,30 @@ def _magnitude(count: Column) -> Column:
     return F.length(F.bin(count))
 
 
+def _possible_cells(margins: Sequence[DataFrame], dimensions: Sequence[str]) -> DataFrame:
+    """The cells that occur in all three margins.
+
+    Two margins are joined on the dimension they share and the third weeds out. A hot value can
+    make that first join far larger than the result, so its size is worked out beforehand for each
+    of the three dimensions, and the smallest is taken.
+    """
+
+    def sharing(name: str) -> list[DataFrame]:
+        return sorted(margins, key=lambda margin: name not in margin.columns)
+
+    def join_size(name: str) -> DataFrame:
+        sides = enumerate(sharing(name)[:2])
+        one, other = [margin.select(name, F.lit(i).alias("_i")) for i, margin in sides]
+        product = F.sum("_i").cast("double") * F.sum(1 - F.col("_i"))
+        sizes = one.union(other).groupBy(name).agg(product.alias("_size"))
+        return sizes.agg(F.lit(name).alias("_name"), F.sum("_size").alias("_size"))
+
+    shared = reduce(DataFrame.union, map(join_size, dimensions)).orderBy("_size").first()["_name"]
+    left, right, closing = sharing(shared)
+    joined = lookup(left, right, [shared], spread_by=left.columns)
+    return lookup(joined, closing, [x for x in dimensions if x != shared], spread_by=dimensions)
+
+
 def _with_fitted_sum(
     cells: DataFrame, dimensions: Sequence[str], pair: Sequence[str], crowded: bool
 ) -> DataFrame:

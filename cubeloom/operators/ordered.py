@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
+from cubeloom import settings
 from cubeloom.operators.cuboid import cuboid, merge_cells
 from cubeloom.operators.joins import join_cells, lookup
 from cubeloom.operators.running import running_totals, value_span
@@ -51,7 +53,8 @@ def accumulate_cells(
     cells = checkpoint(cells)
     steps = cells.select(second).distinct().withColumn("_step", F.lit(1))
     ranks = checkpoint(running_totals(steps, [], second, ["_step"], value_span(cells, second)))
-    halvings = max(ranks.count() - 1, 0).bit_length()
+    rank_count = ranks.count()
+    halvings = max(rank_count - 1, 0).bit_length()
     ranked = lookup(cells, ranks, [second], spread_by=[*groups, first])
 
     # At level 0 a node is one rank, whose cells all count for each other.
@@ -71,14 +74,16 @@ def accumulate_cells(
     )
     running = running_totals(given, node, first, values, value_span(cells, first))
     takers = visits.where("_takes").select(*node, first, second)
-    return (
-        join_cells(takers, running, [*node, first])
-        .groupBy(*groups, first, second)
-        .agg(*[F.sum(F.col(f"{v}_before") + F.col(v)).alias(v) for v in values])
-    )
+    # A running total has at most one taker per rank, so only very many ranks can make one hot.
+    if rank_count <= settings.window_rows(cells.sparkSession):
+        served = join_cells(takers, running, [*node, first])
+    else:
+        served = lookup(takers, checkpoint(running), [*node, first], spread_by=[second])
+    totals = [F.sum(F.col(f"{name}_before") + F.col(name)).alias(name) for name in values]
+    return served.groupBy(*groups, first, second).agg(*totals)
 
 
-def _band(number: int | None, low: int | None, high: int | None, value_type):
+def _band(number: int | None, low: int | None, high: int | None, value_type: DataType) -> Column:
     return F.struct(
         F.lit(number).cast("int").alias("band"),
         F.lit(low).cast(value_type).alias("band_low"),

@@ -26,10 +26,14 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def application_folder(spark: SparkSession) -> str:
+    """Where this application's scratch paths lie."""
+    return f"{shared_folder(spark)}/cubeloom/{spark.sparkContext.applicationId}"
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/cubeloom/{application}/{purpose}-{uuid.uuid4().hex}"
+    return f"{application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from cubeloom.operators.discovery import fit_to_margins, surprising_cells
 from cubeloom.queries import maintenance, reports
@@ -43,6 +44,12 @@ def test_fitting_when_margins_are_too_large_for_a_window(spark, as_if_huge):
     assert_same_rows(fit_to_margins(rows, ["a", "b", "c"], 2), fitted_by_hand(triples, 2))
 
 
+def test_fitting_does_not_pair_up_all_partners_of_a_hot_value(spark):
+    rows = spark.range(200_000).select(F.lit("hot").alias("a"), "id", F.col("id").alias("c"))
+    fitted = fit_to_margins(rows, ["a", "id", "c"], 1)
+    assert_same_rows(fitted.groupBy("estimate", "observed").count(), [(1.0, 1, 200_000)])
+
+
 def test_an_empty_cell_can_be_a_surprise(spark):
     rows = spark.createDataFrame([("a", "x"), (None, None)] * 8, "city string, type string")
     found = surprising_cells(rows, "city", "type", 3, 2).where("observed = 0")
@@ -51,6 +58,16 @@ def test_an_empty_cell_can_be_a_surprise(spark):
         surprising_cells(rows, "city", "type", 0, 2)
 
 
+def test_surprises_with_a_hot_value_and_a_long_tail_on_both_sides(spark):
+    pairs = [(0, i % 40) for i in range(600)] + [(i % 50, 0) for i in range(600)]
+    firsts, seconds, observed = *map(Counter, zip(*pairs)), Counter(pairs)
+    expected = {(a, b): firsts[a] * seconds[b] / 1200 for a in firsts for b in seconds}
+    wanted = [(*cell, observed[cell], mean) for cell, mean in expected.items() if mean >= 3]
+    found = surprising_cells(spark.createDataFrame(pairs, "a int, b int"), "a", "b", 3, 0)
+    assert len(wanted) == 89
+    assert_same_rows(found.drop("residual"), wanted)
+
+
 def test_explaining_a_change(spark, data_dir):
     sql = f"SELECT *, year(sale_day) AS year FROM {DATED_SALES_SQL} WHERE year IN (2023, 2024)"
     sales, unused, expected = records(sql, data_dir), ["state", "city", "type", "beds", "baths"], []

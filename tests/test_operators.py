@@ -8,6 +8,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from cubeloom import settings
 from cubeloom.operators.audit import stale_cells
 from cubeloom.operators.calendar import Months, compare_periods
 from cubeloom.operators.closed import closed_cube
@@ -50,7 +51,9 @@ def test_running_totals_over_the_whole_range_of_positions(spark):
     assert_same_rows(found.select("at", "v_before", "v_overall"), expected)
 
 
-def test_accumulating_scattered_cells(spark):
+@pytest.mark.parametrize("window_rows", ["65536", "32"])
+def test_accumulating_scattered_cells(spark, configure, window_rows):
+    configure({settings.WINDOW_ROWS: window_rows})
     rng = random.Random(5)
     places = {(rng.randrange(30), rng.randrange(-20, 20)) for _ in range(120)}
     cells = [(*place, rng.random()) for place in places]
