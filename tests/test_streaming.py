@@ -14,6 +14,7 @@ from cubeloom.sources.lines import watch_lines
 from cubeloom.sources.literal import literal_rows
 from cubeloom.streaming import cuboids
 from cubeloom.streaming.batches import Batch, StreamRun
+from cubeloom.streaming.replay import replay_rows
 from tests.compare import assert_same_rows
 from tests.failures import stop_before_publishing
 
@@ -127,6 +128,17 @@ def test_state_survives_a_stop_just_after_the_target_was_written(site):
     assert_same_rows(store.read(), [("a", 1), ("b", 1)])
 
 
+def test_a_replay_delivers_every_row_once_in_batches_by_arrival(spark):
+    batches = {}
+
+    def record(batch):
+        batches[batch.number] = sorted(row.id for row in batch.rows.collect())
+
+    replay_rows(spark.range(90), "id", lambda rows, run: run.start(rows, record))
+    assert list(batches) == [0, 1, 2] and all(batches.values())
+    assert [each for batch in batches.values() for each in batch] == list(range(90))
+
+
 def test_a_lost_checkpoint_is_noticed(spark, site):
     table, rows = site.table("rows"), spark.range(1)
     Batch(rows, "stream", 4).write_once(table, table.append, rows)
