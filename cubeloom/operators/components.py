@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cubeloom.operators.joins import lookup
-from cubeloom.workspace import checkpoint
+from cubeloom.workspace import checkpoint, snapshot
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,9 +18,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.where(one != other).select(
         F.greatest(one, other).alias("node"), F.least(one, other).alias("root")
     )
-    links = checkpoint(links.distinct())
+    links = snapshot(links.distinct())
     while not _are_stars(links):
-        links = checkpoint(_small_star(checkpoint(_large_star(links))))
+        links = snapshot(_small_star(checkpoint(_large_star(links))))
     return links
 
 

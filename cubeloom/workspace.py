@@ -40,3 +40,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and cut their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def snapshot(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to the shared folder and read them back, for loops that feed on their result.
+
+    A checkpoint inherits the size estimate of its plan, which joins multiply; after some dozens of
+    them, working out that number takes longer than the job. Files have their true size.
+    """
+    path = scratch_path(rows.sparkSession, "snapshot")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
