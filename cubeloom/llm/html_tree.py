@@ -1,17 +1,19 @@
-"""A forgiving parse of HTML into the tree of blocks that text density is measured on."""
+"""A forgiving parse of HTML into the tree of blocks that text density is measured on.
+
+Python's own parser fails on some broken declarations and takes quadratic time on unclosed tags,
+so tags are found by one pattern that never backtracks.
+"""
 
 import re
 from collections import Counter
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from html import unescape
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # Elements of the HTML standard, by the part they play in a page.
-_UNSEEN = frozenset(
-    "audio button canvas datalist iframe noembed noframes noscript object script select style svg "
-    "template textarea title video".split()
-)
+_RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title".split())
+_UNSEEN = _RAW_TEXT.union("audio button canvas datalist object select svg template video".split())
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 _BLOCKS = HEADINGS.union(
     _FURNITURE,
@@ -38,6 +40,15 @@ _FURNITURE_WORDS = frozenset(
     "modal nav navbar navigation newsletter notice pagination popup promo related replies share "
     "sidebar social sponsor sponsored subscribe widget".split()
 )
+
+_MARKUP = re.compile(
+    r"""<(?: (/?) ([A-Za-z][^\s/>]*+) ((?: [^>=]++ | =\s*+"[^"]*+" | =\s*+'[^']*+' | = )*+) >?
+           | !-- (?: -?> | .*? (?: --!?> | \Z ) )
+           | [!?/] [^>]*+ >? )""",
+    re.VERBOSE | re.DOTALL,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}[\s/>]", re.IGNORECASE) for tag in _RAW_TEXT}
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
@@ -69,18 +80,27 @@ class Node:
 
 def parse_blocks(html: str) -> list[Node]:
     """The nodes of a page in page order, beginning with one that stands for the body."""
-    builder = _TreeBuilder()
-    # Python refuses to read numbers of thousands of digits; eight are already no character.
-    html = _OVERLONG_NUMBER.sub(r"&#\1", html)
-    builder.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
-    builder.close()
+    builder, position, html = _TreeBuilder(), 0, html.removeprefix("\N{BYTE ORDER MARK}")
+    while markup := _MARKUP.search(html, position):
+        builder.add_text(html[position : markup.start()])
+        (is_end, tag, attributes), position = markup.groups(), markup.end()
+        if tag is None:
+            continue
+        tag = tag.lower()
+        if not is_end:
+            builder.open(tag, attributes)
+        if is_end or tag in _UNSEEN and attributes.endswith("/"):
+            builder.close(tag)
+        elif tag in _RAW_TEXT:
+            end = _RAW_TEXT_ENDS[tag].search(html, position)
+            position = end.start() if end else len(html)
+    builder.add_text(html[position:])
     builder.end_run()
     return builder.nodes
 
 
-class _TreeBuilder(HTMLParser):
+class _TreeBuilder:
     def __init__(self):
-        super().__init__()
         self.nodes = [Node("body", None, 0, 1)]
         self._block = self.nodes[0]
         self._open: list[tuple[str, bool]] = []
@@ -88,17 +108,18 @@ class _TreeBuilder(HTMLParser):
         self._is_unseen = False
         self._pieces, self._link_chars, self._links = [], 0, 0
 
-    def handle_starttag(self, tag: str, attrs: list) -> None:
+    def open(self, tag: str, written: str) -> None:
+        """Begin an element with its attributes as ``written``."""
         if tag in _VOID or tag in ("html", "head", "body"):
             if tag in ("br", "hr") and not self._is_unseen:
                 self.end_run()
             return
         if tag == "a":
-            self.handle_endtag("a")
+            self.close("a")
             self._links += 1
         while tag in _BLOCKS and (ended := self._ended_by(tag)):
-            self.handle_endtag(ended)
-        attributes = {name: value or "" for name, value in attrs}
+            self.close(ended)
+        attributes = {name.lower(): x.strip("\"'") for name, x in _ATTRIBUTE.findall(written)}
         self._open.append((tag, self._is_unseen))
         self._open_counts[tag] += 1
         self._is_unseen = self._is_unseen or tag in _UNSEEN or _is_hidden(attributes)
@@ -108,7 +129,8 @@ class _TreeBuilder(HTMLParser):
             self._block.classes = attributes.get("class", "")
             self._block.is_furniture = self._is_furniture(tag, attributes)
 
-    def handle_endtag(self, tag: str) -> None:
+    def close(self, tag: str) -> None:
+        """End an element, if it is open, and all that are open within it."""
         closed = None
         while closed != tag and self._open_counts[tag]:
             closed, was_unseen = self._open.pop()
@@ -118,11 +140,13 @@ class _TreeBuilder(HTMLParser):
                 self._block = self._block.parent
             self._is_unseen = was_unseen
 
-    def handle_data(self, data: str) -> None:
-        if not self._is_unseen:
-            self._pieces.append(data)
+    def add_text(self, written: str) -> None:
+        """Continue the current run of text."""
+        if written and not self._is_unseen:
+            # Python refuses to read numbers of thousands of digits; eight are already too many.
+            self._pieces.append(unescape(_OVERLONG_NUMBER.sub(r"&#\1", written)))
             if self._open_counts["a"]:
-                self._link_chars += len(" ".join(data.split()))
+                self._link_chars += len(" ".join(self._pieces[-1].split()))
 
     def end_run(self) -> None:
         """Make a node of the text since the last block boundary."""

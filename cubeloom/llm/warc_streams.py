@@ -6,10 +6,12 @@ import hashlib
 import io
 import itertools
 import re
+import string
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
+from urllib.parse import quote
 
 from pyarrow.fs import FileSystem
 
@@ -64,7 +66,7 @@ def write_archive(uri: str, chunks: Iterable[Chunk], level: int) -> tuple[int, i
 
 def read_archive(uri: str, chunk_bytes: int) -> Iterator[Chunk]:
     """The chunks of a plain or gzipped archive; one that is cut or malformed is an error."""
-    system, path = FileSystem.from_uri(uri)
+    system, path = FileSystem.from_uri(quote(uri, safe=string.punctuation))
     with system.open_input_stream(path, compression=None) as file:
         stream = io.BufferedReader(file, _BUFFER_BYTES)
         if stream.peek(2).startswith(_GZIP_MAGIC):
