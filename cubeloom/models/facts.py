@@ -2,16 +2,19 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from sys import float_info
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cubeloom.functions.numbers import zero_if_null
+from cubeloom.functions.numbers import finite, zero_if_null
 from cubeloom.operators.joins import lookup
 from cubeloom.workspace import checkpoint
 
-# Facts this many interquartile ranges beyond the quartiles of the logarithm are placeholders.
-FENCE = 3.0
+# A row whose logarithm is this far from its cell's median has a quarter of the weight.
+HALF_WIDTH = 1.5
+# With fewer rows than this, a cell's median may itself be a placeholder.
+FEWEST_FOR_MEDIAN = 3
 # A cell's effect is damped as if it had this many more rows that showed none.
 DAMPING = 1.0
 
@@ -36,24 +39,21 @@ def with_predicted_fact(
 
     Starting from the median, each effect in turn is fitted to what the earlier ones leave
     unexplained. An effect is one cuboid of residuals and stays distributed however many cells it
-    has. Token and placeholder facts are kept out of the fit.
+    has. Every positive fact is learned from; token and placeholder ones get little weight because
+    they lie far from the median of their own cell.
     """
-    target = F.when(~held_out & (F.col(fact) > 0), F.log(fact))
-    quartiles = rows.agg(F.percentile_approx(target, [0.25, 0.5, 0.75])).first()[0]
-    # Coarse quartiles keep small differences in how the sketch was merged out of the fit.
-    lower, median, upper = [round(value, 1) for value in quartiles or (0.0, 0.0, 0.0)]
-    reach = FENCE * (upper - lower) + 0.1
-    low, high = lower - reach, upper + reach
-
-    fitted = rows.withColumns({"_target": target, "_fit": F.lit(median)})
+    target = F.when(~held_out & (F.col(fact) > 0), finite(F.log(fact)))
+    median = rows.agg(_coarse_median(target)).first()[0]
+    fitted = rows.withColumns({"_target": target, "_fit": F.lit(median or 0.0)})
     for effect in effects:
         x = F.lit(0.0) if effect.covariate is None else zero_if_null(effect.covariate)
-        cells = _fit_effect(fitted.where(F.col("_target").between(low, high)), effect, x)
+        cells = _fit_effect(fitted.where(F.isnotnull("_target")), effect, x, row_id)
         joined = lookup(fitted, checkpoint(cells), effect.dimensions, [row_id], how="left")
         gain = zero_if_null(F.col("_level") + F.col("_slope") * (x - F.col("_centre")))
         fitted = joined.withColumn("_fit", F.col("_fit") + gain).select(*fitted.columns)
-    predicted = F.exp(F.least(F.greatest("_fit", F.lit(low)), F.lit(high)))
-    return fitted.select(*rows.columns, predicted.alias(name))
+        fitted = checkpoint(fitted)
+    representable = F.least(F.greatest(F.exp("_fit"), F.lit(float_info.min)), F.lit(float_info.max))
+    return fitted.select(*rows.columns, representable.alias(name))
 
 
 def relative_error(rows: DataFrame, actual: str, predicted: str) -> DataFrame:
@@ -64,10 +64,26 @@ def relative_error(rows: DataFrame, actual: str, predicted: str) -> DataFrame:
     )
 
 
-def _fit_effect(training: DataFrame, effect: Effect, x: Column) -> DataFrame:
-    residual, count = F.col("_target") - F.col("_fit"), F.count("*")
-    return training.groupBy(*effect.dimensions).agg(
-        (F.sum(residual) / (count + DAMPING)).alias("_level"),
-        (count * F.covar_pop(x, residual) / (count * F.var_pop(x) + DAMPING)).alias("_slope"),
-        F.avg(x).alias("_centre"),
+def _coarse_median(value: Column) -> Column:
+    """Rounding keeps small differences in how the sketch was merged out of the fit."""
+    return F.round(F.percentile_approx(value, 0.5, 1000), 1)
+
+
+def _fit_effect(training: DataFrame, effect: Effect, x: Column, row_id: str) -> DataFrame:
+    """Each cell's line through its residuals, by least squares weighted around their median."""
+    residual = F.col("_target") - F.col("_fit")
+    median = F.when(F.count("*") >= FEWEST_FOR_MEDIAN, _coarse_median(residual)).otherwise(0.0)
+    medians = checkpoint(training.groupBy(*effect.dimensions).agg(median.alias("_median")))
+    weight = F.pow(1 + F.pow((residual - F.col("_median")) / HALF_WIDTH, 2), -2)
+    weighted = lookup(training, medians, effect.dimensions, [row_id]).withColumn("_weight", weight)
+
+    def total(value: Column) -> Column:
+        return F.sum(F.col("_weight") * value)
+
+    centre = total(x) / F.sum("_weight")
+    spread = total(x * x) - centre * total(x)
+    return weighted.groupBy(*effect.dimensions).agg(
+        (total(residual) / (F.sum("_weight") + DAMPING)).alias("_level"),
+        ((total(x * residual) - centre * total(residual)) / (spread + DAMPING)).alias("_slope"),
+        centre.alias("_centre"),
     )

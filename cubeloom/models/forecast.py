@@ -10,9 +10,6 @@ from cubeloom.operators.calendar import Months, monthly_series
 from cubeloom.plans.measures import row_count
 from cubeloom.workspace import checkpoint
 
-# Yearly growth outside these bounds is taken for a gap in the history rather than a trend.
-GROWTH_BOUNDS = (0.5, 2.0)
-
 
 def forecast_counts(
     rows: DataFrame, dimensions: Sequence[str], day: Column, history: Months, horizon: int
@@ -50,7 +47,7 @@ def extend_seasonally(totals: Sequence[float], horizon: int) -> list[float]:
     """The next values of a monthly series: the same month's mean over past years, grown to now."""
     totals = totals[next((i for i, value in enumerate(totals) if value), 0) :]
     earlier, later = sum(totals[:-12]), sum(totals[12:])
-    growth = min(max(later / earlier, GROWTH_BOUNDS[0]), GROWTH_BOUNDS[1]) if earlier else 1.0
+    growth = later / earlier if earlier else 1.0
     forecasts = []
     for month in range(len(totals), len(totals) + horizon):
         same_months = range(month % 12, len(totals), 12)

@@ -1,71 +1,66 @@
 """A missing dimension value predicted from measurements, by Gaussian naive Bayes."""
 
-import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from cubeloom.functions.numbers import finite
+from cubeloom import settings
+from cubeloom.functions.numbers import finite, zero_if_null
+from cubeloom.operators.joins import measured_bytes
 from cubeloom.workspace import checkpoint
 
-# Members with a smaller share of the rows are too rare to be the likeliest, which leaves under 200.
-MINIMUM_SHARE = 0.005
-
-
-@dataclass(frozen=True)
-class MemberProfile:
-    """A dimension value, how many rows had it, and its mean and variance of each feature."""
-
-    member: object
-    rows: int
-    moments: Sequence[tuple[float, float]]
-
-    def log_likelihood(self, features: Sequence[str]) -> Column:
-        """How well a row fits; a feature that is missing or not finite says nothing."""
-        score = F.lit(math.log1p(self.rows))
-        for name, (mean, variance) in zip(features, self.moments):
-            offset = finite(F.col(name)) - mean
-            density = offset * offset * (-0.5 / variance) - 0.5 * math.log(variance)
-            score += F.nvl(density, F.lit(0.0))
-        return score
+_SCORES_AT_ONCE = 1 << 18
+_LEAST_BLOCK_BYTES = 4096
 
 
 def learn_members(
     rows: DataFrame, dimension: str, features: Sequence[str], held_out: Column
-) -> list[MemberProfile]:
-    """Profile the frequent members of ``dimension`` in one pass, leaving out ``held_out`` rows."""
-    seen = {name: F.when(~held_out, finite(F.col(name))) for name in features}
+) -> DataFrame:
+    """A profile of every ``member`` of ``dimension``, in one pass without the ``held_out`` rows.
+
+    It has the number of ``rows``, and for feature i its ``mean<i>`` and ``variance<i>``.
+    """
+    seen = [F.when(~held_out, finite(F.col(name))) for name in features]
     moments = [
-        F.struct(F.count(x), finite(F.avg(x)), finite(F.var_pop(x))).alias(name)
-        for name, x in seen.items()
+        F.struct(
+            F.count(x).alias("count"),
+            finite(F.avg(x)).alias("mean"),
+            finite(F.var_pop(x)).alias("variance"),
+        )
+        for x in seen
     ]
-    profiles = checkpoint(
+    members = checkpoint(
         rows.where(F.col(dimension).isNotNull())
-        .rollup(dimension)
-        .agg(F.grouping_id().alias("_overall"), F.count_if(~held_out).alias("_rows"), *moments)
+        .groupBy(dimension)
+        .agg(F.count_if(~held_out), F.array(*moments))
+        .toDF("member", "rows", "moments")
     )
-    order = [F.desc("_overall"), F.desc("_rows"), dimension]
-    overall, *members = profiles.orderBy(*order).take(1 + int(1 / MINIMUM_SHARE)) or [None]
-    frequent = members[:1] + [x for x in members[1:] if x._rows >= MINIMUM_SHARE * overall._rows]
-    return [
-        MemberProfile(x[dimension], x._rows, [_smoothed(x[f], overall[f]) for f in features])
-        for x in frequent
-    ]
+    usual = members.agg(*[_usual(i) for i in range(len(features))]).first()
+    smoothed = [column for i, each in enumerate(usual) for column in _smoothed(i, each)]
+    return members.select("member", "rows", *smoothed)
 
 
 def with_likeliest_member(
-    rows: DataFrame, name: str, profiles: Sequence[MemberProfile], features: Sequence[str]
+    rows: DataFrame, name: str, profiles: DataFrame, features: Sequence[str]
 ) -> DataFrame:
-    """Add the member that fits each row best; null only if there are no profiles."""
-    if not profiles:
-        return rows.withColumn(name, F.lit(None))
-    scores = F.array(*[profile.log_likelihood(features) for profile in profiles])
-    best = F.array_position("_scores", F.array_max("_scores")).cast("int")
-    members = F.lit([profile.member for profile in profiles])
-    scored = rows.withColumn("_scores", scores)
-    return scored.withColumn(name, F.element_at(members, best)).drop("_scores")
+    """Add the member that fits each row best; null only if there are no profiles.
+
+    Profiles are broadcast in blocks of measured size, with one pass over the rows for each block.
+    A feature that is missing or not finite says nothing, and ties go to the greatest member.
+    """
+    limit = max(settings.broadcast_bytes(rows.sparkSession), _LEAST_BLOCK_BYTES)
+    blocks = -(-measured_bytes(profiles) // limit)
+    verdict = StructType().add("score", "double").add("member", profiles.schema["member"].dataType)
+    scored = rows.withColumn("_best", F.lit(None).cast(verdict))
+    for number in range(blocks):
+        block = profiles.where(F.pmod(F.xxhash64("member"), F.lit(blocks)) == number)
+        best = F.greatest("_best", _best_of(block, features, verdict))
+        scored = (checkpoint(scored) if number else scored).withColumn("_best", best)
+    return scored.withColumn(name, F.col("_best.member")).drop("_best")
 
 
 def accuracy(rows: DataFrame, actual: str, predicted: str) -> DataFrame:
@@ -74,12 +69,47 @@ def accuracy(rows: DataFrame, actual: str, predicted: str) -> DataFrame:
     return rows.agg(F.count(actual).alias("rows"), F.avg(right).alias("accuracy"))
 
 
-def _smoothed(own: Row, overall: Row) -> tuple[float, float]:
-    """A member's moments with one average row mixed in, so that no variance is 0."""
-    count, mean, variance = (value or 0 for value in own)
-    overall_mean, overall_variance = overall[1] or 0.0, overall[2] or 1.0
-    weight = count / (count + 1)
-    return (
-        weight * mean + (1 - weight) * overall_mean,
-        weight * variance + (1 - weight) * overall_variance,
-    )
+def _usual(feature: int) -> Column:
+    """A feature's mean, and its variance within members, over the rows of all members."""
+    own = F.col("moments")[feature]
+
+    def pooled(moment: str) -> Column:
+        return finite(F.try_divide(F.sum(own["count"] * own[moment]), F.sum(own["count"])))
+
+    return F.struct(pooled("mean").alias("mean"), pooled("variance").alias("variance"))
+
+
+def _smoothed(feature: int, usual: Row) -> list[Column]:
+    """A member's moments, with one row of the usual spread mixed in so that no variance is 0."""
+    own = F.col("moments")[feature]
+    squares = own["count"] * zero_if_null(own["variance"]) + (usual.variance or 1.0)
+    return [
+        F.coalesce(own["mean"], F.lit(usual.mean or 0.0)).alias(f"mean{feature}"),
+        (squares / (own["count"] + 1)).alias(f"variance{feature}"),
+    ]
+
+
+def _best_of(profiles: DataFrame, features: Sequence[str], verdict: StructType) -> Column:
+    """Each row's greatest log likelihood under some profiles, with that profile's member."""
+    table = profiles.toArrow().sort_by([("member", "descending")])
+    if not len(table):
+        return F.lit(None).cast(verdict)
+    shared = profiles.sparkSession.sparkContext.broadcast(table)
+
+    @F.arrow_udf(verdict)
+    def likeliest(*columns: pa.Array) -> pa.Array:
+        known, count = shared.value, len(columns[0])
+        values = [column.to_numpy(zero_copy_only=False) for column in columns]
+        best, chosen = np.empty(count), np.empty(count, np.int64)
+        for some in np.array_split(np.arange(count), 1 + count * len(known) // _SCORES_AT_ONCE):
+            scores = np.tile(np.log1p(known["rows"].to_numpy()), (len(some), 1))
+            for i, feature in enumerate(values):
+                mean, variance = known[f"mean{i}"].to_numpy(), known[f"variance{i}"].to_numpy()
+                with np.errstate(all="ignore"):
+                    misfit = np.square(feature[some, None] - mean) / variance + np.log(variance)
+                    scores -= np.where(np.isnan(misfit), 0, misfit / 2)
+            best[some], chosen[some] = scores.max(axis=1), scores.argmax(axis=1)
+        members = known["member"].take(chosen).combine_chunks()
+        return pa.StructArray.from_arrays([best, members], ["score", "member"])
+
+    return likeliest(*[finite(F.col(name)).cast("double") for name in features])

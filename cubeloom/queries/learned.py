@@ -50,10 +50,11 @@ def impute_missing_facts(spark: SparkSession, data_dir: str) -> DataFrame:
         "held_out": held_out(_PRICE_INPUTS),
     }
     sales = read_sales(spark, data_dir).withColumns(inputs)
+    sales = sales.select("sale_id", "state", "city", "type", "price", *inputs)
     predicted = facts.with_predicted_fact(
         sales, "predicted_price", "sale_id", "price", _PRICE_EFFECTS, F.col("held_out")
     )
-    filled = checkpoint(predicted.select("sale_id", "city", "type", "held_out", *_filled("price")))
+    filled = predicted.select("sale_id", "city", "type", "held_out", *_filled("price"))
 
     error = facts.relative_error(filled.where("held_out"), "price", "predicted_price")
     _new_folder(spark, "held-out-error").create(error)
@@ -78,7 +79,6 @@ def predict_missing_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     shapes = shapes.withColumn("held_out", held_out(list(features)))
     profiles = members.learn_members(shapes, "color", list(features), F.col("held_out"))
     predicted = members.with_likeliest_member(shapes, "predicted_color", profiles, list(features))
-    predicted = predicted.withColumn("predicted_color", F.col("predicted_color").cast("string"))
     filled = checkpoint(predicted.select("result_id", "h", "y", "held_out", *_filled("color")))
 
     accuracy = members.accuracy(filled.where("held_out"), "color", "predicted_color")

@@ -16,6 +16,7 @@ from cubeloom.operators.calendar import Months
 from cubeloom.queries import learned
 from cubeloom.queries.shared_sql import DATED_SALES_SQL
 from cubeloom.sources.folder import Folder
+from cubeloom.sources.literal import literal_rows
 from tests.compare import assert_same_rows, rows_of, run_sql
 
 
@@ -162,3 +163,27 @@ def test_a_series_is_extended_by_season_and_growth():
     assert extend_seasonally(year + [2 * x for x in year], 2) == [40, 44]
     assert extend_seasonally([0, 0, 4, 6], 1) == [5]
     assert extend_seasonally([0] * 30, 1) == [0]
+
+
+@pytest.mark.parametrize("is_huge", [False, True])
+def test_hundreds_of_separable_members_are_all_predicted(spark, request, is_huge):
+    if is_huge:
+        request.getfixturevalue("as_if_huge")
+    member = F.col("id") % 250
+    rows = spark.range(50_000).select(member.alias("member"), (member + F.rand(1) / 10).alias("x"))
+    profiles = members.learn_members(rows, "member", ["x"], F.lit(False))
+    predicted = members.with_likeliest_member(rows, "guess", profiles, ["x"])
+    assert profiles.count() == 250
+    assert members.accuracy(predicted, "member", "guess").first().accuracy == 1
+
+
+def test_a_cheap_minority_is_learned_and_placeholders_are_not(spark):
+    usual = {"House": 350_000, "Lot": 20_000}
+    kinds = ["Lot" if n % 5 == 0 else "House" for n in range(1000)]
+    prices = [usual[kind] * (1 + (n % 7 - 3) / 100) for n, kind in enumerate(kinds)]
+    prices[:40] = [1.0, 999_999_999.0] * 20
+    rows = literal_rows(spark, list(zip(range(1000), kinds, prices)), "id int, k string, v double")
+    effects = [facts.Effect(["k"])]
+    predicted = facts.with_predicted_fact(rows, "guess", "id", "v", effects, F.lit(False))
+    guesses = dict(predicted.select("k", "guess").distinct().collect())
+    assert guesses == pytest.approx(usual, rel=0.03)
