@@ -60,7 +60,7 @@ def drill_through(rows: DataFrame, dimensions: Sequence[str], fact: str, count:
     order = _largest_first("cell_total", dimensions)
     leaders = cuboid(rows, dimensions, [total("cell_total", fact)]).orderBy(*order).limit(count)
     placed = leaders.withColumn("place", F.row_number().over(Window.orderBy(*order)))
-    return join_cells(rows, F.broadcast(placed), dimensions)
+    return lookup(rows, checkpoint(placed), dimensions, spread_by=rows.columns)
 
 
 def hierarchy_shares(rows: DataFrame, levels: Sequence[str], fact: str) -> DataFrame:

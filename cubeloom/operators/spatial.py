@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -73,31 +74,41 @@ def _label_patches(tiles: DataFrame, groups: Sequence[str], block_side: int) ->
     """Add ``node``: the group and first tile of the patch that a tile is in within its block."""
 
     # Nested, so that it is sent by value and executors need not have this package.
-    def firsts_of(xs: list[int], ys: list[int]) -> list[int]:
-        unvisited, firsts = dict(zip(zip(xs, ys), range(len(xs)))), [0] * len(xs)
-        for start, first in sorted(unvisited.items()):
-            frontier = [start]
-            while frontier:
-                x, y = place = frontier.pop()
-                if place in unvisited:
-                    firsts[unvisited.pop(place)] = first
-                    frontier += [(x - 1, y), (x + 1, y), (x, y - 1), (x, y + 1)]
-        return firsts
-
     @F.arrow_udf("array<int>")
-    def flood(xs: pa.Array, ys: pa.Array) -> pa.Array:
-        return pa.array(map(firsts_of, xs.to_pylist(), ys.to_pylist()), pa.list_(pa.int32()))
-
-    block = [F.floor(F.col(name) / block_side) for name in TILE]
-    members = F.collect_list(F.struct(*tiles.drop(*groups).columns)).alias("_tiles")
-    blocks = tiles.groupBy(*groups, *block).agg(members)
-    flooded = blocks.withColumn("_firsts", flood("_tiles.tile_x", "_tiles.tile_y"))
+    def flood(places: pa.Array) -> pa.Array:
+        """For the ascending places of each block's tiles, the index of their patch's first tile."""
+        starts = places.offsets.to_numpy() - places.offsets[0].as_py()
+        owners = np.repeat(np.arange(len(places)), np.diff(starts))
+        keys = owners * stride**2 + places.flatten().to_numpy()
+        wanted = np.concatenate([keys + 1, keys + stride])
+        found = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+        touching = np.flatnonzero(keys[found] == wanted)
+        contacts, firsts = np.stack([touching % len(keys), found[touching]]), np.arange(len(keys))
+        while contacts.size:
+            np.minimum.at(firsts, contacts.max(axis=0), contacts.min(axis=0))
+            while ((shortcuts := firsts[firsts]) != firsts).any():
+                firsts = shortcuts
+            contacts = firsts[contacts]
+            contacts = contacts[:, contacts[0] != contacts[1]]
+        return pa.ListArray.from_arrays(starts, (firsts - starts[owners]).astype(np.int32))
+
+    def place_of(tile: Column) -> Column:
+        x, y = (F.pmod(tile[name], F.lit(block_side)) for name in TILE)
+        return x * stride + y
 
     def with_node(tile: Column, first: Column) -> Column:
         place = [F.get("_tiles", first)[name].alias(name) for name in TILE]
         return tile.withField("node", F.struct(*groups, *place))
 
-    return flooded.select(*groups, F.inline(F.zip_with("_tiles", "_firsts", with_node)))
+    # A spare row and column keep the edges of a block from touching anything.
+    stride = block_side + 1
+    block = [F.floor(F.col(name) / block_side) for name in TILE]
+    members = F.sort_array(F.collect_list(F.struct(*TILE, *tiles.drop(*groups, *TILE).columns)))
+    blocks = tiles.groupBy(*groups, *block).agg(members.alias("_tiles"))
+    lone = blocks.where(F.size("_tiles") == 1).withColumn("_firsts", F.lit([0]))
+    flooded = blocks.where(F.size("_tiles") > 1)
+    flooded = flooded.withColumn("_firsts", flood(F.transform("_tiles", place_of)))
+    return lone.union(flooded).select(*groups, F.inline(F.zip_with("_tiles", "_firsts", with_node)))
 
 
 def _border_contacts(patched: DataFrame, groups: Sequence[str], block_side: int) -> DataFrame:
