@@ -11,10 +11,11 @@ from pyspark.sql.types import StructType
 
 from cubeloom.errors import ConditionError
 from cubeloom.plans.fields import is_text_or_integer
-from cubeloom.plans.matching import matches
+from cubeloom.plans.matching import CONNECTIVES, matches, nested_conditions
 from cubeloom.plans.values import DATE_KEY, RowValue, VariantValue
 
-_DEEPEST_NESTING = 100
+# Connectives may nest without limit; a single value or test only as deep as a document can.
+_DEEPEST_VALUE = 100
 _SIMPLE_SCALAR_TESTS = ("$lt", "$lte", "$gt", "$gte", "$ne")
 _SIMPLE_LIST_TESTS = ("$in", "$nin")
 
@@ -47,7 +48,8 @@ class Condition:
             raise ConditionError(f"cannot be read: {error}") from error
         if not isinstance(entries, dict):
             raise ConditionError("a condition must be an object")
-        _require_sound(entries, _DEEPEST_NESTING)
+        for condition in nested_conditions(entries):
+            _require_sound({key: x for key, x in condition.items() if key not in CONNECTIVES})
         return cls(entries)
 
     def on_rows(self, schema: StructType) -> Column:
@@ -60,7 +62,8 @@ class Condition:
 
     def require_simple(self, schema: StructType) -> None:
         """Refuse all but comparisons of text or integer fields with scalars, and ``$or``."""
-        _require_simple(self.entries, schema)
+        for condition in nested_conditions(self.entries):
+            _require_simple(condition, schema)
 
 
 def row_predicate(where: Condition | Column | str | None, schema: StructType) -> Column:
@@ -97,27 +100,24 @@ def _refuse_constant(name: str):
     raise ValueError(f"{name} is not a JSON number")
 
 
-def _require_sound(value: object, levels: int) -> None:
+def _require_sound(value: object, levels: int = _DEEPEST_VALUE) -> None:
     """Refuse what is valid JSON but cannot be handed to Spark."""
     if isinstance(value, str) and _HALF_CHARACTER.search(value):
         raise ConditionError("text holds half of a surrogate pair")
     if isinstance(value, (dict, list)):
         if not levels:
-            raise ConditionError(f"a condition may nest at most {_DEEPEST_NESTING} levels")
+            raise ConditionError(f"a value may nest at most {_DEEPEST_VALUE} levels")
         for each in [*value, *value.values()] if isinstance(value, dict) else value:
             _require_sound(each, levels - 1)
 
 
-def _require_simple(entries: object, schema: StructType) -> None:
-    if not isinstance(entries, dict):
-        raise ConditionError("a condition must be an object")
+def _require_simple(entries: dict, schema: StructType) -> None:
     for key, operand in entries.items():
-        if key == "$or" and isinstance(operand, list):
-            for alternative in operand:
-                _require_simple(alternative, schema)
-        elif not is_text_or_integer(schema, key):
+        if key == "$or":
+            continue
+        if not is_text_or_integer(schema, key):
             raise ConditionError(f"{key!r} is not a text or integer field")
-        elif isinstance(operand, dict) and operand:
+        if isinstance(operand, dict) and operand:
             for test, argument in operand.items():
                 _require_simple_test(test, argument)
         else:

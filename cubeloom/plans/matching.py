@@ -5,6 +5,7 @@ array holds if it holds for the array or for any element, and paths lead through
 """
 
 import operator
+from collections.abc import Iterator
 from datetime import datetime
 from decimal import Decimal
 
@@ -23,7 +24,9 @@ from cubeloom.functions.predicates import (
 )
 from cubeloom.plans.values import Comparison, Test, Value
 
-_CONNECTIVES = {"$and": all_of, "$or": any_of, "$nor": none_of}
+CONNECTIVES = {"$and": all_of, "$or": any_of, "$nor": none_of}
+
+_SHALLOW = 8
 _ORDERINGS = {"$lt": operator.lt, "$lte": operator.le, "$gt": operator.gt, "$gte": operator.ge}
 _COMPLEMENTS = {"$ne": "$eq", "$nin": "$in"}
 _BIT_TESTS = {
@@ -60,18 +63,57 @@ _TYPE_NUMBERS = {
 
 def matches(root: Value, entries: object) -> Column:
     """Whether the object ``root`` meets every entry of a condition."""
-    tests = []
-    for key, operand in _expect(entries, dict, "a condition").items():
-        if key in _CONNECTIVES:
-            if not _expect(operand, list, key):
-                raise ConditionError(f"{key} needs at least one condition")
-            tests.append(_CONNECTIVES[key](*[matches(root, each) for each in operand]))
-        elif not key.startswith("$"):
-            field = _Field(root, key.split("."))
-            tests.append(field.passes(operand if _holds_tests(operand) else {"$eq": operand}))
-        elif key != "$comment":
-            raise ConditionError(f"unknown test {key!r}")
-    return all_of(*tests)
+    depths = {}
+    for condition in reversed(nested_conditions(entries)):
+        depths[id(condition)] = 1 + max((depths[id(x)] for _, x in _branches(condition)), default=0)
+    return _matches(root, entries, depths)
+
+
+def nested_conditions(entries: object) -> list[dict]:
+    """A condition and all that its connectives hold, outer ones first."""
+    conditions = [_expect(entries, dict, "a condition")]
+    for condition in conditions:
+        conditions.extend(_expect(x, dict, "a condition") for _, x in _branches(condition))
+    return conditions
+
+
+def _branches(condition: dict) -> Iterator[tuple[str, dict]]:
+    for key in filter(condition.__contains__, CONNECTIVES):
+        if not _expect(condition[key], list, key):
+            raise ConditionError(f"{key} needs at least one condition")
+        yield from ((key, each) for each in condition[key])
+
+
+def _matches(root: Value, condition: dict, depths: dict[int, int]) -> Column:
+    """Follow the deepest branch in a loop, so that depth exhausts no stack, here or in Spark.
+
+    At each level, whatever stands beside that branch either settles the answer or leaves it to the
+    branch. That makes one flat CASE; a shallow condition stays a predicate that scans can use.
+    """
+
+    def tests(entries: dict, except_for: str | None = None) -> Iterator[Column]:
+        for key, operand in entries.items():
+            if not key.startswith("$"):
+                field = _Field(root, key.split("."))
+                yield field.passes(operand if _holds_tests(operand) else {"$eq": operand})
+            elif key in CONNECTIVES and key != except_for:
+                yield CONNECTIVES[key](*[_matches(root, each, depths) for each in operand])
+            elif key not in ("$comment", except_for):
+                raise ConditionError(f"unknown test {key!r}")
+
+    if depths[id(condition)] <= _SHALLOW:
+        return all_of(*tests(condition))
+    cases, wanted = F.when(F.lit(False), False), True
+    while depths[id(condition)] > _SHALLOW:
+        key, deepest = max(_branches(condition), key=lambda branch: depths[id(branch[1])])
+        if beside := list(tests(condition, except_for=key)):
+            cases = cases.when(negate(all_of(*beside)), not wanted)
+        if others := [_matches(root, x, depths) for x in condition[key] if x is not deepest]:
+            settles = negate(all_of(*others)) if key == "$and" else any_of(*others)
+            cases = cases.when(settles, wanted == (key == "$or"))
+        condition, wanted = deepest, wanted != (key == "$nor")
+    last = all_of(*tests(condition))
+    return cases.otherwise(last if wanted else negate(last))
 
 
 class _Field:
@@ -136,7 +178,7 @@ def _value_test(name: str, operand: object) -> Test:
 
 
 def _element_test(operand: dict) -> Test:
-    if _holds_tests(operand) and not operand.keys() & _CONNECTIVES.keys():
+    if _holds_tests(operand) and not operand.keys() & CONNECTIVES.keys():
         return lambda element: _Field(element, []).passes(operand)
     return lambda element: element.has_kind("object") & matches(element, operand)
 

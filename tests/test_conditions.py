@@ -135,7 +135,7 @@ def test_a_condition_and_its_negation_split_typed_rows(spark, text):
         *["{v: {$type: 'shape'}}", "{v: {$not: 1}}", "{v: {$bitsAllSet: -1}}"],
         *["{v: {$regex: '('}}", "{v: {$regex: 'a', $options: 'q'}}", "{v: {$options: 'i'}}"],
         *["{v: {$elemMatch: {$about: 1}}}", "{v: {$date: 'soon'}}", r"{v: '\ud800'}"],
-        "{$or: [" * 200 + "{}" + "]}" * 200,
+        "{v: " + "[" * 200 + "]" * 200 + "}",
     ],
     ids=lambda text: str(text)[:40],
 )
