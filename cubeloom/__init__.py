@@ -1,8 +1,13 @@
 """Data cubes on Spark: define them, build them, store them and keep them current."""
 
-from cubeloom.jobs.cuboid_job import run_csv_cuboid_job, run_cuboid_job, run_json_cuboid_job
+from cubeloom.jobs.cuboid_job import (
+    run_csv_cuboid_job,
+    run_cuboid_job,
+    run_headed_csv_cuboid_job,
+    run_json_cuboid_job,
+)
 from cubeloom.jobs.stored_cubes import StoredCube
-from cubeloom.jobs.totals_job import run_totals_job
+from cubeloom.jobs.totals_job import check_staged_total, run_json_totals_job, run_totals_job
 from cubeloom.plans.conditions import Condition
 from cubeloom.plans.definition import CubeDefinition
 from cubeloom.sources.folder import Folder
@@ -14,8 +19,11 @@ __all__ = [
     "Folder",
     "StoredCube",
     "VersionedTable",
+    "check_staged_total",
     "run_csv_cuboid_job",
     "run_cuboid_job",
+    "run_headed_csv_cuboid_job",
     "run_json_cuboid_job",
+    "run_json_totals_job",
     "run_totals_job",
 ]

@@ -13,9 +13,10 @@ from cubeloom.errors import CubeloomError, DefinitionError
 from cubeloom.jobs import cell_targets, cuboid_job, totals_job
 from cubeloom.jobs.stored_cubes import StoredCube
 from cubeloom.operators.cells import DOCUMENT_ID
+from cubeloom.operators.cuboid import grand_total
 from cubeloom.operators.profile import profile_fields
 from cubeloom.plans.conditions import row_predicate
-from cubeloom.plans.definition import CubeDefinition
+from cubeloom.plans.definition import FACT_VALUE, CubeDefinition
 from cubeloom.plans.lattice import Lattice
 from cubeloom.queries.directory import all_queries
 from cubeloom.session import start_session
@@ -25,7 +26,7 @@ from cubeloom.sources.folder import Folder
 from cubeloom.sources.json_lines import read_documents
 from cubeloom.sources.lines import read_lines
 from cubeloom.sources.versioned import VersionedTable
-from cubeloom.workspace import application_folder, scratch_path
+from cubeloom.workspace import application_folder, checkpoint, scratch_path
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
@@ -40,10 +41,11 @@ _OPTIONS = {
     "overwrite": {"action": "store_true", "help": "replace the target's cells instead of adding"},
     "strict": {"action": "store_true", "help": "fail on a bad line instead of quarantining it"},
     "import-path": {"help": "new folder for imported rows and quarantined lines"},
-    "order-by": {"required": True, "help": "unique field that says which record is last"},
-    "staging": {"required": True, "help": "table of staged key,value pairs"},
+    "order-by": {"help": "unique field that says which record is last; JSON goes by line"},
+    "staging": {"required": True, "help": "folder of staged key,value pairs"},
     "output": {"required": True, "help": "folder of the total"},
-    "quarantine": {"required": True, "help": "new folder for bad lines"},
+    "quarantine": {"help": "new folder for bad lines; then every comma splits, even in quotes"},
+    "value-type": {"default": "bigint", "choices": ["bigint", "double"], "help": "of the pairs"},
     "up-to": {"type": int, "help": "store only cuboids of at most this many dimensions"},
     "by": {"nargs": "*", "default": [], "help": "dimensions to group by"},
     "name": {"required": True, "help": "name of a function in cubeloom.queries"},
@@ -87,26 +89,47 @@ def _cuboid(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     elif given.schema:
         cuboid_job.run_csv_cuboid_job(lines, StructType.fromDDL(given.schema), definition, **common)
     else:
-        raise DefinitionError("a CSV source needs --schema")
+        cuboid_job.run_headed_csv_cuboid_job(lines, definition, **common)
     print(f"imported rows and quarantined lines: {import_path}", file=sys.stderr)
     return target.read()
 
 
 def _totals(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Stage the last fact of each cell and write their total."""
-    source, definition = _source(spark, given).read(), _definition(spark, given)
-    paths = given.staging, given.output
-    return totals_job.run_totals_job(source, definition, given.order_by, *paths)
+    definition, paths = _definition(spark, given), (given.staging, given.output)
+    if given.order_by:
+        source = _source(spark, given).read()
+        return totals_job.run_totals_job(source, definition, given.order_by, *paths)
+    if given.source_format != "json":
+        raise DefinitionError("only JSON Lines have an order of their own; give --order-by")
+    lines = read_lines(spark, given.source)
+    import_path = given.import_path or scratch_path(spark, "import")
+    total = totals_job.run_json_totals_job(
+        lines, definition, *paths, import_path, given.strict, order_by=["file", "line_id"]
+    )
+    print(f"imported rows and quarantined lines: {import_path}", file=sys.stderr)
+    return total
 
 
 def _sum_pairs(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
-    """Write the total of unquoted key,value files."""
+    """Write the total of staged key,value files."""
+    if not given.quarantine:
+        staged = pairs.read_pairs(spark, given.source, given.value_type)
+        return totals_job.write_total(grand_total(staged, FACT_VALUE), given.output)
     lines = read_lines(spark, given.source)
     return totals_job.sum_pair_lines(lines, given.output, given.quarantine, given.strict)
 
 
 def _check(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
-    """Compare what one cuboid run and one totals run stored with fresh sums."""
+    """Sum the staged pairs afresh, and compare with the total, source and cells if given."""
+    if not (given.source or given.definition or given.target):
+        sums = totals_job.check_staged_total(spark, given.staging, given.output, given.value_type)
+        sums = checkpoint(sums)
+        if given.output and (wrong := sums.where(~F.col("agrees")).first()):
+            raise CheckFailed(f"the pairs sum to {wrong.staged_total}, not {wrong.stored_total}")
+        return sums if given.output else sums.select("pairs", "staged_total")
+    if not (given.source and given.definition and given.target and given.output):
+        raise DefinitionError("checking a source takes --definition, --source, --target, --output")
     comparisons = totals_job.reconcile_totals(
         source=_source(spark, given).read(),
         fact=_definition(spark, given).fact,
@@ -161,9 +184,9 @@ def _parser() -> argparse.ArgumentParser:
     storing = ["target", "target-format", "overwrite", "strict", "import-path"]
     commands: dict[str, tuple[Command, list[str]]] = {
         "cuboid": (_cuboid, [*source, "where", *storing]),
-        "totals": (_totals, [*source, "order-by", "staging", "output"]),
-        "sum-pairs": (_sum_pairs, ["source", "output", "quarantine", "strict"]),
-        "check": (_check, [*source, "target", "staging", "output"]),
+        "totals": (_totals, [*source, "order-by", "staging", "output", "strict", "import-path"]),
+        "sum-pairs": (_sum_pairs, ["source", "output", "value-type", "quarantine", "strict"]),
+        "check": (_check, [*source, "target", "staging", "output", "value-type"]),
         "compact": (_compact, ["target"]),
         "cube": (_cube, [*source, "where", "target", "up-to"]),
         "ask": (_ask, ["definition", "target", "by", "where"]),
@@ -176,7 +199,8 @@ def _parser() -> argparse.ArgumentParser:
         choice = choices.add_parser(name, help=command.__doc__, description=command.__doc__)
         choice.set_defaults(command=command)
         for option in options:
-            choice.add_argument(f"--{option}", **_OPTIONS[option])
+            argument = choice.add_argument(f"--{option}", **_OPTIONS[option])
+            argument.required &= name != "check" or option == "staging"
         choice.add_argument("--save", help="write the result to this new folder as Parquet")
         choice.add_argument("--master", help="Spark master, unless spark-submit gives one")
     return parser
@@ -196,4 +220,4 @@ def _source(spark: SparkSession, given: argparse.Namespace) -> Folder:
 
 
 def _stored_cube(spark: SparkSession, path: str, definition: CubeDefinition) -> StoredCube:
-    return StoredCube(spark, path, definition.columns, [definition.fact_measure()])
+    return StoredCube(spark, path, definition.columns, definition.fact_measures())

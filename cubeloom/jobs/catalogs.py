@@ -1,25 +1,27 @@
 """The cuboid job for a whole catalog of definitions or conditions.
 
-Entries are checked first and the bad ones reported. The good ones share one scan of each source,
-and every cuboid is stored in a folder of its own.
+A catalog of any length is worked through in groups, so that no plan grows with it. A group's
+entries are checked first and the bad ones reported. The good ones share their scans, and every
+cuboid is stored in a folder of its own.
 """
 
-from collections.abc import Callable, Mapping
+import itertools
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from cubeloom import settings
 from cubeloom.errors import ConditionError, DefinitionError
-from cubeloom.functions.keys import dollar_key
+from cubeloom.functions.keys import CELL_KEY_TERMINATOR, dollar_key
 from cubeloom.functions.predicates import any_of
-from cubeloom.operators.cuboid import cuboid
+from cubeloom.operators.cuboid import cuboid, merge_cells
 from cubeloom.plans.conditions import Condition
-from cubeloom.plans.definition import FACT_VALUE, CubeDefinition
+from cubeloom.plans.definition import FACT_VALUE, MEASURES, CubeDefinition
 from cubeloom.plans.fields import field_column, field_type, is_text_or_integer
-from cubeloom.plans.lattice import ROLLED_UP, Lattice
-from cubeloom.plans.measures import row_count, total
+from cubeloom.plans.measures import average, maximum, minimum, row_count, total, value_count
 from cubeloom.sources.folder import Folder
 from cubeloom.sources.json_lines import DOCUMENT, check_documents, cube_fields, parse_lines
 from cubeloom.sources.lines import LOADED, Import
@@ -27,35 +29,41 @@ from cubeloom.sources.literal import literal_rows
 
 CUBE_ID, CONDITION_ID = "cube_id", "condition_id"
 
-# A catalog is configuration that becomes part of a query plan, so a huge one is refused.
-MOST_ENTRIES = 10_000
-
-_DEFINED_CELLS = f"{CUBE_ID} bigint, labels string, dimensions string, {FACT_VALUE} double"
+_DEFINED_CELLS = (
+    f"{CUBE_ID} bigint, measure string, labels string, dimensions string, {FACT_VALUE} double"
+)
+# The mergeable figures of a fact, and those that each measure is made of.
+_FIGURES = {"sum": total, "count": value_count, "min": minimum, "max": maximum}
+_FIGURES_OF = {**{name: [name] for name in _FIGURES}, "avg": ["sum", "count"]}
 
 
 def run_definitions(
-    catalog: DataFrame, sources: Mapping[str, DataFrame], target: Folder, rejects: Folder
+    catalog: DataFrame,
+    sources: Mapping[str, DataFrame],
+    target: Folder,
+    rejects: Folder,
+    measures: Collection[str] = MEASURES,
 ) -> DataFrame:
-    """Sum the cuboid of each ``cube_id``, ``source_table`` and ``definition_xml`` in a catalog.
+    """Build the cuboid of each ``cube_id``, ``source_table`` and ``definition_xml`` in a catalog.
 
-    Dimensions must be text or integer fields. Returns the stored cells, whose ``labels`` are
-    their definition's display names, written like their key.
+    Dimensions must be text or integer fields, and the measure one of ``measures``. Returns the
+    stored cells, whose ``labels`` are their definition's display names, written like their key.
     """
 
     def read(entry: Row) -> tuple[str, CubeDefinition]:
         if entry.source_table not in sources:
             raise DefinitionError(f"unknown source {entry.source_table!r}")
         definition = CubeDefinition.from_xml(entry.definition_xml)
-        _require_plain_sum(definition, sources[entry.source_table])
+        _require_plain(definition, sources[entry.source_table], measures)
         return entry.source_table, definition
 
-    accepted = _accept(catalog, CUBE_ID, read, rejects)
-    parts = [literal_rows(catalog.sparkSession, [], _DEFINED_CELLS)]
-    for name, rows in sources.items():
-        if own := {cube_id: each for cube_id, (table, each) in accepted.items() if table == name}:
-            parts.append(_defined_cells(rows, own))
-    target.create(reduce(DataFrame.unionByName, parts), partition_by=[CUBE_ID])
-    return target.read().select(*parts[0].columns)
+    def build(accepted: dict[int, tuple[str, CubeDefinition]]) -> DataFrame:
+        parts = [literal_rows(catalog.sparkSession, [], _DEFINED_CELLS)]
+        for (source, paths), family in _families(accepted).items():
+            parts.append(_family_cells(sources[source], paths, family))
+        return reduce(DataFrame.unionByName, parts)
+
+    return _run_in_groups(catalog, CUBE_ID, read, build, target, rejects)
 
 
 def run_row_conditions(
@@ -72,11 +80,12 @@ def run_row_conditions(
         condition.require_simple(rows.schema)
         return condition.on_rows(rows.schema)
 
+    def build(predicates: dict[int, Column]) -> DataFrame:
+        facts = definition.project(rows.where(any_of(*predicates.values())), _met(predicates))
+        return _cells_by_condition(facts, predicates, definition)
+
     definition.validate(rows.schema)
-    predicates = _accept(catalog, CONDITION_ID, read, rejects)
-    wanted = rows.where(any_of(*predicates.values()))
-    matches = definition.project(wanted, F.explode(_ids_met(predicates)).alias(CONDITION_ID))
-    return _store_by_condition(matches, definition, target)
+    return _run_in_groups(catalog, CONDITION_ID, read, build, target, rejects)
 
 
 def run_document_conditions(
@@ -89,42 +98,53 @@ def run_document_conditions(
 ) -> DataFrame:
     """As ``run_row_conditions``, on JSON lines and with the full matching rules.
 
-    Lines that are no documents or whose fact is no number are quarantined under ``import_path``.
+    The lines are parsed once, into ``import_path``. Those that are no documents or whose fact is
+    no number are quarantined there.
     """
 
     def read(entry: Row) -> Column:
-        return Condition.parse(entry.condition_text).on_documents(F.col(DOCUMENT))
+        return Condition.parse(entry.condition_text).on_documents(F.col("parsed"))
+
+    def build(predicates: dict[int, Column]) -> DataFrame:
+        facts = loaded.select("record.*", _met(predicates))
+        return _cells_by_condition(facts, predicates, definition)
 
-    predicates = _accept(catalog, CONDITION_ID, read, rejects)
-    tested = parse_lines(lines).withColumn("conditions_met", _ids_met(predicates))
-    imported = Import.store(check_documents(tested, cube_fields(definition)), import_path)
+    parsed = parse_lines(lines).withColumn("parsed", F.col(DOCUMENT))
+    imported = Import.store(check_documents(parsed, cube_fields(definition)), import_path)
     loaded = imported.folder.read().where(F.col("status") == LOADED)
-    matches = loaded.select("record.*", F.explode("conditions_met").alias(CONDITION_ID))
-    return _store_by_condition(matches, definition, target)
-
-
-def _accept(
-    catalog: DataFrame, id_column: str, read: Callable[[Row], object], rejects: Folder
-) -> dict:
-    """What ``read`` makes of each entry, by id. Entries it refuses go to ``rejects``."""
-    entries = catalog.take(MOST_ENTRIES + 1)
-    if len(entries) > MOST_ENTRIES:
-        raise DefinitionError(f"run catalogs of over {MOST_ENTRIES} entries in several parts")
-    accepted, refused = {}, []
-    for entry in entries:
-        try:
-            accepted[entry[id_column]] = read(entry)
-        except (ConditionError, DefinitionError) as error:
-            refused.append((entry[id_column], str(error)))
-    report = literal_rows(catalog.sparkSession, refused, f"{id_column} bigint, reason string")
-    rejects.create(report)
-    return accepted
-
-
-def _require_plain_sum(definition: CubeDefinition, rows: DataFrame) -> None:
+    return _run_in_groups(catalog, CONDITION_ID, read, build, target, rejects)
+
+
+def _run_in_groups(
+    catalog: DataFrame,
+    id_column: str,
+    read: Callable[[Row], object],
+    build: Callable[[dict], DataFrame],
+    target: Folder,
+    rejects: Folder,
+) -> DataFrame:
+    """Store what ``build`` makes of the entries that ``read`` accepts, and report the others."""
+    spark = catalog.sparkSession
+    target.require_absent()
+    rejects.require_absent()
+    entries, size = catalog.toLocalIterator(), settings.catalog_group(spark)
+    while (group := list(itertools.islice(entries, size))) or not target.exists():
+        accepted, refused = {}, []
+        for entry in group:
+            try:
+                accepted[entry[id_column]] = read(entry)
+            except (ConditionError, DefinitionError) as error:
+                refused.append((entry[id_column], str(error)))
+        rejects.append(literal_rows(spark, refused, f"{id_column} bigint, reason string"))
+        target.append(build(accepted), partition_by=[id_column])
+    cells = target.read()
+    return cells.select(id_column, *cells.drop(id_column).columns)
+
+
+def _require_plain(definition: CubeDefinition, rows: DataFrame, measures: Collection[str]) -> None:
     definition.validate(rows.schema)
-    if definition.measure != "sum":
-        raise DefinitionError(f"the measure must be 'sum', not {definition.measure!r}")
+    if definition.measure not in measures:
+        raise DefinitionError(f"the measure {definition.measure!r} is not among {list(measures)}")
     if not isinstance(field_type(rows.schema, definition.fact), NumericType):
         raise DefinitionError(f"the fact {definition.fact!r} is not numeric")
     for path in definition.paths:
@@ -132,51 +152,66 @@ def _require_plain_sum(definition: CubeDefinition, rows: DataFrame) -> None:
             raise DefinitionError(f"{path!r} is not a text or integer field")
 
 
-def _defined_cells(rows: DataFrame, definitions: Mapping[int, CubeDefinition]) -> DataFrame:
-    """The cells of several definitions over one source, as grouping sets of one aggregation."""
-    paths = dict.fromkeys(path for each in definitions.values() for path in each.paths)
+def _families(accepted: Mapping[int, tuple[str, CubeDefinition]]) -> dict[tuple, dict]:
+    """The definitions, under the source and paths of a finest one that each rolls up from."""
+    families = {}
+    for cube_id in sorted(accepted, key=lambda each: -len(accepted[each][1].paths)):
+        source, definition = accepted[cube_id]
+        finer = (x for x in families if x[0] == source and set(x[1]) >= set(definition.paths))
+        head = next(finer, (source, tuple(definition.paths)))
+        families.setdefault(head, {})[cube_id] = definition
+    return families
+
+
+def _family_cells(
+    rows: DataFrame, paths: Sequence[str], family: Mapping[int, CubeDefinition]
+) -> DataFrame:
+    """Aggregate the rows once by ``paths``; only those cells are repeated for each definition."""
     columns = {path: f"_dimension{i}" for i, path in enumerate(paths)}
-    facts = {each.fact: f"_fact{i}" for i, each in enumerate(definitions.values())}
-    lattice = Lattice(["_constant", *columns.values()])
-    numbers = {i: lattice.number(map(columns.get, x.paths)) for i, x in definitions.items()}
-
-    projected = rows.select(
-        F.lit(0).alias("_constant"),
-        *[field_column(path).alias(name) for path, name in columns.items()],
-        *[field_column(path).cast("double").alias(name) for path, name in facts.items()],
-    )
-    sets = [lattice.kept(number) for number in set(numbers.values())]
-    cells = projected.groupingSets(sets, *lattice.dimensions).agg(
-        F.grouping_id().alias(ROLLED_UP),
-        *[total(name, name).over_rows.alias(name) for name in facts.values()],
+    needed = {(each.fact, kind) for each in family.values() for kind in _FIGURES_OF[each.measure]}
+    names = {figure: f"_figure{i}" for i, figure in enumerate(sorted(needed))}
+    finest = cuboid(
+        rows,
+        [field_column(path).alias(name) for path, name in columns.items()],
+        [_FIGURES[kind](x, field_column(fact).cast("double")) for (fact, kind), x in names.items()],
     )
 
-    def shown_for(cube_id: int, definition: CubeDefinition) -> Column:
-        cell = F.struct(
+    def share_of(cube_id: int, definition: CubeDefinition) -> Column:
+        kinds = _FIGURES_OF[definition.measure]
+        own = {kind: F.col(names[definition.fact, kind]) for kind in kinds}
+        values = [F.col(columns[path]).cast("string") for path in definition.paths]
+        return F.struct(
             F.lit(cube_id).cast("bigint").alias(CUBE_ID),
+            F.lit(definition.measure).alias("measure"),
             dollar_key(*[F.lit(each.name) for each in definition.dimensions]).alias("labels"),
-            dollar_key(*map(columns.get, definition.paths)).alias("dimensions"),
-            F.col(facts[definition.fact]).alias(FACT_VALUE),
+            F.array(*values, F.lit("")).alias("segments"),
+            *[own.get(kind, F.lit(None)).cast("double").alias(kind) for kind in _FIGURES],
         )
-        return F.when(F.col(ROLLED_UP) == numbers[cube_id], cell)
 
-    shown = F.explode(F.array(*[shown_for(*entry) for entry in definitions.items()]))
-    return cells.select(shown.alias("cell")).where(F.col("cell").isNotNull()).select("cell.*")
+    cells = finest.select(F.inline(F.array(*itertools.starmap(share_of, family.items()))))
+    about = [CUBE_ID, "measure", "labels"]
+    if any(len(each.paths) < len(paths) for each in family.values()):
+        figures = [figure(kind, kind) for kind, figure in _FIGURES.items()]
+        cells = merge_cells(cells, [*about, "segments"], figures)
+    key = F.array_join("segments", CELL_KEY_TERMINATOR, null_replacement="")
+    is_average = F.col("measure") == "avg"
+    value = F.when(is_average, average("sum", "count")).otherwise(F.coalesce(*_FIGURES))
+    return cells.select(*about, key.alias("dimensions"), value.alias(FACT_VALUE))
 
 
-def _ids_met(predicates: Mapping[int, Column]) -> Column:
-    """For each condition, its id if the row meets it and null otherwise."""
-    ids = [F.when(predicate, condition_id) for condition_id, predicate in predicates.items()]
-    return F.array(*ids).cast("array<bigint>")
+def _met(predicates: Mapping[int, Column]) -> Column:
+    """A bit for each condition that a row meets."""
+    bits = [F.when(each, 1 << bit).otherwise(0) for bit, each in enumerate(predicates.values())]
+    return sum(bits, F.lit(0).cast("bigint")).alias("_met")
 
 
-def _store_by_condition(
-    matches: DataFrame, definition: CubeDefinition, target: Folder
+def _cells_by_condition(
+    facts: DataFrame, ids: Collection[int], definition: CubeDefinition
 ) -> DataFrame:
-    cells = cuboid(
-        matches.where(F.col(CONDITION_ID).isNotNull()),
-        [CONDITION_ID, *definition.columns],
-        [row_count("row_count"), definition.fact_measure()],
-    )
-    target.create(cells, partition_by=[CONDITION_ID])
-    return target.read().select(*cells.columns)
+    """Aggregate rows that meet the same conditions together, then hand those cells to each."""
+    measures = [row_count("row_count"), *definition.fact_measures()]
+    shared = cuboid(facts.where("_met != 0"), ["_met", *definition.columns], measures)
+    listed = F.lit(list(ids)).cast("array<bigint>")
+    met = F.filter(listed, lambda _, bit: F.bit_get("_met", bit) == 1)
+    handed = shared.withColumn(CONDITION_ID, F.explode(met))
+    return merge_cells(handed, [CONDITION_ID, *definition.columns], measures)

@@ -1,13 +1,16 @@
 """A stored cuboid with one current row per cell, into which further rows can be folded."""
 
 from collections.abc import Sequence
+from functools import reduce
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from cubeloom import settings
 from cubeloom.operators.cuboid import cuboid, merge_cells
 from cubeloom.plans.measures import Measure
-from cubeloom.sources.versioned import KeyedTable, VersionedTable
+from cubeloom.sources.layers import LayeredTable
+from cubeloom.sources.versioned import VersionedTable
 
 
 class GrowingStore(Protocol):
@@ -20,10 +23,11 @@ class GrowingStore(Protocol):
 
 
 class CellStore:
-    """Cells in a versioned table, of which an update rewrites only the partitions it touches.
+    """Stored cells to which a batch of rows adds its own cells, whatever the store's size.
 
-    ``partition`` must depend on the dimensions alone. One that follows the order in which data
-    arrives, such as the month of a time dimension, spares the most; the default is hash buckets.
+    By default they become a layer, which ``read`` merges with the others. With a ``partition``,
+    which must depend on the dimensions alone, the partitions they fall in are rewritten instead.
+    That suits one that follows the order in which data arrives, such as the month of an event.
     """
 
     def __init__(
@@ -36,13 +40,15 @@ class CellStore:
     ):
         self.dimensions, self.measures = list(dimensions), list(measures)
         if partition is None:
-            self.table = KeyedTable(spark, path, dimensions)
+            small = settings.small_table_bytes(spark)
+            self._layers = LayeredTable(spark, path, self._merged, merged_bytes=small)
+            self.table = self._layers.table
         else:
-            self.table = VersionedTable(spark, path, partition=partition)
+            self._layers, self.table = None, VersionedTable(spark, path, partition=partition)
 
     def read(self) -> DataFrame:
         """The current cells."""
-        return self.table.read()
+        return (self._layers or self.table).read()
 
     def cells_of(self, rows: DataFrame) -> DataFrame:
         """The cells that ``rows`` alone would give."""
@@ -54,11 +60,18 @@ class CellStore:
 
     def add_cells(self, cells: DataFrame, **notes) -> None:
         """As ``add_rows``, for rows that are already merged into one per cell."""
-        if self.table.partitions():
-            self.table.merge(cells, self.merged, **notes)
+        if self._layers:
+            self._layers.add(cells, **notes)
+        elif self.table.partitions():
+            self.table.merge(cells, lambda *both: self._merged(both), **notes)
         else:
             self.table.replace(cells, **notes)
 
-    def merged(self, cells: DataFrame, more: DataFrame) -> DataFrame:
-        """Two sets of cells as one."""
-        return merge_cells(cells.unionByName(more), self.dimensions, self.measures)
+    def compact(self) -> None:
+        """Leave one row per cell in the table's files, for tools that read those themselves."""
+        if self._layers:
+            self._layers.compact()
+
+    def _merged(self, parts: Sequence[DataFrame]) -> DataFrame:
+        merged = merge_cells(reduce(DataFrame.unionByName, parts), self.dimensions, self.measures)
+        return merged.to(parts[0].schema.toNullable())

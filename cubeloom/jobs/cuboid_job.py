@@ -4,14 +4,17 @@ import time
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cubeloom.errors import StorageError
+from cubeloom.functions.evaluation import with_column_once
 from cubeloom.operators.cells import cell_documents
 from cubeloom.operators.cuboid import cuboid, defined_cuboid
 from cubeloom.plans.conditions import Condition, as_condition, row_predicate
-from cubeloom.plans.definition import CubeDefinition
-from cubeloom.sources.csv_lines import check_csv_lines
+from cubeloom.plans.definition import FACT_VALUE, CubeDefinition
+from cubeloom.plans.measures import row_count
+from cubeloom.sources import csv_lines
 from cubeloom.sources.folder import Folder
 from cubeloom.sources.json_lines import check_cube_documents
 from cubeloom.sources.lines import Import
@@ -72,12 +75,40 @@ def run_csv_cuboid_job(
     """Import CSV lines under ``import_path``, run the job on them and return its cells."""
     definition.validate(schema)
     predicate = row_predicate(where, schema)
-    facts = Import.store(check_csv_lines(lines, schema), import_path, strict)
+    facts = Import.store(csv_lines.check_csv_lines(lines, schema), import_path, strict)
     cells = checkpoint(defined_cuboid(facts.table(), definition, predicate))
     store_cells(cells, definition.columns, target, overwrite)
     return cells
 
 
+def run_headed_csv_cuboid_job(
+    lines: DataFrame,
+    definition: CubeDefinition,
+    target: Store,
+    import_path: str,
+    file: str = "file",
+    where: Condition | str | None = None,
+    strict: bool = False,
+    overwrite: bool = False,
+) -> DataFrame:
+    """As ``run_csv_cuboid_job``, with no schema: each ``file`` names its columns in its header.
+
+    All columns are imported, as text, and only the fact is checked. The cells that are returned
+    also have their ``row_count``.
+    """
+    predicate = as_condition(where).on_documents(F.col("document"))
+    checked = csv_lines.check_headed_lines(lines, file, definition.fact)
+    records = Import.store(checked, import_path, strict).table()
+    if where is not None:
+        records = with_column_once(records, "document", csv_lines.named_document()).where(predicate)
+    fields = [*map(csv_lines.named_text, definition.paths), csv_lines.named_number(definition.fact)]
+    facts = records.select(*fields).toDF(*definition.columns, FACT_VALUE)
+    measures = [row_count("row_count"), definition.fact_measure()]
+    cells = checkpoint(cuboid(facts, definition.columns, measures))
+    store_cells(cells, definition.columns, target, overwrite)
+    return cells
+
+
 def store_cells(
     cells: DataFrame,
     dimensions: Sequence[str],

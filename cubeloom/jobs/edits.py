@@ -1,126 +1,148 @@
 """Fact tables and cuboids kept right under inserts, updates and deletes."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cubeloom.functions.numbers import finite
-from cubeloom.functions.predicates import any_of
-from cubeloom.jobs.cell_store import CellStore
+from cubeloom.functions.predicates import any_of, negate
+from cubeloom.operators.cuboid import cuboid, merge_cells
 from cubeloom.operators.edits import ChangeFeed, live_records
 from cubeloom.operators.joins import join_cells, lookup
-from cubeloom.plans.measures import Measure
+from cubeloom.plans.measures import Measure, row_count
+from cubeloom.sources.layers import LayeredTable
 from cubeloom.sources.versioned import VersionedTable
 from cubeloom.workspace import checkpoint
 
-_STEPS_BEFORE_COMPACTION = 16
+_CELL_HASH, _RECORDS = "cell_hash", "cell_records"
 # A sum of doubles that shrinks below this share of what was subtracted is mostly rounding error.
 _LEAST_REMAINDER = 1e-6
 
 
 def merge_edits(
-    table: VersionedTable,
-    records: DataFrame,
-    edits: DataFrame,
-    feed: ChangeFeed,
-    set_aside: VersionedTable,
+    path: str, records: DataFrame, edits: DataFrame, feed: ChangeFeed, set_aside: VersionedTable
 ) -> DataFrame:
-    """Merge ``edits`` into a fact table and return its live records.
+    """Merge ``edits`` into the fact table at ``path`` and return its live records.
 
-    The first merge starts from ``records``; later ones rewrite only the partitions they touch.
-    Edits with an unknown operation are added to ``set_aside``, once each.
+    The first merge lays ``records`` out by key range. Later ones read the ranges they touch and
+    write only what changed. Edits with an unknown operation are added to ``set_aside``, once each.
     """
     unusable = feed.unusable(edits).distinct()
     if set_aside.exists():
         unusable = unusable.join(set_aside.read(), feed.edit_id, "anti").select(*edits.columns)
     set_aside.append(unusable)
-    if table.exists():
-        table.merge(feed.decided(edits), feed.applied)
+    facts = LayeredTable.keyed(records.sparkSession, path, [feed.key])
+    if facts.table.exists():
+        decided = checkpoint(feed.decided(edits))
+        states = feed.transitions(facts.read_around(decided, feed.key), decided).select("after.*")
     else:
-        table.replace(feed.edited(records, edits))
-    return live_records(table.read())
+        states = feed.edited(records, edits).repartitionByRange(feed.key)
+    facts.add(states, sort_by=feed.key)
+    return live_records(facts.read())
 
 
 class EditedCuboid:
-    """A stored cuboid of ``records`` that follows a change feed.
+    """A stored cuboid that follows a change feed, at a cost that follows the feed too.
 
-    The records are neither copied nor changed. A log beside the cells holds the state of those
-    that were edited, which tells what an edit replaces and whether it is news at all. So edits may
-    be repeated or come in any order. Log entries carry the number of the cuboid version they lead
-    to and count only once it exists, which makes a stop between the two writes harmless.
+    Beside the cells lie the records' key and fields, sorted by key, and a log of the states that
+    edits gave them. Together they tell what an edit replaces and whether it is news at all, so
+    edits may be repeated or come in any order. The cells name the version of the log that they
+    reflect, which makes a stop between the two writes harmless.
 
-    Each application scans the records' key and fields once, so edits should come in large batches.
-    ``count`` names the store's row count, by which emptied cells are recognised. The other
-    measures must be additive, minima or maxima.
+    Measures must be additive, minima or maxima. If one cannot always be corrected by subtracting,
+    the records are also kept sorted by cell, to rebuild single cells from.
     """
 
-    def __init__(self, store: CellStore, count: str, records: DataFrame, feed: ChangeFeed):
-        self.store, self._count, self._feed = store, count, feed
-        self._unedited = feed.unedited(records)
-        self._log = VersionedTable(store.table.spark, f"{store.table.path}/edit_log")
+    def __init__(
+        self,
+        path: str,
+        dimensions: Sequence[str],
+        measures: Sequence[Measure],
+        records: DataFrame,
+        feed: ChangeFeed,
+    ):
+        spark, self._feed, self._unedited = records.sparkSession, feed, feed.unedited(records)
+        self._hash = F.xxhash64(F.lit(0), *dimensions)
+        self._cell, self._measures = [_CELL_HASH, *dimensions], [*measures, row_count(_RECORDS)]
+        self.cells = LayeredTable.keyed(spark, f"{path}/cells", self._cell)
+        self._by_key, self._by_cell, self._log = [
+            LayeredTable.keyed(spark, f"{path}/{name}", [feed.key])
+            for name in ("records_by_key", "records_by_cell", "edit_log")
+        ]
+        types = dict(self._cells_of(self._unedited).dtypes)
+        self._fragile = [x for x in measures if not x.additive or types[x.name] == "double"]
+
+    def read(self) -> DataFrame:
+        """The current cells."""
+        return self.cells.read().where(F.col(_RECORDS) > 0).drop(_CELL_HASH, _RECORDS)
 
     def start(self) -> None:
-        """Store the cuboid of the unedited records, unless it has been started before."""
-        if not self.store.table.exists():
-            self.store.add_rows(self._unedited)
+        """Store the unedited records and their cuboid, unless that has been done before."""
+        if self.cells.table.exists():
+            return
+        copies = {self._feed.key: self._by_key}
+        if self._fragile:
+            copies[_CELL_HASH] = self._by_cell
+        for order, copy in copies.items():
+            copy.table.revert(0)
+            copy.add(self._hashed(self._unedited).repartitionByRange(order), sort_by=order)
+        self.cells.add(self._cells_of(self._by_key.read()), sort_by=_CELL_HASH, log_version=0)
 
     def apply(self, edits: DataFrame) -> None:
-        """Update, add and remove the cells that ``edits`` touch."""
+        """Update, add and remove the cells that ``edits`` touch, and write no others."""
         self.start()
-        decided = checkpoint(self._feed.decided(edits))
-        moves = checkpoint(self._transitions(decided))
+        self._log.table.revert(self.cells.table.notes["log_version"])
+        moves = checkpoint(self._transitions(checkpoint(self._feed.decided(edits))))
         if moves.isEmpty():
             return
-        step = self.store.table.version + 1
-        self._log.put_partition(str(step), moves.select("after.*"))
-
+        self._log.add(self._hashed(moves.select("after.*")), sort_by=self._feed.key)
         left, entered = [
-            self.store.cells_of(live_records(moves.select(f"{side}.*"))).withColumn("_left", flag)
-            for side, flag in (("before", F.lit(True)), ("after", F.lit(False)))
+            self._cells_of(live_records(moves.select(f"{side}.*"))).withColumn("_left", F.lit(flag))
+            for side, flag in (("before", True), ("after", False))
         ]
-        self.store.table.merge(left.unionByName(entered), self._updated_cells)
-        if len(self._log.partitions()) > _STEPS_BEFORE_COMPACTION:
-            self._log.replace(self._feed.newest(self._logged(step)))
+        updated = self._updated_cells(checkpoint(left.unionByName(entered)))
+        self.cells.add(updated, sort_by=_CELL_HASH, log_version=self._log.table.version)
+
+    def _hashed(self, states: DataFrame) -> DataFrame:
+        return states.withColumn(_CELL_HASH, self._hash)
+
+    def _cells_of(self, records: DataFrame) -> DataFrame:
+        return cuboid(self._hashed(records), self._cell, self._measures)
 
     def _transitions(self, decided: DataFrame) -> DataFrame:
-        key = [self._feed.key]
-        known = self._unedited.unionByName(self._logged(self.store.table.version))
-        concerned = lookup(known, decided.select(*key), key, spread_by=None, how="semi")
+        key = self._feed.key
+        known = self._by_key.read_around(decided, key)
+        if self._log.table.partitions():
+            known = known.unionByName(self._log.read_around(decided, key))
+        concerned = lookup(known, decided.select(key), [key], spread_by=None, how="semi")
         return self._feed.transitions(self._feed.newest(concerned), decided)
 
-    def _updated_cells(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+    def _updated_cells(self, changes: DataFrame) -> DataFrame:
         """Add what entered and subtract what left; rebuild the cells where that is not possible."""
-        dimensions, measures = self.store.dimensions, self.store.measures
-        left = F.col("_left")
-        signed = changes.select(*dimensions, *[_signed(each, left) for each in measures])
-        cells = self.store.merged(stored, signed).where(F.col(self._count) > 0)
-        types = dict(stored.dtypes)
-        fragile = [each for each in measures if not each.additive or types[each.name] == "double"]
-        if not fragile:
+        cell, left = self._cell, F.col("_left")
+        stored = join_cells(self.cells.read_around(changes, _CELL_HASH), changes, cell, "semi")
+        stored = stored.where(F.col(_RECORDS) > 0)
+        signed = changes.select(*cell, *[_signed(each, left) for each in self._measures])
+        cells = merge_cells(stored.unionByName(signed), cell, self._measures)
+        if not self._fragile:
             return cells
 
-        lost = changes.where(left).select(*dimensions, F.struct("*").alias("_lost"))
-        doubtful = join_cells(stored, lost, dimensions).where(any_of(*map(_is_lost, fragile)))
-        doubtful = checkpoint(doubtful.select(*dimensions))
+        lost = changes.where(left).select(*cell, F.struct("*").alias("_lost"))
+        is_lost = F.isnotnull("_lost") & any_of(*map(_is_lost, self._fragile))
+        is_sound = negate(is_lost & (F.col(_RECORDS) > 0)).alias("_sound")
+        judged = checkpoint(join_cells(cells, lost, cell, "left").select(*cells.columns, is_sound))
+        sound, doubtful = judged.where("_sound").drop("_sound"), judged.where("NOT _sound")
         if doubtful.isEmpty():
-            return cells
-        return join_cells(cells, doubtful, dimensions, "anti").unionByName(self._rebuilt(doubtful))
+            return sound
+        return sound.unionByName(self._rebuilt(doubtful.select(*cell)))
 
     def _rebuilt(self, cells: DataFrame) -> DataFrame:
-        """Some cells, aggregated afresh from the records as the pending step leaves them."""
-        key, dimensions = [self._feed.key], self.store.dimensions
-        edited = self._feed.newest(self._logged(self.store.table.version + 1))
-        began_inside, now_inside = [
-            lookup(live_records(states), cells, dimensions, spread_by=key, how="semi")
-            for states in (self._unedited, edited)
-        ]
-        return self.store.cells_of(began_inside.join(edited, key, "anti").unionByName(now_inside))
-
-    def _logged(self, version: int) -> DataFrame:
-        """The log as of a version of the cuboid. Its compacted part has no number."""
-        if not self._log.exists():
-            return self._unedited.limit(0)
-        labels = self._log.partitions()
-        return self._log.read([x for x in labels if not x.isdigit() or int(x) <= version])
+        """Some cells, aggregated afresh from the records as the log leaves them."""
+        key, edited = [self._feed.key], self._log.read()
+        unedited = self._by_cell.read_around(cells, _CELL_HASH).join(edited, key, "anti")
+        records = live_records(unedited.unionByName(edited))
+        return self._cells_of(lookup(records, cells, self._cell, spread_by=key, how="semi"))
 
 
 def _signed(measure: Measure, left: Column) -> Column:
@@ -129,8 +151,8 @@ def _signed(measure: Measure, left: Column) -> Column:
 
 
 def _is_lost(measure: Measure) -> Column:
-    """Whether a stored value cannot be corrected: its extreme left, or what left swamped it."""
-    stored, gone = F.col(measure.name), F.col("_lost")[measure.name]
+    """Whether a corrected value is unsound: its extreme left, or what left swamped it."""
+    corrected, gone = F.col(measure.name), F.col("_lost")[measure.name]
     if not measure.additive:
-        return gone == stored
-    return finite(gone).isNull() | (F.abs(stored - gone) < F.abs(gone) * _LEAST_REMAINDER)
+        return gone == corrected
+    return finite(gone).isNull() | (F.abs(corrected) < F.abs(gone) * _LEAST_REMAINDER)

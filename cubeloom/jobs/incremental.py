@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, TimestampType
 
-from cubeloom.errors import StorageError
+from cubeloom.errors import DefinitionError, StorageError
 from cubeloom.functions.dates import month_start
 from cubeloom.jobs.cell_store import GrowingStore
 from cubeloom.operators.cuboid import cuboid
@@ -32,53 +32,77 @@ def build_by_load_month(
 
     A step's cells and the record that its months are finished are published together, so a run
     can stop anywhere and the next one carries on. Each step is one scan; smaller steps lose less
-    to a stop and suit sources that are laid out by load time. A finished month is never revisited,
-    so set ``before`` while the latest month is still filling. ``loaded_at`` must not be null.
+    to a stop and suit sources that are laid out by load time. The record holds how many rows each
+    month had, and a month is built again only if it has gained some since. ``loaded_at`` must not
+    be null.
     """
     table = VersionedTable(rows.sparkSession, path, partition=F.col(LOAD_MONTH))
     dated = rows.withColumn(LOAD_MONTH, month_start(F.col(loaded_at)))
     cell = [LOAD_MONTH, *dimensions]
-    finished = table.notes.get("finished_months", [])
+    finished = table.notes.get("rows_by_month", {})
     due = dated if before is None else dated.where(F.col(LOAD_MONTH) < before)
-    months = due.agg(F.sort_array(F.collect_set(LOAD_MONTH)).cast("array<string>")).first()[0]
-    pending = [month for month in months if month not in finished]
+    counts = dict(due.groupBy(F.col(LOAD_MONTH).cast("string")).count().collect())
+    if None in counts:
+        raise DefinitionError(f"{counts[None]} rows have no {loaded_at}")
+    if shrunk := [month for month, count in counts.items() if count < finished.get(month, 0)]:
+        raise StorageError(f"{path} covers rows of {min(shrunk)} that the source no longer has")
+    pending = sorted(month for month, count in counts.items() if count > finished.get(month, 0))
 
     for start in range(0, len(pending), months_per_step):
         step = pending[start : start + months_per_step]
         days = [F.lit(month).cast("date") for month in step]
         period = _loaded_between(rows, loaded_at, days[0], F.add_months(days[-1], 1))
         own = dated.where(period & F.col(LOAD_MONTH).isin(days))
-        finished = [*finished, *step]
-        table.append(cuboid(own, cell, measures), finished_months=finished)
+        finished = finished | {month: counts[month] for month in step}
+        table.replace_partitions(cuboid(own, cell, measures), step, rows_by_month=finished)
     if not table.exists():
         table.append(cuboid(dated.limit(0), cell, measures))
     return table
 
 
 def refresh(
-    store: GrowingStore, rows: DataFrame, loaded_at: str, before: str | None = None
+    store: GrowingStore,
+    rows: DataFrame,
+    loaded_at: str,
+    before: str | None = None,
+    row_id: str | None = None,
 ) -> None:
     """Fold in the rows loaded since the last refresh: all of them, or those ``before`` a time.
 
-    The store records how far it reaches together with its cells, so repeating a refresh changes
-    nothing and a failed one leaves the earlier cuboid. Rows must appear in order of ``loaded_at``;
-    where a load can still be under way, give a ``before`` that lies behind it.
+    The store records how far it reaches and how many rows that were, together with its cells. So
+    repeating a refresh changes nothing, and a failed one leaves the earlier cuboid. Rows that turn
+    up behind that mark, such as one more with the very last load time, are added if their integer
+    ``row_id`` is above all that are covered. Otherwise the refresh fails rather than lose them.
     """
-    covered = store.table.notes.get("loaded_before")
-    if covered is None and store.table.exists() and not store.table.read().isEmpty():
+    notes = store.table.notes
+    mark, known_rows, known_id = map(notes.get, ("loaded_before", "covered_rows", "highest_id"))
+    if mark is None and store.table.exists() and not store.table.read().isEmpty():
         raise StorageError(f"{store.table.path} does not record which loads its cells cover")
-    moment_type = rows.schema[loaded_at].dataType
+    moment, moment_type = F.col(loaded_at), rows.schema[loaded_at].dataType
+    since, until = (F.lit(each).cast(moment_type) for each in (mark, before))
+    identity = F.col(row_id) if row_id else F.lit(None).cast("bigint")
+    is_new = F.lit(True) if mark is None else moment >= since
+    if row_id and known_id is not None:
+        is_new |= identity > known_id
+
     if before is None:
-        reach = rows.agg((F.max(loaded_at) + F.expr("INTERVAL 1 MICROSECOND")).alias("at"))
+        is_due, until = moment.isNotNull(), F.max(moment) + F.expr("INTERVAL 1 MICROSECOND")
     else:
-        given = literal_rows(rows.sparkSession, [(before,)], "at string")
-        reach = given.select(F.col("at").cast(moment_type))
-    since = None if covered is None else F.lit(covered)
-    behind = F.col("at") <= F.lit(covered).cast(moment_type)
-    before, is_behind = reach.select(_moment_text(F.col("at"), moment_type), behind).first()
-    if covered is None or (before is not None and not is_behind):
-        fresh = rows.where(_loaded_between(rows, loaded_at, since, F.lit(before)))
-        store.add_rows(fresh, loaded_before=before)
+        is_due = moment < F.greatest(since, until)
+    reach, due_rows, new_rows, highest_id, untimed = rows.agg(
+        _moment_text(F.greatest(since, until), moment_type),
+        F.count_if(is_due),
+        F.count_if(is_due & is_new),
+        F.max(F.when(is_due, identity)),
+        F.count_if(moment.isNull()),
+    ).first()
+    if untimed:
+        raise DefinitionError(f"{untimed} rows have no {loaded_at}")
+    if (missed := due_rows - new_rows - (known_rows or 0)) > 0:
+        raise StorageError(f"{missed} rows came in behind {mark}, where {store.table.path} stands")
+    if new_rows or mark is None:
+        fresh = rows.where(is_new & (moment < F.lit(reach).cast(moment_type)))
+        store.add_rows(fresh, loaded_before=reach, covered_rows=due_rows, highest_id=highest_id)
 
 
 def refresh_outcomes(
@@ -104,10 +128,7 @@ def _moment_text(moment: Column, moment_type: DataType) -> Column:
     return moment.cast("string")
 
 
-def _loaded_between(
-    rows: DataFrame, loaded_at: str, since: Column | None, before: Column
-) -> Column:
+def _loaded_between(rows: DataFrame, loaded_at: str, since: Column, before: Column) -> Column:
     """A half-open range on the bare column, which the scan can use to skip data."""
     moment, moment_type = F.col(loaded_at), rows.schema[loaded_at].dataType
-    below = moment < before.cast(moment_type)
-    return below if since is None else below & (moment >= since.cast(moment_type))
+    return (moment >= since.cast(moment_type)) & (moment < before.cast(moment_type))

@@ -1,23 +1,29 @@
 """The totals job, which sums the last fact of each cell, and the check on what jobs stored."""
 
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import DoubleType, IntegralType
 
 from cubeloom.errors import DefinitionError
 from cubeloom.operators.cells import cell_pairs
 from cubeloom.operators.cuboid import grand_total
 from cubeloom.operators.last_facts import last_facts
+from cubeloom.plans.conditions import Condition
 from cubeloom.plans.definition import FACT_VALUE, CubeDefinition
 from cubeloom.plans.fields import field_column, field_type
-from cubeloom.plans.measures import value_count
+from cubeloom.plans.measures import row_count, total_where, value_count
 from cubeloom.sources import pairs
 from cubeloom.sources.folder import Folder
-from cubeloom.sources.lines import bad_lines, require_no_bad_lines
+from cubeloom.sources.json_lines import check_cube_documents
+from cubeloom.sources.lines import Import, bad_lines, require_no_bad_lines
 from cubeloom.workspace import checkpoint
 
+# Sums of the same doubles in another order differ by less than this share.
+TOLERANCE = 1e-11
+
 # Each comparison with the figure that is expected and the one that was stored.
 _COMPARISONS = {
     "cuboid_vs_source": ("source", "cuboid"),
@@ -42,6 +48,36 @@ def run_totals_job(
     return write_total(grand_total(staged, FACT_VALUE), output_path)
 
 
+def run_json_totals_job(
+    lines: DataFrame,
+    definition: CubeDefinition,
+    staging_path: str,
+    output_path: str,
+    import_path: str,
+    strict: bool = False,
+    order_by: Sequence[str] = ("line_id",),
+) -> DataFrame:
+    """Run the job on JSON lines without declared types, in the order of their ``order_by``.
+
+    Facts keep their fractions. Returns the total written, with the numbers of ``pairs`` and of
+    ``bad_lines``. Bad lines replace no fact and are quarantined under ``import_path``; if
+    ``strict``, they fail the job before it writes anything.
+    """
+    spark = lines.sparkSession
+    output = pairs.total_folder(spark, output_path, "double")
+    output.require_absent()
+    checked = check_cube_documents(lines, definition, Condition({}))
+    imported = Import.store(checked, import_path, strict)
+    order = F.col(order_by[0]) if len(order_by) == 1 else F.struct(*order_by)
+    facts = imported.table(order.alias("_order"))
+    cells = last_facts(facts, definition.columns, FACT_VALUE, "_order")
+    pairs.write_pairs(cell_pairs(cells, definition.columns), staging_path)
+    staged = pairs.read_pairs(spark, staging_path, "double")
+    summary = checkpoint(grand_total(staged, FACT_VALUE, row_count("pairs")))
+    output.create(summary.drop("pairs"))
+    return summary.withColumn("bad_lines", F.lit(imported.quarantine().count()).cast("bigint"))
+
+
 def stage_last_facts(
     source: DataFrame, definition: CubeDefinition, order_by: str, staging_path: str
 ) -> DataFrame:
@@ -83,19 +119,53 @@ def write_total(total: DataFrame, output_path: str) -> DataFrame:
 
     The total is finished before the folder is made, so a failed run does not block the next.
     """
-    output = pairs.total_folder(total.sparkSession, output_path)
+    output = pairs.total_folder(total.sparkSession, output_path, dict(total.dtypes)["total"])
     output.require_absent()
     output.create(checkpoint(total))
     return output.read()
 
 
+def check_staged_total(
+    spark: SparkSession,
+    staging_path: str,
+    output_path: str | None = None,
+    value_type: str = "bigint",
+    tolerance: float = TOLERANCE,
+) -> DataFrame:
+    """Sum the staged files alone and, given its folder, compare them with a written total.
+
+    One row of pairs, staged_total, stored_total, difference and agrees; none if there are neither
+    pairs nor a total. A missing staging path or a bad pair fails the check. Nothing is written.
+    """
+    figures = pairs.read_pairs(spark, staging_path, value_type)
+    figures = figures.withColumn("stored", F.lit(None).cast(value_type))
+    if output_path is not None:
+        written = pairs.total_folder(spark, output_path, value_type).read()
+        stored = written.select(F.col("total").alias("stored"))
+        figures = figures.unionByName(stored, allowMissingColumns=True)
+    stored_total = total_where("stored_total", "stored", F.isnotnull("stored"))
+    sums = grand_total(figures, FACT_VALUE, value_count("pairs", "dimensions"), stored_total)
+    return sums.select(
+        "pairs",
+        F.col("total").alias("staged_total"),
+        "stored_total",
+        (F.col("total") - F.col("stored_total")).alias("difference"),
+        _agree(sums, "total", "stored_total", tolerance).alias("agrees"),
+    )
+
+
 def reconcile_totals(
-    source: DataFrame, fact: str, documents: DataFrame, staged: DataFrame, total: DataFrame
+    source: DataFrame,
+    fact: str,
+    documents: DataFrame,
+    staged: DataFrame,
+    total: DataFrame,
+    tolerance: float = TOLERANCE,
 ) -> DataFrame:
     """Compare stored cell ``documents`` and a stored ``total`` with sums made afresh.
 
     The first two comparisons show whether the jobs worked. The third shows how much of the source
-    is lost by keeping only last facts.
+    is lost by keeping only last facts. Sums of doubles agree within a relative ``tolerance``.
     """
     figures = {
         "source": grand_total(source, field_column(fact)),
@@ -115,8 +185,16 @@ def reconcile_totals(
             F.col(expected).alias("expected_total"),
             F.col(stored).alias("stored_total"),
             (F.col(expected) - F.col(stored)).alias("difference"),
-            F.col(expected).eqNullSafe(F.col(stored)).alias("agrees"),
+            _agree(side_by_side, expected, stored, tolerance).alias("agrees"),
         )
         for name, (expected, stored) in _COMPARISONS.items()
     ]
     return side_by_side.select(F.inline(F.array(*comparisons)))
+
+
+def _agree(sums: DataFrame, one: str, other: str, tolerance: float) -> Column:
+    equal = F.col(one).eqNullSafe(F.col(other))
+    if not isinstance(sums.schema[one].dataType, DoubleType):
+        return equal
+    gap = F.try_divide(F.abs(F.col(one) - F.col(other)), F.greatest(F.abs(one), F.abs(other)))
+    return equal | (gap <= tolerance).eqNullSafe(True)

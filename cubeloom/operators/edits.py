@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cubeloom.functions.predicates import is_in, not_in
@@ -50,15 +50,14 @@ class ChangeFeed:
         """The edits whose operation is not insert, update or delete."""
         return edits.where(not_in(F.col(self.operation), _OPERATIONS))
 
-    def applied(self, states: DataFrame, decided: DataFrame) -> DataFrame:
-        """``states`` after the ``decided`` ones that are newer. Each side has a key once."""
-        paired = self._paired(states, decided, "full")
-        state = F.when(_supersedes(), F.col("after")).otherwise(F.col("before"))
-        return paired.select(state.alias("state")).select("state.*")
-
     def transitions(self, states: DataFrame, decided: DataFrame) -> DataFrame:
         """The ``decided`` states that are newer, as ``after``, with the ``before`` they replace."""
-        return self._paired(states, decided, "right").where(_supersedes()).drop(self.key)
+        state = F.struct(self.key, *self.fields, LAST_EDIT, DELETED)
+        before = states.select(self.key, state.alias("before"))
+        paired = before.join(decided.select(self.key, state.alias("after")), self.key, "right")
+        known, offered = F.col("before")[LAST_EDIT], F.col("after")[LAST_EDIT]
+        supersedes = offered.isNotNull() & (known.isNull() | (offered > known))
+        return paired.where(supersedes).drop(self.key)
 
     def _states(self, edits: DataFrame) -> DataFrame:
         return edits.where(is_in(F.col(self.operation), _OPERATIONS)).select(
@@ -68,17 +67,7 @@ class ChangeFeed:
             (F.col(self.operation) == "delete").alias(DELETED),
         )
 
-    def _paired(self, states: DataFrame, decided: DataFrame, how: str) -> DataFrame:
-        state = F.struct(self.key, *self.fields, LAST_EDIT, DELETED)
-        before = states.select(self.key, state.alias("before"))
-        return before.join(decided.select(self.key, state.alias("after")), self.key, how)
-
 
 def live_records(states: DataFrame) -> DataFrame:
     """The records that are not deleted."""
     return states.where(~F.col(DELETED)).drop(DELETED)
-
-
-def _supersedes() -> Column:
-    known, offered = F.col("before")[LAST_EDIT], F.col("after")[LAST_EDIT]
-    return offered.isNotNull() & (known.isNull() | (offered > known))

@@ -8,12 +8,11 @@ from xml.etree import ElementTree
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    ByteType,
     DecimalType,
-    IntegerType,
+    IntegralType,
+    LongType,
     MapType,
     NumericType,
-    ShortType,
     StringType,
     StructType,
     VariantType,
@@ -22,13 +21,13 @@ from pyspark.sql.types import (
 from cubeloom.errors import DefinitionError
 from cubeloom.functions.numbers import fact_to_double
 from cubeloom.plans.fields import field_column, field_type
-from cubeloom.plans.measures import Measure, maximum, minimum, total, value_count
+from cubeloom.plans.measures import Measure, maximum, mean, minimum, total, value_count
 
 FACT_VALUE = "fact_value"
-MEASURES = {"sum": total, "count": value_count, "min": minimum, "max": maximum}
+MEASURES = ("sum", "count", "min", "max", "avg")
 
+_SINGLE_MEASURES = {"sum": total, "count": value_count, "min": minimum, "max": maximum}
 _OUTPUT_COLUMNS = (FACT_VALUE, "dimensions", "rolled_up", "last_id", "row_count", "condition_id")
-_EXACTLY_SUMMED = (ByteType, ShortType, IntegerType, DecimalType)
 
 
 @dataclass(frozen=True)
@@ -98,7 +97,13 @@ class CubeDefinition:
 
     def fact_measure(self) -> Measure:
         """The definition's measure over projected rows."""
-        return MEASURES[self.measure](FACT_VALUE, FACT_VALUE)
+        return self.fact_measures()[-1]
+
+    def fact_measures(self) -> list[Measure]:
+        """``fact_measure``, after whatever else cells must hold so that they can be merged."""
+        if self.measure == "avg":
+            return mean(FACT_VALUE, FACT_VALUE)
+        return [_SINGLE_MEASURES[self.measure](FACT_VALUE, FACT_VALUE)]
 
     def validate(self, schema: StructType) -> None:
         """Raise ``DefinitionError`` unless rows of ``schema`` can be aggregated this way."""
@@ -114,12 +119,14 @@ class CubeDefinition:
     def project(self, rows: DataFrame, *extra: Column) -> DataFrame:
         """Keep the dimensions under ``columns``, the fact as ``fact_value``, and ``extra``.
 
-        Decimals and integers of up to 32 bits stay exact. Other facts become doubles, whose sums
-        cannot overflow; text that is no number fails the job.
+        Integers and decimals stay exact; those of 64 bits are added as decimals, which cannot
+        overflow. Other facts become doubles, and text that is no number fails the job.
         """
         self.validate(rows.schema)
         fact, fact_type = field_column(self.fact), field_type(rows.schema, self.fact)
-        if not isinstance(fact_type, _EXACTLY_SUMMED):
+        if isinstance(fact_type, LongType) and self.measure in ("sum", "avg"):
+            fact = fact.cast("decimal(38,0)")
+        elif not isinstance(fact_type, (IntegralType, DecimalType)):
             fact = F.when(fact.isNotNull(), fact_to_double(fact, fact_type))
         labelled = [field_column(path).alias(name) for path, name in zip(self.paths, self.columns)]
         return rows.select(*labelled, fact.alias(FACT_VALUE), *extra)

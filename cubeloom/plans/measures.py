@@ -63,6 +63,14 @@ def last_fact(name: str, fact: Column | str, order_by: Column | str) -> list[Mea
     ]
 
 
+def mean(name: str, fact: Column | str) -> list[Measure]:
+    """The mean of the fact, null if there is none, after the total and count that it merges by."""
+    parts = [total(f"{name}_total", fact), value_count(f"{name}_count", fact)]
+    over_rows = F.try_divide(parts[0].over_rows.cast("double"), parts[1].over_rows)
+    over_cells = F.try_divide(parts[0].over_cells.cast("double"), parts[1].over_cells)
+    return [*parts, Measure(name, over_rows, over_cells)]
+
+
 def average(total_name: str, count_name: str) -> Column:
     """The mean of a cell that holds a ``total`` and a ``value_count``; null without values."""
     return F.try_divide(F.col(total_name).cast("double"), F.col(count_name))

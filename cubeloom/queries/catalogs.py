@@ -1,8 +1,11 @@
 """Cuboids driven by the stored definitions and saved conditions."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cubeloom.jobs.catalogs import run_definitions, run_document_conditions, run_row_conditions
+from cubeloom.plans.definition import MEASURES
 from cubeloom.queries.tables import SHAPE_CUBE, SHAPE_DOCUMENT_CUBE, read_table
 from cubeloom.sources.folder import Folder
 from cubeloom.workspace import scratch_path
@@ -10,13 +13,12 @@ from cubeloom.workspace import scratch_path
 
 def materialize_defined_cuboids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the cuboid of every valid stored definition and report the others."""
-    sources = {name: read_table(spark, data_dir, name) for name in ("home_sales", "shape_results")}
-    return run_definitions(
-        catalog=read_table(spark, data_dir, "cube_definitions"),
-        sources=sources,
-        target=Folder(spark, scratch_path(spark, "cuboids")),
-        rejects=Folder(spark, scratch_path(spark, "rejected-definitions")),
-    )
+    return _defined_cells(spark, data_dir, "cube_definitions", ["sum"]).drop("measure")
+
+
+def materialize_defined_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same for definitions that may also ask for a count, minimum, maximum or average."""
+    return _defined_cells(spark, data_dir, "measure_definitions", MEASURES)
 
 
 def materialize_saved_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,9 +35,31 @@ def materialize_saved_conditions(spark: SparkSession, data_dir: str) -> DataFram
 
 def cuboid_under_any_condition(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same on the schemaless export, where a condition also sees into arrays."""
+    return _document_cells(spark, data_dir, "saved_conditions", "shape_json_lines")
+
+
+def cuboid_under_document_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same on the rougher export, under conditions that use every kind of test."""
+    return _document_cells(spark, data_dir, "document_conditions", "shape_dump_lines")
+
+
+def _defined_cells(
+    spark: SparkSession, data_dir: str, catalog: str, measures: Collection[str]
+) -> DataFrame:
+    sources = {name: read_table(spark, data_dir, name) for name in ("home_sales", "shape_results")}
+    return run_definitions(
+        catalog=read_table(spark, data_dir, catalog),
+        sources=sources,
+        target=Folder(spark, scratch_path(spark, "cuboids")),
+        rejects=Folder(spark, scratch_path(spark, "rejected-definitions")),
+        measures=measures,
+    )
+
+
+def _document_cells(spark: SparkSession, data_dir: str, catalog: str, export: str) -> DataFrame:
     cells = run_document_conditions(
-        catalog=read_table(spark, data_dir, "saved_conditions"),
-        lines=read_table(spark, data_dir, "shape_json_lines"),
+        catalog=read_table(spark, data_dir, catalog),
+        lines=read_table(spark, data_dir, export),
         definition=SHAPE_DOCUMENT_CUBE,
         target=Folder(spark, scratch_path(spark, "cuboids")),
         rejects=Folder(spark, scratch_path(spark, "rejected-conditions")),

@@ -1,11 +1,13 @@
 """Cubes, hierarchies and cuboids over derived dimensions."""
 
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cubeloom.functions.dates import written_day
+from cubeloom.jobs.star_schema import Lookup, build_star_cube
 from cubeloom.jobs.stored_cubes import StoredCube
 from cubeloom.operators import closed, holistic, iceberg, ordered, spatial
 from cubeloom.operators.cube import hierarchy, multi_valued_cube
@@ -23,6 +25,7 @@ from cubeloom.queries.tables import (
     WIDE_SALE_DIMENSIONS,
     read_sales,
     read_shapes,
+    read_table,
     sale_measures,
     shape_measures,
 )
@@ -267,3 +270,38 @@ FROM home_sales WHERE price > 0 AND sq__ft > 0 GROUP BY CUBE (city, type) HAVING
 
 def _tile_measures() -> list[Measure]:
     return [row_count("shape_count"), total("total_area", F.col("area").cast("double"))]
+
+
+def star_schema_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the cube of order lines by the customer's region and nation, order year and brand."""
+    table = partial(read_table, spark, data_dir)
+    region = Lookup(table("region"), "n_regionkey", "r_regionkey", {"region": F.col("r_name")})
+    nation = Lookup(
+        table("nation"), "c_nationkey", "n_nationkey", {"nation": F.col("n_name")}, [region]
+    )
+    customer = Lookup(table("customer"), "o_custkey", "c_custkey", further=[nation])
+    year = {"order_year": F.year("o_orderdate")}
+    lookups = [
+        Lookup(table("part"), "l_partkey", "p_partkey", {"brand": F.col("p_brand")}),
+        Lookup(table("orders"), "l_orderkey", "o_orderkey", year, [customer]),
+    ]
+    dimensions = ["region", "nation", "order_year", "brand"]
+    cuboids = [x for x in Lattice(dimensions).up_to(4) if "region" in x or "nation" not in x]
+    measures = [row_count("line_count"), total("fact_value", "l_extendedprice")]
+    stored = StoredCube(spark, scratch_path(spark, "cube"), dimensions, measures)
+    return build_star_cube(table("lineitem"), lookups, stored, cuboids)
+
+
+STAR_SCHEMA_CUBE_SQL = """
+SELECT grouping(region, nation, order_year, brand)::INT AS rolled_up,
+    region, nation, order_year, brand, count(*) AS line_count, sum(price) AS fact_value
+FROM (
+    SELECT r_name AS region, n_name AS nation, year(o_orderdate)::INT AS order_year,
+        p_brand AS brand, coalesce(l_extendedprice, 0) AS price
+    FROM lineitem
+    LEFT JOIN part ON l_partkey = p_partkey
+    LEFT JOIN orders ON l_orderkey = o_orderkey
+    LEFT JOIN customer ON o_custkey = c_custkey
+    LEFT JOIN nation ON c_nationkey = n_nationkey
+    LEFT JOIN region ON n_regionkey = r_regionkey)
+GROUP BY ROLLUP (region, nation), CUBE (order_year, brand) HAVING count(*) > 0"""

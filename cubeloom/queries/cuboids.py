@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cubeloom.functions import keys
-from cubeloom.jobs.cuboid_job import run_csv_cuboid_job, run_cuboid_job, run_json_cuboid_job
+from cubeloom.jobs.cuboid_job import (
+    run_csv_cuboid_job,
+    run_cuboid_job,
+    run_headed_csv_cuboid_job,
+    run_json_cuboid_job,
+)
 from cubeloom.operators import cells
 from cubeloom.operators.audit import cuboid_of_distinct
 from cubeloom.operators.cells import DOCUMENT_ID, KEY
@@ -14,8 +19,10 @@ from cubeloom.plans.measures import average, maximum, minimum, row_count, total,
 from cubeloom.queries import tables
 from cubeloom.queries.shared_sql import (
     CSV_LEDGER_SQL,
-    JSON_DOCUMENTS_SQL,
+    DECIMAL_TEXT_SQL,
+    JSON_CELLS_SQL,
     PRICE_TOTAL_SQL,
+    RECORD_FIELDS_SQL,
     SALE_FIELDS_SQL,
     SALE_KEY_SQL,
     SALE_MEASURES_SQL,
@@ -105,13 +112,9 @@ def materialize_cuboid_from_json(spark: SparkSession, data_dir: str) -> DataFram
 
 
 MATERIALIZE_CUBOID_FROM_JSON_SQL = f"""
-WITH texts AS (
-    SELECT fact, list_transform([doc -> '$.features.Area', doc -> '$.color', doc -> '$.h'],
-        lambda x: if(json_type(x) IN ('OBJECT', 'ARRAY'), json_normalize(x), x ->> '$')) AS t
-    FROM {JSON_DOCUMENTS_SQL} WHERE fact IS NOT NULL)
 SELECT t[1] AS area, t[2] AS color, t[3] AS h,
     concat(t[1], '$', t[2], '$', t[3], '$') AS dimensions, sum(fact) AS fact_value
-FROM texts GROUP BY ALL"""
+FROM {JSON_CELLS_SQL} WHERE fact IS NOT NULL GROUP BY ALL"""
 
 
 def materialize_cuboid_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,6 +135,36 @@ SELECT city, type, {SALE_KEY_SQL} AS dimensions, {PRICE_TOTAL_SQL}::DOUBLE AS fa
 FROM {CSV_LEDGER_SQL} WHERE status = 'loaded' GROUP BY ALL"""
 
 
+def materialize_cuboid_by_csv_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same with no schema: headers name the columns, and only prices are checked."""
+    stored = run_headed_csv_cuboid_job(
+        lines=read_table(spark, data_dir, "home_csv_lines"),
+        definition=SALES_CUBE,
+        target=VersionedTable(spark, scratch_path(spark, "cells")),
+        import_path=scratch_path(spark, "import"),
+        file="file_id",
+    )
+    keyed = cells.with_cell_key(stored, SALES_CUBE.columns)
+    return keyed.withColumnRenamed("row_count", "sale_count")
+
+
+MATERIALIZE_CUBOID_BY_CSV_HEADER_SQL = f"""
+WITH split AS (
+    SELECT *, list_transform({RECORD_FIELDS_SQL},
+        lambda x: nullif(if(x LIKE '"%', replace(x[2:-2], '""', '"'), x), '')) AS f
+    FROM home_csv_lines),
+headers AS (
+    SELECT file_id, line AS header, f AS names FROM split
+    QUALIFY line_id = min(line_id) OVER (PARTITION BY file_id)),
+sales AS (
+    SELECT f[list_position(names, 'city')] AS city, f[list_position(names, 'type')] AS type,
+        trim(f[list_position(names, 'price')], ' ') AS price
+    FROM split JOIN headers USING (file_id) WHERE line NOT IN ('', header) AND len(f) = len(names))
+SELECT city, type, concat(city, '$', type, '$') AS dimensions, count(*) AS sale_count,
+    sum(coalesce(price::DOUBLE, 0)) AS fact_value
+FROM sales WHERE price IS NULL OR regexp_full_match(price, {DECIMAL_TEXT_SQL}) GROUP BY ALL"""
+
+
 def rerun_cuboid_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the sales job twice into a target with older cells, and count the documents per key."""
     target = VersionedTable(spark, scratch_path(spark, "cells"))

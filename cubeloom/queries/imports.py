@@ -7,11 +7,16 @@ from cubeloom.functions.delimited import pair_value
 from cubeloom.functions.numbers import zero_if_null
 from cubeloom.operators.profile import profile_fields
 from cubeloom.plans.definition import FACT_VALUE
-from cubeloom.queries.shared_sql import CSV_LEDGER_SQL, JSON_DOCUMENTS_SQL, PAIR_VALUES_SQL
+from cubeloom.queries.shared_sql import (
+    CSV_LEDGER_SQL,
+    JSON_DOCUMENTS_SQL,
+    PAIR_VALUES_SQL,
+    RECORD_FIELDS_SQL,
+)
 from cubeloom.queries.tables import read_table, sale_schema
 from cubeloom.sources.csv_lines import check_csv_lines
 from cubeloom.sources.json_lines import DocumentField, check_documents, parse_lines, read_documents
-from cubeloom.sources.lines import LOADED, Import, good_records
+from cubeloom.sources.lines import LOADED, Import, verdicts
 from cubeloom.sources.pairs import check_pair_lines
 from cubeloom.workspace import scratch_path
 
@@ -77,15 +82,21 @@ SELECT path,
 FROM nodes WHERE path IS NOT NULL GROUP BY 1, 2"""
 
 
-def fact_to_double(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each usable document's y as a double, whether it is a number, numeric text or missing."""
-    parsed = parse_lines(read_table(spark, data_dir, "shape_json_lines"))
-    usable = check_documents(parsed, [_FACT]).where(F.col("status") == LOADED)
-    return usable.select("line_id", zero_if_null(f"record.{FACT_VALUE}").alias(FACT_VALUE))
+def fact_to_double(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Each line's y as a double, from a number, numeric text or nothing, or why it has none."""
+    parsed = parse_lines(read_table(spark, data_dir, "shape_json_lines").drop("file_id"))
+    fact = F.when(F.col("status") == LOADED, zero_if_null(FACT_VALUE))
+    return verdicts(check_documents(parsed, [_FACT]), strict).withColumn(FACT_VALUE, fact)
 
 
 FACT_TO_DOUBLE_SQL = f"""
-SELECT line_id, fact AS fact_value FROM {JSON_DOCUMENTS_SQL} WHERE fact IS NOT NULL"""
+SELECT line_id,
+    CASE WHEN doc IS NULL THEN 'malformed' WHEN fact IS NULL THEN 'mistyped' ELSE 'loaded' END
+        AS status,
+    CASE WHEN doc IS NULL THEN 'not one JSON object' WHEN fact IS NULL THEN 'y is no number' END
+        AS reason,
+    fact AS fact_value
+FROM {JSON_DOCUMENTS_SQL}"""
 
 
 def pair_value_to_int(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,10 +108,25 @@ def pair_value_to_int(spark: SparkSession, data_dir: str) -> DataFrame:
 PAIR_VALUE_TO_INT_SQL = f"SELECT line_id, fact_value FROM {PAIR_VALUES_SQL}"
 
 
-def scan_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys and values of the good staged lines."""
-    return good_records(check_pair_lines(read_table(spark, data_dir, "staged_pair_lines")))
+def scan_pairs(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Each staged line's key, which may be quoted, and value, or why it has none."""
+    lines = read_table(spark, data_dir, "staged_pair_lines").drop("file_id")
+    return verdicts(check_pair_lines(lines, quoted=True), strict)
 
 
 SCAN_PAIRS_SQL = f"""
-SELECT dimensions, fact_value FROM {PAIR_VALUES_SQL} WHERE fact_value IS NOT NULL"""
+WITH split AS (
+    SELECT line_id, line,
+        coalesce(if(line LIKE '"%', {RECORD_FIELDS_SQL}, NULL), string_split(line, ',')) AS f,
+        line LIKE '"%' AND {RECORD_FIELDS_SQL} IS NOT NULL AS is_quoted
+    FROM staged_pair_lines),
+parsed AS (
+    SELECT *, if(regexp_full_match(f[2], '[+-]?[0-9]+'), try_cast(f[2] AS INT), NULL) AS n
+    FROM split)
+SELECT line_id, if(n IS NULL, 'rejected', 'loaded') AS status,
+    CASE WHEN n IS NULL THEN if(',' IN line, 'value is no 32-bit integer', 'no value') END
+        AS reason,
+    CASE WHEN n IS NOT NULL THEN if(is_quoted, replace(f[1][2:-2], '""', '"'), f[1]) END
+        AS dimensions,
+    n AS fact_value
+FROM parsed"""

@@ -25,7 +25,7 @@ from cubeloom.queries.shared_sql import (
 )
 from cubeloom.queries.tables import SALES_CUBE, read_sales, read_table, sale_measures
 from cubeloom.sources.folder import Folder
-from cubeloom.sources.versioned import KeyedTable, VersionedTable
+from cubeloom.sources.versioned import VersionedTable
 from cubeloom.workspace import scratch_path
 
 _CELL = ["city", "type"]
@@ -74,9 +74,9 @@ def refresh_cuboid_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
     sales = read_sales(spark, data_dir).withColumn("sale_month", month)
     path, dimensions = scratch_path(spark, "monthly-cells"), ["sale_month", "city"]
     store = CellStore(spark, path, dimensions, sale_measures(), partition=F.year("sale_month"))
-    incremental.refresh(store, sales, "loaded_at", before="2024-07-01")
+    incremental.refresh(store, sales, "loaded_at", before="2024-07-01", row_id="sale_id")
     earlier = store.read()
-    incremental.refresh(store, sales, "loaded_at")
+    incremental.refresh(store, sales, "loaded_at", row_id="sale_id")
     return incremental.refresh_outcomes(earlier, store.read(), dimensions, "sale_count", "total")
 
 
@@ -93,7 +93,7 @@ def refresh_stored_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     measures = [*sale_measures(), maximum("price_max", "price")]
     stored = StoredCube(spark, scratch_path(spark, "cube"), ["state", "type", "beds"], measures)
     for before in ("2024-01-01", None):
-        incremental.refresh(stored, read_sales(spark, data_dir), "loaded_at", before)
+        incremental.refresh(stored, read_sales(spark, data_dir), "loaded_at", before, "sale_id")
     return stored.read()
 
 
@@ -106,7 +106,7 @@ FROM home_sales GROUP BY CUBE (state, type, beds) HAVING count(*) > 0"""
 def upsert_sale_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the change feed into the sales and read the merged table back."""
     return merge_edits(
-        table=KeyedTable(spark, scratch_path(spark, "sales"), ["sale_id"]),
+        path=scratch_path(spark, "sales"),
         records=read_sales(spark, data_dir),
         edits=read_table(spark, data_dir, "home_sale_edits"),
         feed=ChangeFeed("sale_id", list(tables.SALE_FIELDS)),
@@ -120,10 +120,10 @@ UPSERT_SALE_EDITS_SQL = f"SELECT * FROM {EDITED_SALES_SQL}"
 def maintain_cuboid_under_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the sales cuboid with its least and greatest prices, then apply the change feed."""
     measures = [*sale_measures(), minimum("price_min", "price"), maximum("price_max", "price")]
-    store = CellStore(spark, scratch_path(spark, "cells"), _CELL, measures)
-    maintained = EditedCuboid(store, "sale_count", read_sales(spark, data_dir), _PRICE_EDITS)
+    path, sales = scratch_path(spark, "cuboid"), read_sales(spark, data_dir)
+    maintained = EditedCuboid(path, _CELL, measures, sales, _PRICE_EDITS)
     maintained.apply(read_table(spark, data_dir, "home_sale_edits"))
-    return store.read()
+    return maintained.read()
 
 
 MAINTAIN_CUBOID_UNDER_EDITS_SQL = f"""

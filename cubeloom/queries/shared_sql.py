@@ -27,6 +27,9 @@ SELECT sale_id, {SALE_FIELDS_SQL}, edit_id FROM deciding WHERE op <> 'delete')""
 
 DECIMAL_TEXT_SQL = r"'[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?'"
 
+RECORD_FIELDS_SQL = r"""if(regexp_full_match(line || ',', '(("([^"]|"")*"|[^",\r\n]*),)+'),
+    regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^",\r\n]*),', 1), NULL)"""
+
 CSV_LEDGER_SQL = rf"""(
 WITH split AS (
     SELECT line_id, line, list_transform(
@@ -61,6 +64,11 @@ FROM (
     SELECT line_id, if(json_valid(line) AND ltrim(line) LIKE '{{%', line, NULL)::JSON AS doc
     FROM shape_json_lines))"""
 
+JSON_CELLS_SQL = f"""(
+SELECT line_id, fact, list_transform([doc -> '$.features.Area', doc -> '$.color', doc -> '$.h'],
+    lambda x: if(json_type(x) IN ('OBJECT', 'ARRAY'), json_normalize(x), x ->> '$')) AS t
+FROM {JSON_DOCUMENTS_SQL})"""
+
 PAIR_VALUES_SQL = """(
 SELECT line_id, split_part(line, ',', 1) AS dimensions,
     CASE WHEN regexp_full_match(split_part(line, ',', 2), '[+-]?[0-9]+')

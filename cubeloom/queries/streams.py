@@ -136,11 +136,11 @@ def stream_edits_cuboid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep sales by state, city and type right while the change feed arrives."""
     dimensions = ["state", "city", "type"]
     feed = ChangeFeed("sale_id", [*dimensions, "price"])
-    store = CellStore(spark, scratch_path(spark, "cells"), dimensions, sale_measures())
-    edited = EditedCuboid(store, "sale_count", read_sales(spark, data_dir), feed)
+    path, sales = scratch_path(spark, "cuboid"), read_sales(spark, data_dir)
+    edited = EditedCuboid(path, dimensions, sale_measures(), sales, feed)
     edits = read_table(spark, data_dir, "home_sale_edits")
     replay_rows(edits, "sent_at", lambda rows, run: cuboids.keep_edited_cuboid(rows, edited, run))
-    return store.read()
+    return edited.read()
 
 
 STREAM_EDITS_CUBOID_SQL = f"""

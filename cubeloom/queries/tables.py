@@ -25,6 +25,8 @@ SALE_FIELDS = {
 
 _SALE = ", ".join(f"{name} {data_type}" for name, data_type in SALE_FIELDS.items())
 _LINES = "line_id bigint, file_id bigint, line string"
+_DEFINITIONS = "cube_id bigint, source_table string, definition_xml string"
+_CONDITIONS = "condition_id bigint, condition_text string"
 
 SCHEMAS = {
     "shape_results": """
@@ -41,8 +43,17 @@ SCHEMAS = {
         edited_at timestamp_ntz, sent_at timestamp_ntz""",
     "staged_pair_lines": _LINES,
     "stored_cells": "cell_id bigint, dimensions string, fact_value double, stored_at timestamp_ntz",
-    "cube_definitions": "cube_id bigint, source_table string, definition_xml string",
-    "saved_conditions": "condition_id bigint, condition_text string",
+    "shape_dump_lines": _LINES,
+    "cube_definitions": _DEFINITIONS,
+    "measure_definitions": _DEFINITIONS,
+    "saved_conditions": _CONDITIONS,
+    "document_conditions": _CONDITIONS,
+    "lineitem": "l_orderkey bigint, l_partkey bigint, l_extendedprice double",
+    "orders": "o_orderkey bigint, o_custkey bigint, o_orderdate timestamp_ntz",
+    "customer": "c_custkey bigint, c_nationkey int",
+    "nation": "n_nationkey int, n_name string, n_regionkey int",
+    "region": "r_regionkey int, r_name string",
+    "part": "p_partkey bigint, p_brand string",
 }
 
 SHAPE_CUBE = CubeDefinition.of(["features.area", "color", "h"], "y")

@@ -1,6 +1,7 @@
 """Last facts, staged pairs and totals."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cubeloom.jobs import totals_job
 from cubeloom.jobs.cuboid_job import run_cuboid_job
@@ -8,6 +9,7 @@ from cubeloom.operators import cuboid, last_facts
 from cubeloom.plans.definition import CubeDefinition
 from cubeloom.queries.shared_sql import (
     FLAT_SHAPES_SQL,
+    JSON_CELLS_SQL,
     LAST_PRICES_SQL,
     PAIR_VALUES_SQL,
     PRICE_TOTAL_SQL,
@@ -15,6 +17,7 @@ from cubeloom.queries.shared_sql import (
 from cubeloom.queries.tables import (
     SALES_CUBE,
     SALES_PAIRS,
+    SHAPE_DOCUMENT_CUBE,
     read_sales,
     read_shapes,
     read_table,
@@ -59,6 +62,21 @@ SELECT 'total_sum' AS label, sum(fact_value)::BIGINT AS total
 FROM {LAST_PRICES_SQL} HAVING count(*) > 0"""
 
 
+def total_of_last_facts_from_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The totals job on the schemaless export: the sum of each cell's last y in line order."""
+    lines = read_table(spark, data_dir, "shape_json_lines")
+    paths = [scratch_path(spark, purpose) for purpose in ("pairs", "total", "import")]
+    return totals_job.run_json_totals_job(lines, SHAPE_DOCUMENT_CUBE, *paths)
+
+
+TOTAL_OF_LAST_FACTS_FROM_JSON_SQL = f"""
+WITH lines AS {JSON_CELLS_SQL}
+SELECT 'total_sum' AS label, sum(fact) AS total, count(*) AS pairs,
+    (SELECT count(*) FROM lines WHERE fact IS NULL) AS bad_lines
+FROM (SELECT arg_max(fact, line_id) AS fact FROM lines WHERE fact IS NOT NULL GROUP BY t)
+HAVING pairs > 0"""
+
+
 def stage_last_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the last price of every address as pairs and read them back."""
     definition, staging = CubeDefinition.of(_ADDRESS, "price"), scratch_path(spark, "pairs")
@@ -98,6 +116,31 @@ SELECT 'total_sum' AS label, sum(fact_value)::BIGINT AS total, count(fact_value)
 FROM {PAIR_VALUES_SQL} HAVING good_lines > 0"""
 
 
+def check_staged_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the totals job before July 2024 and again now, then check both by the pairs."""
+    sales, definition = read_sales(spark, data_dir), CubeDefinition.of(_ADDRESS, "price")
+    runs = {"earlier": sales.where(F.col("loaded_at") < "2024-07-01"), "latest": sales}
+    staging, outputs = scratch_path(spark, "pairs"), scratch_path(spark, "totals")
+    for name, rows in runs.items():
+        totals_job.run_totals_job(rows, definition, "sale_id", staging, f"{outputs}/{name}")
+    checks = {x: totals_job.check_staged_total(spark, staging, f"{outputs}/{x}") for x in runs}
+    earlier, latest = [x.select(F.lit(name).alias("run_name"), "*") for name, x in checks.items()]
+    return earlier.union(latest)
+
+
+CHECK_STAGED_TOTAL_SQL = """
+WITH cells AS (
+    SELECT arg_max(coalesce(price, 0), sale_id) AS latest,
+        arg_max(coalesce(price, 0), sale_id) FILTER (loaded_at < '2024-07-01') AS earlier
+    FROM home_sales GROUP BY type, city, street),
+runs AS (
+    SELECT unnest(['earlier', 'latest']) AS run_name, count(*) AS pairs,
+        sum(latest)::BIGINT AS staged_total,
+        unnest([sum(earlier), sum(latest)])::BIGINT AS stored_total
+    FROM cells HAVING pairs > 0)
+SELECT *, staged_total - stored_total AS difference, (difference = 0) IS TRUE AS agrees FROM runs"""
+
+
 def reconcile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run both jobs on the sales and check what they stored against fresh sums."""
     source = table_folder(spark, data_dir, "home_sales")

@@ -7,7 +7,9 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.cubeloom.broadcastBytes"
 WINDOW_ROWS = "spark.cubeloom.windowRows"
-BUCKET_BYTES = "spark.cubeloom.bucketBytes"
+SMALL_TABLE_BYTES = "spark.cubeloom.smallTableBytes"
+BATCH_BYTES = "spark.cubeloom.batchBytes"
+CATALOG_GROUP = "spark.cubeloom.catalogGroup"
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -20,6 +22,16 @@ def window_rows(spark: SparkSession) -> int:
     return max(2, int(spark.conf.get(WINDOW_ROWS, "65536")))
 
 
-def bucket_bytes(spark: SparkSession) -> int:
-    """The stored size beyond which a keyed table doubles its number of buckets."""
-    return max(1, int(spark.conf.get(BUCKET_BYTES, str(128 * 1024 * 1024))))
+def small_table_bytes(spark: SparkSession) -> int:
+    """The stored size up to which a table is read or rewritten whole rather than in parts."""
+    return int(spark.conf.get(SMALL_TABLE_BYTES, str(16 * 1024 * 1024)))
+
+
+def batch_bytes(spark: SparkSession) -> int:
+    """The bytes of arriving files that one micro-batch takes; it always takes at least one file."""
+    return int(spark.conf.get(BATCH_BYTES, str(16 * 1024**3)))
+
+
+def catalog_group(spark: SparkSession) -> int:
+    """How many entries of a catalog share a plan; each takes a bit of one 64-bit number."""
+    return min(max(1, int(spark.conf.get(CATALOG_GROUP, "32"))), 63)

@@ -1,4 +1,4 @@
-"""CSV lines checked against a declared schema."""
+"""CSV lines checked against a declared schema, or against the header of their own file."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,7 +6,9 @@ from pyspark.sql.types import FractionalType, IntegralType, StringType, StructFi
 
 from cubeloom.functions.delimited import field_text, record_fields
 from cubeloom.functions.numbers import finite, parse_decimal, parse_integer
+from cubeloom.operators.joins import lookup
 from cubeloom.sources.lines import LOADED, checked_lines, locators_of
+from cubeloom.workspace import checkpoint
 
 SKIPPED, REJECTED = "skipped", "rejected"
 
@@ -41,6 +43,55 @@ def check_csv_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     return checked_lines(judged, locators_of(lines), status, F.col("_reason"), record)
 
 
+def check_headed_lines(lines: DataFrame, file: str, fact: str) -> DataFrame:
+    """Check each line against its header: the line with the lowest ``line_id`` of its ``file``.
+
+    A record is the header's ``names`` and the line's ``values``, as text with empty fields null.
+    Empty lines and repeats of the header are skipped. A line is rejected if it or its header has
+    broken quoting, if their numbers of fields differ, or if its ``fact`` is no number.
+    """
+    line, fields, names = F.col("line"), F.col("_fields"), F.col("names")
+    headers = lines.groupBy(file).agg(F.min_by("line", "line_id").alias("_header"))
+    headers = headers.withColumn("names", F.transform(record_fields(F.col("_header")), field_text))
+    parsed = (
+        lookup(lines, checkpoint(headers), [file], spread_by=["line_id"])
+        .withColumn("_fields", record_fields(line))
+        .withColumn("values", F.transform(fields, field_text))
+    )
+    skipped = (line == "") | (line == F.col("_header"))
+    miscount = F.format_string("%d fields instead of %d", F.size(fields), F.size(names))
+    reason = (
+        F.when(skipped, None)
+        .when(names.isNull(), "broken quoting in the header")
+        .when(fields.isNull(), "broken quoting")
+        .when(F.size(fields) != F.size(names), miscount)
+        .when(named_text(fact).isNotNull() & named_number(fact).isNull(), f"{fact} is no number")
+    )
+    status = F.when(skipped, SKIPPED).when(F.col("_reason").isNull(), LOADED).otherwise(REJECTED)
+    judged, record = parsed.withColumn("_reason", reason), F.struct("names", "values")
+    return checked_lines(judged, locators_of(lines), status, F.col("_reason"), record)
+
+
+def named_text(name: Column | str) -> Column:
+    """In records of ``check_headed_lines``, the first column of exactly this name, or null."""
+    return F.get("values", (F.array_position("names", name) - 1).cast("int"))
+
+
+def named_number(name: Column | str) -> Column:
+    """``named_text`` as a double; null unless it is a decimal number, outer spaces aside."""
+    return parse_decimal(F.trim(named_text(name)))
+
+
+def named_document() -> Column:
+    """Such a record as a document that conditions can test, with numbers where text reads so."""
+
+    def value_of(name: Column) -> Column:
+        return F.coalesce(named_number(name).cast("variant"), named_text(name).cast("variant"))
+
+    names = F.array_distinct(F.array_compact("names"))
+    return F.to_variant_object(F.map_from_arrays(names, F.transform(names, value_of)))
+
+
 def _typed(text: Column, column: StructField) -> Column:
     if isinstance(column.dataType, IntegralType):
         return parse_integer(text, column.dataType)

@@ -1,10 +1,12 @@
 """A plain folder of files in any format that Spark has a data source for."""
 
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from cubeloom import settings
 from cubeloom.errors import StorageError
 from cubeloom.sources.files import Files
 
@@ -19,9 +21,11 @@ CSV_QUOTING = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+_COMPLETE, _RUN = "_COMPLETE", "_run-"
+
 
 class Folder:
-    """The place and format of a collection. It is read, created or appended to, never cleared.
+    """The place and format of a collection. No way of writing to it deletes anything.
 
     Without a ``schema``, reading uses that of the rows last written here, or infers one.
     """
@@ -59,7 +63,9 @@ class Folder:
         return self.spark.read.load(self.path, self.format, self.schema, **self._read_options())
 
     def watch(self, **options: str) -> DataFrame:
-        """The rows of files as they arrive anywhere below the folder, as a stream."""
+        """The rows of files as they arrive anywhere below the folder, in bounded batches."""
+        if "maxFilesPerTrigger" not in options:
+            options.setdefault("maxBytesPerTrigger", str(settings.batch_bytes(self.spark)))
         options = {**self._read_options(), "recursiveFileLookup": "true", **options}
         return self.spark.readStream.load(self.path, self.format, self.schema, **options)
 
@@ -68,9 +74,32 @@ class Folder:
         self.require_absent()
         self._write(rows, "errorifexists", partition_by)
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Add ``rows`` as new files."""
-        self._write(rows, "append", ())
+        self._write(rows, "append", partition_by)
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Make ``rows`` all that a plain read of the folder sees.
+
+        They are first written to a subfolder that readers skip, so a failed job leaves the earlier
+        rows. Then the two sets of files trade places, and the earlier ones stay in that subfolder.
+        """
+        files, run = Files(self.spark, self.path), f"{self.path}/{_RUN}{uuid.uuid4().hex}"
+        Folder(self.spark, f"{run}/new", self.format, self.options).create(rows)
+        earlier = [name for name in files.names(self.path) if not name.startswith(_RUN)]
+        for name in sorted(earlier, key=lambda name: name != _COMPLETE):
+            files.move(f"{self.path}/{name}", f"{run}/earlier/{name}")
+        for name in files.names(f"{run}/new"):
+            files.move(f"{run}/new/{name}", f"{self.path}/{name}")
+        files.publish_text(f"{self.path}/{_COMPLETE}", "")
+
+    def require_complete(self) -> None:
+        """Refuse a folder that is missing, or in which an ``overwrite`` stopped half way."""
+        if not self.exists():
+            raise StorageError(f"{self.path} does not exist")
+        names = Files(self.spark, self.path).names(self.path)
+        if _COMPLETE not in names and any(name.startswith(_RUN) for name in names):
+            raise StorageError(f"the last write to {self.path} did not finish")
 
     def _write(self, rows: DataFrame, mode: str, partition_by: Sequence[str]) -> None:
         rows.write.save(self.path, self.format, mode, list(partition_by) or None, **self.options)

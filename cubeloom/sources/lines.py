@@ -55,9 +55,9 @@ def locators_of(lines: DataFrame) -> list[str]:
     return [name for name in lines.columns if name != "line"]
 
 
-def good_records(checked: DataFrame) -> DataFrame:
-    """The typed rows of the lines that were loaded."""
-    return checked.where(F.col("status") == LOADED).select("record.*")
+def good_records(checked: DataFrame, *extra: Column) -> DataFrame:
+    """The typed rows of the lines that were loaded, with ``extra`` columns from their locators."""
+    return checked.where(F.col("status") == LOADED).select("record.*", *extra)
 
 
 def bad_lines(checked: DataFrame) -> DataFrame:
@@ -72,6 +72,16 @@ def require_no_bad_lines(checked: DataFrame) -> None:
         raise BadLineError(", ".join(f"{name}: {x}" for name, x in example.asDict().items()))
 
 
+def verdicts(checked: DataFrame, strict: bool = False) -> DataFrame:
+    """Every line with its status, and its values or the reason why it has none.
+
+    If ``strict``, a bad line raises ``BadLineError`` instead.
+    """
+    if strict:
+        require_no_bad_lines(checked)
+    return checked.select(*checked.drop("line", "record").columns, "record.*")
+
+
 @dataclass(frozen=True)
 class Import:
     """Checked lines stored by status, so the typed table and the quarantine read apart."""
@@ -87,9 +97,9 @@ class Import:
         folder.create(checked, partition_by=["status"])
         return cls(folder)
 
-    def table(self) -> DataFrame:
-        """The typed rows."""
-        return good_records(self.folder.read())
+    def table(self, *extra: Column) -> DataFrame:
+        """The typed rows, as ``good_records`` gives them."""
+        return good_records(self.folder.read(), *extra)
 
     def quarantine(self) -> DataFrame:
         """The refused lines."""

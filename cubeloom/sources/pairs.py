@@ -3,66 +3,66 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cubeloom.errors import StorageError
-from cubeloom.functions.delimited import pair_value, quoted_if_needed
+from cubeloom.functions.delimited import field_text, pair_value, quoted_if_needed, record_fields
+from cubeloom.functions.numbers import parse_integer
 from cubeloom.plans.definition import FACT_VALUE
 from cubeloom.sources.csv_lines import REJECTED
-from cubeloom.sources.folder import CSV_QUOTING, STRICT_READING, Folder
+from cubeloom.sources.folder import CSV_QUOTING, Folder
 from cubeloom.sources.lines import LOADED, checked_lines, locators_of
-from cubeloom.sources.versioned import VersionedTable
 
 PAIR_SCHEMA = "dimensions string, fact_value bigint"
 TOTAL_SCHEMA = "label string, total bigint"
 
-# Keys may hold line breaks. Each writing task makes its own file, so reading stays parallel.
+# Keys may hold line breaks, so a file cannot be split. Short files keep reading parallel.
 _PAIR_FORMAT = {**CSV_QUOTING, "multiLine": "true", "lineSep": "\n"}
+_LINE_FORMAT = {"lineSep": "\n", "maxRecordsPerFile": "1000000"}
 
 
-def total_folder(spark: SparkSession, path: str) -> Folder:
+def total_folder(spark: SparkSession, path: str, value_type: str = "bigint") -> Folder:
     """A folder whose one line is a label, a tab and a total."""
-    return Folder(spark, path, "csv", {"sep": "\t"}, TOTAL_SCHEMA)
+    return Folder(spark, path, "csv", {"sep": "\t"}, TOTAL_SCHEMA.replace("bigint", value_type))
+
+
+def staging_area(spark: SparkSession, path: str) -> Folder:
+    """The staged files as lines of text."""
+    return Folder(spark, path, "text", _LINE_FORMAT, "line string")
 
 
 def write_pairs(pairs: DataFrame, staging_path: str) -> None:
     """Overwrite the staged pairs with headerless lines; a failed write leaves the earlier ones."""
     key, value = quoted_if_needed(F.col("dimensions")), F.col(FACT_VALUE).cast("string")
     lines = pairs.select(F.concat_ws(",", key, value).alias("line"))
-    staging_area(pairs.sparkSession, staging_path).replace(lines)
-
+    staging_area(pairs.sparkSession, staging_path).overwrite(lines)
 
-def read_pairs(spark: SparkSession, staging_path: str) -> DataFrame:
-    """The staged pairs as they were written."""
-    staging = staging_area(spark, staging_path)
-    if not staging.exists():
-        raise StorageError(f"nothing is staged in {staging_path}")
-    return read_pair_files(spark, staging.folders())
 
-
-def read_pair_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Headerless pair files with quoted keys; a bad or missing value fails the job."""
-    rows = spark.read.load(paths, "csv", PAIR_SCHEMA, **STRICT_READING, **_PAIR_FORMAT)
+def read_pairs(spark: SparkSession, staging_path: str, value_type: str = "bigint") -> DataFrame:
+    """Headerless pair files with quoted keys; a missing folder or a bad value fails the job."""
+    schema = PAIR_SCHEMA.replace("bigint", value_type)
+    staged = Folder(spark, staging_path, "csv", _PAIR_FORMAT, schema)
+    staged.require_complete()
     value = F.coalesce(FACT_VALUE, F.raise_error("a staged pair has no value"))
     key = F.coalesce("dimensions", F.lit(""))
-    return rows.select(key.alias("dimensions"), value.alias(FACT_VALUE))
-
-
-def staging_area(spark: SparkSession, path: str) -> VersionedTable:
-    """The staged files as lines of text."""
-    return VersionedTable(spark, path, "text", {"lineSep": "\n"})
+    return staged.read().select(key.alias("dimensions"), value.alias(FACT_VALUE))
 
 
-def check_pair_lines(lines: DataFrame) -> DataFrame:
-    """Check a line table of pairs that were staged without quoting.
+def check_pair_lines(lines: DataFrame, quoted: bool = False) -> DataFrame:
+    """Check a line table of pairs, whose second field must be a 32-bit integer.
 
-    Every comma splits, and the second field must be a 32-bit integer. Further fields are ignored.
+    Further fields are ignored. Every comma splits, unless keys may be ``quoted`` and the line is a
+    well-formed CSV record.
     """
     line, value = F.col("line"), F.col("_value")
+    key, number = F.substring_index(line, ",", 1), pair_value(line)
+    if quoted:
+        fields = F.when(line.startswith('"'), record_fields(line))
+        key = F.nvl2(fields, F.coalesce(field_text(F.get(fields, 0)), F.lit("")), key)
+        number = F.nvl2(fields, parse_integer(F.get(fields, 1)), number)
     reason = (
         F.when(value.isNotNull(), None)
         .when(line.contains(","), "value is no 32-bit integer")
         .otherwise("no value")
     )
     status = F.when(value.isNull(), REJECTED).otherwise(LOADED)
-    record = F.struct(F.substring_index(line, ",", 1).alias("dimensions"), value.alias(FACT_VALUE))
-    parsed = lines.withColumn("_value", pair_value(line))
+    record = F.struct(key.alias("dimensions"), value.alias(FACT_VALUE))
+    parsed = lines.withColumn("_value", number)
     return checked_lines(parsed, locators_of(lines), status, reason, record)

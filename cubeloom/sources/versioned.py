@@ -8,15 +8,14 @@ on what they cover. Nothing is ever deleted. A table has one writer at a time.
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import asdict, dataclass, field, replace
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cubeloom import settings
 from cubeloom.errors import StorageError
 from cubeloom.sources.files import Files
 from cubeloom.sources.folder import STRICT_READING
@@ -28,7 +27,6 @@ Combine = Callable[[DataFrame, DataFrame], DataFrame]
 _PART = "table_partition"
 _WHOLE_TABLE = "all"
 _NO_LABEL = "none"
-_MOST_BUCKETS = 8192
 
 
 @dataclass(frozen=True)
@@ -38,6 +36,7 @@ class _Version:
     partitioning: str | None = None
     schema: dict | None = None
     folders: dict[str, list[str]] = field(default_factory=dict)
+    sizes: dict[str, int] = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
 
 
@@ -82,7 +81,7 @@ class VersionedTable:
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return self.version > 0
+        return self._current.schema is not None
 
     def partitions(self) -> list[str]:
         """The labels of the partitions that the table has."""
@@ -105,7 +104,8 @@ class VersionedTable:
 
     def size(self, partitions: Collection[str] | None = None) -> int:
         """The stored bytes of the current rows, or of some partitions."""
-        return sum(map(self._files.size, self.folders(partitions)))
+        sizes = self._current.sizes.items()
+        return sum(size for label, size in sizes if partitions is None or label in partitions)
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, or those of some partitions. Later writes do not change the result."""
@@ -130,9 +130,15 @@ class VersionedTable:
         """Leave out ``partitions`` and add ``rows`` in one step."""
         self._commit(rows, partitions, self.notes | notes)
 
-    def put_partition(self, label: str, rows: DataFrame, **notes) -> None:
-        """Make ``rows``, which need no sorting out, the partition ``label``."""
-        self._commit(rows, [label], self.notes | notes, label)
+    def put_partition(
+        self, label: str, rows: DataFrame, replaced: Collection[str] = (), **notes
+    ) -> None:
+        """Make ``rows``, which need no sorting out, the partition ``label`` in place of others."""
+        self._commit(rows, [label, *replaced], self.notes | notes, label)
+
+    def revert(self, version: int) -> None:
+        """Read, and base the next write on, an earlier version; 0 is the table before any write."""
+        self._current = replace(self._load(version), number=self.version)
 
     def merge(self, changes: DataFrame, combine: Combine, **notes) -> None:
         """Rewrite only the partitions that ``changes`` fall in, as ``combine(stored, changes)``."""
@@ -154,14 +160,17 @@ class VersionedTable:
         folders = {each: list(names) for each, names in current if each not in replaced}
         if folders:
             self._require_same_layout(rows)
+        sizes = {each: self._current.sizes.get(each, 0) for each in folders}
         for each, name in self._write(rows, label).items():
             folders.setdefault(each, []).append(name)
+            sizes[each] = sizes.get(each, 0) + self._files.size(f"{self.path}/data/{name}")
         version = _Version(
             number=self.version + 1,
             format=self.format,
             partitioning=self._partitioning,
             schema=rows.schema.toNullable().jsonValue(),
             folders=folders,
+            sizes=sizes,
             notes=notes,
         )
         self._files.publish_text(self._version_file(version.number), json.dumps(asdict(version)))
@@ -189,48 +198,12 @@ class VersionedTable:
     def _latest_version(self) -> _Version:
         names = self._files.names(f"{self.path}/versions")
         numbers = [int(name.removesuffix(".json")) for name in names if name[0].isdigit()]
-        if not numbers:
+        return self._load(max(numbers, default=0))
+
+    def _load(self, number: int) -> _Version:
+        if not number:
             return _Version()
-        return _Version(**json.loads(self._files.read_bytes(self._version_file(max(numbers)))))
+        return _Version(**json.loads(self._files.read_bytes(self._version_file(number))))
 
     def _version_file(self, number: int) -> str:
         return f"{self.path}/versions/{number:010d}.json"
-
-
-class KeyedTable(VersionedTable):
-    """A versioned table without a natural partition, split into hash buckets of its ``keys``.
-
-    It starts as one bucket and is split further by the merge that finds it has outgrown them. So
-    a change to a few keys rewrites only a small part of a large table.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
-        super().__init__(spark, path)
-        self._keys = list(keys)
-        self._use_buckets(self.buckets)
-
-    @property
-    def buckets(self) -> int:
-        """How many buckets the table has now."""
-        return self.notes.get("buckets", 1)
-
-    def merge(self, changes: DataFrame, combine: Combine, **notes) -> None:
-        needed = self._buckets_needed()
-        if needed <= self.buckets:
-            super().merge(changes, combine, **notes)
-            return
-        self._use_buckets(needed)
-        try:
-            self.replace(combine(self.read(), changes), buckets=needed, **notes)
-        finally:
-            self._use_buckets(self.buckets)
-
-    def _buckets_needed(self) -> int:
-        if self.buckets == _MOST_BUCKETS:
-            return _MOST_BUCKETS
-        full_buckets = self.size() // settings.bucket_bytes(self.spark)
-        return min(1 << full_buckets.bit_length(), _MOST_BUCKETS)
-
-    def _use_buckets(self, count: int) -> None:
-        bucket = F.pmod(F.xxhash64(F.lit(0), *self._keys), F.lit(count))
-        self._partition_by(bucket if count > 1 else None)

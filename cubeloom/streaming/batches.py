@@ -1,9 +1,11 @@
 """Running a function on each micro-batch so that its writes happen exactly once."""
 
+import json
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -25,7 +27,10 @@ _LARGE_STATE = {
 
 @dataclass(frozen=True)
 class Batch:
-    """One micro-batch. After a failure Spark hands over the same one again, under its number."""
+    """One micro-batch. After a failure Spark hands over the same one again, under its number.
+
+    ``stream`` is the id that Spark keeps in the checkpoint, so a lost checkpoint gives another.
+    """
 
     rows: DataFrame
     stream: str
@@ -34,13 +39,17 @@ class Batch:
     def write_once(
         self, table: VersionedTable, write: Callable[..., None], rows: DataFrame
     ) -> None:
-        """Call ``write(rows, **notes)`` unless ``table`` has recorded this batch already."""
-        progress = table.notes.get("last_batches", {})
-        last = progress.get(self.stream, -1)
+        """Call ``write(rows, **notes)`` unless ``table`` has recorded this batch already.
+
+        A table belongs to one stream: what another has added cannot be told from its numbers.
+        """
+        stream, last = table.notes.get("last_batch", (self.stream, -1))
+        if stream != self.stream:
+            raise StorageError(f"{table.path} was written under another checkpoint")
         if last > self.number:
-            raise StorageError(f"{table.path} is ahead of the checkpoint in {self.stream}")
+            raise StorageError(f"{table.path} is ahead of its stream's checkpoint")
         if last < self.number:
-            write(rows, last_batches={**progress, self.stream: self.number})
+            write(rows, last_batch=(self.stream, self.number))
         else:
             self._skip()
 
@@ -68,11 +77,17 @@ class StreamRun:
 
     def start(self, stream: DataFrame, handle: Callable[[Batch], None]) -> StreamingQuery:
         """Start the stream, or resume it from its checkpoint."""
+        files = Files(stream.sparkSession, self.checkpoint_path)
+
+        @cache
+        def stream_id() -> str:
+            return json.loads(files.read_bytes(f"{self.checkpoint_path}/metadata"))["id"]
+
         writer = (
             stream.writeStream.outputMode("update")
             .option("checkpointLocation", self.checkpoint_path)
             .trigger(**self.trigger)
-            .foreachBatch(lambda rows, number: handle(Batch(rows, self.checkpoint_path, number)))
+            .foreachBatch(lambda rows, number: handle(Batch(rows, stream_id(), number)))
         )
         with _defaults(stream.sparkSession, _LARGE_STATE):
             return writer.start()

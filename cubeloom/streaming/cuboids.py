@@ -1,7 +1,7 @@
 """Streaming jobs. Each takes a streaming DataFrame and returns the started query.
 
 Cells never expire, so keeping them in Spark's state store would only duplicate the target. Each
-batch is instead aggregated on its own and folded into the partitions of the target it touches.
+batch is instead aggregated on its own, and its cells are added to the target.
 """
 
 import datetime

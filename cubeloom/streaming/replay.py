@@ -21,10 +21,14 @@ _DELIVERY = "delivery"
 
 
 def replay_rows(rows: DataFrame, arrival: str, job: Job, deliveries: int = DELIVERIES) -> None:
-    """Deliver ``rows`` as files in order of ``arrival``, restarting ``job`` for each delivery."""
+    """Deliver ``rows`` as files in order of ``arrival``, restarting ``job`` for each delivery.
+
+    A delivery is read in as many batches as the setting ``spark.cubeloom.batchBytes`` makes of it.
+    """
     path = scratch_path(rows.sparkSession, "replay")
     inbox = Folder(rows.sparkSession, f"{path}/inbox", schema=rows.schema)
-    numbered = rows.withColumn(_DELIVERY, _delivery_number(rows, arrival, deliveries))
+    cuts = rows.agg(_cuts(arrival, deliveries)).first()[0]
+    numbered = rows.withColumn(_DELIVERY, _delivery_number(rows, arrival, cuts))
     _deliver(numbered, [_DELIVERY], path, inbox, lambda run: job(inbox.watch(), run))
 
 
@@ -35,17 +39,20 @@ def replay_text_files(lines: DataFrame, file: str, job: Job, deliveries: int = D
     token separates the lines instead, so that each arrives whole.
     """
     spark, path = lines.sparkSession, scratch_path(lines.sparkSession, "replay")
-    plain = lines.where(F.col("line").contains("\n")).isEmpty()
-    inbox = Folder(spark, f"{path}/inbox", "text", {"lineSep": "\n" if plain else uuid.uuid4().hex})
-    number = _delivery_number(lines, file, deliveries)
-    numbered = lines.select("line", file, number.alias(_DELIVERY))
+    cuts, broken = lines.agg(_cuts(file, deliveries), F.max(F.col("line").contains("\n"))).first()
+    separator = uuid.uuid4().hex if broken else "\n"
+    inbox = Folder(spark, f"{path}/inbox", "text", {"lineSep": separator})
+    numbered = lines.select("line", file, _delivery_number(lines, file, cuts).alias(_DELIVERY))
     _deliver(numbered, [_DELIVERY, file], path, inbox, lambda run: job(watch_lines(inbox), run))
 
 
-def _delivery_number(rows: DataFrame, arrival: str, deliveries: int) -> Column:
-    """Cut the rows into about equal deliveries along ``arrival``."""
+def _cuts(arrival: str, deliveries: int) -> Column:
+    """The last ``arrival`` of each of several deliveries of about equal size."""
     shares = [step / deliveries for step in range(1, deliveries + 1)]
-    cuts = rows.agg(F.percentile_approx(arrival, shares, 100).cast("array<string>")).first()[0]
+    return F.percentile_approx(arrival, shares, 100).cast("array<string>")
+
+
+def _delivery_number(rows: DataFrame, arrival: str, cuts: list[str] | None) -> Column:
     arrival_type = rows.schema[arrival].dataType
     passed = [F.col(arrival) > F.lit(cut).cast(arrival_type) for cut in (cuts or [])[:-1]]
     return sum((each.eqNullSafe(True).cast("int") for each in passed), F.lit(0))

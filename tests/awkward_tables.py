@@ -205,7 +205,7 @@ def build(seed: int = 1, size: int = 400) -> dict[str, list[dict]]:
 
     edits = [edit(edit_id) for edit_id in range(-50, size // 3)]
     not_documents = ["", "null", '[{"y": 1}]', '{"y": 1', '{"y": 1} x', '{"y": 1}{"y": 2}']
-    return {
+    tables = {
         "home_sales": with_copies([draw(SALE_VALUES) for _ in range(size)], "sale_id"),
         "shape_results": with_copies([shape() for _ in range(size)], "result_id"),
         "home_sale_edits": edits + rng.choices(edits, k=20),
@@ -222,6 +222,21 @@ def build(seed: int = 1, size: int = 400) -> dict[str, list[dict]]:
         ],
     }
 
+    # Foreign keys are null, hot or without a match.
+    keys = [None, 99, 0, 0, 0, *range(12)]
+    lookups = {
+        "orders": ("o_orderkey", {"o_custkey": keys, "o_orderdate": [None, *MOMENTS]}),
+        "customer": ("c_custkey", {"c_nationkey": keys}),
+        "nation": ("n_nationkey", {"n_name": [None, "A", "a", "A "], "n_regionkey": keys}),
+        "region": ("r_regionkey", {"r_name": [None, "", "North"]}),
+        "part": ("p_partkey", {"p_brand": [None, "x", "X"]}),
+    }
+    for name, (key, values) in lookups.items():
+        tables[name] = [{key: number, **draw(values)} for number in range(12)]
+    order_line = {"l_orderkey": keys, "l_partkey": keys, "l_extendedprice": [None, 1.5, -2.0, 40.0]}
+    tables["lineitem"] = [{"l_extendedprice": NAN}, *[draw(order_line) for _ in range(size)]]
+    return tables
+
 
 def with_extremes(tables: dict[str, list[dict]]) -> dict[str, list[dict]]:
     """Push the numbers and times of some rows to the ends of their types."""

@@ -81,7 +81,7 @@ def as_if_huge(configure):
         {
             settings.BROADCAST_BYTES: "-1",
             settings.WINDOW_ROWS: "16",
-            settings.BUCKET_BYTES: "2000",
+            settings.SMALL_TABLE_BYTES: "0",
             "spark.sql.autoBroadcastJoinThreshold": "-1",
         }
     )

@@ -7,6 +7,7 @@ from decimal import Decimal
 
 MISSING = object()
 
+_MISSING = object()
 _ORDERINGS = {"$lt": operator.lt, "$lte": operator.le, "$gt": operator.gt, "$gte": operator.ge}
 
 
@@ -65,33 +66,68 @@ def cell(document):
 
 
 def meets(document, condition):
-    """Equality, ordering, membership and alternatives, with arrays looked into."""
-    for path, operand in condition.items():
-        if path == "$or":
-            held = any(meets(document, each) for each in operand)
-        else:
-            ends = _reach(document, path.split("."))
-            values = ends + [x for end in ends if isinstance(end, list) for x in end]
-            tests = operand if isinstance(operand, dict) else {"$in": [operand]}
-            held = all(_passes(values, *test) for test in tests.items())
-        if not held:
-            return False
-    return True
+    """Whether a document meets a condition, with arrays looked into."""
+    connectives = {"$or": any, "$and": all, "$nor": lambda held: not any(held)}
+    return all(
+        connectives[path](meets(document, each) for each in operand)
+        if path in connectives
+        else _holds(_reach(document, path.split(".")), operand)
+        for path, operand in condition.items()
+    )
 
 
 def _reach(value, names):
     if not names:
         return [value]
+    if isinstance(value, list) and names[0].isdigit():
+        return _reach(value[int(names[0])], names[1:]) if int(names[0]) < len(value) else []
     if isinstance(value, list):
         return [x for each in value if isinstance(each, dict) for x in _reach(each, names)]
-    return _reach(value.get(names[0]) if isinstance(value, dict) else None, names[1:])
-
-
-def _passes(values, test, operand):
-    values = [Decimal(x) if type(x) is int else x for x in values]
-    if test in ("$ne", "$nin"):
-        return not _passes(values, "$in", [operand] if test == "$ne" else operand)
-    if test == "$in":
-        return any(kind(x) == kind(each) and x == each for x in values for each in operand)
-    comparable = [x for x in values if x is not None and kind(x) == kind(operand)]
+    return _reach(value.get(names[0], _MISSING) if isinstance(value, dict) else _MISSING, names[1:])
+
+
+def _are_tests(operand):
+    return isinstance(operand, dict) and all(name.startswith("$") for name in operand)
+
+
+def _holds(ends, operand, into_arrays=True):
+    tests = dict(operand) if _are_tests(operand) else {"$eq": operand}
+    if tests.pop("$options", ""):
+        tests["$regex"] = f"(?i){tests['$regex']}"
+    lists = [end for end in ends if isinstance(end, list)]
+    values = ends + [x for each in lists for x in each] * into_arrays
+    return all(_passes(ends, lists, values, *test) for test in tests.items())
+
+
+def _passes(ends, lists, values, test, operand):
+    present = [Decimal(x) if type(x) is int else x for x in values if x is not _MISSING]
+    numbers = [x for x in present if kind(x) == "number"]
+    match test:
+        case "$not":
+            return not _holds(ends, operand)
+        case "$ne" | "$nin":
+            return not _passes(ends, lists, values, {"$ne": "$eq", "$nin": "$in"}[test], operand)
+        case "$in" | "$all":
+            found = (_passes(ends, lists, values, "$eq", each) for each in operand)
+            return any(found) if test == "$in" else all(found)
+        case "$eq":
+            is_missing = operand is None and _MISSING in values
+            return is_missing or any(kind(x) == kind(operand) and x == operand for x in present)
+        case "$exists":
+            return bool(present) == operand
+        case "$type":
+            return any(kind(x).startswith(operand) for x in present)
+        case "$regex":
+            return any(kind(x) == "string" and re.search(operand, x) for x in present)
+        case "$mod":
+            return any(Decimal(int(x)) % operand[0] == operand[1] for x in numbers)
+        case "$bitsAllSet":
+            return any(x == int(x) and int(x) & int(operand) == operand for x in numbers)
+        case "$size":
+            return any(len(each) == operand for each in lists)
+        case "$elemMatch" if _are_tests(operand):
+            return any(_holds([x], operand, into_arrays=False) for each in lists for x in each)
+        case "$elemMatch":
+            return any(isinstance(x, dict) and meets(x, operand) for each in lists for x in each)
+    comparable = [x for x in present if x is not None and kind(x) == kind(operand)]
     return any(_ORDERINGS[test](x, operand) for x in comparable)

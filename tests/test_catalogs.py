@@ -1,43 +1,121 @@
 """Catalogs of definitions and conditions against plain Python."""
 
+import math
+import re
 from collections import defaultdict
+from statistics import fmean
 
 import pytest
+from pyspark.sql import functions as F
 
+from cubeloom import settings
 from cubeloom.jobs.catalogs import run_definitions, run_row_conditions
-from cubeloom.plans.conditions import Condition
-from cubeloom.plans.definition import CubeDefinition
 from cubeloom.queries import catalogs
-from cubeloom.queries.tables import SHAPE_CUBE, read_table
+from cubeloom.queries.tables import SCHEMAS, SHAPE_CUBE, read_table
 from cubeloom.sources.folder import Folder
+from cubeloom.sources.literal import literal_rows
 from tests import plain_json
+from tests.awkward_tables import definition_xml
 from tests.compare import assert_same_rows, records
 from tests.plain_json import at
 
 
-def conditions(data_dir, ids):
-    saved = records("SELECT * FROM saved_conditions", data_dir)
-    texts = {row["condition_id"]: row["condition_text"] for row in saved}
-    return {i: Condition.parse(texts[i].replace("$and", "$or")).entries for i in ids}
+def nan_last(value):
+    return math.isnan(value), value
+
+
+MEASURES = {
+    "sum": sum,
+    "count": len,
+    "min": lambda facts: min(facts, key=nan_last, default=None),
+    "max": lambda facts: max(facts, key=nan_last, default=None),
+    "avg": lambda facts: fmean(facts) if facts else None,
+}
+
+
+def conditions(data_dir, ids, catalog="saved_conditions"):
+    """The conditions as read without the library; no text in them holds a quote or a colon."""
+
+    def read(text):
+        return plain_json.document_of(re.sub(r"([\w$]+):", r'"\1":', text.replace("'", '"')))
+
+    return {
+        row["condition_id"]: read(row["condition_text"])
+        for row in records(f"SELECT * FROM {catalog}", data_dir)
+        if row["condition_id"] in ids
+    }
+
+
+def defined_cells(data_dir, catalog, valid):
+    """The cells of the valid definitions, which are read without the library."""
+    for entry in records(f"SELECT * FROM {catalog}", data_dir):
+        if entry["cube_id"] not in valid:
+            continue
+        xml, facts = re.sub("(?s)<!--.*?-->", "", entry["definition_xml"]), defaultdict(list)
+        paths, names, (fact, *_), (measure, *_) = [
+            re.findall(f"<{tag}>(.*?)</{tag}>", xml.replace("&amp;", "&"))
+            for tag in ("columnname", "name", "fact", "measure")
+        ]
+        shown = dict(zip(paths, names))
+        for row in records(f"SELECT * FROM {entry['source_table']}", data_dir):
+            facts[tuple(at(row, path) for path in shown)] += {at(row, fact)} - {None}
+        labels = "".join(f"{name}$" for name in shown.values())
+        for cell, values in facts.items():
+            key = "".join("$" if x is None else f"{x}$" for x in cell)
+            value = MEASURES[measure](values)
+            yield entry["cube_id"], measure, labels, key, None if value is None else float(value)
 
 
 @pytest.mark.parametrize(
     "tables, valid", [("sample_dir", range(1, 9)), ("awkward_dir", range(-1, 4)), ("empty_dir", [])]
 )
 def test_each_valid_definition_gives_its_cuboid(spark, request, tables, valid):
-    data_dir, expected = request.getfixturevalue(tables), []
-    for entry in records("SELECT * FROM cube_definitions", data_dir):
-        if entry["cube_id"] in valid:
-            definition, sums = CubeDefinition.from_xml(entry["definition_xml"]), defaultdict(float)
-            for row in records(f"SELECT * FROM {entry['source_table']}", data_dir):
-                sums[tuple(at(row, x) for x in definition.paths)] += at(row, definition.fact) or 0
-            labels = "".join(f"{each.name}$" for each in definition.dimensions)
-            for cell, value in sums.items():
-                key = "".join("$" if x is None else f"{x}$" for x in cell)
-                expected.append((entry["cube_id"], labels, key, value))
+    data_dir = request.getfixturevalue(tables)
+    expected = [(x[0], *x[2:]) for x in defined_cells(data_dir, "cube_definitions", valid)]
     assert_same_rows(catalogs.materialize_defined_cuboids(spark, data_dir), expected)
 
 
+@pytest.mark.parametrize("tables", ["sample_dir", "empty_dir"])
+def test_each_valid_definition_gets_its_measure(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    expected = defined_cells(data_dir, "measure_definitions", range(101, 117))
+    assert_same_rows(catalogs.materialize_defined_measures(spark, data_dir), expected)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        catalogs.materialize_defined_measures,
+        catalogs.materialize_saved_conditions,
+        catalogs.cuboid_under_any_condition,
+    ],
+)
+def test_several_groups_give_the_rows_of_one(spark, small_dir, configure, query):
+    in_one_group = query(spark, small_dir)
+    configure({settings.CATALOG_GROUP: "5"})
+    assert_same_rows(query(spark, small_dir), in_one_group)
+
+
+def test_a_catalog_may_be_long_and_name_many_paths(spark, tmp_path):
+    wide = spark.range(4).withColumns({f"c{n}": F.col("id") % 2 for n in range(70)})
+    entries = [(n, "wide", definition_xml([("C", f"c{n}")], "id")) for n in range(70)]
+    catalog = literal_rows(spark, entries, SCHEMAS["cube_definitions"])
+    target, rejects = Folder(spark, str(tmp_path / "cells")), Folder(spark, str(tmp_path / "bad"))
+    expected = [(n, "sum", "C$", *cell) for n in range(70) for cell in (("0$", 2.0), ("1$", 4.0))]
+    assert_same_rows(run_definitions(catalog, {"wide": wide}, target, rejects), expected)
+
+
+def test_every_kind_of_test_on_the_rough_export(spark, sample_dir):
+    lines, facts = records("SELECT line FROM shape_dump_lines", sample_dir), defaultdict(list)
+    documents = [x for x in (plain_json.document_of(row["line"]) for row in lines) if x is not None]
+    for i, condition in conditions(sample_dir, range(101, 142), "document_conditions").items():
+        for document in documents:
+            if plain_json.fact(document) is not None and plain_json.meets(document, condition):
+                facts[i, *plain_json.cell(document)].append(plain_json.fact(document))
+    expected = [(*cell, len(values), sum(values)) for cell, values in facts.items()]
+    assert_same_rows(catalogs.cuboid_under_document_conditions(spark, sample_dir), expected)
+
+
 @pytest.mark.parametrize(
     "tables, valid",
     [("sample_dir", range(1, 16)), ("awkward_dir", range(-1, 5)), ("empty_dir", [])],

@@ -35,6 +35,27 @@ def test_both_jobs_are_run_checked_rerun_and_compacted(run, capsys):
     assert run(check) == 0
 
 
+def test_staged_files_are_summed_and_checked_without_the_source(run, tmp_path, capsys):
+    assert run(f"totals {SALES} --order-by id --staging @/pairs --output @/total") == 0
+    assert run("sum-pairs --source @/pairs --output @/again") == 0
+    assert capsys.readouterr().out.count("|total_sum|25 ") == 2
+    assert run("check --staging @/pairs") == run("check --staging @/pairs --output @/total") == 0
+    (tmp_path / "pairs" / "added.txt").write_text("D,1\n")
+    assert run("check --staging @/pairs --output @/total") == 1
+    assert "sum to 26, not 25" in capsys.readouterr().err
+
+
+def test_totals_of_json_and_cuboids_of_csv_need_no_schema(spark, run, tmp_path, capsys):
+    documents = "--definition @/cube.xml --source @/sales.json --source-format json"
+    assert run(f"totals {documents} --staging @/pairs --output @/total") == 0
+    assert "|total_sum|3.5 " in capsys.readouterr().out
+    assert run("check --staging @/pairs --output @/total --value-type double") == 0
+    sales = "--definition @/cube.xml --source @/sales.csv --source-format csv"
+    assert run(f"cuboid {sales} --where '{{id: {{$gt: 1}}}}' --target @/cells") == 0
+    stored = VersionedTable(spark, str(tmp_path / "cells")).read()
+    assert_same_rows(stored.drop("_id"), [("A, B$", 20.0), ("C$", 5.0)])
+
+
 def test_json_is_profiled_and_aggregated_under_a_condition(spark, run, tmp_path):
     assert run("profile --source @/sales.json --save @/fields") == 0
     assert spark.read.parquet(str(tmp_path / "fields")).count() == 3
@@ -63,6 +84,8 @@ def test_a_query_is_run_by_name(run, small_dir, capsys):
         f"cuboid --definition @/none.xml {CSV_SOURCE} --target @/cells",
         "sum-pairs --source @/sales.csv --output @/cells --quarantine @/bad --strict",
         "cuboid --definition @/cube.xml --source @/none --target @/cells",
+        "check --staging @/none",
+        f"totals {SALES} --staging @/cells --output @/total",
         "query --name none --data-dir @",
     ],
 )

@@ -6,11 +6,12 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from cubeloom import Folder, StoredCube, VersionedTable
+from cubeloom import Folder, StoredCube, VersionedTable, settings
 from cubeloom.errors import StorageError
 from cubeloom.jobs import cell_targets, edits, incremental
 from cubeloom.jobs.cell_store import CellStore
 from cubeloom.jobs.cuboid_job import store_cells
+from cubeloom.operators.cuboid import cuboid as cuboid_of
 from cubeloom.operators.edits import ChangeFeed
 from cubeloom.plans.measures import maximum, minimum, row_count, total
 from cubeloom.sources.literal import literal_rows
@@ -49,6 +50,35 @@ def test_a_stopped_build_resumes_with_the_unfinished_months(spark, loads, tmp_pa
     assert build(loads).version == resumed.version
 
 
+def test_a_month_that_was_still_filling_is_completed_later(loads, tmp_path):
+    def build(rows):
+        table = incremental.build_by_load_month(rows, "at", [], [row_count("n")], str(tmp_path))
+        return table, table.read().select(F.month("load_month"), "n")
+
+    early, counts = build(loads.where("v < 3").distinct())
+    assert_same_rows(counts, [(1, 1), (2, 1)])
+    late, counts = build(loads)
+    assert_same_rows(counts, [(1, 1), (2, 2), (4, 1)])
+    assert late.folders(["2024-01-01"]) == early.folders(["2024-01-01"])
+    with pytest.raises(StorageError, match="no longer has"):
+        build(loads.distinct())
+
+
+def test_a_row_with_a_tied_load_time_is_added_or_reported(spark, tmp_path):
+    def refresh(*ids, row_id):
+        rows = [(each, datetime.datetime(2024, 1, 1)) for each in ids]
+        store = CellStore(spark, str(tmp_path / f"by-{row_id}"), [], [row_count("n")])
+        loaded = literal_rows(spark, rows, "id int, at timestamp_ntz")
+        incremental.refresh(store, loaded, "at", row_id=row_id)
+        return store.read().first().n
+
+    assert [refresh(*ids, row_id="id") for ids in ([5], [5, 6], [5, 6])] == [1, 2, 2]
+    assert refresh(5, row_id=None) == 1
+    for row_id in ("id", None):
+        with pytest.raises(StorageError, match="behind"):
+            refresh(4, 5, 6, row_id=row_id)
+
+
 def test_a_refresh_adds_each_load_once(spark, loads, tmp_path):
     def store():
         return CellStore(spark, str(tmp_path / "cells"), ["k"], [total("total", "v")])
@@ -86,8 +116,8 @@ def test_a_cube_is_refreshed_only_while_it_knows_what_it_covers(spark, loads, tm
 
 def test_merged_facts_ignore_repeats_and_stale_edits(spark, tmp_path):
     def merge(*rows):
-        table = VersionedTable(spark, str(tmp_path / "facts"), partition=F.col("id") % 2)
-        merged = edits.merge_edits(table, records(spark), feed_of(spark, rows), FEED, set_aside)
+        path = str(tmp_path / "facts")
+        merged = edits.merge_edits(path, records(spark), feed_of(spark, rows), FEED, set_aside)
         return dict(merged.select("id", "last_edit_id").collect())
 
     set_aside = VersionedTable(spark, str(tmp_path / "aside"))
@@ -103,14 +133,13 @@ def test_merged_facts_ignore_repeats_and_stale_edits(spark, tmp_path):
 
 def edited_cuboid(spark, tmp_path):
     measures = [row_count("n"), total("total", "v"), minimum("low", "v"), maximum("high", "v")]
-    store = CellStore(spark, str(tmp_path / "cells"), ["k"], measures, partition=F.col("k"))
-    return edits.EditedCuboid(store, "n", records(spark), FEED)
+    return edits.EditedCuboid(str(tmp_path), ["k"], measures, records(spark), FEED)
 
 
 def test_edits_correct_extremes_and_nan_and_leave_other_cells_alone(spark, tmp_path):
     cuboid = edited_cuboid(spark, tmp_path)
     cuboid.start()
-    untouched = cuboid.store.table.folders(["none"])
+    (untouched,) = cuboid.cells.table.folders()
     with stop_before_publishing("cells"):
         cuboid.apply(feed_of(spark, [(99, "delete", 1, None, None)]))
 
@@ -118,23 +147,72 @@ def test_edits_correct_extremes_and_nan_and_leave_other_cells_alone(spark, tmp_p
     feed = feed_of(spark, [(1, "update", 2, "c", 5.0), (2, "delete", 3, None, None)])
     cuboid.apply(feed)
     expected = [("a", 1, 1.0, 1.0, 1.0), ("b", 1, 2.0, 2.0, 2.0), ("c", 1, 5.0, 5.0, 5.0)]
-    assert_same_rows(cuboid.store.read(), [*expected, (None, 1, 0.0, None, None)])
-    assert cuboid.store.table.folders(["none"]) == untouched
-    version = cuboid.store.table.version
+    assert_same_rows(cuboid.read(), [*expected, (None, 1, 0.0, None, None)])
+    earlier, written = cuboid.cells.table.folders()
+    assert earlier == untouched and spark.read.parquet(written).count() == len(expected)
+    version = cuboid.cells.table.version
     cuboid.apply(feed)
-    assert cuboid.store.table.version == version
+    assert cuboid.cells.table.version == version
+
+
+@pytest.fixture
+def many_records(spark, configure):
+    configure({settings.SMALL_TABLE_BYTES: "0", "parquet.page.row.count.limit": "1000"})
+    cell, value = (F.col("id") % 50_000).cast("string"), F.xxhash64("id") / 1e18
+    return spark.range(1_200_000).select(F.col("id").cast("int"), cell, value).toDF("id", "k", "v")
+
+
+def bytes_moved(spark, work):
+    """How much ``work`` reads from and writes to Hadoop's file systems."""
+
+    def so_far():
+        systems = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return [sum(x.getBytesRead() for x in systems), sum(x.getBytesWritten() for x in systems)]
+
+    before = so_far()
+    work()
+    return [now - then for now, then in zip(so_far(), before)]
+
+
+def test_one_edit_reads_and_writes_a_small_part_of_a_large_cuboid(
+    spark, tmp_path, many_records, configure
+):
+    # Vectored reads are missing from the file system's statistics.
+    configure({"parquet.hadoop.vectored.io.enabled": "false"})
+    measures = [row_count("n"), minimum("low", "v")]
+    maintained = edits.EditedCuboid(str(tmp_path), ["k"], measures, many_records, FEED)
+    _, stored = bytes_moved(spark, maintained.start)
+    least = many_records.where("k = '7'").orderBy("v").first().id
+    edit = feed_of(spark, [(1, "update", least, "8", -99.0)])
+    read, written = bytes_moved(spark, lambda: maintained.apply(edit))
+    assert 0 < read < stored / 10 and written < stored / 100
+    assert spark.read.parquet(maintained.cells.table.folders()[-1]).count() == 2
+    assert_same_rows(maintained.read(), cuboid_of(FEED.edited(many_records, edit), ["k"], measures))
+
+
+def test_one_edit_adds_one_row_to_a_large_fact_table(spark, tmp_path, many_records):
+    def merge(*rows):
+        set_aside = VersionedTable(spark, str(tmp_path / "aside"))
+        return edits.merge_edits(path, many_records, feed_of(spark, rows), FEED, set_aside)
+
+    path = str(tmp_path / "facts")
+    merge()
+    (large,) = VersionedTable(spark, path).folders()
+    assert_same_rows(merge((1, "update", 5, "z", 0.0)).where("id = 5"), [(5, "z", 0.0, 1)])
+    earlier, written = VersionedTable(spark, path).folders()
+    assert earlier == large and spark.read.parquet(written).count() == 1
 
 
 def test_taking_back_a_huge_value_does_not_wipe_out_the_rest(spark, tmp_path):
-    store = CellStore(spark, str(tmp_path), ["k"], [row_count("n"), total("total", "v")])
-    cuboid = edits.EditedCuboid(store, "n", records(spark), FEED)
+    measures = [row_count("n"), total("total", "v")]
+    cuboid = edits.EditedCuboid(str(tmp_path), ["k"], measures, records(spark), FEED)
     for edit in [(1, "insert", 9, "a", 1e300), (2, "delete", 9, None, None)]:
         cuboid.apply(feed_of(spark, [edit]))
-    assert_same_rows(store.read().where("k = 'a'"), [("a", 2, 10.0)])
+    assert_same_rows(cuboid.read().where("k = 'a'"), [("a", 2, 10.0)])
 
 
-def test_edits_in_any_order_equal_a_rebuild(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(edits, "_STEPS_BEFORE_COMPACTION", 1)
+def test_edits_in_any_order_equal_a_rebuild(spark, tmp_path, configure):
+    configure({settings.SMALL_TABLE_BYTES: "0"})
     rng, state = random.Random(3), {row[0]: row[1:] for row in RECORDS}
     feed = [
         (i, rng.choice(["update", "update", "delete"]), i % 7, rng.choice(["a", "b", None]), i / 2)
@@ -149,7 +227,7 @@ def test_edits_in_any_order_equal_a_rebuild(spark, tmp_path, monkeypatch):
     live = [fields for fields in state.values() if fields]
     cells = {cell: [v for k, v in live if k == cell] for cell, _ in live}
     expected = [(k, len(v), sum(v), min(v), max(v)) for k, v in cells.items()]
-    assert_same_rows(edited_cuboid(spark, tmp_path).store.read(), expected)
+    assert_same_rows(edited_cuboid(spark, tmp_path).read(), expected)
 
 
 def test_a_target_is_compacted_and_upserted_in_place(spark, tmp_path):

@@ -6,11 +6,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from cubeloom import StoredCube, VersionedTable, settings
+from cubeloom import Folder, StoredCube, VersionedTable
 from cubeloom.errors import ConditionError, DefinitionError, StorageError
 from cubeloom.plans.measures import total
+from cubeloom.sources.layers import LayeredTable
 from cubeloom.sources.literal import literal_rows
-from cubeloom.sources.versioned import KeyedTable
 from cubeloom.workspace import scratch_path, shared_folder
 from tests.compare import assert_same_rows
 from tests.failures import stop_before_publishing
@@ -48,21 +48,28 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     assert table.folders(["z"]) == untouched
 
 
-def test_a_keyed_table_splits_as_it_grows(spark, tmp_path, configure):
-    def add(key):
-        table = KeyedTable(spark, str(tmp_path), ["id"])
-        table.merge(spark.range(key, key + 1), lambda stored, new: stored.union(new).distinct())
-        return table
+def test_updates_leave_a_large_layer_alone_and_keep_the_layers_few(spark, tmp_path):
+    def opened():
+        return LayeredTable.keyed(spark, str(tmp_path), ["id"])
 
-    KeyedTable(spark, str(tmp_path), ["id"]).append(spark.range(20_000))
-    assert add(-1).buckets == 1
-    configure({settings.BUCKET_BYTES: "20000"})
+    opened().add(spark.range(20_000).withColumn("step", F.lit(0)))
+    large = opened().table.folders()
     with stop_before_publishing(tmp_path.name):
-        add(-9)
-    split, changed = add(-2), add(7)
-    assert split.buckets == changed.buckets == len(changed.folders()) > 2
-    assert len(set(changed.folders()) - set(split.folders())) == 1
-    assert_same_rows(changed.read(), spark.range(-2, 20_000))
+        opened().add(literal_rows(spark, [(-9, 1)], "id long, step int"))
+    for step in range(1, 8):
+        opened().add(literal_rows(spark, [(None, step), (step % 2, step)], "id long, step int"))
+        assert opened().table.folders()[:1] == large and len(opened().table.folders()) <= 3
+    assert_same_rows(opened().read().where("step > 0"), [(None, 7), (0, 6), (1, 7)])
+    opened().compact()
+    assert VersionedTable(spark, str(tmp_path)).read().count() == 20_001
+
+
+def test_a_csv_header_must_agree_with_the_schema(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('k,v\n" a ""b"", c",1\n,2\n')
+    rows = Folder.csv_with_header(spark, str(tmp_path), "k string, v int").read()
+    assert_same_rows(rows, [(' a "b", c', 1), (None, 2)])
+    with pytest.raises(Exception, match="header does not conform"):
+        Folder.csv_with_header(spark, str(tmp_path), "k string, w int").read().collect()
 
 
 def test_conflicting_writers_and_layouts_are_refused(spark, tmp_path):

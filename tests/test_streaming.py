@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cubeloom import Folder, VersionedTable
+from cubeloom import Folder, VersionedTable, settings
 from cubeloom.errors import StorageError
 from cubeloom.jobs.cell_store import CellStore
 from cubeloom.plans.measures import last_fact, row_count, total, value_count
@@ -144,3 +144,38 @@ def test_a_lost_checkpoint_is_noticed(spark, site):
     Batch(rows, "stream", 4).write_once(table, table.append, rows)
     with pytest.raises(StorageError):
         Batch(rows, "stream", 0).write_once(table, table.append, rows)
+
+
+def test_a_checkpoint_lost_after_the_first_batch_is_noticed(site):
+    def run(run):
+        store = site.store(["k"], [row_count("n")])
+        cuboids.keep_cuboid(site.inbox.watch(), store, run).awaitTermination()
+
+    site.deliver("k string", ("a",))
+    run(site.run)
+    (site.folder / "checkpoint").rename(site.folder / "mislaid")
+    site.deliver("k string", ("b",))
+    with pytest.raises(Exception, match="another checkpoint"):
+        run(site.run)
+    run(StreamRun(str(site.folder / "mislaid")))
+    assert_same_rows(site.table("cells").read(), [("a", 1), ("b", 1)])
+
+
+def test_bounded_batches_write_only_their_own_cells_and_count_once(spark, site, configure):
+    def store():
+        return site.store(["id"], [row_count("n")])
+
+    configure({settings.BATCH_BYTES: "1", settings.SMALL_TABLE_BYTES: "0"})
+    store().add_rows(spark.range(20_000))
+    (large,) = store().table.folders()
+    site.deliver("id long", (1,), (1,))
+    site.deliver("id long", (-1,))
+    with stop_before_publishing("cells", after=1):
+        cuboids.keep_cuboid(site.inbox.watch(), store(), site.run).awaitTermination()
+    cuboids.keep_cuboid(site.inbox.watch(), store(), site.run).awaitTermination()
+
+    earlier, *written = store().table.folders()
+    assert earlier == large and [spark.read.parquet(each).count() for each in written] == [1, 1]
+    assert_same_rows(store().read().where("id < 2"), [(-1, 1), (0, 1), (1, 3)])
+    store().compact()
+    assert site.table("cells").read().count() == 20_001

@@ -5,10 +5,11 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from cubeloom import CubeDefinition, run_totals_job
+from cubeloom import CubeDefinition, check_staged_total, run_json_totals_job, run_totals_job
 from cubeloom.errors import BadLineError, DefinitionError, StorageError
 from cubeloom.jobs.totals_job import reconcile_totals, sum_pair_lines
 from cubeloom.sources import pairs
+from cubeloom.sources.files import Files
 from cubeloom.sources.lines import read_lines
 from cubeloom.sources.literal import literal_rows
 from cubeloom.workspace import scratch_path
@@ -35,6 +36,44 @@ def test_the_total_is_written_once_and_staging_is_overwritten(spark, rows, tmp_p
     with pytest.raises(StorageError):
         run_totals_job(rows.limit(1), LAST_BY_KEY, "id", staging, str(output))
     assert pairs.read_pairs(spark, staging).count() == 3
+    for recursive in (False, True):
+        plainly_read = spark.read.csv(staging, recursiveFileLookup=recursive)
+        assert_same_rows(plainly_read, [("a", "2000000000"), ("b,", "2000000000"), (None, "0")])
+
+
+def test_staged_files_are_checked_alone(spark, rows, tmp_path, monkeypatch):
+    staging, earlier, latest = (str(tmp_path / name) for name in ("pairs", "earlier", "latest"))
+    with pytest.raises(StorageError):
+        check_staged_total(spark, staging)
+    run_totals_job(rows.where("id = 1"), LAST_BY_KEY, "id", staging, earlier)
+    run_totals_job(rows, LAST_BY_KEY, "id", staging, latest)
+    whole = 4_000_000_000
+    assert_same_rows(check_staged_total(spark, staging), [(3, whole, None, None, False)])
+    assert_same_rows(check_staged_total(spark, staging, earlier), [(3, whole, 5, whole - 5, False)])
+    assert_same_rows(check_staged_total(spark, staging, latest), [(3, whole, whole, 0, True)])
+
+    monkeypatch.setattr(Files, "publish_text", lambda *_: None)
+    with pytest.raises(StorageError, match="did not finish"):
+        run_totals_job(rows, LAST_BY_KEY, "id", staging, str(tmp_path / "stopped"))
+
+
+def test_documents_keep_the_fact_of_their_last_good_line(spark, tmp_path):
+    texts = ['{"k": 1, "v": 9}', '{"k": "1", "v": " 2.5"}', '{"k": 1, "v": "x"}', "", "[]"]
+    texts += ['{"k": 1.0, "v": 4}', '{"k": ["a,", "\\""], "v": 0.25}', '{"v": 7}', '{"k": null}']
+    lines = literal_rows(spark, list(enumerate(texts))[::-1], "line_id long, line string")
+    staging, output, imported = paths = [str(tmp_path / x) for x in ("pairs", "total", "import")]
+    with pytest.raises(BadLineError):
+        run_json_totals_job(lines, LAST_BY_KEY, *paths, strict=True)
+    assert not list(tmp_path.iterdir())
+
+    assert_same_rows(run_json_totals_job(lines, LAST_BY_KEY, *paths), [("total_sum", 6.75, 4, 3)])
+    staged = [("1", 2.5), ("1.0", 4.0), ('["a,","\\""]', 0.25), ("", 0.0)]
+    assert_same_rows(pairs.read_pairs(spark, staging, "double"), staged)
+    assert_same_rows(spark.read.text(output), [("total_sum\t6.75",)])
+    quarantine = spark.read.parquet(imported).where("reason IS NOT NULL")
+    assert_same_rows(quarantine.select("line_id"), [(2,), (3,), (4,)])
+    with pytest.raises(StorageError):
+        run_json_totals_job(lines, LAST_BY_KEY, staging, output, str(tmp_path / "again"))
 
 
 def test_a_read_error_leaves_no_total(spark, rows, tmp_path):
@@ -68,7 +107,7 @@ def test_any_key_survives_staging(spark, keys):
 def test_reading_staged_pairs_fails_on_a_bad_value(spark, tmp_path, line):
     (tmp_path / "pairs.txt").write_text(f"b,1\n{line}\n")
     with pytest.raises(Exception, match="FAILED_READ_FILE|has no value"):
-        pairs.read_pair_files(spark, str(tmp_path)).collect()
+        pairs.read_pairs(spark, str(tmp_path)).collect()
 
 
 def test_unquoted_pairs_are_summed_around_their_bad_lines(spark, tmp_path):
@@ -95,3 +134,11 @@ def test_the_check_notices_wrong_stored_figures(spark, rows):
         "total_vs_staged": 1,
         "total_vs_source": 4_000_000_008,
     }
+
+
+@pytest.mark.parametrize("stored, agrees", [(1e9 + 3e-7, True), (1e9 + 0.1, False)])
+def test_the_check_allows_for_the_rounding_of_doubles(spark, stored, agrees):
+    source, cells = (literal_rows(spark, [(x,)], "fact_value double") for x in (1e9, stored))
+    total = literal_rows(spark, [("total_sum", 1)], pairs.TOTAL_SCHEMA)
+    found = reconcile_totals(source, "fact_value", cells, source, total)
+    assert found.where("comparison = 'cuboid_vs_source'").first().agrees is agrees
