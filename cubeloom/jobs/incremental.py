@@ -13,7 +13,6 @@ from cubeloom.jobs.cell_store import GrowingStore
 from cubeloom.operators.cuboid import cuboid
 from cubeloom.operators.joins import join_cells
 from cubeloom.plans.measures import Measure
-from cubeloom.sources.literal import literal_rows
 from cubeloom.sources.versioned import VersionedTable
 
 LOAD_MONTH = "load_month"
