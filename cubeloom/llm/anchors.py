@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from cubeloom.llm.batches import map_slices, offsets_of, packed, positions_in, run_offsets, unpacked
 from cubeloom.llm.words import Runs, shingle_sets
+from cubeloom.workspace import checkpoint
 
 COMMON_TYPE = "array<struct<shingle: long, holders: long>>"
 
@@ -75,10 +76,19 @@ def anchored_regions(
 
 
 def _most_common(common: DataFrame) -> dict[str, np.ndarray]:
-    """At most ``_MOST_COMMON`` shingles, with their holders and anchors."""
+    """At most ``_MOST_COMMON`` shingles, with their holders and anchors.
+
+    They are taken by whole tiers, whose holders differ by less than a factor of two.
+    """
     listed = common.select("doc_id", F.inline("common")).groupBy("shingle")
     counted = listed.agg(F.sum("holders").alias("holders"), F.min("doc_id").alias("anchor"))
-    table = counted.orderBy(F.desc("holders"), "shingle").limit(_MOST_COMMON).toArrow()
+    counted, tier = checkpoint(counted), F.floor(F.log2("holders"))
+    lowest, taken = 0, 0
+    for number, count in sorted(counted.groupBy(tier).count().collect(), reverse=True):
+        if (taken := taken + count) > _MOST_COMMON:
+            lowest = number + 1
+            break
+    table = counted.where(tier >= lowest).toArrow()
     return {name: table[name].to_numpy() for name in table.column_names}
 
 

@@ -62,7 +62,8 @@ class BytePairEncoder:
         data, offsets = unpacked(pieces.take(order), np.uint8)
         edges, raw = [0, *offsets[joinable.sum() :].tolist()], data.tobytes()
         calls = (raw[start:end].decode() for start, end in zip(edges, edges[1:]))
-        ids = np.concatenate([np.array(self.encoding.encode_ordinary(x), self.dtype) for x in calls])
+        encoded = map(self.encoding.encode_ordinary, calls)
+        ids = np.concatenate([np.array(each, self.dtype) for each in encoded])
         bounds = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
         starts, lengths = np.empty((2, len(pieces)), np.int64)
         starts[order], lengths[order] = bounds[:-1], np.diff(bounds)

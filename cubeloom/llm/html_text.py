@@ -18,7 +18,10 @@ from cubeloom.llm.html_tree import HEADINGS, Node, parse_blocks
 
 _PROSE = HEADINGS | {None, "blockquote", "dl", "figure", "ol", "p", "pre", "table", "ul"}
 _PARTS_OF_PROSE = {"dd", "dt", "figcaption", "li"}
+
+# The shares of the greatest density sum that a sequel, and a story under the headline, must have.
 _SEQUEL_SHARE = 1 / 3
+_STORY_SHARE = 1 / 5
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -48,8 +51,7 @@ def main_text(html: str) -> str:
         node.parent.end = max(node.parent.end, node.end)
     _spare_wrappers(nodes)
     _measure(nodes)
-    core = max(_content(nodes, nodes[0], 0.0), key=lambda node: node.density_sum)
-    path = list(_path_up(core))
+    path = list(_path_up(_core(list(_content(nodes, nodes[0], 0.0)))))
     threshold = min(node.density for node in path)
     parts = sorted(_article_parts(path, threshold), key=lambda node: node.number)
     kept = (node for part in parts for node in _content(nodes, part, threshold))
@@ -110,6 +112,27 @@ def _content(nodes: list[Node], top: Node, threshold: float) -> Iterator[Node]:
             number += 1
 
 
+def _core(candidates: list[Node]) -> Node:
+    """The node with the greatest density sum, unless it only frames or follows the headed story.
+
+    A page's frame, or a long thread of unmarked comments, can outweigh a short article.
+    """
+    best = max(candidates, key=lambda node: node.density_sum)
+    headline = next((node for node in candidates if node.tag == "h1"), None)
+    if headline is None:
+        return best
+    story = next(node for node in _path_up(headline.parent) if node.tag not in ("header", "hgroup"))
+    is_story = story.tag == "article" or _prose_chars(story) > 2 * headline.chars
+    if not is_story or story in _path_up(best):
+        return best
+    is_frame = best in _path_up(story) or 2 * _prose_chars(best) < best.chars
+    return story if is_frame and story.density_sum >= _STORY_SHARE * best.density_sum else best
+
+
+def _prose_chars(node: Node) -> int:
+    return sum(child.chars for child in node.children if child.tag in _PROSE)
+
+
 def _article_parts(path: list[Node], threshold: float) -> Iterator[Node]:
     """The subtree around the core, with the dense sequels and the title that lie beside its path.
 
@@ -124,6 +147,7 @@ def _article_parts(path: list[Node], threshold: float) -> Iterator[Node]:
             is_twin = other is not step and (other.tag, other.classes) == (step.tag, step.classes)
             is_sequel = is_twin and other.density >= threshold
             if step.tag != "section" and not step.classes or step.tag == "article":
-                is_sequel = is_sequel and other.density_sum >= _SEQUEL_SHARE * path[0].density_sum
+                is_sequel &= other.density_sum >= _SEQUEL_SHARE * path[0].density_sum
+                is_sequel &= len(other.children) > 1 and 2 * _prose_chars(other) > other.chars
             if is_sequel or other.tag == "h1" and other.number < step.number:
                 yield other

@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cubeloom.llm.frames import with_sum_before, with_verdicts
-from cubeloom.operators.joins import join_cells, lookup
-from cubeloom.sources.literal import literal_rows
+from cubeloom.operators.joins import lookup
 from cubeloom.workspace import checkpoint
 
 Weigher = Callable[[DataFrame], DataFrame]
@@ -58,10 +57,10 @@ def named_weights(weights: Mapping[str | None, float], others: float = 0.0) -> W
     _require_weights([*weights.values(), others])
 
     def weigh(sources: DataFrame) -> DataFrame:
-        schema = "source string, weight double"
-        listed = literal_rows(sources.sparkSession, list(weights.items()), schema)
-        joined = join_cells(sources, F.broadcast(listed), ["source"], "left")
-        return joined.fillna({"weight": float(others)})
+        weight = F.when(F.isnull("source"), float(weights.get(None, others)))
+        for name in weights.keys() - {None}:
+            weight = weight.when(F.col("source") == name, float(weights[name]))
+        return sources.withColumn("weight", weight.otherwise(float(others)))
 
     return weigh
 

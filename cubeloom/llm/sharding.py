@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from cubeloom.llm.frames import with_sum_before
-from cubeloom.operators.joins import join_cells, lookup
+from cubeloom.operators.joins import lookup
 from cubeloom.sources.literal import literal_rows
 from cubeloom.workspace import checkpoint, snapshot
 
@@ -60,7 +60,7 @@ def shard_documents(
     nodes = checkpoint(nodes)
     edges = checkpoint(_both_ways(_equal_texts(nodes) if links is None else links))
     nodes = nodes.drop("digest")
-    linked = nodes.join(edges, "doc_id", "semi").groupBy("doc_id", "draw")
+    linked = nodes.join(edges.select("doc_id").distinct(), "doc_id").groupBy("doc_id", "draw")
     linked = checkpoint(linked.agg(F.sum("size").alias("size")))
     total, linked_total = _total_size(nodes), _total_size(linked)
 

@@ -94,8 +94,10 @@ def fit_severity(
     """
     graded = labels.select("doc_id", F.col("grade").cast("int")).dropna()
     graded = graded.join(docs.select("doc_id"), "doc_id", "semi")
-    graded = graded.groupBy("doc_id").agg(F.max("grade").alias("grade"))
-    drawn = checkpoint(graded.orderBy(F.xxhash64("doc_id", F.lit(seed))).limit(max_examples))
+    graded = checkpoint(graded.groupBy("doc_id").agg(F.max("grade").alias("grade")))
+    # Thinning first keeps the last step of the draw, which is one task, from seeing every label.
+    draw, thinning = F.xxhash64("doc_id", F.lit(seed)), graded.count() // (4 * max_examples) + 1
+    drawn = checkpoint(graded.where(draw % thinning == 0).orderBy(draw).limit(max_examples))
     examples = docs.select("doc_id", text_or_empty()).join(F.broadcast(drawn), "doc_id")
     examples = checkpoint(examples.groupBy("doc_id", "grade").agg(F.max("text").alias("text")))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cubeloom.llm.batches import arrow_schema, batch_of
 
 # Names that the operators use for columns of their own.
-CLASHING = "row size draw region component_id copies gram item pool shard latent _salt _other_doc_id"
+CLASHING = "row size draw region component_id copies item pool shard latent _salt _other_doc_id"
 
 
 def frame(

@@ -53,7 +53,7 @@ def test_matches_are_those_of_aligning_everything(spark, request, is_huge):
         f"{items[3]} {prose('between', 200)} {items[4]}",
     ]
     docs = {n: f"{prose(n, 7)} {text} {prose(-n - 1.5, 7)}" for n, text in enumerate(planted)}
-    scores = [(a, b, smith_waterman(items[b].split(), docs[a].split())) for a in docs for b in items]
+    scores = [(a, b, smith_waterman(cut[b], docs[a].split())) for a in docs for b in items]
     found = benchmark_matches(frame(spark, docs.items()), frame(spark, items.items(), ITEMS))
     expected = [row for row in scores if row[2] >= MATCH * 15]
     assert rows_of(found.select("doc_id", "item_id", "score")) == rows_of(expected)

@@ -20,7 +20,7 @@ TITLE, *PARAGRAPHS = [f"<h1>{BLOCKS[0]}</h1>", *[f"<p>{block}</p>" for block in
 STORY = TITLE + "".join(PARAGRAPHS)
 LINKS = "<ul>" + "".join(f"<li><a href='/{n}'>{prose(n, 2)}</a>" for n in range(8)) + "</ul>"
 NOTE = f"<p>{prose('note', 14)}</p>"
-REMARKS = "".join(f"<div><a href='/u'>someone</a><p>{prose(n, 70)}</p></div>" for n in range(20, 32))
+REMARKS = "".join(f"<div><a href='/u'>reader</a><p>{prose(n, 70)}</p></div>" for n in range(20, 32))
 
 LAYOUTS = {
     "bare divs": f"<div>{LINKS}</div><div>{NOTE}</div><div>{STORY}</div><div>{NOTE}{LINKS}</div>",
@@ -30,6 +30,8 @@ LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1>{NOTE}</header><main><article><header>{TITLE}</header>
         {"".join(PARAGRAPHS)}<footer>{NOTE}</footer></article><aside>{NOTE}</aside></main>""",
     "long comments": f"<div class=post>{STORY}</div><div id='userComments'>{REMARKS}</div>",
+    "unmarked comments": f"<div>{STORY}</div><div>{REMARKS}</div>",
+    "heavy frame": f"<div>{NOTE}</div>" * 20 + f"<div>{STORY}</div>" + f"<div>{NOTE}</div>" * 20,
     "interruptions": f"""<div>{TITLE}{PARAGRAPHS[0]}<div class='ad-slot'>{NOTE}</div>{LINKS}
         <form>{NOTE}<input></form><p hidden>no<p style='display: none'>no</p>
         <script>var a = '</p>'</script><!-- no -->{"".join(PARAGRAPHS[1:])}</div>""",
@@ -83,7 +85,8 @@ def test_the_sample_pages_give_their_articles(spark, sample_dir):
         pieces = re.split("<[^>]*>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
         return "\n".join(filter(None, (" ".join(html.unescape(x).split()) for x in pieces)))
 
-    expected = [(x.page_id, article(x.html)) for x in read_table(spark, sample_dir, "pages").collect()]
+    pages = read_table(spark, sample_dir, "pages").collect()
+    expected = [(page.page_id, article(page.html)) for page in pages]
     assert rows_of(page_texts(spark, sample_dir).select("page_id", "text")) == rows_of(expected)
 
 

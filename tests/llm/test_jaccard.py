@@ -49,7 +49,8 @@ def texts():
         *[" ".join(draw.sample(passages, 8)) for _ in range(70)],
         *[" ".join(boundary[:count]) for count in (54, 44, 35)],
         *[prose(f"alone{n}", 30) for n in range(20)],
-        *[None, "", " \n", "One two", "one\tTWO ", "É", "é", "a a a a a", "a a a a a a a", "a a a a"],
+        *[None, "", " \n", "One two", "one\tTWO ", "É", "é"],
+        *["a a a a a", "a a a a a a a", "a a a a"],
     ]
     draw.shuffle(made)
     return dict(enumerate(made, start=-20))

@@ -70,7 +70,8 @@ def test_the_query_reaches_its_recall_on_the_samples(spark, sample_dir):
     found = nearest_embeddings(spark, sample_dir).collect()
     assert len(found) == len(exact)
     assert len(exact & {(row.query_id, row.vec_id) for row in found}) >= 0.93 * len(exact)
-    assert all(row.score == pytest.approx(matrix[row.query_id] @ matrix[row.vec_id]) for row in found)
+    scores = [matrix[row.query_id] @ matrix[row.vec_id] for row in found]
+    assert [row.score for row in found] == pytest.approx(scores, rel=1e-12)
 
 
 def test_a_crowd_of_equal_vectors_ties_to_the_smaller_ids(spark):

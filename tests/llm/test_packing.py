@@ -1,6 +1,7 @@
 """Packed rows are nearly full and decode to exactly the documents."""
 
 from collections import defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,8 @@ from cubeloom.llm.queries import rank_file
 from tests.compare import rows_of
 from tests.llm.corpus import frame, prose, with_clashes
 
-PIECES = [*" \n\t\r\x1c\x85\xa0 　'.é7字🙂", "s", "ll", "the", "  ", "<|endoftext|>"]
+SPACES = " \n\t\r\x1c\x85\xa0\N{EM SPACE}\N{IDEOGRAPHIC SPACE}"
+PIECES = [*SPACES, *"'.é7字🙂", "s", "ll", "the", "  ", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -28,8 +30,8 @@ def segments(packs, row_length):
         ids, positions = (np.frombuffer(row[x], "<u2") for x in ("token_ids", "position_ids"))
         assert len(ids) == len(positions) == row_length and set(ids[row.n_tokens :]) <= {50256}
         assert (row.cu_seqlens[0], row.cu_seqlens[-1]) == (0, row.n_tokens)
-        bounds = zip(row.doc_ids, row.doc_offsets, row.cu_seqlens[:-1], row.cu_seqlens[1:], strict=True)
-        for doc_id, offset, start, end in bounds:
+        bounds = zip(row.doc_ids, row.doc_offsets, pairwise(row.cu_seqlens), strict=True)
+        for doc_id, offset, (start, end) in bounds:
             assert positions[start:end].tolist() == list(range(end - start))
             yield doc_id, offset, ids[start:end].tolist()
 

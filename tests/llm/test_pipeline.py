@@ -29,7 +29,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     columns = write_tables(spark, tmp_path, rows + rows[6:8], labels, [(1, item)])
 
     packs = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out").collect()
-    stages = [spark.read.parquet(f"{tmp_path}/out/{name}") for name, _ in corpus_pipeline.STAGES[:-1]]
+    names = [name for name, _ in corpus_pipeline.STAGES]
+    stages = [spark.read.parquet(f"{tmp_path}/out/{name}") for name in names[:-1]]
     assert all(stage.columns == columns for stage in stages)
     calm, unique, clean, mixed = (Counter(x.doc_id for x in stage.collect()) for stage in stages)
     assert calm == Counter([*texts, 6, 7]) - Counter(range(0, 200, 5))

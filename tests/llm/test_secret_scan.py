@@ -42,7 +42,8 @@ def b64(data):
 
 
 def armoured(label, data):
-    return "\n".join([f"-----BEGIN {label}-----", *textwrap.wrap(b64(data), 64), f"-----END {label}-----"])
+    lines = textwrap.wrap(b64(data), 64)
+    return "\n".join([f"-----BEGIN {label}-----", *lines, f"-----END {label}-----"])
 
 
 def token(header, *segments):
@@ -58,6 +59,7 @@ EC = der(0x30, *integers(1), der(4, NOISE[:32]), der(0xA0, der(6, b"\x2b\x81\x04
 SSH = b"openssh-key-v1\0" + counted(b"none", b"none", b"") + b"\0\0\0\1" + counted(NOISE, NOISE)
 PGP = bytes([0xC5, 70, 4, 0, 0, 0, 0, 22]) + NOISE
 SIGNED = token({"alg": "HS256", "typ": "JWT"}, b'{"sub":"nobody"}', NOISE[:32])
+ENCRYPTED = token({"alg": "dir", "enc": "A128GCM"}, b"", NOISE[:12], NOISE, NOISE[:16])
 
 CONFIRMED = [
     ("rsa_private_key", armoured("RSA PRIVATE KEY", RSA)),
@@ -69,7 +71,7 @@ CONFIRMED = [
     ("openssh_private_key", armoured("OPENSSH PRIVATE KEY", SSH)),
     ("pgp_private_key", armoured("PGP PRIVATE KEY BLOCK", PGP)),
     ("signed_token", SIGNED),
-    ("encrypted_token", token({"alg": "dir", "enc": "A128GCM"}, b"", NOISE[:12], NOISE, NOISE[:16])),
+    ("encrypted_token", ENCRYPTED),
     ("encoded_secret", b64(b'{"password": "made-up-value"}')),
     ("encoded_secret", b64(b64(armoured("PRIVATE KEY", PKCS8).encode()).encode().hex().encode())),
 ]
@@ -80,7 +82,8 @@ def confirmed(text):
 
 
 def by_pattern(text):
-    assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    names = "(password|passwd|secret|token|api_?key)"
+    assign = names + r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     rules = [
         ("assign", re.compile(assign, re.IGNORECASE | re.ASCII), 2, 8),
         ("access", re.compile("AKIA[A-Z0-9]+"), 0, 16),
@@ -127,13 +130,15 @@ def test_a_login_is_decoded():
     assert confirmed(f"Authorization: Basic {login}") == [("basic_login", login)]
 
 
-PIECES = ["ToKeN", "to\N{KELVIN SIGN}en", "api_key", "=", ": ", '"', "AKIA", "A7" * 5, "0f" * 8, "\n", "é", SIGNED]
+NAMES = ["ToKeN", "to\N{KELVIN SIGN}en", "api_key"]
+PIECES = [*NAMES, "=", ": ", '"', "AKIA", "A7" * 5, "0f" * 8, "\n", "é", SIGNED]
 
 
 @settings(max_examples=300)
 @given(st.lists(st.sampled_from(PIECES), max_size=14).map("".join))
 def test_pattern_findings_are_leftmost_and_do_not_overlap(text):
-    assert [(x.kind, x.start, x.end) for x in find_secrets(text) if not x.confirmed] == by_pattern(text)
+    found = [(x.kind, x.start, x.end) for x in find_secrets(text) if not x.confirmed]
+    assert found == by_pattern(text)
 
 
 @given(st.sampled_from([RSA, PKCS8, EC, SSH, PGP]), st.integers(0, 60), st.binary(max_size=4))

@@ -23,7 +23,8 @@ INSULTS = {0: [], 1: ["Grumblet,"], 2: ["snarkle"] * 2, 4: ["BLIGHTOID!"] * 4}
 def graded():
     draw, vocabulary = random.Random(0), words("plain", 300)
     grades = draw.choices(list(INSULTS), [5, 1, 1, 1], k=900)
-    return [(n, " ".join(draw.sample(vocabulary, 30) + INSULTS[x]), x) for n, x in enumerate(grades)]
+    texts = [" ".join(draw.sample(vocabulary, 30) + INSULTS[grade]) for grade in grades]
+    return list(zip(range(900), texts, grades))
 
 
 @pytest.fixture(scope="module")

@@ -31,7 +31,8 @@ def test_a_record_is_written_as_the_standard_says(spark, tmp_path):
     chunks = warc.page_chunks(pages, fetched_at=datetime(2024, 1, 2, tzinfo=UTC), chunk_bytes=1)
     warc.write_archives(chunks, f"{tmp_path}/out")
     (archive,) = tmp_path.glob("out/*.warc.gz")
-    block = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: 2\r\n\r\né"
+    block = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
+    block += "Content-Length: 2\r\n\r\né"
     assert gzip.decompress(archive.read_bytes()).decode() == (
         "WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:pages:7>\r\n"
         "WARC-Date: 2024-01-02T00:00:00Z\r\nWARC-Target-URI: http://example.org/a%20b%20%20\r\n"
@@ -54,7 +55,8 @@ def test_chunks_carry_running_digests_through_two_trips(spark, tmp_path):
         page_id = int(chunk.record_id.rpartition(":")[2])
         read[page_id] += chunk.data
         assert (chunk.end_offset, chunk.digest) == (len(read[page_id]), digest(read[page_id]))
-        assert len(chunk.data) <= 512 and chunk.is_last == (read[page_id] == payloads[page_id].encode())
+        assert len(chunk.data) <= 512
+        assert chunk.is_last == (read[page_id] == payloads[page_id].encode())
     assert {page_id: data.decode() for page_id, data in read.items()} == payloads
 
 
@@ -93,7 +95,8 @@ def test_copies_revisit_the_largest_page_id(spark, tmp_path, request, is_huge):
         request.getfixturevalue("as_if_huge")
     long = prose("long", 200_000)
     cases = [(1, None, 2), (2, "", None), (-3, long, 9), (9, long, None), (None, long, 9)]
-    cases += [(5, "twice", None)] * 2 + [(n, "hot", 99) for n in range(10, 99)] + [(99, "hot", None)]
+    cases += [(5, "twice", None)] * 2
+    cases += [(n, "hot", 99) for n in range(10, 99)] + [(99, "hot", None)]
     pages = frame(spark, [(page_id, None, text) for page_id, text, _ in cases], PAGES)
     with_clashes(pages, "sha payload response").write.parquet(f"{tmp_path}/pages.parquet")
     expected = [
