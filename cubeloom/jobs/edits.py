@@ -51,7 +51,7 @@ class EditedCuboid:
     reflect, which makes a stop between the two writes harmless.
 
     Measures must be additive, minima or maxima. If one cannot always be corrected by subtracting,
-    the records are also kept sorted by cell, to rebuild single cells from.
+    a large table is also kept sorted by cell, to rebuild single cells from.
     """
 
     def __init__(
@@ -81,12 +81,9 @@ class EditedCuboid:
         """Store the unedited records and their cuboid, unless that has been done before."""
         if self.cells.table.exists():
             return
-        copies = {self._feed.key: self._by_key}
-        if self._fragile:
-            copies[_CELL_HASH] = self._by_cell
-        for order, copy in copies.items():
-            copy.table.revert(0)
-            copy.add(self._hashed(self._unedited).repartitionByRange(order), sort_by=order)
+        self._lay_out(self._by_key, self._hashed(self._unedited), self._feed.key)
+        if self._fragile and not self._by_key.is_small():
+            self._lay_out(self._by_cell, self._by_key.read(), _CELL_HASH)
         self.cells.add(self._cells_of(self._by_key.read()), sort_by=_CELL_HASH, log_version=0)
 
     def apply(self, edits: DataFrame) -> None:
@@ -104,6 +101,11 @@ class EditedCuboid:
         updated = self._updated_cells(checkpoint(left.unionByName(entered)))
         self.cells.add(updated, sort_by=_CELL_HASH, log_version=self._log.table.version)
 
+    @staticmethod
+    def _lay_out(copy: LayeredTable, states: DataFrame, order: str) -> None:
+        copy.table.revert(0)
+        copy.add(states.repartitionByRange(order), sort_by=order)
+
     def _hashed(self, states: DataFrame) -> DataFrame:
         return states.withColumn(_CELL_HASH, self._hash)
 
@@ -140,7 +142,8 @@ class EditedCuboid:
     def _rebuilt(self, cells: DataFrame) -> DataFrame:
         """Some cells, aggregated afresh from the records as the log leaves them."""
         key, edited = [self._feed.key], self._log.read()
-        unedited = self._by_cell.read_around(cells, _CELL_HASH).join(edited, key, "anti")
+        copy = self._by_cell if self._by_cell.table.exists() else self._by_key
+        unedited = copy.read_around(cells, _CELL_HASH).join(edited, key, "anti")
         records = live_records(unedited.unionByName(edited))
         return self._cells_of(lookup(records, cells, self._cell, spread_by=key, how="semi"))
 

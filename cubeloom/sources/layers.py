@@ -65,13 +65,17 @@ class LayeredTable:
         if len(labels := self.table.partitions()) > 1:
             self.table.put_partition(labels[-1], self.read(), labels)
 
+    def is_small(self) -> bool:
+        """Whether reading the whole table costs less than working out which parts are needed."""
+        return self.table.size() <= settings.small_table_bytes(self.table.spark)
+
     def read_around(self, wanted: DataFrame, column: str) -> DataFrame:
         """Current rows that include all with a ``wanted`` value of a key column.
 
         Those values are covered by a few ranges, which Parquet's statistics turn into skipped pages
         and files where the layers are sorted by that column. A small table is just read whole.
         """
-        if self.table.size() <= settings.small_table_bytes(self.table.spark):
+        if self.is_small():
             return self.read()
         value, value_type = F.col(column), wanted.schema[column].dataType
         parts = wanted.select(column).distinct().repartitionByRange(_MOST_RANGES, column)
