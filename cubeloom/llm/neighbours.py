@@ -24,6 +24,7 @@ from cubeloom.workspace import checkpoint
 
 _HASHES_PER_TABLE = (16, 14, 12, 10, 8, 6, 4, 3, 2, 1)
 _SLOT_WIDTHS_PER_DISTANCE = 3
+_CACHED_COMPONENTS = 1 << 16
 _FOUND_SCHEMA = "query_id long, vec_ids array<long>, scores array<double>"
 
 
@@ -182,13 +183,13 @@ def _search_tile(tile: pa.Table, dimensions: int, k: int, family: HashFamily | N
     query_ids, queries = side(tile.filter(tile["is_query"]))
     tables = HashTables(family, vectors) if family and len(ids) else None
     fewest = k + 1 if tile["shard"][0].as_py() == 0 else 0
-    longest = np.linalg.norm(vectors, axis=1).max(initial=0)
+    coarse = (vectors / np.linalg.norm(vectors, axis=1).max(initial=0)).astype(np.float32)
     found_ids, found_scores = [], []
     for query_id, query in zip(query_ids, queries):
         rows = tables.candidates(family.probes(query[None])) if tables and query.any() else None
         if rows is None or len(rows) < fewest:
             rows = np.arange(len(ids))
-        best, scores = _rerank(vectors, rows[ids[rows] != query_id], query, k, longest)
+        best, scores = _rerank(vectors, coarse, rows[ids[rows] != query_id], query, k)
         found_ids.append(ids[best])
         found_scores.append(scores)
     return pa.table(
@@ -201,16 +202,19 @@ def _search_tile(tile: pa.Table, dimensions: int, k: int, family: HashFamily | N
 
 
 def _rerank(
-    vectors: np.ndarray, rows: np.ndarray, query: np.ndarray, k: int, longest: float
+    vectors: np.ndarray, coarse: np.ndarray, rows: np.ndarray, query: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The best ``k`` of ascending rows, with their scores.
 
-    A matrix product rounds differently from row to row, so it only preselects. The finalists are
-    summed from left to right, which gives equal vectors equal scores.
+    The ``coarse`` vectors, single precision within the unit ball, rule out rows that rounding
+    cannot bring to the top. The rest are summed from left to right, so equal vectors score alike.
     """
     if len(rows) > k:
-        rough = vectors.take(rows, axis=0) @ query
-        rows = rows[rough >= np.partition(rough, -k)[-k] - 1e-9 * longest * np.linalg.norm(query)]
+        direction = (query / (np.linalg.norm(query) or 1)).astype(np.float32)
+        pieces = np.array_split(rows, 1 + len(rows) * len(query) // _CACHED_COMPONENTS)
+        rough = np.concatenate([coarse.take(piece, axis=0) @ direction for piece in pieces])
+        rounding = 2 * (len(query) + 2) * np.finfo(np.float32).eps
+        rows = rows[rough >= np.partition(rough, -k)[-k] - rounding]
     scores = np.cumsum(vectors[rows] * query, axis=1)[:, -1] + 0.0
     best = np.argsort(-scores, kind="stable")[:k]
     return rows[best], scores[best]

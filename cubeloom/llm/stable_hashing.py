@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from cubeloom.llm.batches import ranges
+from cubeloom.llm.batches import offsets_of, ranges
 
 
 class HashFamily(NamedTuple):
@@ -60,23 +60,24 @@ class HashFamily(NamedTuple):
 
 
 class HashTables:
-    """All tables of a family over some rows, as one sorted list of buckets."""
+    """All tables of a family over some rows, addressed by the low bits of a bucket's key."""
 
     def __init__(self, family: HashFamily, vectors: np.ndarray):
         keys = family.buckets(vectors)
-        order = np.argsort(keys, axis=None)
-        self._rows, self._count = order // keys.shape[1], len(vectors)
-        self._keys, self._starts, self._sizes = np.unique(
-            keys.ravel()[order], return_index=True, return_counts=True
-        )
+        self._mask, self._count = (2 << keys.size.bit_length()) - 1, len(vectors)
+        slots = keys.ravel() & self._mask
+        order = np.argsort(slots)
+        self._rows, self._keys = order // keys.shape[1], keys.ravel()[order]
+        self._starts = offsets_of(np.bincount(slots, minlength=self._mask + 1)).astype(np.int32)
 
     def candidates(self, probes: np.ndarray) -> np.ndarray:
         """The rows in any of the buckets of one query, each once."""
-        wanted = np.sort(probes, axis=None)
-        places = np.minimum(np.searchsorted(self._keys, wanted), len(self._keys) - 1)
-        filled = places[self._keys[places] == wanted]
+        slots = probes.ravel() & self._mask
+        starts = self._starts[slots]
+        sizes = self._starts[slots + 1] - starts
+        entries = ranges(starts, sizes)
         is_candidate = np.zeros(self._count, bool)
-        is_candidate[self._rows[ranges(self._starts[filled], self._sizes[filled])]] = True
+        is_candidate[self._rows[entries[self._keys[entries] == np.repeat(probes, sizes)]]] = True
         return np.flatnonzero(is_candidate)
 
 
