@@ -126,7 +126,7 @@ class EditedCuboid:
         stored = join_cells(self.cells.read_around(changes, _CELL_HASH), changes, cell, "semi")
         stored = stored.where(F.col(_RECORDS) > 0)
         signed = changes.select(*cell, *[_signed(each, left) for each in self._measures])
-        cells = merge_cells(stored.unionByName(signed), cell, self._measures)
+        cells = merge_cells(stored.unionByName(signed), cell, self._measures).to(stored.schema)
         if not self._fragile:
             return cells
 
