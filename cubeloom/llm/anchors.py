@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cubeloom.llm.batches import map_slices, offsets_of, packed, positions_in, run_offsets, unpacked
+from cubeloom.llm.frames import dealt_by
 from cubeloom.llm.words import Runs, shingle_sets
 from cubeloom.workspace import checkpoint
 
@@ -28,6 +29,7 @@ _COMMON_IN_SLICE = 8
 _MOST_COMMON = 1 << 18
 _BUCKET_POSTINGS = 1 << 20
 _FEWEST_BUCKETS = 512
+_POSTING_BYTES = 12
 
 
 def common_shingles(sets: Runs) -> pa.Array:
@@ -55,8 +57,7 @@ def anchored_regions(
     ``common_shingles``; they decide how the work is spread, never the result.
     """
     postings = sizes.agg(F.sum("size")).first()[0] or 0
-    buckets = max(_FEWEST_BUCKETS, math.ceil(postings / _BUCKET_POSTINGS))
-    shared = _shared_shingles(texts, _most_common(common), width, buckets)
+    shared = _shared_shingles(texts, _most_common(common), width, postings)
     commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("holders"), F.desc("region"))
     enough, whole = threshold.numerator, threshold.denominator
     overlap, size = F.col("overlap"), F.col("size")
@@ -93,7 +94,7 @@ def _most_common(common: DataFrame) -> dict[str, np.ndarray]:
 
 
 def _shared_shingles(
-    texts: DataFrame, most_common: dict[str, np.ndarray], width: int, buckets: int
+    texts: DataFrame, most_common: dict[str, np.ndarray], width: int, postings: int
 ) -> DataFrame:
     """How many ``shingles`` of a document have so many ``holders`` and that anchor (``region``).
 
@@ -103,6 +104,7 @@ def _shared_shingles(
     salted over a second range of buckets.
     """
     known = texts.sparkSession.sparkContext.broadcast(most_common)
+    buckets = max(_FEWEST_BUCKETS, math.ceil(postings / _BUCKET_POSTINGS))
 
     def post(batch: pa.RecordBatch) -> list:
         sets = shingle_sets(batch["text"], width)
@@ -127,6 +129,7 @@ def _shared_shingles(
         return groups.aggregate([([], "count_all")]).rename_columns({"count_all": "shingles"})
 
     posted = map_slices(texts, post, "bucket long, keys binary, ids binary")
+    posted = dealt_by(posted, "bucket", postings * _POSTING_BYTES)
     schema = "doc_id long, holders long, region long, shingles long"
     return posted.groupBy("bucket").applyInArrow(count, schema)
 

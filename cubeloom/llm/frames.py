@@ -8,6 +8,16 @@ from pyspark.sql import functions as F
 from cubeloom.operators.joins import join_cells, lookup
 from cubeloom.workspace import checkpoint
 
+_PARTITION_BYTES = 128 << 20
+
+
+def dealt_by(rows: DataFrame, key: str, total_bytes: int) -> DataFrame:
+    """Shuffle by ``key``, into more partitions than the session's if those would be too large."""
+    needed = total_bytes // _PARTITION_BYTES
+    if needed > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return rows.repartition(needed, key)
+    return rows.repartition(key)
+
 
 def with_sum_before(
     rows: DataFrame, name: str, value: Column, order: Sequence[str], groups: Sequence[str] = ()

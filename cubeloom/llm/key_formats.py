@@ -44,6 +44,14 @@ def from_base64(text: str) -> bytes:
         return b""
 
 
+def from_base32(text: str) -> bytes:
+    """The bytes of base32; none if it is not base32."""
+    try:
+        return base64.b32decode(text)
+    except ValueError:
+        return b""
+
+
 def private_key(data: bytes) -> tuple[str, int] | None:
     """The format and the length of the private key that ``data`` begins with, if it does.
 

@@ -24,13 +24,15 @@ from cubeloom.workspace import checkpoint
 
 _HASHES_PER_TABLE = (16, 14, 12, 10, 8, 6, 4, 3, 2, 1)
 _SLOT_WIDTHS_PER_DISTANCE = 3
+_SMALLEST_BLOCK = 256
+_MOST_TASKS = 1 << 17
 _CACHED_COMPONENTS = 1 << 16
 _FOUND_SCHEMA = "query_id long, vec_ids array<long>, scores array<double>"
 
 
 @dataclass(frozen=True)
 class VectorStore:
-    """The usable rows of a table, and how many rows and queries one task takes."""
+    """The usable rows of a table, and about the most rows and queries that one task takes."""
 
     rows: DataFrame
     count: int
@@ -41,7 +43,7 @@ class VectorStore:
 
     @classmethod
     def of(
-        cls, vectors: DataFrame, shard_rows: int = 16_384, block_queries: int = 1024
+        cls, vectors: DataFrame, shard_rows: int = 16_384, block_queries: int = 65_536
     ) -> "VectorStore":
         """Keep and measure the rows that take part."""
         rows = checkpoint(_usable(vectors))
@@ -149,9 +151,11 @@ def _recall_by_probes(family: HashFamily, asked: np.ndarray, nearest: np.ndarray
 
 
 def _search(store: VectorStore, queries: DataFrame, k: int, family: HashFamily | None) -> DataFrame:
+    """Every block costs a copy of the shards, so blocks are as few as keep all cores busy."""
+    asked, cores = queries.count(), queries.sparkSession.sparkContext.defaultParallelism
     shards = max(1, math.ceil(store.count / max(store.shard_rows, 8 * k)))
-    blocks = max(1, math.ceil(queries.count() / store.block_queries))
-    dimensions = store.dimensions
+    enough = min(math.ceil(2 * cores / shards), asked // _SMALLEST_BLOCK)
+    blocks, dimensions = max(1, enough, math.ceil(asked / store.block_queries)), store.dimensions
 
     def dealt(rows: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
         rows = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(own_count)).cast("int"))
@@ -163,8 +167,8 @@ def _search(store: VectorStore, queries: DataFrame, k: int, family: HashFamily |
 
     stored = dealt(store.rows, "shard", shards, "block", blocks)
     tiles = stored.unionByName(dealt(queries, "block", blocks, "shard", shards))
-    found = tiles.repartition(shards * blocks, "shard", "block").groupBy("shard", "block")
-    found = found.applyInArrow(search_tile, _FOUND_SCHEMA)
+    tiles = tiles.repartition(min(shards * blocks, _MOST_TASKS), "shard", "block")
+    found = tiles.groupBy("shard", "block").applyInArrow(search_tile, _FOUND_SCHEMA)
     found = found.select("query_id", F.inline(F.arrays_zip("vec_ids", "scores")))
     found = found.toDF("query_id", "vec_id", "score")
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

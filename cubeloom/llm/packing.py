@@ -26,6 +26,7 @@ from cubeloom.llm.batches import (
     unpacked,
 )
 from cubeloom.llm.byte_pairs import BytePairEncoder
+from cubeloom.llm.frames import dealt_by
 
 PACK_SCHEMA = """pool long, row long, n_tokens int, token_ids binary, position_ids binary,
     cu_seqlens array<int>, doc_ids array<long>, doc_offsets array<long>"""
@@ -124,10 +125,11 @@ def pack_documents(
             yield pa.record_batch([np.full(len(rows), pool), rows, *columns], schema=target)
 
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
-    pools = math.ceil((docs.agg(F.sum(size)).first()[0] or 1) / pool_bytes)
+    total = docs.agg(F.sum(size)).first()[0] or 1
+    pools = math.ceil(total / pool_bytes)
     draw = F.xxhash64(F.coalesce("doc_id", F.xxhash64("text")), F.lit(seed))
     pooled = docs.select(F.pmod(draw, F.lit(pools)).alias("pool"), "doc_id", text_or_empty())
-    ordered = pooled.repartition("pool").sortWithinPartitions("pool", "doc_id", "text")
+    ordered = dealt_by(pooled, "pool", total).sortWithinPartitions("pool", "doc_id", "text")
     return ordered.mapInArrow(pack, PACK_SCHEMA)
 
 

@@ -1,8 +1,8 @@
 """Finding credentials in text: by pattern, and by decoding candidates to confirm their structure.
 
-Three patterns report what merely looks like a secret. Every other finding is confirmed: its
-base64 or hex was decoded and proved to be a private key, a signed token, a login or text that
-holds a secret in its turn.
+Three patterns report what merely looks like a secret. Every other finding is confirmed: it was
+decoded and proved to be a private key, a signed token, the id of a cloud access key, a login, or
+text that holds a secret in its turn.
 """
 
 import re
@@ -15,7 +15,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from cubeloom.llm.batches import map_slices, text_or_empty
-from cubeloom.llm.key_formats import from_base64, is_pgp_secret_key, private_key, web_token
+from cubeloom.llm.key_formats import (
+    from_base32,
+    from_base64,
+    is_pgp_secret_key,
+    private_key,
+    web_token,
+)
 
 PATTERN_KINDS = ("assign", "access", "hex")
 
@@ -33,6 +39,7 @@ _ENCODED = re.compile(rf"{_DIGIT}{{16,}}+(?:{_LINE_BREAK}[A-Za-z0-9+/]++)*+={{0,
 _ENCODED_LINE = re.compile(rf"(?:{_LINE_BREAK})?({_DIGIT}+=*)")
 _ARMOUR = re.compile(r"-----BEGIN ([A-Z0-9 ]++)-----((?:[^-]++|-(?!----))*+)-----END \1-----")
 _TOKEN = re.compile(r"(?<![\w-])e[wy][\w-]{14,}+(?:\.[\w-]*+){2,4}", re.ASCII)
+_KEY_ID = re.compile(r"(?<![A-Za-z0-9+/])A[KS]IA([A-Z0-9]{16})(?![A-Za-z0-9+/])")
 _LOGIN = re.compile(r"Basic ([A-Za-z0-9+/]{8,}+={0,2})")
 
 # Every finding contains a match of this, so other texts need not be looked at again.
@@ -84,7 +91,7 @@ def find_secrets(text: str) -> list[Finding]:
         for match in pattern.finditer(text)
         if len(match[1]) >= _SHORTEST_VALUE
     ]
-    framed = sorted([*_armoured_keys(text), *_tokens(text), *_logins(text)])
+    framed = sorted([*_armoured_keys(text), *_tokens(text), *_key_ids(text), *_logins(text)])
     bare = [each for gap in _gaps(framed, len(text)) for each in _encoded_secrets(text, *gap)]
     found += sorted(framed + bare, key=lambda each: each.kind)
     return sorted(found, key=lambda each: each.start)
@@ -111,6 +118,12 @@ def _tokens(text: str) -> Iterator[Finding]:
             yield Finding(match.start(), position, kind)
 
 
+def _key_ids(text: str) -> Iterator[Finding]:
+    for match in _KEY_ID.finditer(text):
+        if len(from_base32(match[1])) == 10:
+            yield Finding(*match.span(), "keyid")
+
+
 def _logins(text: str) -> Iterator[Finding]:
     for match in _LOGIN.finditer(text):
         if re.fullmatch(rb"[!-9;-~]+:[ -~]+", from_base64(match[1])):

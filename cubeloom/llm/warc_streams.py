@@ -48,7 +48,7 @@ def write_archive(uri: str, chunks: Iterable[Chunk], level: int) -> tuple[int, i
     The file takes its name only when it is complete, so a failed or repeated attempt leaves no
     half archive. Missing chunks, and payloads that do not match their headers, are errors.
     """
-    system, path = FileSystem.from_uri(uri)
+    system, path = _locate(uri)
     folder = path.rpartition("/")[0]
     system.create_dir(folder)
     draft, chunks, records = f"{folder}/.draft-{uuid.uuid4().hex}", iter(chunks), 0
@@ -66,7 +66,7 @@ def write_archive(uri: str, chunks: Iterable[Chunk], level: int) -> tuple[int, i
 
 def read_archive(uri: str, chunk_bytes: int) -> Iterator[Chunk]:
     """The chunks of a plain or gzipped archive; one that is cut or malformed is an error."""
-    system, path = FileSystem.from_uri(quote(uri, safe=string.punctuation))
+    system, path = _locate(uri)
     with system.open_input_stream(path, compression=None) as file:
         stream = io.BufferedReader(file, _BUFFER_BYTES)
         if stream.peek(2).startswith(_GZIP_MAGIC):
@@ -77,6 +77,11 @@ def read_archive(uri: str, chunk_bytes: int) -> Iterator[Chunk]:
                 yield from _read_record(stream, header.decode(errors="replace"), chunk_bytes, uri)
 
 
+def _locate(uri: str) -> tuple[FileSystem, str]:
+    """Hadoop leaves letters beyond ASCII unescaped, and has a scheme of its own for S3."""
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", quote(uri, safe=string.punctuation)))
+
+
 def _fields(header: str) -> dict[str, str]:
     return {name.lower(): value for name, value in _FIELD.findall(header)}
 

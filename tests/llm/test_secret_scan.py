@@ -70,6 +70,7 @@ CONFIRMED = [
     ("ec_private_key", EC.hex()),
     ("openssh_private_key", armoured("OPENSSH PRIVATE KEY", SSH)),
     ("pgp_private_key", armoured("PGP PRIVATE KEY BLOCK", PGP)),
+    ("keyid", "ASIA" + base64.b32encode(NOISE[:10]).decode()),
     ("signed_token", SIGNED),
     ("encrypted_token", ENCRYPTED),
     ("encoded_secret", b64(b'{"password": "made-up-value"}')),
@@ -118,8 +119,9 @@ def test_structure_confirms_a_secret(kind, secret, after):
         token({"typ": "nothing"}, b"{}", NOISE[:32]),
         b64(b"just a harmless sentence"),
         "Basic understanding",
+        "AKIA" + "0189" * 4,
     ],
-    ids=range(11),
+    ids=range(12),
 )
 def test_lookalikes_are_not_confirmed(candidate):
     assert confirmed(f"see {candidate} here") == []
