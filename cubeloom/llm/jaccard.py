@@ -36,6 +36,7 @@ from cubeloom.workspace import checkpoint
 BLOCK_SHINGLES = 1 << 18
 
 _ROW_WEIGHT = 64
+_SMALLEST_SHARE = 4 * PIVOTS
 _SHRUNK = 0.75
 _PIVOT, _OPEN, _PARTNER = range(3)
 _ROWS_PER_BATCH = 1 << 16
@@ -149,9 +150,12 @@ def _with_classes(profiles: DataFrame) -> DataFrame:
 def _plan(members: DataFrame, block: int) -> DataFrame:
     """Drop the regions that owe no link, and decide how each other one is dealt to tasks.
 
-    Its open members are the home ones or the loose ones, whichever weigh less.
+    Its open members are the home ones or the loose ones, whichever weigh less. Members weigh their
+    shingles, and at least so much that no block holds more of them than a partition's share.
     """
-    weight = F.col("size") + _ROW_WEIGHT
+    partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = max(members.count() // partitions, _SMALLEST_SHARE)
+    weight = F.greatest(F.col("size") + _ROW_WEIGHT, F.lit(block // share))
     at_home, loose = (F.sum(F.when(F.col(x), weight).otherwise(0)) for x in ("home", "loose"))
     load = F.least(at_home, loose)
     regions = members.groupBy("region").agg(
