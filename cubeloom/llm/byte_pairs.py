@@ -35,11 +35,12 @@ class BytePairEncoder:
         """The ids of each text.
 
         The split pattern always breaks before a space or line feed that precedes a word, so texts
-        can be cut there and the pieces encoded apart.
+        can be cut there and the pieces encoded apart. The next text's first word does not count.
         """
         data, offsets = unpacked(texts, np.uint8)
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[:-2] = _is_break(data[:-1], data[1:])
+        is_cut[offsets - 1] = False
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         pieces = packed(data, cuts).dictionary_encode()

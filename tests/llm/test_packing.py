@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from cubeloom.llm.byte_pairs import BytePairEncoder
@@ -38,6 +38,7 @@ def segments(packs, row_length):
 
 @settings(max_examples=400, deadline=None)
 @given(st.lists(st.lists(st.sampled_from(PIECES), max_size=12).map("".join), max_size=5))
+@example(["ends blank\n\n", "begins with a word"])
 def test_encoding_words_apart_gives_the_ids_of_whole_texts(encoder, texts):
     encoded = encoder.encode(pa.array(texts, pa.string()))
     expected = [encoder.encoding.encode_ordinary(text) for text in texts]
