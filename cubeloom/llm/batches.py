@@ -5,13 +5,26 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SLICE_BYTES = 4 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 3 << 20
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark send Python a few megabytes at a time, unless the session has chosen a size.
+
+    By default a batch of texts takes tens of megabytes outside the JVM's heap, which executors do
+    not give back. Spark reads the setting when a plan runs, so it stays; it changes no results.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(_BATCH_BYTES))
+
 
 def text_or_empty(name: str = "text") -> Column:
     """A text column with null as empty text and broken UTF-8 replaced by U+FFFD."""
@@ -36,6 +49,17 @@ def slices(
             first = stop
 
 
+def map_batches(rows: DataFrame, compute: Callable, schema: str | StructType) -> DataFrame:
+    """``mapInArrow`` on small batches, after which the worker hands its spare memory back."""
+
+    def run(batches):
+        yield from compute(batches)
+        pa.default_memory_pool().release_unused()
+
+    use_small_batches(rows.sparkSession)
+    return rows.mapInArrow(run, schema)
+
+
 def map_slices(
     rows: DataFrame,
     compute: Callable[[pa.RecordBatch], Sequence],
@@ -49,7 +73,7 @@ def map_slices(
         for part in slices(batches, column):
             yield pa.record_batch(list(compute(part)), schema=target)
 
-    return rows.mapInArrow(run, schema)
+    return map_batches(rows, run, schema)
 
 
 def batch_of(rows: Sequence[Sequence], schema: pa.Schema) -> pa.RecordBatch:

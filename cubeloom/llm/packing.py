@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 
 from cubeloom.llm.batches import (
     arrow_schema,
+    map_batches,
     offsets_of,
     packed,
     ranges,
     run_offsets,
+    slices,
     text_or_empty,
     unpacked,
 )
@@ -32,6 +34,7 @@ PACK_SCHEMA = """pool long, row long, n_tokens int, token_ids binary, position_i
     cu_seqlens array<int>, doc_ids array<long>, doc_offsets array<long>"""
 
 _OVERFULL_POOLS = 4
+_BYTES_PER_ANSWER = 1 << 20
 
 
 class Matrices(NamedTuple):
@@ -122,7 +125,8 @@ def pack_documents(
             columns = _packed_columns(members, encoder, row_length)
             rows = rows_before[pool] + np.arange(len(columns[0]))
             rows_before[pool] += len(rows)
-            yield pa.record_batch([np.full(len(rows), pool), rows, *columns], schema=target)
+            whole = pa.record_batch([np.full(len(rows), pool), rows, *columns], schema=target)
+            yield from slices([whole], "token_ids", _BYTES_PER_ANSWER)
 
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
     total = docs.agg(F.sum(size)).first()[0] or 1
@@ -130,7 +134,7 @@ def pack_documents(
     draw = F.xxhash64(F.coalesce("doc_id", F.xxhash64("text")), F.lit(seed))
     pooled = docs.select(F.pmod(draw, F.lit(pools)).alias("pool"), "doc_id", text_or_empty())
     ordered = dealt_by(pooled, "pool", total).sortWithinPartitions("pool", "doc_id", "text")
-    return ordered.mapInArrow(pack, PACK_SCHEMA)
+    return map_batches(ordered, pack, PACK_SCHEMA)
 
 
 def write_packs(packs: DataFrame, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cubeloom.llm.batches import map_slices, positions_in, slices, text_or_empty
+from cubeloom.llm.batches import map_slices, positions_in, slices, text_or_empty, use_small_batches
 from cubeloom.llm.ordinal import SparseRows, fit_ordinal
 from cubeloom.llm.words import Runs, coded_words, distinct, hashes_of, normalised
 from cubeloom.workspace import checkpoint
@@ -44,7 +44,7 @@ class SeverityModel:
         expected = sum((step * _sigmoid(latent - edge) for step, edge in steps), lowest * 1.0)
         median = sum((step * (latent >= edge).cast("int") for step, edge in steps), lowest)
         probability = self._toxic_probability(latent)
-        return docs.select("doc_id", self._latent().alias("latent")).select(
+        return docs.select("doc_id", self._latent(docs).alias("latent")).select(
             "doc_id",
             (probability >= cutoff).alias("is_toxic"),
             probability.alias("toxic_probability"),
@@ -54,7 +54,7 @@ class SeverityModel:
 
     def drop_toxic(self, docs: DataFrame, cutoff: float = 0.5) -> DataFrame:
         """The rows, with all their columns, that ``score`` does not call toxic; no shuffle."""
-        return docs.where(self._toxic_probability(self._latent()) < cutoff)
+        return docs.where(self._toxic_probability(self._latent(docs)) < cutoff)
 
     def _toxic_probability(self, latent: Column) -> Column:
         harmless = int((self.grades <= 0).sum())
@@ -62,7 +62,8 @@ class SeverityModel:
             return F.lit(0.0 if harmless else 1.0)
         return _sigmoid(latent - float(self.thresholds[harmless - 1]))
 
-    def _latent(self) -> Column:
+    def _latent(self, docs: DataFrame) -> Column:
+        use_small_batches(docs.sparkSession)
         features, weights = self.features, self.weights
 
         @F.arrow_udf("double")

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cubeloom.errors import StorageError
-from cubeloom.llm.batches import SLICE_BYTES, arrow_schema, batch_of, slices
+from cubeloom.llm.batches import SLICE_BYTES, arrow_schema, batch_of, map_batches, slices
 from cubeloom.llm.warc_streams import Chunk, read_archive, write_archive
 from cubeloom.operators.joins import lookup
 from cubeloom.sources.files import Files
@@ -124,7 +124,7 @@ def write_archives(chunks: DataFrame, folder: str, level: int = 1) -> None:
             counts = write_archive(f"{uri}/{name}", itertools.chain([first], rows), level)
             yield batch_of([(name, *counts)], target)
 
-    chunks.select(*written).mapInArrow(write, schema).write.parquet(f"{folder}/_manifest")
+    map_batches(chunks.select(*written), write, schema).write.parquet(f"{folder}/_manifest")
 
 
 def read_chunks(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
@@ -146,7 +146,8 @@ def read_chunks(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTES
         yield batch_of(rows, target)
 
     listing = spark.read.load(folder, "binaryFile", pathGlobFilter="*.{warc,warc.gz}")
-    return listing.select(F.col("_metadata.file_path").alias("uri")).mapInArrow(read, CHUNK_SCHEMA)
+    uris = listing.select(F.col("_metadata.file_path").alias("uri"))
+    return map_batches(uris, read, CHUNK_SCHEMA)
 
 
 def record_summaries(chunks: DataFrame) -> DataFrame:
