@@ -31,7 +31,7 @@ from cubeloom.llm.voronoi import PIVOTS, Metric, join_region, split, stars
 from cubeloom.llm.words import shingle_sets
 from cubeloom.operators.components import connected_components
 from cubeloom.operators.joins import lookup
-from cubeloom.workspace import checkpoint
+from cubeloom.workspace import checkpoint, snapshot
 
 BLOCK_SHINGLES = 1 << 18
 
@@ -122,7 +122,8 @@ def _join(docs: DataFrame, metric: Metric, width: int, block: int) -> tuple[Data
     steps = [checkpoint(_step(planned, sets, metric))]
     while not planned.where("is_cut").isEmpty():
         planned = _plan(_cells_as_regions(steps[-1], metric), block)
-        steps.append(checkpoint(_step(planned, sets, metric)))
+        if not planned.isEmpty():
+            steps.append(snapshot(_step(planned, sets, metric)))
     links = reduce(DataFrame.union, steps).where(F.isnotnull("other"))
     members = members.select("doc_id", F.col("size").alias("n_shingles"), "class_id")
     return members, links.select("doc_id", "other", "similarity")
@@ -253,8 +254,18 @@ def _work_on(tile: Iterable[tuple], metric: Metric) -> Iterator[tuple]:
 
 
 def _cells_as_regions(step: DataFrame, metric: Metric) -> DataFrame:
-    """The members of a step's cells, without those that are out of reach of all home members."""
+    """The members of a step's cells, without those that can be in no link that is still owed.
+
+    Such a link needs a home member within reach, and a loose one. The more rare shingles that one
+    has, the smaller its partner must be, which parts a crowd from its over-edited stragglers.
+    """
     members = step.where(F.isnotnull("cell")).withColumn("region", F.xxhash64("region", "cell"))
-    radii = members.where("home").groupBy("region").agg(F.max("distance").alias("radius"))
-    joined = lookup(members, checkpoint(radii), ["region"], spread_by=["doc_id"])
-    return joined.where(F.col("distance") <= F.col("radius") + metric.reach)
+    size, overlap = F.col("size"), F.col("size") * (1 - F.col("remoteness"))
+    largest_partner = overlap * float(1 + 1 / metric.threshold) * (1 + 1e-9) - size
+    bounds = members.groupBy("region").agg(
+        F.max(F.when(F.col("home"), F.col("distance"))).alias("radius"),
+        F.max(F.when(F.col("loose"), largest_partner)).alias("largest"),
+    )
+    joined = lookup(members, checkpoint(bounds), ["region"], spread_by=["doc_id"])
+    in_reach = F.col("distance") <= F.col("radius") + metric.reach
+    return joined.where(in_reach & (F.col("loose") | (size <= F.col("largest"))))

@@ -102,6 +102,22 @@ def test_every_link_survives_cuts_tiles_and_salted_joins(spark, texts, as_if_hug
     assert 0.8 in expected.values() and 1.0 not in expected.values()
 
 
+def test_stragglers_are_not_compared_with_their_whole_crowd(spark, monkeypatch):
+    placed, placements = [], jaccard._placements
+
+    def counting(planned):
+        placed.append(placements(planned).count())
+        return placements(planned)
+
+    monkeypatch.setattr(jaccard, "_placements", counting)
+    base = prose("crowd", 150)
+    texts = {n: edited(base, n, n % 5) for n in range(4000)}
+    groups = near_duplicate_groups(frame(spark, texts.items()), block_shingles=20_000)
+    near = sum(bool(all_links({0: shingles(base), 1: shingles(text)})) for text in texts.values())
+    assert groups.where("component_id = 0").count() == near < 3600
+    assert sum(placed) < 1.5 * len(texts)
+
+
 def test_odd_rows(spark):
     long, short = prose("long", 150_000), prose("short", 9)
     rows = [(1, long), (2, edited(long, 0, 50)), (3, short), (3, short), (4, short), (None, short)]
