@@ -37,9 +37,16 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and cut their lineage."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once into the shared folder and cut their lineage.
+
+    Shuffles need many partitions to bound their memory, but reading a result back does not, so
+    that takes two tasks per core.
+    """
+    spark = rows.sparkSession
+    shared_folder(spark)
+    stored, tasks = rows.checkpoint(), 2 * spark.sparkContext.defaultParallelism
+    has_more = int(spark.conf.get("spark.sql.shuffle.partitions")) > tasks
+    return stored.coalesce(tasks) if has_more else stored
 
 
 def snapshot(rows: DataFrame) -> DataFrame:
