@@ -37,6 +37,8 @@ def with_sum_before(
         return F.sum("_value").over(window.rowsBetween(Window.unboundedPreceding, -1))
 
     totals = ranged.groupBy(*keys).agg(F.sum("_value").alias("_value"))
+    if not groups:
+        totals = totals.coalesce(1)
     carried = totals.select(*keys, earlier(groups, ["_range"]).alias("_carried"))
     joined = join_cells(ranged, F.broadcast(carried.dropna(subset="_carried")), keys, "left")
     before = F.coalesce("_carried", F.lit(0)) + F.coalesce(earlier(keys, order), F.lit(0))

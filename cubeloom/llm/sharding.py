@@ -10,7 +10,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from cubeloom.llm.frames import with_sum_before
@@ -75,8 +75,7 @@ def shard_documents(
     free = labelled.where(F.isnull("shard")).drop("shard")
     poured = _pour(free, loads, total - linked_total, slack, order)
     placed = checkpoint(labelled.where(F.isnotnull("shard")).unionByName(poured))
-    slotted = with_sum_before(placed, "slot", F.lit(1), order, groups=["shard"])
-    return slotted.select("doc_id", "size", "text_crc32", "shard", "slot")
+    return _with_slots(placed, order).select("doc_id", "size", "text_crc32", "shard", "slot")
 
 
 def _total_size(nodes: DataFrame) -> int:
@@ -107,7 +106,7 @@ def _propagate(
     for iteration in range(iterations + 1):
         wishes = snapshot(_wishes(labels, edges, shards, iteration))
         sums = [F.sum(name).alias(name) for name in ("size", "gain", "cut")]
-        parcels = wishes.groupBy(*_PARCEL).agg(*sums).collect()
+        parcels = wishes.groupBy(*_PARCEL).agg(*sums).coalesce(1).collect()
         loads, cut = np.zeros(shards), sum(parcel.cut for parcel in parcels)
         for parcel in parcels:
             loads[parcel.shard] += parcel.size
@@ -201,3 +200,19 @@ def _pour(
     choices = literal_rows(nodes.sparkSession, list(chosen.items()), "draw long, shard int")
     singly = nodes.where(is_large).join(F.broadcast(choices), "draw")
     return poured.drop("before").unionByName(singly)
+
+
+def _with_slots(placed: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Number each shard's rows from 0 in ``order``, shuffling them only once.
+
+    A range sort leaves runs of one shard in one partition, whose rows are numbered as they lie.
+    Only a shift for each run is broadcast, and there are fewer runs than partitions plus shards.
+    """
+    run = ["range", "shard"]
+    ranged = placed.repartitionByRange("shard", *order).sortWithinPartitions("shard", *order)
+    marks = {"range": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+    ranged = checkpoint(ranged.withColumns(marks))
+    runs = ranged.groupBy(*run).agg(F.count("*").alias("rows"), F.max("place").alias("last"))
+    last_slot = F.sum("rows").over(Window.partitionBy("shard").orderBy("range")) - 1
+    shifts = runs.coalesce(1).select(*run, (last_slot - F.col("last")).alias("shift"))
+    return ranged.join(F.broadcast(shifts), run).withColumn("slot", F.col("place") + F.col("shift"))
