@@ -24,7 +24,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every id under which an item of the folder's benchmark is found."""
+    """Drop every row in whose text an item of the folder's benchmark is found."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from cubeloom.llm.batches import batch_of, map_slices, packed, text_or_empty
-from cubeloom.llm.frames import without
+from cubeloom.llm.frames import BY_ID_AND_TEXT, text_hash, without
 from cubeloom.llm.words import Runs, distinct, hashed_words, ngrams, normalised
 from cubeloom.operators.joins import lookup
 from cubeloom.workspace import checkpoint
@@ -27,6 +27,7 @@ _SIEVE_WORDS = 1 << 20
 _MATCH_SCHEMA = pa.schema(
     {
         "doc_id": pa.int64(),
+        "text_hash": pa.int64(),
         "item_id": pa.int64(),
         "score": pa.int64(),
         "similarity": pa.float64(),
@@ -63,34 +64,19 @@ def benchmark_matches(
     is found, however many documents hold it. An edited copy is found if two seeds survive in it.
 
     Null and empty texts match nothing, and an item shorter than a seed matches only documents that
-    consist of it. A null id is an id like any other, and repeated rows of ``docs`` repeat their
-    matches. Other columns are ignored, and an empty table gives no rows.
+    consist of it. Rows that share an id or have none are each judged by their own text, and
+    repeated rows repeat their matches. Other columns are ignored, and an empty table gives no rows.
     """
-    texts = docs.select("doc_id", text_or_empty())
-    items = checkpoint(_items(benchmark, rule))
-    seeds = checkpoint(_rare_seeds(items, texts, rule))
-    hits = checkpoint(_hits(texts, _sieve(seeds), rule.seed_words))
-    candidates = (
-        lookup(hits, seeds, ["gram"], spread_by=["doc_id"])
-        .groupBy("doc_id", "item", "hits_needed")
-        .agg(F.collect_set("position").alias("positions"))
-        .where(F.size("positions") >= F.col("hits_needed"))
-        .drop("hits_needed")
-    )
-    described = lookup(checkpoint(candidates), items.drop("grams"), ["item"], spread_by=["doc_id"])
-    suspicion = F.struct("item_id", "words", "words_needed", "hits_needed", "positions")
-    suspects = described.groupBy("doc_id").agg(F.collect_list(suspicion).alias("suspicions"))
-    suspected = lookup(texts, checkpoint(suspects), ["doc_id"], None)
-    return map_slices(suspected, _aligned, from_arrow_schema(_MATCH_SCHEMA))
+    return _matches(docs, benchmark, rule).drop("text_hash")
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """Each row of ``docs`` with is_contaminated and its best match, ties to the smaller item_id."""
-    matches = benchmark_matches(docs, benchmark, rule)
+    matches = _matches(docs, benchmark, rule)
     match = F.struct("item_id", "similarity", "start_word", "end_word")
     best = F.min_by(match, F.struct(-F.col("similarity"), match)).alias("best")
-    leaks = checkpoint(matches.groupBy("doc_id").agg(best))
-    joined = lookup(docs.select("doc_id"), leaks, ["doc_id"], None, "left")
+    leaks = checkpoint(matches.groupBy(*BY_ID_AND_TEXT).agg(best))
+    joined = lookup(docs.select("doc_id", text_hash()), leaks, BY_ID_AND_TEXT, None, "left")
     flagged = joined.select("doc_id", F.isnotnull("best").alias("is_contaminated"), "best.*")
     return flagged.fillna({"similarity": 0.0})
 
@@ -98,8 +84,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRu
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()
 ) -> DataFrame:
-    """The rows, with all their columns, under whose ``doc_id`` no item was found."""
-    return without(docs, benchmark_matches(docs, benchmark, rule))
+    """The rows, with all their columns, in whose text no item was found."""
+    return without(docs, _matches(docs, benchmark, rule), BY_ID_AND_TEXT)
 
 
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
@@ -122,6 +108,25 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
     return *divmod(int(best[end]), unit), end
 
 
+def _matches(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
+    texts, document = docs.select("doc_id", text_hash(), text_or_empty()), BY_ID_AND_TEXT
+    items = checkpoint(_items(benchmark, rule))
+    seeds = checkpoint(_rare_seeds(items, texts, rule))
+    hits = checkpoint(_hits(texts, _sieve(seeds), rule.seed_words))
+    candidates = (
+        lookup(hits, seeds, ["gram"], spread_by=document)
+        .groupBy(*document, "item", "hits_needed")
+        .agg(F.collect_set("position").alias("positions"))
+        .where(F.size("positions") >= F.col("hits_needed"))
+        .drop("hits_needed")
+    )
+    described = lookup(checkpoint(candidates), items.drop("grams"), ["item"], spread_by=document)
+    suspicion = F.struct("item_id", "words", "words_needed", "hits_needed", "positions")
+    suspects = described.groupBy(*document).agg(F.collect_list(suspicion).alias("suspicions"))
+    suspected = lookup(texts, checkpoint(suspects), document, None)
+    return map_slices(suspected, _aligned, from_arrow_schema(_MATCH_SCHEMA))
+
+
 def _words(batch: pa.RecordBatch) -> Runs:
     return hashed_words(normalised(batch["text"]))
 
@@ -190,9 +195,10 @@ def _hits(texts: DataFrame, sieve: Broadcast, width: int) -> DataFrame:
         grams = ngrams(_words(batch), width)
         places = np.flatnonzero(_passes(grams.values, sieve.value))
         rows = np.searchsorted(grams.offsets, places, "right") - 1
-        return [batch["doc_id"].take(rows), grams.values[places], places - grams.offsets[rows]]
+        owners = [batch[key].take(rows) for key in BY_ID_AND_TEXT]
+        return [*owners, grams.values[places], places - grams.offsets[rows]]
 
-    return map_slices(texts, find, "doc_id long, gram long, position long")
+    return map_slices(texts, find, "doc_id long, text_hash long, gram long, position long")
 
 
 def _aligned(batch: pa.RecordBatch) -> list:
@@ -203,7 +209,7 @@ def _aligned(batch: pa.RecordBatch) -> list:
             positions = np.sort(suspicion["positions"])
             score, start, end = _best_copy(item, words.of(row), positions, suspicion["hits_needed"])
             if score >= MATCH * suspicion["words_needed"]:
-                ids = (batch["doc_id"][row].as_py(), suspicion["item_id"])
+                ids = (*(batch[key][row].as_py() for key in BY_ID_AND_TEXT), suspicion["item_id"])
                 matches.append((*ids, score, score / (MATCH * len(item)), start, end))
     return batch_of(matches, _MATCH_SCHEMA).columns
 

@@ -8,9 +8,17 @@ from pyspark.sql import functions as F
 from cubeloom.operators.joins import join_cells, lookup
 from cubeloom.workspace import checkpoint
 
+BY_ID = ("doc_id",)
+BY_ID_AND_TEXT = ("doc_id", "text_hash")
+
 _PARTITION_BYTES = 128 << 20
 
 
+def text_hash() -> Column:
+    """What tells apart the documents that share an id or have none."""
+    return F.xxhash64("text").alias("text_hash")
+
+
 def dealt_by(rows: DataFrame, key: str, total_bytes: int) -> DataFrame:
     """Shuffle by ``key``, into more partitions than the session's if those would be too large."""
     needed = total_bytes // _PARTITION_BYTES
@@ -45,16 +53,18 @@ def with_sum_before(
     return joined.withColumn(name, before).drop("_range", "_value", "_carried")
 
 
-def with_verdicts(docs: DataFrame, verdicts: DataFrame, how: str) -> DataFrame:
-    """Join documents to verdicts on ``doc_id``, with their own columns inside the struct ``row``.
+def with_verdicts(
+    docs: DataFrame, verdicts: DataFrame, how: str, keys: Sequence[str] = BY_ID
+) -> DataFrame:
+    """Join documents to verdicts on ``keys``, with their own columns inside the struct ``row``.
 
     No column of the documents can clash that way. The texts are shuffled only if the verdicts are
     measured as too large to broadcast.
     """
-    boxed = docs.select("doc_id", F.struct("*").alias("row"))
-    return lookup(boxed, checkpoint(verdicts), ["doc_id"], None, how)
+    boxed = docs.select("doc_id", text_hash(), F.struct("*").alias("row"))
+    return lookup(boxed.select(*keys, "row"), checkpoint(verdicts), keys, None, how)
 
 
-def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents, with all their columns, whose ``doc_id`` is not among the rejected."""
-    return with_verdicts(docs, rejected.select("doc_id"), "anti").select("row.*")
+def without(docs: DataFrame, rejected: DataFrame, keys: Sequence[str] = BY_ID) -> DataFrame:
+    """The documents, with all their columns, whose ``keys`` are not among the rejected."""
+    return with_verdicts(docs, rejected.select(*keys), "anti", keys).select("row.*")

@@ -80,6 +80,16 @@ def test_odd_rows(spark):
     assert kept.columns == docs.columns and rows_of(kept.select("doc_id")) == [(1,), (2,), (None,)]
 
 
+def test_a_leak_does_not_condemn_other_texts_under_its_id(spark):
+    item = prose("item", 20)
+    leaking = [(doc_id, f"{prose(doc_id, 5)} {item}") for doc_id in (1, None)]
+    clean = [(doc_id, text) for doc_id in (1, None) for text in (prose("clean", 30), "", None)]
+    docs, benchmark = frame(spark, leaking + clean), frame(spark, [(7, item)], ITEMS)
+    assert rows_of(drop_contaminated(docs, benchmark)) == rows_of(clean)
+    flags = contamination(docs, benchmark).select("doc_id", "is_contaminated")
+    assert rows_of(flags) == rows_of((row[0], row in leaking) for row in leaking + clean)
+
+
 def test_empty_tables(spark):
     docs, benchmark = frame(spark, [(1, "a b c d")]), frame(spark, [(1, "a b c d")], ITEMS)
     assert drop_contaminated(docs, frame(spark, [], ITEMS)).count() == 1
