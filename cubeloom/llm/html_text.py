@@ -7,17 +7,19 @@ must reach to count as content too.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cubeloom.llm.batches import map_slices, text_or_empty
-from cubeloom.llm.html_tree import HEADINGS, Node, parse_blocks
+from cubeloom.llm.html_tree import COMMENT_WORDS, HEADINGS, Node, parse_blocks
 
 _PROSE = HEADINGS | {None, "blockquote", "dl", "figure", "ol", "p", "pre", "table", "ul"}
 _PARTS_OF_PROSE = {"dd", "dt", "figcaption", "li"}
+_TITLES = HEADINGS | {"header", "hgroup"}
 
 # The shares of the greatest density sum that a sequel, and a story under the headline, must have.
 _SEQUEL_SHARE = 1 / 3
@@ -49,6 +51,7 @@ def main_text(html: str) -> str:
     nodes = parse_blocks(html)
     for node in reversed(nodes[1:]):
         node.parent.end = max(node.parent.end, node.end)
+    _mark_replies(nodes)
     _spare_wrappers(nodes)
     _measure(nodes)
     path = list(_path_up(_core(list(_content(nodes, nodes[0], 0.0)))))
@@ -75,16 +78,42 @@ def _path_up(node: Node | None) -> Iterator[Node]:
         node = node.parent
 
 
+def _subtree_sums(values: Iterable[int]) -> Callable[[Node], int]:
+    """The total within any node's subtree, given a value for every node in page order."""
+    before = list(accumulate(values, initial=0))
+    return lambda node: before[node.end] - before[node.number]
+
+
+def _mark_replies(nodes: list[Node]) -> None:
+    """Mark a section of nested articles that follows an article's paragraphs as its comments."""
+    for article in (node for node in nodes if node.tag == "article"):
+        follows_prose = False
+        for child in article.children:
+            parts = {each.tag for each in child.children} - HEADINGS - {"form"}
+            if follows_prose and parts == {"article"}:
+                child.marks |= {"comments"}
+            follows_prose |= child.tag == "p"
+
+
 def _spare_wrappers(nodes: list[Node]) -> None:
-    """Unmark what only wraps the article, such as a page-wide form or ``class="has-sidebar"``."""
-    before = [0]
+    """Unmark what only wraps the article, such as a page-wide form or ``class="sidebar-left"``.
+
+    A wrapper holds ``main``, or else most of the text outside the comments and a headline. For a
+    form, a menu or an article inside it says as much as a headline.
+    """
+    mains = _subtree_sums(node.tag == "main" for node in nodes)
+    headlines = _subtree_sums(node.tag == "h1" for node in nodes)
+    landmarks = _subtree_sums(node.tag in ("article", "nav") for node in nodes)
+    plain, thread_end = [], 0
     for node in nodes:
-        before.append(before[-1] + node.chars - node.link_chars)
-    for landmark in ("main", "h1"):
-        for node in _path_up(next((each for each in nodes if each.tag == landmark), None)):
-            holds_most = 2 * (before[node.end] - before[node.number]) > before[-1]
-            if landmark == "main" or holds_most and node.tag != "header":
-                node.is_furniture = False
+        if node.marks & COMMENT_WORDS and not headlines(node):
+            thread_end = max(thread_end, node.end)
+        plain.append(0 if node.number < thread_end else node.chars - node.link_chars)
+    chars = _subtree_sums(plain)
+    for node in (each for each in nodes if each.marks):
+        frames = headlines(node) and node.tag != "header" or node.tag == "form" and landmarks(node)
+        if mains(node) or frames and 2 * chars(node) > chars(nodes[0]):
+            node.marks = frozenset()
 
 
 def _measure(nodes: list[Node]) -> None:
@@ -95,7 +124,7 @@ def _measure(nodes: list[Node]) -> None:
         node.parent.tags += node.tags + (node.tag is not None)
     for node in nodes:
         node.density = composite_density(node, nodes[0])
-        if node.parent and not node.is_furniture:
+        if node.parent and not node.marks:
             node.parent.density_sum += node.density
 
 
@@ -105,7 +134,7 @@ def _content(nodes: list[Node], top: Node, threshold: float) -> Iterator[Node]:
     while number < top.end:
         node = nodes[number]
         is_link_list = node.links > 1 and 3 * node.link_chars > 2 * node.chars
-        if node.is_furniture or node.parent and is_link_list and node.density <= threshold:
+        if node.marks or node.parent and is_link_list and node.density <= threshold:
             number = node.end
         else:
             yield node
@@ -115,20 +144,28 @@ def _content(nodes: list[Node], top: Node, threshold: float) -> Iterator[Node]:
 def _core(candidates: list[Node]) -> Node:
     """The node with the greatest density sum, unless it only frames or follows the headed story.
 
-    A page's frame, or a long thread of unmarked comments, can outweigh a short article.
+    A page's frame, or a long thread of unmarked comments, can outweigh a short article. The story
+    is the element around the headline, or lies between that and a thread of linked entries.
     """
     best = max(candidates, key=lambda node: node.density_sum)
     headline = next((node for node in candidates if node.tag == "h1"), None)
     if headline is None:
         return best
     story = next(node for node in _path_up(headline.parent) if node.tag not in ("header", "hgroup"))
-    is_story = story.tag == "article" or _prose_chars(story) > 2 * headline.chars
-    if not is_story or story in _path_up(best):
+    places = [story]
+    if best.parent is story and best.links >= len(best.children):
+        places += [x for x in story.children if headline.end <= x.number < best.number]
+    story = next((node for node in places if _is_story(node, headline)), None)
+    if story is None or story in _path_up(best):
         return best
     is_frame = best in _path_up(story) or 2 * _prose_chars(best) < best.chars
     return story if is_frame and story.density_sum >= _STORY_SHARE * best.density_sum else best
 
 
+def _is_story(node: Node, headline: Node) -> bool:
+    return not node.marks and (node.tag == "article" or _prose_chars(node) > 2 * headline.chars)
+
+
 def _prose_chars(node: Node) -> int:
     return sum(child.chars for child in node.children if child.tag in _PROSE)
 
@@ -142,12 +179,17 @@ def _article_parts(path: list[Node], threshold: float) -> Iterator[Node]:
     whole = next(node for node in path if node.tag not in _PROSE | _PARTS_OF_PROSE)
     whole = next((node for node in path if node.tag == "article"), whole)
     yield whole
+    lacks_title = whole.tag != "article" and not any(x.tag in _TITLES for x in whole.children[:1])
     for step in path[path.index(whole) : -1]:
-        for other in step.parent.children:
-            is_twin = other is not step and (other.tag, other.classes) == (step.tag, step.classes)
+        beside = [other for other in step.parent.children if other is not step]
+        in_story = step.parent.tag == "main" and any(other.tag == "h1" for other in beside)
+        for other in beside:
+            is_twin = (other.tag, other.classes) == (step.tag, step.classes)
             is_sequel = is_twin and other.density >= threshold
             if step.tag != "section" and not step.classes or step.tag == "article":
-                is_sequel &= other.density_sum >= _SEQUEL_SHARE * path[0].density_sum
-                is_sequel &= len(other.children) > 1 and 2 * _prose_chars(other) > other.chars
-            if is_sequel or other.tag == "h1" and other.number < step.number:
+                is_ample = other.density_sum >= _SEQUEL_SHARE * path[0].density_sum
+                is_sequel &= in_story or is_ample and len(other.children) > 1
+                is_sequel &= 2 * _prose_chars(other) > other.chars
+            is_title = lacks_title and other.tag in _TITLES and other.end == whole.number
+            if is_sequel or is_title or other.tag == "h1" and other.number < step.number:
                 yield other

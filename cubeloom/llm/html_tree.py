@@ -7,7 +7,9 @@ so tags are found by one pattern that never backtracks.
 import re
 from collections import Counter
 from dataclasses import dataclass, field
+from functools import lru_cache
 from html import unescape
+from itertools import takewhile
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
@@ -33,13 +35,22 @@ _IMPLIED_ENDS = {
     **dict.fromkeys(HEADINGS, HEADINGS),
 }
 
-# Words in a class, id or role by which pages mark what surrounds an article.
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog footer header masthead menu "
-    "modal nav navbar navigation newsletter notice pagination popup promo related replies share "
-    "sidebar social sponsor sponsored subscribe widget".split()
+# Words in a class, id, role or custom tag by which pages mark what surrounds an article.
+COMMENT_WORDS = frozenset("comment commentlist comments disqus replies".split())
+_PROMOTION_WORDS = frozenset(
+    "ad ads adsbygoogle advert advertisement adverts promo share sponsor sponsored".split()
 )
+_FURNITURE_WORDS = COMMENT_WORDS.union(
+    _PROMOTION_WORDS,
+    "alert banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies "
+    "copyright dialog footer header masthead menu modal nav navbar navigation newsletter notice "
+    "pagination popup related sidebar social subscribe widget".split(),
+)
+
+# Words that name the article itself, and those after which a name only describes the element, as
+# in "has-sidebar" or "tag-social".
+_ARTICLE_WORDS = frozenset("article entry post story".split())
+_QUALIFIERS = frozenset("category has no tag with without".split())
 
 _MARKUP = re.compile(
     r"""<(?: (/?) ([A-Za-z][^\s/>]*+) ((?: [^>=]++ | =\s*+"[^"]*+" | =\s*+'[^']*+' | = )*+) >?
@@ -59,7 +70,8 @@ class Node:
     """A block element, or a run of text (tag None) between block boundaries.
 
     Its subtree is the nodes from its own ``number`` to before ``end``. Formatting such as ``b``
-    makes no node; links are counted on the run that holds them.
+    makes no node; links are counted on the run that holds them. ``marks`` are the words by which
+    the page calls it furniture.
     """
 
     tag: str | None
@@ -67,7 +79,7 @@ class Node:
     number: int
     end: int
     classes: str = ""
-    is_furniture: bool = False
+    marks: frozenset[str] = frozenset()
     text: str = ""
     chars: int = 0
     link_chars: int = 0
@@ -120,14 +132,17 @@ class _TreeBuilder:
         while tag in _BLOCKS and (ended := self._ended_by(tag)):
             self.close(ended)
         attributes = {name.lower(): x.strip("\"'") for name, x in _ATTRIBUTE.findall(written)}
+        names = _name_words(" ".join(attributes.get(x, "") for x in ("class", "id", "role")))
         self._open.append((tag, self._is_unseen))
         self._open_counts[tag] += 1
         self._is_unseen = self._is_unseen or tag in _UNSEEN or _is_hidden(attributes)
-        if tag in _BLOCKS and not self._is_unseen:
+        if not _is_block(tag):
+            self._is_unseen = self._is_unseen or bool(names & _PROMOTION_WORDS)
+        elif not self._is_unseen:
             self.end_run()
             self._block = self._add(tag)
             self._block.classes = attributes.get("class", "")
-            self._block.is_furniture = self._is_furniture(tag, attributes)
+            self._block.marks = self._marks(tag, names)
 
     def close(self, tag: str) -> None:
         """End an element, if it is open, and all that are open within it."""
@@ -135,7 +150,7 @@ class _TreeBuilder:
         while closed != tag and self._open_counts[tag]:
             closed, was_unseen = self._open.pop()
             self._open_counts[closed] -= 1
-            if closed in _BLOCKS and not self._is_unseen:
+            if _is_block(closed) and not self._is_unseen:
                 self.end_run()
                 self._block = self._block.parent
             self._is_unseen = was_unseen
@@ -165,14 +180,25 @@ class _TreeBuilder:
         current = self._open[-1][0] if self._is_unseen else self._block.tag
         return current if current == "p" or current in _IMPLIED_ENDS.get(tag, ()) else None
 
-    def _is_furniture(self, tag: str, attributes: dict[str, str]) -> bool:
-        marks = {tag} & _FURNITURE
-        if attributes:
-            names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-            marks |= {word.lower() for word in _NAME_WORD.findall(names)} & _FURNITURE_WORDS
-        if self._open_counts["article"] or self._open_counts["main"]:
-            marks.discard("header")
-        return bool(marks)
+    def _marks(self, tag: str, names: frozenset[str]) -> frozenset[str]:
+        """What calls the new block furniture; the article's own header is none."""
+        marks = (_FURNITURE & {tag}) | (_FURNITURE_WORDS & (names | _name_words(tag)))
+        in_article = self._open_counts["article"] or self._open_counts["main"]
+        if in_article or _ARTICLE_WORDS & (names | _name_words(self._block.parent.classes)):
+            return marks - {"header"}
+        return marks
+
+
+@lru_cache(maxsize=256)
+def _name_words(names: str) -> frozenset[str]:
+    """The words of some names, each name up to its first qualifier."""
+    split = (map(str.lower, _NAME_WORD.findall(name)) for name in names.split())
+    return frozenset(x for words in split for x in takewhile(lambda x: x not in _QUALIFIERS, words))
+
+
+def _is_block(tag: str) -> bool:
+    """Custom elements are inline, unless they are named as furniture, like ``cookie-banner``."""
+    return tag in _BLOCKS or "-" in tag and bool(_name_words(tag) & _FURNITURE_WORDS)
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:

@@ -17,10 +17,12 @@ from tests.llm.corpus import frame, prose, with_clashes
 PAGES = "page_id long, url string, html string"
 BLOCKS = ["A title", prose(1, 60), "Short.", prose(2, 45), prose(3, 50), prose(4, 55), prose(5, 40)]
 TITLE, *PARAGRAPHS = [f"<h1>{BLOCKS[0]}</h1>", *[f"<p>{block}</p>" for block in BLOCKS[1:]]]
-STORY = TITLE + "".join(PARAGRAPHS)
+BODY, SUBTITLE = "".join(PARAGRAPHS), TITLE.replace("h1", "h2")
+STORY = TITLE + BODY
 LINKS = "<ul>" + "".join(f"<li><a href='/{n}'>{prose(n, 2)}</a>" for n in range(8)) + "</ul>"
 NOTE = f"<p>{prose('note', 14)}</p>"
 REMARKS = "".join(f"<div><a href='/u'>reader</a><p>{prose(n, 70)}</p></div>" for n in range(20, 32))
+REPLIES = "".join(f"<article><p>{prose(n, 300)}</p></article>" for n in range(20, 23))
 
 LAYOUTS = {
     "bare divs": f"<div>{LINKS}</div><div>{NOTE}</div><div>{STORY}</div><div>{NOTE}{LINKS}</div>",
@@ -39,6 +41,21 @@ LAYOUTS = {
         <div class=other>{NOTE}</div><div class=part>{PARAGRAPHS[-1]}</div></div>""",
     "wrappers": f"<form><div class='has-sidebar'>{LINKS}<div>{STORY}</div></div></form>",
     "no container": f"<title>no</title><nav>{LINKS}</nav>{STORY.replace('</p>', '')}<footer>{NOTE}",
+    "topics as classes": f"<div class='tag-social category-ads'>{SUBTITLE}{BODY}</div>",
+    "layout as a class": f"<div class='with-sidebar'>{SUBTITLE}{BODY}</div><aside>{NOTE}</aside>",
+    "wrapper and long comments": f"<form><div>{STORY}</div></form><div id=comments>{REMARKS}</div>",
+    "wrapper without headline": f"<form><nav>{LINKS}</nav><div>{SUBTITLE}{BODY}</div></form>",
+    "wrapper under a site name": f"<header><h1>Site</h1></header><form><div>{STORY}</div></form>",
+    "inline adverts": f"""<div>{TITLE}<span class=ad>no</span><ins class=advert>no</ins>{BODY}
+        <a class=share href=x>no</a></div>""",
+    "custom elements": f"<div>{STORY}<cookie-banner>{NOTE}</cookie-banner><x-ad>no</x-ad></div>",
+    "named story header": f"{LINKS}<div><div class=post-header>{TITLE}</div>{BODY}</div>",
+    "header in a story": f"{LINKS}<div class=post><header>{TITLE}</header><div>{BODY}</div></div>",
+    "nested replies": f"<article>{STORY}<section><h2>Three answers</h2>{REPLIES}</section>",
+    "replies beside": f"<div>{STORY}</div><section>{REPLIES}</section>",
+    "lesser title beside": f"{LINKS}<div>{SUBTITLE}<div>{BODY}</div></div>",
+    "short last part": f"""{LINKS}<main>{TITLE}<div>{"".join(PARAGRAPHS[:-1])}</div>
+        <div>{PARAGRAPHS[-1]}</div><div>{REMARKS}</div></main>""",
 }
 
 
@@ -62,10 +79,12 @@ def test_density_follows_the_published_formula():
         ("<P title='a>b'>x<svg/>y<![odd]><!-->z" + "<a " * 100_000, "xyz"),
         ("<div><p>one<ul><li>two<li>three</ul></span></div>", "one\ntwo\nthree"),
         (f"<nav>{LINKS}</nav><footer>{NOTE}</footer>", ""),
+        (f"<form><h2>Sign in</h2>{NOTE}</form><div class=sidebar>{BODY}</div>", ""),
+        ("<pre>a <span class=comment># b</span></pre>", "a # b"),
         ("<div>" * 20_000 + "deep", "deep"),
         ("<p>&#" + "9" * 5000 + "; &#000000000065;", "\N{REPLACEMENT CHARACTER} A"),
     ],
-    ids=range(7),
+    ids=range(9),
 )
 def test_text_of_small_pages(page, text):
     assert main_text(page) == text
