@@ -1,6 +1,6 @@
 """Finding benchmark items in training documents, also where they were edited or paraphrased.
 
-Seed and extend: the rare n-grams of the items are joined to the documents, and around the hits a
+Seed and extend: all n-grams of the items are joined to the documents, and around the hits a
 Smith-Waterman alignment over words scores how much of the item is there. Case, punctuation and
 spacing do not count.
 """
@@ -10,13 +10,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from cubeloom.llm.batches import batch_of, map_slices, packed, text_or_empty
 from cubeloom.llm.frames import BY_ID_AND_TEXT, text_hash, without
-from cubeloom.llm.words import Runs, distinct, hashed_words, ngrams, normalised
+from cubeloom.llm.words import Runs, hashed_words, ngrams, normalised
 from cubeloom.operators.joins import lookup
 from cubeloom.workspace import checkpoint
 
@@ -43,15 +43,13 @@ class LeakRule:
 
     An alignment must score like an exact copy of ``min_similarity`` of the item. That is raised to
     ``fewest_words`` (or the whole of a shorter item), and ``ample_words`` suffice for any item.
-    An n-gram of ``seed_words`` is common if it would make more (document, item) candidates than
-    ``common_share`` of the number of documents.
+    Every n-gram of ``seed_words`` in an item is a seed, however many documents or items hold it.
     """
 
     min_similarity: float = 0.5
     fewest_words: int = 8
     ample_words: int = 50
     seed_words: int = 3
-    common_share: float = 0.01
 
 
 def benchmark_matches(
@@ -61,7 +59,8 @@ def benchmark_matches(
 
     Returns doc_id, item_id, score, similarity (1 for an exact copy), and the span from start_word
     to before end_word; of equal copies the first counts. Every verbatim stretch that meets the rule
-    is found, however many documents hold it. An edited copy is found if two seeds survive in it.
+    is found, and so is an edited copy if two seeds survive in it. A document's matches do not
+    depend on the other documents, so a widely leaked item cannot hide behind its own copies.
 
     Null and empty texts match nothing, and an item shorter than a seed matches only documents that
     consist of it. Rows that share an id or have none are each judged by their own text, and
@@ -111,7 +110,7 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
 def _matches(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     texts, document = docs.select("doc_id", text_hash(), text_or_empty()), BY_ID_AND_TEXT
     items = checkpoint(_items(benchmark, rule))
-    seeds = checkpoint(_rare_seeds(items, texts, rule))
+    seeds = checkpoint(_seeds(items))
     hits = checkpoint(_hits(texts, _sieve(seeds), rule.seed_words))
     candidates = (
         lookup(hits, seeds, ["gram"], spread_by=document)
@@ -146,34 +145,9 @@ def _items(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     return items.withColumn("item", F.monotonically_increasing_id())
 
 
-def _rare_seeds(items: DataFrame, texts: DataFrame, rule: LeakRule) -> DataFrame:
-    """The items' n-grams without the common ones, as counted over all documents.
-
-    An item gives up only so many of its commonest n-grams that every verbatim stretch of the
-    needed length keeps enough seeds. A widely leaked item thus cannot hide behind its own copies.
-    """
-    grams = items.select("item", "words_needed", "hits_needed", F.explode("grams").alias("gram"))
-    sieve = _sieve(grams)
-
-    def count_holders(batch: pa.RecordBatch) -> tuple:
-        found = ngrams(_words(batch), rule.seed_words)
-        held = distinct(found.where(_passes(found.values, sieve.value)))
-        return np.unique(held.values, return_counts=True)
-
-    holders = map_slices(texts.select("text"), count_holders, "gram long, holders long")
-    users = grams.select("gram", "item").distinct()
-    costs = holders.unionByName(users, allowMissingColumns=True).groupBy("gram")
-    costs = costs.agg((F.sum("holders") * F.count("item")).alias("cost"))
-    common = checkpoint(costs.where(F.col("cost") > rule.common_share * texts.count()))
-    costliest_first = Window.partitionBy("item").orderBy(F.desc_nulls_last("cost"), "gram")
-    spare = F.col("words_needed") - rule.seed_words + 1 - F.col("hits_needed")
-    return (
-        lookup(grams, common, ["gram"], spread_by=["item"], how="left")
-        .withColumn("rank", F.row_number().over(costliest_first))
-        .where(F.isnull("cost") | (F.col("rank") > spare))
-        .select("gram", "item", "hits_needed")
-        .distinct()
-    )
+def _seeds(items: DataFrame) -> DataFrame:
+    """Each item's n-grams, common ones too: they may be all that a much repeated copy retains."""
+    return items.select(F.explode("grams").alias("gram"), "item", "hits_needed").distinct()
 
 
 def _sieve(grams: DataFrame) -> Broadcast:
@@ -207,7 +181,8 @@ def _aligned(batch: pa.RecordBatch) -> list:
         for suspicion in suspicions.as_py():
             item = np.frombuffer(suspicion["words"], np.int64)
             positions = np.sort(suspicion["positions"])
-            score, start, end = _best_copy(item, words.of(row), positions, suspicion["hits_needed"])
+            needed = suspicion["hits_needed"], suspicion["words_needed"]
+            score, start, end = _best_copy(item, words.of(row), positions, *needed)
             if score >= MATCH * suspicion["words_needed"]:
                 ids = (*(batch[key][row].as_py() for key in BY_ID_AND_TEXT), suspicion["item_id"])
                 matches.append((*ids, score, score / (MATCH * len(item)), start, end))
@@ -215,14 +190,21 @@ def _aligned(batch: pa.RecordBatch) -> list:
 
 
 def _best_copy(
-    item: np.ndarray, words: np.ndarray, positions: np.ndarray, hits_needed: int
+    item: np.ndarray, words: np.ndarray, positions: np.ndarray, hits_needed: int, words_needed: int
 ) -> tuple[int, int, int]:
-    """Align around each cluster of hits, as far as an alignment with a positive score can reach."""
+    """Align around each cluster of hits, as far as an alignment with a positive score can reach.
+
+    Only equal words add to a score. So a passage that has fewer than ``words_needed`` of the item's
+    words, as most around a stock phrase do, cannot be a copy and needs no alignment.
+    """
     reach, best = len(item) * (MATCH - GAP) // -GAP, (0, 0, 0)
     for cluster in np.split(positions, np.flatnonzero(np.diff(positions) > reach) + 1):
         if len(cluster) >= hits_needed:
             first = max(0, int(cluster[0]) - reach)
-            score, start, end = align(item, words[first : cluster[-1] + reach])
+            passage = words[first : cluster[-1] + reach]
+            if np.isin(item, passage).sum() < words_needed:
+                continue
+            score, start, end = align(item, passage)
             if score > best[0]:
                 best = (score, first + start, first + end)
     return best

@@ -59,6 +59,19 @@ def test_matches_are_those_of_aligning_everything(spark, request, is_huge):
     assert rows_of(found.select("doc_id", "item_id", "score")) == rows_of(expected)
 
 
+@pytest.mark.parametrize(
+    "rows, holders, is_passage", [(300, 100, False), (300, 100, True), (30, 1, True)]
+)
+def test_an_edited_copy_is_found_whatever_share_of_rows_holds_it(spark, rows, holders, is_passage):
+    item = prose("item", 40)
+    # Made up for the test: the item with every fourth word replaced.
+    copy = " ".join("other" if n % 4 == 3 else word for n, word in enumerate(item.split()))
+    leaking = [(n, f"{prose(n, 9)} {copy}" if is_passage else copy) for n in range(holders)]
+    clean = [(n, f"{prose(n, 30)} {prose('item', 6)}") for n in range(holders, rows)]
+    found = benchmark_matches(frame(spark, leaking + clean), frame(spark, [(7, item)], ITEMS))
+    assert rows_of(found.select("doc_id", "score")) == rows_of((n, 51) for n in range(holders))
+
+
 def test_odd_rows(spark):
     item = prose("item", 20)
     items = [(7, item), (7, item), (8, item), (9, None), (10, ""), (None, "yes")]
