@@ -15,10 +15,8 @@ from cubeloom.workspace import checkpoint
 
 _STEM_LETTERS = 5
 
-# A feature must be this many times as common in toxic examples as in others, with a G statistic
-# that chance exceeds once in a thousand times.
+# A feature must be this many times as common in toxic examples as in others.
 _LEAST_LIFT = 2
-_LEAST_EVIDENCE = 10.83
 
 
 @dataclass(frozen=True)
@@ -131,7 +129,11 @@ def _feature_matrix(texts: pa.Array, features: np.ndarray) -> SparseRows:
 
 
 def _telling_features(examples: DataFrame, grades: DataFrame, limit: int) -> np.ndarray:
-    """The features that toxic examples hold more often than chance explains, clearest first."""
+    """The features that toxic examples hold more often than others, clearest by G statistic first.
+
+    Weak evidence only ranks a feature lower. With few labels, most toxic words of a small language
+    are seen once or twice, so it is left to the fit's lasso to discard those that explain nothing.
+    """
 
     def count_holders(batch: pa.RecordBatch) -> list:
         held = distinct(_features(batch["text"]))
@@ -147,7 +149,7 @@ def _telling_features(examples: DataFrame, grades: DataFrame, limit: int) -> np.
     apart = _log_likelihood(toxic, holders) + _log_likelihood(all_toxic - toxic, total - holders)
     evidence = 2 * (apart - _log_likelihood(F.lit(all_toxic), F.lit(total)))
     is_lifted = toxic * (total - all_toxic) >= _LEAST_LIFT * (holders - toxic) * all_toxic
-    telling = counts.where(is_lifted & (evidence >= _LEAST_EVIDENCE))
+    telling = counts.where(is_lifted & (evidence > 0))
     return telling.orderBy(evidence.desc(), "feature").limit(limit).toArrow()["feature"].to_numpy()
 
 

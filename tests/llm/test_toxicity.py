@@ -62,6 +62,17 @@ def test_yes_or_no_labels_of_the_samples_give_three_grades(spark, sample_dir):
     assert np.mean([row.is_toxic for row in results if row.toxic]) >= 0.6
 
 
+def test_insults_seen_in_only_two_examples_are_learned(spark, graded):
+    draw, vocabulary, rare = random.Random(1), words("plain", 300), words("rare insults", 5)
+    texts = [" ".join(draw.sample(vocabulary, 30) + [word] * 3) for word in rare * 3]
+    added = [(1000 + n, text, 1) for n, text in enumerate(texts)]
+    known, held_out = graded[:700] + added[:10], graded[700:] + added[10:]
+    labels = frame(spark, [(n, min(grade, 1)) for n, _, grade in known], LABELS)
+    fitted = fit_severity(frame(spark, [row[:2] for row in known]), labels, split_worst=True)
+    kept = fitted.drop_toxic(frame(spark, [row[:2] for row in held_out]))
+    assert rows_of(kept) == rows_of(row[:2] for row in held_out if not row[2])
+
+
 def test_odd_rows_are_filtered_in_place(spark, model):
     long = prose("long", 150_000)
     rows = [(1, None), (2, ""), (2, ""), (None, "calm"), (None, "snarkle snarkles"), (3, long)]
