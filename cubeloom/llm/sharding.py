@@ -1,8 +1,9 @@
 """Even shards that keep linked documents together, by balanced label propagation.
 
-After Ugander and Backstrom (2013). Linked documents start evenly spread. In each iteration a join
-tells every one of them which shard holds most of its neighbours, and as many move there as the
-shards' capacities allow. Documents without links cut nothing, so they fill what room is left.
+After Ugander and Backstrom (2013). Linked documents start evenly spread, each beside its least
+neighbour. In each iteration a join tells every one of them which shard holds most of its
+neighbours, and as many move there as the shards' capacities allow. Documents without links cut
+nothing, so they fill what room is left.
 """
 
 import math
@@ -18,14 +19,10 @@ from cubeloom.operators.joins import lookup
 from cubeloom.sources.literal import literal_rows
 from cubeloom.workspace import checkpoint, snapshot
 
-_PARCEL = ["shard", "wanted", "worth", "part"]
+_PARCEL = ["shard", "wanted", "worth", "part", "has_turn"]
 _PARCELS_PER_WORTH = 8192
 _WORTHS = 4
 
-# Stop after so many iterations in a row that leave this share of the cut links.
-_PATIENCE = 2
-_PROGRESS = 0.99
-
 
 def shard_documents(
     docs: DataFrame,
@@ -60,15 +57,19 @@ def shard_documents(
     nodes = checkpoint(nodes)
     edges = checkpoint(_both_ways(_equal_texts(nodes) if links is None else links))
     nodes = nodes.drop("digest")
-    linked = nodes.join(edges.select("doc_id").distinct(), "doc_id").groupBy("doc_id", "draw")
+    # A star starts in one piece: once its centre's shard is full, single moves may never gather it.
+    star = F.xxhash64(F.least("doc_id", F.min("neighbour")), F.lit(seed)).alias("star")
+    stars = edges.groupBy("doc_id").agg(star)
+    linked = nodes.join(stars, "doc_id").groupBy("doc_id", "draw", "star")
     linked = checkpoint(linked.agg(F.sum("size").alias("size")))
     total, linked_total = _total_size(nodes), _total_size(linked)
 
     slack = tolerance * total / shards
-    labels = _pour(linked, np.zeros(shards), linked_total, slack, ["draw", "doc_id"])
+    labels = _pour(linked, np.zeros(shards), linked_total, slack, ["star", "draw", "doc_id"])
     leeway = (total - linked_total) / shards + slack
     limits = (linked_total / shards - leeway, linked_total / shards + leeway)
-    labels, loads = _propagate(checkpoint(labels), edges, shards, limits, max_iterations)
+    labels = checkpoint(labels.drop("star"))
+    labels, loads = _propagate(labels, edges, shards, limits, max_iterations)
 
     labelled = lookup(nodes, labels.select("doc_id", "shard"), ["doc_id"], None, "left")
     order = ["draw", "doc_id", "text_crc32", "row"]
@@ -101,8 +102,11 @@ def _propagate(
 
     Moves are granted in parcels: hash parts of the documents that share an origin, a destination
     and a class of gain. Their number depends on the shards, not on the documents.
+
+    The iterations end early only when no gainful move can be granted, whoever's turn it is. The
+    number of cut links cannot tell that, as it includes those of groups too large for any shard.
     """
-    best, fewest, idle = None, math.inf, 0
+    best, fewest = None, math.inf
     for iteration in range(iterations + 1):
         wishes = snapshot(_wishes(labels, edges, shards, iteration))
         sums = [F.sum(name).alias(name) for name in ("size", "gain", "cut")]
@@ -110,14 +114,14 @@ def _propagate(
         loads, cut = np.zeros(shards), sum(parcel.cut for parcel in parcels)
         for parcel in parcels:
             loads[parcel.shard] += parcel.size
-        idle = 0 if cut < _PROGRESS * fewest else idle + 1
         if cut < fewest:
             best, fewest = (wishes.select(*labels.columns), loads), cut
-        if not cut or idle == _PATIENCE:
+        wishing = [x for x in parcels if x.wanted != x.shard]
+        granted = grant_moves([x for x in wishing if x.has_turn], loads, *limits)
+        if not granted and not grant_moves(wishing, loads, *limits):
             break
-        granted = grant_moves([x for x in parcels if x.wanted != x.shard], loads, *limits)
-        schema = "shard int, wanted int, worth long, part long, moved_to int"
-        quotas = literal_rows(labels.sparkSession, [(*x[:4], x.wanted) for x in granted], schema)
+        schema = "shard int, wanted int, worth long, part long, has_turn boolean, moved_to int"
+        quotas = literal_rows(labels.sparkSession, [(*x[:5], x.wanted) for x in granted], schema)
         moved = wishes.join(F.broadcast(quotas), _PARCEL, "left")
         labels = moved.withColumn("shard", F.coalesce("moved_to", "shard")).select(*labels.columns)
     return best
@@ -127,7 +131,7 @@ def _wishes(labels: DataFrame, edges: DataFrame, shards: int, iteration: int) ->
     """Each document with its cut links, the shard it wants and the links it would gain there.
 
     Neighbours that moved at once could swap places for ever. So at first only those with a smaller
-    neighbour may want to move, which gathers a star in one step, and later a random half.
+    neighbour have their turn, which gathers a star in one step, and later a random half.
     """
     theirs = labels.select(F.col("doc_id").alias("neighbour"), F.col("shard").alias("there"))
     votes = lookup(edges, theirs, ["neighbour"], spread_by=["doc_id"]).groupBy("doc_id", "there")
@@ -146,11 +150,11 @@ def _wishes(labels: DataFrame, edges: DataFrame, shards: int, iteration: int) ->
         )
     )
     has_turn = F.col("least") < F.col("doc_id") if iteration == 0 else luck < 0
-    wanted = F.when(has_turn & (F.col("gain") > 0), F.col("favourite")).otherwise(F.col("shard"))
+    wanted = F.when(F.col("gain") > 0, F.col("favourite")).otherwise(F.col("shard"))
     worth = F.least(F.floor(F.log2("gain")), F.lit(_WORTHS - 1))
     part = F.pmod(luck, F.lit(max(1, _PARCELS_PER_WORTH // shards**2)))
     wishes = tallies.withColumns({"wanted": wanted, "worth": worth, "part": part})
-    return wishes.drop("favourite", "least")
+    return wishes.withColumn("has_turn", has_turn).drop("favourite", "least")
 
 
 def grant_moves(

@@ -40,6 +40,21 @@ def test_a_group_too_large_for_a_shard_is_spread(spark, as_if_huge):
     checked_shards(shard_documents(frame(spark, rows), 8, max_iterations=2).collect(), 8, 0.03)
 
 
+def test_small_groups_stay_whole_beside_one_too_large_for_a_shard(spark):
+    small = [(n, prose(n // 3, 12)) for n in range(600)]
+    others = [(n, prose(n if n >= 3600 else "copy", 10)) for n in range(600, 9000)]
+    shards = checked_shards(shard_documents(frame(spark, small + others), 8).collect(), 8, 0.011)
+    assert not {n // 3 for n in range(600) if shards[n] != shards[n // 3 * 3]}
+
+
+def test_links_that_cannot_be_mended_do_not_end_the_iterations(spark):
+    rows = [(n, prose(n, 5 if n < 90 else 10)) for n in range(30_000)]
+    forks = [(n, n // 3 * 3 + 2) for n in range(90)]
+    links = frame(spark, forks + [(90, n) for n in range(91, 12_000)], "a long, b long")
+    shards = checked_shards(shard_documents(frame(spark, rows), 8, links).collect(), 8, 0.011)
+    assert not [(a, b) for a, b in forks if shards[a] != shards[b] != shards[90]]
+
+
 def test_communities_gather_although_no_shard_has_room_to_spare(spark):
     draw, rows = random.Random(1), [(n, prose(n, 10)) for n in range(800)]
     links = [(n, n // 10 * 10 + draw.randrange(10)) for n in range(800) for _ in range(4)]
