@@ -47,7 +47,10 @@ def source_mix(docs: DataFrame) -> Mix:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document holds secrets, with counts and a digest of the pattern findings."""
+    """Where each document holds secrets, with counts and a digest of the pattern findings.
+
+    The span of a pattern finding is its whole match, so an assignment starts at its name.
+    """
 
     def listed(findings: Column) -> Column:
         spans = F.transform(findings, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"]))
@@ -57,7 +60,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter("findings", lambda each: each["kind"] == kind)).cast("long")
 
     by_pattern = F.filter("findings", lambda each: ~each["confirmed"])
-    return scan_secrets(read_table(spark, data_dir, "documents")).select(
+    return scan_secrets(read_table(spark, data_dir, "documents"), with_names=True).select(
         "doc_id",
         *[count(kind).alias(f"n_{kind}") for kind in PATTERN_KINDS],
         F.sha2(listed(by_pattern), 256).alias("base_sha256"),

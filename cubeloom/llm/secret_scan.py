@@ -58,12 +58,13 @@ class Finding(NamedTuple):
     confirmed: bool = True
 
 
-def scan_secrets(docs: DataFrame, mask: str | None = None) -> DataFrame:
+def scan_secrets(docs: DataFrame, mask: str | None = None, with_names: bool = False) -> DataFrame:
     """The ``findings`` in the whole text of each row of ``docs`` (doc_id, text).
 
     They come by start, then the kinds of ``PATTERN_KINDS`` in that order, then the confirmed kinds
-    by name, and may overlap. An ``assign`` finding covers the value, not its name. With a ``mask``,
-    the column ``redacted`` has the text with every secret replaced by it.
+    by name, and may overlap. An ``assign`` finding covers the value; ``with_names``, it covers the
+    whole match from the name on. With a ``mask``, the column ``redacted`` has the text with every
+    finding replaced by it.
 
     A null text is empty and has no findings. Each row is scanned by itself, so repeated rows and
     null ids come back as they are. Other columns are ignored, and no rows give no rows.
@@ -73,7 +74,7 @@ def scan_secrets(docs: DataFrame, mask: str | None = None) -> DataFrame:
         findings = [[] for _ in range(batch.num_rows)]
         suspects = pc.match_substring_regex(batch["text"], _ANY_CANDIDATE)
         for row in np.flatnonzero(suspects.to_numpy(zero_copy_only=False)):
-            findings[row] = find_secrets(batch["text"][row].as_py())
+            findings[row] = find_secrets(batch["text"][row].as_py(), with_names)
         if mask is None:
             return [batch["doc_id"], findings]
         texts = zip(batch["text"].to_pylist(), findings)
@@ -83,10 +84,10 @@ def scan_secrets(docs: DataFrame, mask: str | None = None) -> DataFrame:
     return map_slices(docs.select("doc_id", text_or_empty()), scan, schema)
 
 
-def find_secrets(text: str) -> list[Finding]:
+def find_secrets(text: str, with_names: bool = False) -> list[Finding]:
     """All findings in one text, in the order of ``scan_secrets``."""
     found = [
-        Finding(*match.span(1), kind, confirmed=False)
+        Finding(*match.span(0 if with_names else 1), kind, confirmed=False)
         for kind, pattern in _PATTERNS.items()
         for match in pattern.finditer(text)
         if len(match[1]) >= _SHORTEST_VALUE

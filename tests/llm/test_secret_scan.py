@@ -168,9 +168,23 @@ def test_odd_rows_and_redaction(spark):
 def test_the_query_lists_spans_in_code_points(spark, tmp_path):
     rows = [(1, f"🙂 token = '{'0a' * 16}' {SIGNED}"), (2, None)]
     frame(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
-    base, empty = "assign:11:43,hex:11:43", hashlib.sha256().hexdigest()
+    base, empty = "assign:2:43,hex:11:43", hashlib.sha256().hexdigest()
     spans = f"{base},signed_token:45:{45 + len(SIGNED)}"
     assert rows_of(secret_spans(spark, str(tmp_path))) == [
         (1, 1, 0, 1, hashlib.sha256(base.encode()).hexdigest(), spans, 1),
         (2, 0, 0, 0, empty, "", 0),
     ]
+
+
+def test_the_query_spans_whole_assignments_whose_value_is_long_enough(spark, tmp_path):
+    cases = [
+        ("password=1234567", 0, 0, 0, ""),
+        ("password=12345678", 1, 0, 0, "assign:0:17"),
+        (f'{{"Api_Key" : "AKIA{"A7" * 6}"}}', 1, 1, 0, "assign:2:30,access:14:30"),
+        (f"{'0' * 31}apikey:made-up-value", 1, 0, 1, "hex:0:32,assign:31:51"),
+    ]
+    frame(spark, enumerate(x[0] for x in cases)).write.parquet(f"{tmp_path}/documents.parquet")
+    assert rows_of(secret_spans(spark, str(tmp_path))) == [
+        (doc_id, *counts, hashlib.sha256(spans.encode()).hexdigest(), spans, 0)
+        for doc_id, (_, *counts, spans) in enumerate(cases)
+    ]
