@@ -1,6 +1,7 @@
 """A missing dimension value predicted from measurements, by Gaussian naive Bayes."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,10 @@ from cubeloom.functions.numbers import finite, zero_if_null
 from cubeloom.operators.joins import measured_bytes
 from cubeloom.workspace import checkpoint
 
-_SCORES_AT_ONCE = 1 << 18
+_SCORES_AT_ONCE = 1 << 14
+_FEWEST_TRIED = 16
+_ROWS_PER_MEMBER = 4
+_MOST_ROWS_AT_ONCE = 1 << 18
 _LEAST_BLOCK_BYTES = 4096
 
 
@@ -51,6 +55,7 @@ def with_likeliest_member(
 
     Profiles are broadcast in blocks of measured size, with one pass over the rows for each block.
     A feature that is missing or not finite says nothing, and ties go to the greatest member.
+    A row is scored only under members that could still win, so rare members cost little.
     """
     limit = max(settings.broadcast_bytes(rows.sparkSession), _LEAST_BLOCK_BYTES)
     blocks = -(-measured_bytes(profiles) // limit)
@@ -94,22 +99,119 @@ def _best_of(profiles: DataFrame, features: Sequence[str], verdict: StructType)
     table = profiles.toArrow().sort_by([("member", "descending")])
     if not len(table):
         return F.lit(None).cast(verdict)
-    shared = profiles.sparkSession.sparkContext.broadcast(table)
+    shared = profiles.sparkSession.sparkContext.broadcast(
+        (table["member"].combine_chunks(), _Gaussians.of(table, len(features)))
+    )
 
     @F.arrow_udf(verdict)
-    def likeliest(*columns: pa.Array) -> pa.Array:
-        known, count = shared.value, len(columns[0])
-        values = [column.to_numpy(zero_copy_only=False) for column in columns]
-        best, chosen = np.empty(count), np.empty(count, np.int64)
-        for some in np.array_split(np.arange(count), 1 + count * len(known) // _SCORES_AT_ONCE):
-            scores = np.tile(np.log1p(known["rows"].to_numpy()), (len(some), 1))
-            for i, feature in enumerate(values):
-                mean, variance = known[f"mean{i}"].to_numpy(), known[f"variance{i}"].to_numpy()
-                with np.errstate(all="ignore"):
-                    misfit = np.square(feature[some, None] - mean) / variance + np.log(variance)
-                    scores -= np.where(np.isnan(misfit), 0, misfit / 2)
-            best[some], chosen[some] = scores.max(axis=1), scores.argmax(axis=1)
-        members = known["member"].take(chosen).combine_chunks()
-        return pa.StructArray.from_arrays([best, members], ["score", "member"])
-
-    return likeliest(*[finite(F.col(name)).cast("double") for name in features])
+    def likeliest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        members, gaussians = shared.value
+        for points in _gathered(batches, min(_ROWS_PER_MEMBER * len(members), _MOST_ROWS_AT_ONCE)):
+            with np.errstate(all="ignore"):
+                best, chosen = _search(gaussians, points)
+            yield pa.StructArray.from_arrays([best, members.take(chosen)], ["score", "member"])
+
+    values = [finite(F.col(name)).cast("double") for name in features]
+    return likeliest(F.struct(*[value.alias(f"feature{i}") for i, value in enumerate(values)]))
+
+
+def _gathered(batches: Iterator[pa.StructArray], fewest: int) -> Iterator[np.ndarray]:
+    """Batches joined to ``fewest`` points or more, which share the cost of ranking all members."""
+    waiting, count = [], 0
+    for batch in batches:
+        waiting.append(np.column_stack([x.to_numpy(zero_copy_only=False) for x in batch.flatten()]))
+        if (count := count + len(batch)) >= fewest:
+            yield np.concatenate(waiting)
+            waiting, count = [], 0
+    if waiting:
+        yield np.concatenate(waiting)
+
+
+class _Gaussians(NamedTuple):
+    """Profiles as arrays: a prior by member, and moments by feature and member."""
+
+    priors: np.ndarray
+    means: np.ndarray
+    variances: np.ndarray
+
+    @classmethod
+    def of(cls, profiles: pa.Table, features: int) -> "_Gaussians":
+        def moments(name: str) -> np.ndarray:
+            return np.array([profiles[f"{name}{i}"].to_numpy() for i in range(features)])
+
+        return cls(np.log1p(profiles["rows"].to_numpy()), moments("mean"), moments("variance"))
+
+    def scores(self, values: Sequence[np.ndarray], members: np.ndarray) -> np.ndarray:
+        """Log likelihoods of each feature's ``values``, which broadcast against ``members``."""
+        scores = self.priors[members]
+        for value, means, variances in zip(values, self.means, self.variances):
+            variance = variances[members]
+            misfit = np.square(value - means[members]) / variance + np.log(variance)
+            scores = scores - np.where(np.isnan(misfit), 0, misfit / 2)
+        return scores
+
+    def ceilings(self, points: np.ndarray, members: np.ndarray) -> np.ndarray:
+        """Each member's greatest score in the box around points that lack the same features."""
+        box = zip(self.means, points.min(axis=0), points.max(axis=0))
+        nearest = [np.clip(means[members], low, high) for means, low, high in box]
+        overflowed = np.isinf(self.variances.take(members, axis=1)).any(axis=0)
+        return np.where(overflowed, np.inf, self.scores(nearest, members))
+
+
+def _search(gaussians: _Gaussians, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each point's greatest score and the first member that has it, as if all had been scored.
+
+    A group of points tries the members with the highest ceilings. Points that no other member can
+    win are done; the rest are halved, which lowers the ceilings, and try the members left.
+    """
+    everyone, missing = np.arange(len(gaussians.priors)), np.isnan(points)
+    best, chosen = np.full(len(points), -np.inf), np.zeros(len(points), np.int64)
+    order = np.lexsort(missing.T)
+    alike = np.split(order, 1 + np.flatnonzero(np.diff(missing[order], axis=0).any(axis=1)))
+    groups = [(some, everyone) for some in alike if len(some)]
+
+    def wins(score: np.ndarray, member: np.ndarray, some: np.ndarray) -> np.ndarray:
+        return (score > best[some]) | (score == best[some]) & (member < chosen[some])
+
+    while groups:
+        some, members = groups.pop()
+        ceilings = gaussians.ceilings(points[some], members)
+        hopeful = ceilings >= best[some].min()
+        if not hopeful.any():
+            continue
+        members, ceilings = members[hopeful], ceilings[hopeful]
+        tried = _highest(ceilings, max(_FEWEST_TRIED, _SCORES_AT_ONCE // len(some)))
+        scores = gaussians.scores(points[some].T[:, :, None], members[tried])
+        score, member = scores.max(axis=1), members[tried][scores.argmax(axis=1)]
+        won = wins(score, member, some)
+        best[some[won]], chosen[some[won]] = score[won], member[won]
+
+        left = ~tried & (ceilings >= best[some].min())
+        if left.any():
+            members, ceilings = members[left], ceilings[left]
+            rival = members[ceilings.argmax()]
+            some = some[wins(ceilings.max(), rival, some)]
+            scaled = points[some] / np.sqrt(gaussians.variances[:, rival])
+            groups += [(some[half], members) for half in _halves(scaled)]
+    return best, chosen
+
+
+def _highest(values: np.ndarray, count: int) -> np.ndarray:
+    """A mask of at most ``count`` of the highest values, the earlier among equal ones."""
+    place = max(len(values) - count, 0)
+    lowest = np.partition(values, place)[place]
+    mask = values > lowest
+    mask[np.flatnonzero(values == lowest)[: count - mask.sum()]] = True
+    return mask
+
+
+def _halves(points: np.ndarray) -> list[np.ndarray]:
+    """The places of the points on either side of the middle of their widest feature.
+
+    Unlike the median, the middle parts outliers, which many members could win, from the crowd.
+    """
+    if not len(points):
+        return []
+    widest = points[:, np.nan_to_num(np.ptp(points, axis=0)).argmax()]
+    is_low = widest < widest.min() / 2 + widest.max() / 2
+    return [np.flatnonzero(side) for side in (is_low, ~is_low) if side.any()]

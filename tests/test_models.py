@@ -177,6 +177,51 @@ def test_hundreds_of_separable_members_are_all_predicted(spark, request, is_huge
     assert members.accuracy(predicted, "member", "guess").first().accuracy == 1
 
 
+def test_rows_keep_their_own_members_when_small_batches_are_joined(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    member = F.col("id") % 30
+    rows = spark.range(3001).select(member.alias("member"), (member + F.rand(1) / 10).alias("x"))
+    profiles = members.learn_members(rows, "member", ["x"], F.lit(False))
+    predicted = members.with_likeliest_member(rows, "guess", profiles, ["x"])
+    assert tuple(members.accuracy(predicted, "member", "guess").first()) == (3001, 1)
+
+
+def random_gaussians(draw, rows, spread):
+    shape = (3, len(rows))
+    means, variances = draw.normal(0, spread, shape), draw.uniform(0.5, 1, shape)
+    return members._Gaussians(np.log1p(rows), means, variances)
+
+
+@pytest.mark.parametrize("spread", [0, 1, 50])
+def test_the_search_for_members_equals_scoring_them_all(spread):
+    draw = np.random.default_rng(spread)
+    some = random_gaussians(draw, draw.choice([0, 1, 1, 2, 900], 300), spread)
+    some.variances[0, :2] = 0, np.inf
+    tied_in_pairs = members._Gaussians(*[np.tile(each, 2) for each in some])
+    points = draw.standard_t(2, (5000, 3)) * (spread + 1)
+    points[draw.random(points.shape) < 0.01] = 1e300
+    points[draw.random(points.shape) < 0.2] = np.nan
+    with np.errstate(all="ignore"):
+        best, chosen = members._search(tied_in_pairs, points)
+        scores = tied_in_pairs.scores(points.T[:, :, None], np.arange(600))
+    assert (best == scores.max(axis=1)).all() and (chosen == scores.argmax(axis=1)).all()
+
+
+@pytest.mark.parametrize("commonest, spread", [(100_000, 1), (1, 50)])
+def test_rows_are_scored_under_few_of_many_members(monkeypatch, commonest, spread):
+    draw, sizes, scores = np.random.default_rng(1), [], members._Gaussians.scores
+
+    def counted(*arguments):
+        found = scores(*arguments)
+        sizes.append(found.size)
+        return found
+
+    monkeypatch.setattr(members._Gaussians, "scores", counted)
+    gaussians = random_gaussians(draw, [commonest] * 10 + [1] * 9990, spread)
+    members._search(gaussians, draw.normal(0, spread, (10_000, 3)))
+    assert sum(sizes) < 0.05 * 10_000 * 10_000
+
+
 def test_a_cheap_minority_is_learned_and_placeholders_are_not(spark):
     usual = {"House": 350_000, "Lot": 20_000}
     kinds = ["Lot" if n % 5 == 0 else "House" for n in range(1000)]
