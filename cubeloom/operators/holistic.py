@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cubeloom.functions.predicates import all_of
@@ -20,20 +20,25 @@ def distinct_count_cube(
     """Every cell's ``row_count`` and ``distinct_count`` of complete ``identity`` values.
 
     Copies of an entity are merged before anything is spread over the cuboids. Each entity's
-    remaining cells then meet in one task, where they are spread and deduplicated without a
-    further shuffle. Rows without an identity need not meet and stay spread out.
+    remaining cells then meet in one task, where sorting finds its first in every coarser cell.
+    Only those are counted, so no task keeps a table of its entities times the cuboids. Rows
+    without an identity need not meet and stay spread out.
     """
     complete = all_of(*[F.col(name).isNotNull() for name in identity])
     entity = {f"_entity{i}": F.when(complete, F.col(name)) for i, name in enumerate(identity)}
     entity["_loose"] = F.when(~complete, F.xxhash64(F.lit(0), *dimensions))
-    cell = [ROLLED_UP, *dimensions]
+    lattice, is_first = Lattice(dimensions), {}
 
     seen = rows.withColumns(entity).groupBy(*dimensions, *entity).count().repartition(*entity)
-    per_entity = spread_over_cuboids(seen, dimensions).groupBy(*cell, *entity)
+    for i, chain in enumerate(_chains(dimensions)):
+        seen = seen.withColumn(f"_change{i}", _first_change(list(entity), chain[-1]))
+        is_first |= {lattice.number(kept): F.col(f"_change{i}") <= len(kept) for kept in chain}
+    marked = seen.withColumn("_is_first", F.array(*[is_first[each] for each in lattice.cuboids]))
+    counted = F.col("_entity0").isNotNull() & F.col("_is_first")[F.col(ROLLED_UP)]
     return (
-        per_entity.agg(F.sum("count").alias("row_count"))
-        .groupBy(*cell)
-        .agg(F.sum("row_count").alias("row_count"), F.count("_entity0").alias("distinct_count"))
+        spread_over_cuboids(marked, dimensions)
+        .groupBy(ROLLED_UP, *dimensions)
+        .agg(F.sum("count").alias("row_count"), F.count_if(counted).alias("distinct_count"))
     )
 
 
@@ -92,3 +97,28 @@ def regression_cube(rows: DataFrame, dimensions: Sequence[str], x: str, y: str)
         (F.col("_y_mean") - slope * F.col("_x_mean")).alias("intercept"),
         (covariance / F.sqrt(x_variance * y_variance)).alias("correlation"),
     )
+
+
+def _chains(dimensions: Sequence[str]) -> list[list[list[str]]]:
+    """Every cuboid once, in the fewest chains in which each is a prefix of the next.
+
+    Sorting by a chain's last cuboid therefore brings together the cells of all of them.
+    """
+    chains = [[[]]]
+    for name in dimensions:
+        longer = [[*chain, [*chain[-1], name]] for chain in chains]
+        shorter = [[[name, *kept] for kept in chain[:-1]] for chain in chains if len(chain) > 1]
+        chains = longer + shorter
+    return chains
+
+
+def _first_change(group: Sequence[str], order: Sequence[str]) -> Column:
+    """The place, from 1, of the first column of ``order`` that differs from the row before.
+
+    It is 0 in the first row of a ``group``, and null where no column differs.
+    """
+    in_order = Window.partitionBy(*group).orderBy(*(order or group))
+    change = F.when(F.row_number().over(in_order) == 1, 0)
+    for place, name in enumerate(order, 1):
+        change = change.when(~F.col(name).eqNullSafe(F.lag(name).over(in_order)), place)
+    return change

@@ -14,6 +14,7 @@ from cubeloom.operators.calendar import Months, compare_periods
 from cubeloom.operators.closed import closed_cube
 from cubeloom.operators.components import connected_components
 from cubeloom.operators.cube import cube
+from cubeloom.operators.holistic import distinct_count_cube
 from cubeloom.operators.iceberg import iceberg_cube
 from cubeloom.operators.joins import join_cells, lookup
 from cubeloom.operators.ordered import accumulate_cells
@@ -129,3 +130,18 @@ def test_stale_cells_within_a_tolerance(spark):
     stored, source = cells(1.0, 1.0, nan, nan, 0.0), cells(1 + 1e-12, 1.1, nan, 1.0, None)
     found = stale_cells(stored, source, ["k"], tolerance=1e-9)
     assert_same_rows(found.select("k"), [(1,), (3,), (4,)])
+
+
+@pytest.mark.parametrize("dimensions", ["", "a", "abc", "abcd"])
+def test_an_entity_in_many_cells_counts_once_in_each(spark, dimensions):
+    draw, values = random.Random(1), [None, 0, 1, 2]
+    records = [(*draw.choices(values, k=5), draw.choice([None, 0, n % 40])) for n in range(600)]
+    rows = literal_rows(spark, records, "a int, b int, c int, d int, x int, y int")
+    number = F.grouping_id() if dimensions else F.lit(0)
+    expected = rows.cube(*dimensions).agg(
+        number.alias("rolled_up"),
+        F.count("*").alias("row_count"),
+        F.count_distinct("x", "y").alias("distinct_count"),
+    )
+    found = distinct_count_cube(rows, list(dimensions), ["x", "y"])
+    assert_same_rows(found, expected.select(found.columns))

@@ -54,6 +54,11 @@ def test_one_scan_few_shuffles_and_no_python(plan_of, name, shuffles):
     assert not re.search("Python|InArrow|InPandas|Cartesian|NestedLoop", plan)
 
 
+def test_no_task_keeps_an_entry_for_each_home_in_each_cuboid(plan_of):
+    keys = re.findall(r"Aggregate\(keys?=\[(.*?)\]", plan_of("distinct_count_cube"))
+    assert {len(each.split(", ")) for each in keys if "rolled_up" in each} == {4}
+
+
 @pytest.mark.parametrize("name", ["top_cells_with_rest", "rollup_stored_keys", "reconcile_cells"])
 def test_rankings_are_cut_short_before_the_shuffle(plan_of, name):
     assert re.search(r"WindowGroupLimit .*, Partial", plan_of(name))
