closed_cube: build coarser cells within tasks

Symptom: closed_cube shuffled 228 MB for 30 MB of sales.
Evidence: Two roll-up steps sent the whole cube, with ten 64-bit bounds per cell, through shuffles of 71 and 141 MB (2.7M rows) before the filter kept 375,611 cells.
Fix: Partition the base cells by each dimension with many values, and build and filter the cells that keep it inside those tasks, whose number follows the data. Hot values and the few remaining cells are still rolled up with partial aggregation. Nothing is broadcast.
Effect: at 1 GB of input CPU 244 -> 310 s, shuffle 2.35 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 487 -> 70 MB; at 6 GB of input CPU 938 -> 637 s, shuffle 13.54 -> 1.56 GB, spill 1.86 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 27 -> 7 s, peak JVM execution memory of a task 885 -> 151 MB; with hot keys, at 1 GB of input CPU 293 -> 329 s, shuffle 2.53 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 487 -> 70 MB.

@@ -1,15 +1,17 @@
 """Closed cubes: a full cube without the cells that only repeat a finer one."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cubeloom.functions.predicates import all_of
+from cubeloom.operators.anchored import anchored_copies, broad_cells, count_values, find_anchors
 from cubeloom.operators.cube import roll_up
 from cubeloom.operators.cuboid import cuboid, merge_cells
 from cubeloom.plans.lattice import ROLLED_UP, Lattice
-from cubeloom.plans.measures import Measure, maximum, minimum, row_count
+from cubeloom.plans.measures import Measure, maximum, minimum
 from cubeloom.workspace import checkpoint
 
 
@@ -25,17 +27,31 @@ def closed_cube(
     least and greatest ``code`` of every dimension, which merge like any measure. Numeric codes
     let Spark aggregate by hashing instead of sorting. They are checked first, and a dimension in
     which two values share a code carries the values themselves.
+
+    Most cells are built and tested within the task that holds their base cells (see ``anchored``),
+    so only the few broad ones take their codes through a shuffle.
     """
     lattice, base = Lattice(dimensions), checkpoint(cuboid(rows, dimensions, measures))
-    ambiguous = _with_shared_codes(base, lattice, code)
+    values = count_values(base, lattice)
+    ambiguous, anchors = _with_shared_codes(values, lattice, code), find_anchors(values, lattice)
     bounds, seeds, closed = [], {}, []
     for position, name in enumerate(dimensions):
         low, high = f"_low{position}", f"_high{position}"
         bounds += [minimum(low, low), maximum(high, high)]
         seeds[low] = seeds[high] = F.struct(name) if name in ambiguous else code(F.col(name))
         closed.append(lattice.keeps(name) | (F.col(low) != F.col(high)))
-    cells = roll_up(base.withColumns(seeds), dimensions, [*measures, *bounds])
-    return cells.where(all_of(*closed)).drop(*seeds)
+    carried = [*measures, *bounds]
+
+    def full_cube(cells: DataFrame) -> DataFrame:
+        merged = merge_cells(cells, dimensions, carried) if anchors else cells
+        return roll_up(merged, dimensions, carried)
+
+    parts = [
+        merge_cells(copies, [ROLLED_UP, *dimensions], carried)
+        for copies in anchored_copies(base, lattice, anchors, seeds)
+    ]
+    parts.append(broad_cells(base.withColumns(seeds), lattice, anchors, full_cube))
+    return reduce(DataFrame.unionByName, parts).where(all_of(*closed)).drop(*seeds)
 
 
 def cuboid_from_closed(
@@ -52,12 +68,10 @@ def cuboid_from_closed(
 
 
 def _with_shared_codes(
-    cells: DataFrame, lattice: Lattice, code: Callable[[Column], Column]
+    values: DataFrame, lattice: Lattice, code: Callable[[Column], Column]
 ) -> set[str]:
     """The dimensions in which ``code`` is the same for two values."""
     names = lattice.dimensions
-    counted = cells.withColumn("_cells", F.lit(1))
-    values = roll_up(counted, names, [row_count("_cells")], lattice.up_to(1))
     uses = values.groupBy(ROLLED_UP, *[code(F.col(name)) for name in names]).count()
     numbers = uses.where(F.col("count") > 1).agg(F.collect_set(ROLLED_UP)).first()[0]
     return {name for number in numbers for name in lattice.kept(number)}
