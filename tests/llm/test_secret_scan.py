@@ -8,12 +8,14 @@ import hashlib
 import json
 import re
 import struct
+import sys
 import textwrap
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from cubeloom.llm import secret_scan
 from cubeloom.llm.key_formats import is_pgp_secret_key, private_key
 from cubeloom.llm.queries import secret_spans
 from cubeloom.llm.secret_scan import find_secrets, scan_secrets
@@ -143,6 +145,44 @@ def test_pattern_findings_are_leftmost_and_do_not_overlap(text):
     assert found == by_pattern(text)
 
 
+JOINTS = ["", " ", "\n", "\r\n\t", "\\n", "\\", ".", "=", "-", "+", "é", "🙂", "word", "x" * 15]
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.sampled_from(JOINTS + [x for _, x in CONFIRMED]), max_size=8).map("".join))
+def test_searching_stretches_finds_what_searching_the_whole_text_does(text):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(secret_scan, "_stretches", lambda whole: [(0, len(whole))])
+        expected = find_secrets(text)
+    assert find_secrets(text) == expected
+
+
+class MeteredPattern:
+    """A pattern that counts the positions at which it is asked to try a match."""
+
+    def __init__(self, pattern):
+        self.pattern, self.positions = pattern, 0
+
+    def __getattr__(self, method):
+        def metered(text, start=0, end=sys.maxsize):
+            self.positions += 1 if method == "match" else len(text[start:end])
+            return getattr(self.pattern, method)(text, start, end)
+
+        return metered
+
+
+def test_costly_patterns_are_not_tried_on_prose(monkeypatch):
+    meters = {kind: MeteredPattern(pattern) for kind, pattern in secret_scan._PATTERNS.items()}
+    monkeypatch.setattr(secret_scan, "_PATTERNS", dict(meters))
+    for name in ("_ENCODED", "_TOKEN", "_KEY_ID"):
+        meters[name] = MeteredPattern(getattr(secret_scan, name))
+        monkeypatch.setattr(secret_scan, name, meters[name])
+    prose = "Nothing to see: just a café and plain words. " * 1000
+    found = find_secrets(f"{prose}Token = {SIGNED} {prose}{EC.hex()} {prose}")
+    assert [each.kind for each in found] == ["assign", "signed_token", "hex", "ec_private_key"]
+    assert max(meter.positions for meter in meters.values()) < 1000
+
+
 @given(st.sampled_from([RSA, PKCS8, EC, SSH, PGP]), st.integers(0, 60), st.binary(max_size=4))
 def test_damaged_keys_never_break_the_parsers(key, place, damage):
     data = key[:place] + damage + key[place + 1 :]
@@ -188,3 +228,16 @@ def test_the_query_spans_whole_assignments_whose_value_is_long_enough(spark, tmp
         (doc_id, *counts, hashlib.sha256(spans.encode()).hexdigest(), spans, 0)
         for doc_id, (_, *counts, spans) in enumerate(cases)
     ]
+
+
+def test_the_query_keeps_odd_rows_and_reads_names_that_run_together(spark, tmp_path):
+    cases = [
+        (1, None, ""),
+        (1, "", ""),
+        (None, "İ\0 secretoken=12345678", "assign:8:22"),
+        (2, "PASSWD=apikey=12345678", "assign:0:22"),
+        (3, "ſecret: 12345678 " + "\1" * 40, ""),
+    ] * 2
+    frame(spark, [case[:2] for case in cases]).write.parquet(f"{tmp_path}/documents.parquet")
+    found = secret_spans(spark, str(tmp_path)).select("doc_id", "spans")
+    assert rows_of(found) == rows_of((doc_id, spans) for doc_id, _, spans in cases)
