median_cube: stop shuffling every price for every cuboid

Symptom: median_cube shuffled 93 MB for 30 MB of sales.
Evidence: The counts per price were copied into all four cuboids and shuffled twice, 1.3M rows each time: 30 MB to merge them and 34 MB to rank them, for 43,455 cells.
Fix: Rank most cells inside the task that holds their city's counts. For hot cities and the totals, rank blocks of prices first and shuffle only the prices in blocks that hold a quantile. The list of those blocks, whose length is bounded whatever the number of rows, is broadcast only if measured as small.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 348 -> 257 s, shuffle 0.94 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 185 -> 84 MB; at 6 GB of input CPU 978 -> 608 s, shuffle 5.53 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 17 -> 6 s, peak JVM execution memory of a task 1040 -> 268 MB; with hot keys, at 1 GB of input CPU 304 -> 270 s, shuffle 0.85 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 185 -> 72 MB.

@@ -2,17 +2,30 @@
 
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cubeloom.functions.predicates import all_of
+from cubeloom import settings
+from cubeloom.functions.predicates import all_of, any_of
+from cubeloom.operators.anchored import (
+    Anchor,
+    anchored_copies,
+    broad_cells,
+    count_values,
+    find_anchors,
+)
 from cubeloom.operators.cube import cube, spread_over_cuboids
+from cubeloom.operators.cuboid import cuboid, merge_cells
+from cubeloom.operators.joins import lookup
 from cubeloom.operators.running import running_totals, value_span
 from cubeloom.plans.lattice import ROLLED_UP, Lattice
-from cubeloom.plans.measures import row_count
+from cubeloom.plans.measures import row_count, total
 from cubeloom.workspace import checkpoint
 
+_BLOCK_VALUES = 4096
+
 
 def distinct_count_cube(
     rows: DataFrame, dimensions: Sequence[str], identity: Sequence[str]
@@ -47,21 +60,36 @@ def quantile_cube(
 ) -> DataFrame:
     """Exact quantiles of an integer fact in every cell, with ``value_count``.
 
-    Quantile q is the value at position ceil(q * n). Cells are reduced to counts per value and
-    ranked in blocks, so not even the grand total is sorted or held by a single task.
+    Quantile q is the value at position ceil(q * n). Rows are reduced to counts per value. Most
+    cells are then ranked within the task that holds their counts (see ``anchored``). Broad cells
+    are ranked in blocks, so not even the grand total is sorted or held by a single task.
     """
     lattice, cell = Lattice(dimensions), [ROLLED_UP, *dimensions]
     values = rows.where(F.col(fact).isNotNull()).withColumn("_value", F.col(fact))
-    by_value = [["_value", *lattice.kept(number)] for number in lattice.cuboids]
-    counts = checkpoint(cube(values, ["_value", *dimensions], [row_count("_rows")], by_value))
-    ranked = running_totals(counts, cell, "_value", ["_rows"], value_span(counts, "_value"))
-
-    reached, size = F.col("_rows_before") + F.col("_rows"), F.col("_rows_overall")
+    counts = checkpoint(cuboid(values, ["_value", *dimensions], [row_count("_rows")]))
+    span = value_span(counts, "_value")
+    anchors = find_anchors(count_values(counts, lattice), lattice)
+
+    before, size = F.col("_rows_before"), F.col("_rows_overall")
+    reached = before + F.col("_rows")
+
+    def covers(count: Column, q: Fraction) -> Column:
+        return count * q.denominator >= size * q.numerator
+
+    holds_quantile = [covers(reached, q) & ~covers(before, q) for q in quantiles.values()]
+    # The least value is quantile 0, and keeps its cell present whichever quantiles are asked for.
+    wanted = any_of(before == 0, *holds_quantile)
+    parts = [
+        _ranked(copies, [*dimensions, ROLLED_UP])
+        for copies in anchored_copies(counts, lattice, anchors)
+    ]
+    parts.append(_ranked_in_blocks(counts, lattice, anchors, span, wanted))
+    ranked = reduce(DataFrame.unionByName, parts).where(wanted)
     picks = [
-        F.min(F.when(reached * q.denominator >= size * q.numerator, F.col("_value"))).alias(name)
+        F.min(F.when(covers(reached, q), F.col("_value"))).alias(name)
         for name, q in quantiles.items()
     ]
-    return ranked.groupBy(*cell).agg(F.sum("_rows").alias("value_count"), *picks)
+    return ranked.groupBy(*cell).agg(F.max(size).alias("value_count"), *picks)
 
 
 def regression_cube(rows: DataFrame, dimensions: Sequence[str], x: str, y: str) -> DataFrame:
@@ -99,6 +127,45 @@ def regression_cube(rows: DataFrame, dimensions: Sequence[str], x: str, y: str)
     )
 
 
+def _ranked(counts: DataFrame, cell: Sequence[str]) -> DataFrame:
+    """Add ``_rows_before`` and ``_rows_overall`` to counts whose cells each lie within a task."""
+    size = F.sum("_rows").over(_by_value(cell, Window.unboundedFollowing))
+    before = F.sum("_rows").over(_by_value(cell, Window.currentRow)) - F.col("_rows")
+    return counts.withColumns({"_rows_before": before, "_rows_overall": size})
+
+
+def _ranked_in_blocks(
+    counts: DataFrame, lattice: Lattice, anchors: Sequence[Anchor], span: int, wanted: Column
+) -> DataFrame:
+    """As ``_ranked``, for the values of broad cells that lie in a ``wanted`` block.
+
+    Whole blocks of neighbouring values are counted and ranked first. That tells which blocks hold
+    a quantile, and the values in all others need not be shuffled. The blocks that are looked up
+    are a few per broad cell, so their number is bounded however many rows there are.
+    """
+    bits = min(_BLOCK_VALUES, settings.window_rows(counts.sparkSession)).bit_length() - 1
+    blocked = counts.withColumn("_block", F.shiftright("_value", bits))
+    names, sums = lattice.dimensions, [total("_rows", "_rows")]
+    cell, block = [ROLLED_UP, *names], [ROLLED_UP, *names, "_block"]
+    by_block = [["_block", *lattice.kept(number)] for number in lattice.cuboids]
+
+    def block_counts(cells: DataFrame) -> DataFrame:
+        return cube(cells, ["_block", *names], sums, by_block)
+
+    blocks = checkpoint(broad_cells(blocked, lattice, anchors, block_counts))
+    ranked = running_totals(blocks, cell, "_block", ["_rows"], (span >> bits) + 2)
+    chosen = checkpoint(ranked.where(wanted).drop("_rows"))
+    inside = lookup(spread_over_cuboids(blocked, names), chosen, block, spread_by=["_value"])
+    merged = merge_cells(inside, [*chosen.columns, "_value"], sums)
+    earlier = F.sum("_rows").over(_by_value(block, Window.currentRow)) - F.col("_rows")
+    return merged.withColumn("_rows_before", F.col("_rows_before") + earlier).drop("_block")
+
+
+def _by_value(group: Sequence[str], up_to: int) -> WindowSpec:
+    in_order = Window.partitionBy(*group).orderBy("_value")
+    return in_order.rowsBetween(Window.unboundedPreceding, up_to)
+
+
 def _chains(dimensions: Sequence[str]) -> list[list[list[str]]]:
     """Every cuboid once, in the fewest chains in which each is a prefix of the next.
 

@@ -1,19 +1,24 @@
 """Cubes that are built within tasks give every cell exactly, and shuffle little."""
 
+import math
 import random
 from collections import Counter, defaultdict
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
+from cubeloom.errors import DefinitionError
 from cubeloom.operators.anchored import anchored_copies, count_values, find_anchors
 from cubeloom.operators.closed import closed_cube
+from cubeloom.operators.holistic import quantile_cube
 from cubeloom.plans.lattice import Lattice
 from cubeloom.plans.measures import row_count, total
 from tests.compare import assert_same_rows
 
 SCHEMA = "city string, zip int, type string, beds int, price long"
 DIMENSIONS = ["city", "zip", "type", "beds"]
+QUANTILES = {f"p{percent}": Fraction(percent, 100) for percent in (0, 25, 50, 75, 100)}
 
 
 def made_up_sales(count):
@@ -42,6 +47,15 @@ def cells_of(sales, dimensions):
     return cells
 
 
+def quantiles_of(sales, dimensions):
+    """The count and the ``QUANTILES`` of the prices in each cell that has any."""
+    priced = [sale for sale in sales if sale["price"] is not None]
+    for cell, own in cells_of(priced, dimensions).items():
+        prices = sorted(sale["price"] for sale in own)
+        places = [max(1, math.ceil(q * len(prices))) for q in QUANTILES.values()]
+        yield *cell, len(prices), *[prices[place - 1] for place in places]
+
+
 def shuffled_rows(result):
     """Run a result, and count the rows that its plan writes to shuffles."""
 
@@ -86,6 +100,49 @@ def test_a_closed_cube_does_not_shuffle_the_full_cube(spark):
     assert 0 < shuffled_rows(closed) < len(cells_of(sales, DIMENSIONS)) / 2
 
 
+@pytest.mark.parametrize(
+    "count, dimensions",
+    [
+        (3000, ["city", "type"]),
+        (3000, ["type", "zip", "city"]),
+        (3000, ["type"]),
+        (3000, []),
+        (1, ["city", "type"]),
+        (0, ["city", "type"]),
+    ],
+)
+def test_quantiles_with_nulls_repeats_and_hot_values(spark, count, dimensions):
+    sales = made_up_sales(count)
+    found = quantile_cube(spark.createDataFrame(sales, SCHEMA), dimensions, "price", QUANTILES)
+    assert_same_rows(found, quantiles_of(sales, dimensions))
+
+
+def test_quantiles_without_a_broadcast(spark, as_if_huge):
+    sales, dimensions = made_up_sales(1000), ["city", "type"]
+    found = quantile_cube(spark.createDataFrame(sales, SCHEMA), dimensions, "price", QUANTILES)
+    assert_same_rows(found, quantiles_of(sales, dimensions))
+
+
+def test_quantiles_at_the_edges_of_blocks_and_of_the_integers(spark):
+    prices = [-(2**63), -4097, -4096, -1, 0, 4095, 4096, 2**63 - 1, None]
+    sales = [{"beds": beds, "price": price} for beds in range(9) for price in prices[beds:]]
+    found = quantile_cube(spark.createDataFrame(sales, SCHEMA), ["beds"], "price", QUANTILES)
+    assert_same_rows(found, quantiles_of(sales, ["beds"]))
+
+
+def test_quantiles_need_an_integer_fact(spark):
+    with pytest.raises(DefinitionError):
+        quantile_cube(spark.range(3).withColumn("half", F.col("id") / 2), ["id"], "half", QUANTILES)
+
+
+def test_ranking_does_not_shuffle_a_value_for_every_cuboid(spark):
+    number = F.col("id")
+    city = F.when(number % 5 > 0, number % 499)
+    columns = {"city": city, "type": number % 3, "price": number * 37}
+    sales = spark.range(50_000).withColumns(columns)
+    assert 0 < shuffled_rows(quantile_cube(sales, ["city", "type"], "price", QUANTILES)) < 50_000
+
+
 def test_a_hot_value_is_not_gathered_in_one_task(spark):
     number, lattice = F.col("id"), Lattice(["k", "id"])
     cells = spark.range(9000).withColumn("k", F.when(number % 3 > 0, number % 1000))
